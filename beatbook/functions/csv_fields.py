@@ -19,21 +19,21 @@ DECIMAL_NUMERAL = r"\A-?\d++(?:\.\d++)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if it has a stray or unclosed quote."""
+    """The texts of a line's fields; null if it has a stray or unclosed quote."""
     between_commas = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(WELL_FORMED_LINE), between_commas)
+    plain, quoted = F.split(line, ","), F.transform(between_commas, _unquote)
+    return F.when(~line.contains('"'), plain).when(line.rlike(WELL_FORMED_LINE), quoted)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field; null if it is empty, quoted or not."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def read_value(text: Column, kind: str) -> Column:
-    """The text as a value of the given type; null if it can't be read. Exports print id 7 as `7.0`."""
+    """A field as a value of the given type; null if it is empty or unreadable. Id 7 may print as `7.0`."""
     if kind == "string":
-        return text
+        return F.when(text != "", text)
     if kind == "timestamp_ntz":
         return parse_time(text)
     if kind == "bigint":

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_filled(text: Column | str) -> Column:
+def is_filled(column: str) -> Column:
     """True unless the text is null, empty or all spaces. A tab counts as text."""
-    return F.trim(text).isNotNull() & (F.trim(text) != "")
+    return F.col(column).isNotNull() & (F.trim(column) != "")
 
 
 def fold(text: Column | str) -> Column:

@@ -1,10 +1,10 @@
-"""Tables derived from the entries for others to build on. Each is published whole and read back."""
+"""Tables derived from the entries for others to build on. A rerun replaces the table."""
 
 from pyspark.sql import DataFrame
 
 from beatbook.operators.directories import customer_directory
 from beatbook.operators.overview import daily_sketches
-from beatbook.operators.quality import original_entries
+from beatbook.operators.quality import resubmitted_entries
 from beatbook.operators.visits import visits
 from beatbook.sources.storage import publish_table
 
@@ -19,9 +19,11 @@ def build_customer_directory(entries: DataFrame, out: str) -> DataFrame:
     return publish_table(customer_directory(entries), out, "customers")
 
 
-def build_original_entries(entries: DataFrame, out: str) -> DataFrame:
-    """`<out>/original_entries`: the entries less those that were sent again under a new id."""
-    return publish_table(original_entries(entries), out, "original_entries")
+def remove_resubmissions(entries: DataFrame, out: str) -> DataFrame:
+    """`<out>/original_entries`: the entries less those sent again under a new id. Returns the ones left out."""
+    copies = resubmitted_entries(entries)
+    publish_table(entries.join(copies, "entry_id", "left_anti"), out, "original_entries")
+    return copies
 
 
 def build_daily_sketches(entries: DataFrame, out: str) -> DataFrame:

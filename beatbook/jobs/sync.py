@@ -89,3 +89,5 @@ def sync(updates: DataFrame, folder: str, label: str) -> None:
     for batch in store.table.change_labels():
         if not summary.has(batch):
             refresh_daily_summary(summary, store.read(before=batch), store.table.written(batch), batch)
+    store.table.compact()
+    summary.compact()

@@ -3,11 +3,11 @@
 Every line is joined to its file's header, so a file of any length is checked by many tasks at once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import or_zero
-from beatbook.functions.csv_fields import read_value, split_fields, unquote
+from beatbook.functions.csv_fields import read_value, split_fields
 from beatbook.schema import ENTRY, TIME_COLUMNS
 from beatbook.sources.storage import materialize
 
@@ -15,54 +15,41 @@ NUMBER_COLUMNS = [name for name, kind in ENTRY.items() if kind != "string" and n
 RECORD_FAULTS = ("bad_shape", "bad_number", "bad_time")
 
 
-def _listed(conditions: dict[str, Column]) -> Column:
-    """The names whose condition holds, sorted and joined by commas."""
-    return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))
-
-
 def file_layouts(headers: DataFrame) -> DataFrame:
     """Add to each `header` line its field count, the place of each entry column, and the columns it lacks."""
-    names = F.transform(split_fields(F.col("header")), lambda field: F.lower(unquote(field)))
-    places = {name: or_zero(F.array_position("names", name)).cast("int") for name in ENTRY}
+    names = F.transform(split_fields(F.col("header")), lambda name: F.lower(name))
+    missing = F.array_except(F.lit(sorted(ENTRY)), F.coalesce("names", F.array()))
     return headers.withColumn("names", names).select(
         *headers.columns,
         F.array_size("names").alias("field_count"),
-        F.struct(*((place - 1).alias(name) for name, place in places.items())).alias("place"),
-        _listed({name: place == 0 for name, place in places.items()}).alias("missing_columns"),
+        F.transform(F.lit(list(ENTRY)), lambda name: F.array_position("names", name) - 1).alias("places"),
+        F.array_join(missing, ",").alias("missing_columns"),
     )
 
 
 def check_records(lines: DataFrame) -> DataFrame:
     """Read each non-empty `line_text`, joined to its row of `file_layouts`, into the eleven entry columns.
 
-    Adds `reason`, which is null for an accepted record and otherwise the first that applies of
-    `missing_columns`, `bad_shape`, `bad_number` and `bad_time`, and `detail`, which says what was wrong.
+    Adds `fault`, which is null for an accepted record. Otherwise it is the first reason that applies of
+    `missing_columns`, `bad_shape`, `bad_number` and `bad_time`, then a colon and what exactly was wrong.
     """
-    fields = F.col("fields")
-    texts = {f"{name}_text": unquote(F.get(fields, F.col(f"place.{name}"))) for name in ENTRY}
-    records = (
+    fields, missing = F.col("fields"), F.col("missing_columns")
+    texts = {f"{name}_text": F.expr(f"get(fields, int(places[{i}]))") for i, name in enumerate(ENTRY)}
+    fault = (
+        F.when(missing != "", F.concat(F.lit("missing_columns: "), missing))
+        .when(fields.isNull(), "bad_shape: stray or unclosed quote")
+        .when(F.size(fields) < F.col("field_count"), "bad_shape: fewer fields than the header")
+        .when(F.size(fields) > F.col("field_count"), "bad_shape: more fields than the header")
+    )
+    for reason, names in (("bad_number", NUMBER_COLUMNS), ("bad_time", TIME_COLUMNS)):
+        for name in names:
+            fault = fault.when(F.expr(f"{name} is null and {name}_text != ''"), f"{reason}: {name}")
+    return (
         lines.where(F.col("line_text") != "")
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(texts)
         .withColumns({name: read_value(F.col(f"{name}_text"), kind) for name, kind in ENTRY.items()})
-    )
-    unreadable = {
-        group: _listed({name: F.col(name).isNull() & F.col(f"{name}_text").isNotNull() for name in names})
-        for group, names in (("numbers", NUMBER_COLUMNS), ("times", TIME_COLUMNS))
-    }
-    miscount = F.format_string("%d fields instead of %d", F.size(fields), "field_count")
-    faults = [
-        ("missing_columns", F.col("missing_columns") != "", F.col("missing_columns")),
-        ("bad_shape", fields.isNull(), F.lit("stray or unclosed quote")),
-        ("bad_shape", F.size(fields) != F.col("field_count"), miscount),
-        ("bad_number", F.col("numbers") != "", F.col("numbers")),
-        ("bad_time", F.col("times") != "", F.col("times")),
-    ]
-    return records.withColumns(unreadable).select(
-        *lines.columns,
-        *ENTRY,
-        F.coalesce(*(F.when(found, reason) for reason, found, _ in faults)).alias("reason"),
-        F.coalesce(*(F.when(found, detail) for _, found, detail in faults)).alias("detail"),
+        .select(*lines.columns, *ENTRY, fault.alias("fault"))
     )
 
 
@@ -78,8 +65,8 @@ def validate_entry_files(archive: DataFrame) -> DataFrame:
     records = check_records(archive.join(layouts, "file_id").where(F.col("line_no") > F.col("header_no")))
     counts = records.groupBy("file_id").agg(
         F.count("*").alias("records"),
-        F.count("reason").alias("rejected"),
-        *(F.count_if(F.col("reason") == fault).alias(fault) for fault in RECORD_FAULTS),
+        F.count("fault").alias("rejected"),
+        *(F.count_if(F.col("fault").startswith(fault)).alias(fault) for fault in RECORD_FAULTS),
     )
     complete = F.col("missing_columns") == ""
     return layouts.join(counts, "file_id", "left").select(

@@ -3,10 +3,10 @@
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.amounts import median_of, ratio, unit_price
+from beatbook.functions.amounts import ratio, unit_price
 from beatbook.functions.text import is_filled
 from beatbook.functions.times import month_of
 from beatbook.operators.entries import dated, of_reps, sales, valued, with_times
@@ -39,20 +39,17 @@ def entry_quality_audit(entries: DataFrame) -> DataFrame:
     return with_times(marked).groupBy("sales_rep_id").agg(F.count("*").alias("entries"), *counts)
 
 
-def original_entries(entries: DataFrame) -> DataFrame:
-    """The entries without their copies, each with its number of `submissions`.
+def resubmitted_entries(entries: DataFrame) -> DataFrame:
+    """Entries that equal one with a lower id in all other columns, numbered from 2 after that original.
 
-    Copies are equal in everything but their id, and the lowest id is the original.
+    Copies are rare, so hashes first narrow the entries to the suspects, which are then compared in full.
     """
-    firsts = entries.groupBy(*CONTENT).agg(F.min("entry_id").alias("entry_id"), F.count("*").alias("submissions"))
-    return firsts.select(*ENTRY, "submissions")
-
-
-def resubmitted_entries(entries: DataFrame, originals: DataFrame) -> DataFrame:
-    """Each copy of one of the `original_entries`, numbered from 2 in order of id."""
-    resent = originals.where(F.col("submissions") > 1).withColumnRenamed("entry_id", "original_entry_id")
+    hashed = entries.withColumn("hash", F.xxhash64(*CONTENT))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    suspects = materialize(hashed.join(repeated, "hash", "left_semi"))
+    originals = suspects.groupBy(*CONTENT).agg(F.min("entry_id").alias("original_entry_id"))
     copies = (
-        join_on(entries, resent, CONTENT)
+        join_on(suspects, originals, CONTENT)
         .where(F.col("entry_id") != F.col("original_entry_id"))
         .select("entry_id", "original_entry_id", "sales_rep_id", "total_value_sold")
     )
@@ -67,21 +64,18 @@ def resubmitted_entries(entries: DataFrame, originals: DataFrame) -> DataFrame:
 
 def unusual_rep_days(entries: DataFrame, threshold: int = 5, min_days: int = 10) -> DataFrame:
     """Days whose value is over `threshold` median absolute deviations from the rep's median day."""
-    days = dated(valued(of_reps(entries))).groupBy(*REP_DAY).agg(F.sum("total_value_sold").alias("daily_value"))
-    median, deviation = F.col("median_value"), F.col("median_deviation")
-    distance = F.col("daily_value") - median
+    # Whole cents, and the halves and quarters that medians make of them, are exact as doubles.
+    cents = (F.sum("total_value_sold") * 100).cast("double")
+    days = dated(valued(of_reps(entries))).groupBy(*REP_DAY).agg(cents.alias("daily_value"))
+    # A rep has at most one row per calendar day here, however many entries.
+    rep = Window.partitionBy("sales_rep_id")
+    distance, deviation = F.col("daily_value") - F.col("median_value"), F.col("median_deviation")
+    amounts = ((F.col(name) / 100).alias(name) for name in ("daily_value", "median_value", "median_deviation"))
     return (
-        # A rep has at most one row per calendar day here, however many entries.
-        days.groupBy("sales_rep_id")
-        .agg(F.collect_list(F.struct("date", "daily_value")).alias("days"))
-        .where(F.size("days") >= min_days)
-        .withColumn("median_value", median_of(F.col("days.daily_value")))
-        .withColumn("distances", F.transform("days.daily_value", lambda value: F.abs(value - median)))
-        .select(
-            "sales_rep_id", F.inline("days"), median, median_of(F.col("distances")).alias("median_deviation")
-        )
-        .where((deviation > 0) & (F.abs(distance) > deviation * threshold))
-        .withColumn("score", ratio(distance, deviation))
+        days.withColumns({"days": F.count("*").over(rep), "median_value": F.median("daily_value").over(rep)})
+        .withColumn("median_deviation", F.median(F.abs(distance)).over(rep))
+        .where((F.col("days") >= min_days) & (deviation > 0) & (F.abs(distance) > deviation * threshold))
+        .select(*REP_DAY, *amounts, ratio(distance, deviation).alias("score"))
     )
 
 

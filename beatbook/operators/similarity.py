@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import ratio
@@ -13,7 +13,8 @@ from beatbook.sources.storage import materialize
 
 # A bucket with more customers than this is crowded. The choice affects the cost, not the recall.
 CROWD = 200
-MAX_BAND_WIDTH = 8
+MIN_BAND_WIDTH, MAX_BAND_WIDTH = 3, 8
+MINIMA_PER_ROW = 32
 _FINGERPRINTS = ("low_bits", "high_bits")
 
 
@@ -52,7 +53,7 @@ def banding(customers: int, threshold: float) -> tuple[int, int]:
     buckets that a pair right on the threshold is missed with a chance of 3% at most, and a closer pair far
     more rarely. Among few customers, where each miss shows and buckets are cheap, the chance is lower.
     """
-    width = min(max(round(math.log(customers + 1, 5) - 2.5), 2), MAX_BAND_WIDTH)
+    width = min(max(round(math.log(customers + 1, 5) - 3), MIN_BAND_WIDTH), MAX_BAND_WIDTH)
     miss = min(0.03, (customers + 1) * 1e-6)
     meet = threshold**width
     return (math.ceil(math.log(miss) / math.log(1 - meet)) if meet < 1 else 1), width
@@ -78,12 +79,25 @@ def _ranges(entries: DataFrame, threshold: float, min_skus: int) -> DataFrame:
 
 
 def _buckets(ranges: DataFrame, bands: int, width: int) -> DataFrame:
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform("hashes", lambda sku: F.xxhash64(sku, F.col("band") * width + seed)))
+    """One row per customer and band, keyed by `width` MinHash values.
 
-    banded = ranges.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    bucket = F.xxhash64(*map(min_hash, range(width)))
-    return materialize(banded.select(bucket.alias("bucket"), "customer_id", "size", *_FINGERPRINTS))
+    The minima are aggregates, several bands' worth per row, because aggregates are compiled and array
+    functions are not. The ranges are partitioned by customer, so this needs no shuffle.
+    """
+    per_row = MINIMA_PER_ROW // width
+    customer = ["customer_id", "size", *_FINGERPRINTS]
+    keys = (
+        f"xxhash64({', '.join(f'min(xxhash64(draw, {band * width + i}))' for i in range(width))})"
+        for band in range(per_row)
+    )
+    return materialize(
+        ranges.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / per_row)))))
+        .withColumn("sku", F.explode("hashes"))
+        .withColumn("draw", F.xxhash64("sku", "block"))
+        .groupBy(*customer, "block")
+        .agg(F.array(*map(F.expr, keys)).alias("buckets"))
+        .select(F.explode("buckets").alias("bucket"), *customer)
+    )
 
 
 def _candidates(seekers: DataFrame, mates: DataFrame, threshold: float) -> DataFrame:

@@ -35,9 +35,7 @@ ENTRY_QUALITY_AUDIT_SQL = over_entries("""
 
 def resubmitted_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the entries without those that were sent again under a new id, and return the ones left out."""
-    entries = read_entries(spark, data_dir)
-    originals = derived_tables.build_original_entries(entries, scratch_path(spark, "tables"))
-    return quality.resubmitted_entries(entries, originals)
+    return derived_tables.remove_resubmissions(read_entries(spark, data_dir), scratch_path(spark, "tables"))
 
 
 RESUBMITTED_ENTRIES_SQL = f"""

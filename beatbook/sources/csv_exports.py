@@ -62,20 +62,20 @@ def checked_records(lines: DataFrame) -> Iterator[Records]:
     with staged(file_layouts(headers)) as layouts:
         verdicts = check_records(lines.join(layouts, "source_file")).select(
             *LOADED_ENTRY,
-            F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-            "reason",
-            "detail",
+            F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text"),
+            "fault",
             F.when(F.col("line_text") == F.col("header"), position).alias("header_copy"),
         )
         with staged(verdicts) as checked:
             # A split doesn't know its line numbers, so the header was checked, and rejected, like any line.
             # One copy of it per file is no record; any further copies are.
-            rejected = checked.where(F.col("reason").isNotNull())
+            rejected = checked.where(F.col("fault").isNotNull())
             copies = rejected.where(F.col("header_copy").isNotNull())
             firsts = copies.groupBy("source_file").agg(F.min("header_copy").alias("header_copy"))
             repeats = copies.join(firsts, ["source_file", "header_copy"], "left_anti")
-            quarantine = rejected.where(F.col("header_copy").isNull()).unionByName(repeats)
-            accepted = checked.where(F.col("reason").isNull())
+            parts = {"reason": F.substring_index("fault", ": ", 1), "detail": F.substring_index("fault", ": ", -1)}
+            quarantine = rejected.where(F.col("header_copy").isNull()).unionByName(repeats).withColumns(parts)
+            accepted = checked.where(F.col("fault").isNull())
             yield Records(accepted.select(*LOADED_ENTRY), quarantine.select(*QUARANTINE), layouts)
 
 

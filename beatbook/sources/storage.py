@@ -39,6 +39,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files below a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; raise if it is already there."""
     file_system, location = _resolve(spark, path)

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from beatbook.functions.times import month_of
 from beatbook.operators.skew import join_on, top_per_group
 from beatbook.schema import ddl
-from beatbook.sources.storage import create_marker, list_names
+from beatbook.sources.storage import create_marker, list_names, size_in_bytes
 
 _SNAPSHOT, _CHANGE = "snapshot", "change"
 
+# Compaction waits until the changes are this many and this large beside the snapshot, so that over time
+# it rewrites each byte only a few times.
+COMPACT_AFTER_CHANGES = 16
+COMPACT_AFTER_SHARE = 0.25
+
 
 class _Commit(NamedTuple):
     number: str
@@ -56,9 +61,7 @@ class StoredTable:
 
         With `on_dates_of`, only the dates that occur in that frame's date column are read.
         """
-        commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
-        start = max((i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
-        base, changes = commits[start : start + 1], commits[start + 1 :]
+        base, changes = self._live(before)
         if self.key and changes:
             changed = self._scan(changes)
             newest = top_per_group(changed, self.key, [F.desc("commit")], 1) if len(changes) > 1 else changed
@@ -66,7 +69,7 @@ class StoredTable:
             rows = rows.unionByName(newest.select(*rows.columns))
         else:
             rows = self._scan(base + changes)
-        if commits and on_dates_of is not None:
+        if base and on_dates_of is not None:
             rows = self._on_dates(rows, on_dates_of)
         return rows.where(~F.col("deleted")).select(*self.columns)
 
@@ -100,9 +103,24 @@ class StoredTable:
         seen = join_on(self.read(before=label, on_dates_of=rows), distinct, names, "left_semi")
         self.upsert(join_on(distinct, seen, names, "left_anti"), label)
 
-    def compact(self) -> None:
-        """Fold all commits into a snapshot. Earlier commit folders are not read again and may be expired."""
-        self.replace(self.read(), f"compacted_{uuid4().hex}")
+    def compact(self, force: bool = False) -> None:
+        """Fold the changes into a new snapshot if they have piled up. Earlier folders may then be expired."""
+        base, changes = self._live()
+        piled_up = len(changes) >= COMPACT_AFTER_CHANGES
+        if force or (piled_up and self._bytes(changes) >= COMPACT_AFTER_SHARE * self._bytes(base)):
+            self.replace(self.read(), f"compacted_{uuid4().hex}")
+
+    def _live(self, before: str | None = None) -> tuple[list[_Commit], list[_Commit]]:
+        """The last snapshot, or else the first commit, if there is any; and the changes after it."""
+        commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
+        start = max((i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
+        return commits[start : start + 1], commits[start + 1 :]
+
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/commit={commit}"
+
+    def _bytes(self, commits: Sequence[_Commit]) -> int:
+        return sum(size_in_bytes(self.spark, self._folder(commit)) for commit in commits)
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split("-", 3)) for name in list_names(self.spark, f"{self.path}/_commits")]
@@ -122,7 +140,7 @@ class StoredTable:
             date = F.col(self.date_column).cast("date")
             filed = rows.withColumns({"month": month_of(date), "_date": date}).hint("rebalance", "_date")
             writer = filed.sortWithinPartitions("month", "_date").drop("_date").write.partitionBy("month")
-        writer.parquet(f"{self.path}/commit={commit}")
+        writer.parquet(self._folder(commit))
         create_marker(self.spark, f"{self.path}/_commits/{commit}")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
@@ -131,7 +149,7 @@ class StoredTable:
         if not commits:
             return self.spark.range(0).selectExpr(*(f"null::{kind} {name}" for name, kind in stored.items())).limit(0)
         reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/commit={commit}" for commit in commits))
+        return reader.parquet(*map(self._folder, commits))
 
     def _on_dates(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         date = F.col(self.date_column).cast("date")

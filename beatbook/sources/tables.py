@@ -22,19 +22,31 @@ def conform_entries(frame: DataFrame) -> DataFrame:
     return _conform(frame, ENTRY | {name: "string" for name in TIME_COLUMNS if name in text})
 
 
+def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read a Parquet file or folder as the given columns; raise if it, or any of them, is missing."""
+    return _conform(spark.read.parquet(path), columns)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, columns: Mapping[str, str], batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the Parquet files of a folder, or those that match a pattern, as they appear."""
+    return spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder; raise if it or any of its columns is missing."""
-    return _conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name])
+    """Read the input table `<data_dir>/<name>.parquet`."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit entries of a data folder, with their times as recorded."""
-    return read_table(spark, data_dir, "visit_entries")
+    """The visit entries of a data folder. Their times may be text, or timestamps as `ingest` writes them."""
+    return conform_entries(spark.read.parquet(f"{data_dir}/visit_entries.parquet"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Read a table as a stream of its files: those there now, then those that are added."""
-    read_table(spark, data_dir, name)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream the files of an input table; raise if it, or any of its columns, is missing."""
+    require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name])
     # The file source takes a folder or a pattern, and a pattern also serves a table that is a single file.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir) + f"/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
+    return stream_parquet(spark, f"{literal_dir}/{{{name}.parquet}}", TABLES[name])

@@ -11,6 +11,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from beatbook.sources.stored_table import StoredTable
+
 
 class StreamJob(ABC):
     """A job that lives in one folder: its checkpoint and its tables, which belong together.
@@ -19,9 +21,10 @@ class StreamJob(ABC):
     label, so after a stop at any point the writes that were committed are skipped and the rest are made.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *tables: StoredTable):
         self.spark = spark
         self.folder = folder
+        self.tables = tables
 
     @abstractmethod
     def process(self, batch: DataFrame, label: str) -> None:
@@ -33,7 +36,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With `every`, such as "5 minutes", keep watching; without, stop when caught up."""
-        writer = stream.writeStream.foreachBatch(lambda batch, number: self.process(batch, f"batch_{number}"))
+        writer = stream.writeStream.foreachBatch(self._step)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -41,3 +44,8 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, and wait for that."""
         self.start(stream).awaitTermination()
         return self
+
+    def _step(self, batch: DataFrame, number: int) -> None:
+        self.process(batch, f"batch_{number}")
+        for table in self.tables:
+            table.compact()

@@ -19,9 +19,9 @@ class DailySummary(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         self.facts = StoredTable(spark, f"{folder}/day_facts", DAY_FACTS, date_column="date")
         self.summary = summary_table(spark, folder)
+        super().__init__(spark, folder, self.facts, self.summary)
 
     def process(self, batch: DataFrame, label: str) -> None:
         self.facts.upsert(day_facts(dated(of_reps(batch))), label)

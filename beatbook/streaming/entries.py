@@ -16,9 +16,9 @@ class ExportLoader(StreamJob):
     """Loads `stream_export_lines`. Exports overlap, so a record equal in all eleven columns loads once."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         self.entries = StoredTable(spark, f"{folder}/entries", ENTRY, date_column="checkin_time")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE)
+        super().__init__(spark, folder, self.entries, self.quarantine)
 
     def process(self, batch: DataFrame, label: str) -> None:
         with checked_records(batch) as records:
@@ -49,9 +49,9 @@ class UpdateApplier(StreamJob):
     """Applies a stream of entry updates to `store`, and keeps a journal of the updates it has seen."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         self.store = EntryStore(spark, folder)
         self.journal = StoredTable(spark, f"{folder}/journal", {"entry_id": "bigint", "update_id": "bigint"})
+        super().__init__(spark, folder, self.store.table, self.journal)
 
     def process(self, batch: DataFrame, label: str) -> None:
         run_together(

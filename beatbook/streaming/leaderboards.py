@@ -23,11 +23,11 @@ class Leaderboards(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, n: int = 10):
-        super().__init__(spark, folder)
         self.n = n
         self.store = EntryStore(spark, folder)
         self.totals = StoredTable(spark, f"{folder}/totals", TOTALS, key=list(MEMBER))
         self.boards = StoredTable(spark, f"{folder}/boards", BOARDS)
+        super().__init__(spark, folder, self.store.table, self.totals, self.boards)
 
     def process(self, batch: DataFrame, label: str) -> None:
         applied = self.store.apply(batch, label)

@@ -29,9 +29,9 @@ class UploadLag(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         self.seen = StoredTable(spark, f"{folder}/seen", DELIVERY, date_column="received_at")
         self.windows = StoredTable(spark, f"{folder}/windows", WINDOWS, key=WINDOW_KEY)
+        super().__init__(spark, folder, self.seen, self.windows)
 
     def process(self, batch: DataFrame, label: str) -> None:
         self.seen.append_unseen(batch, label)

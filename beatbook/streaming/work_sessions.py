@@ -40,10 +40,10 @@ class WorkSessions(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=60)):
-        super().__init__(spark, folder)
         self.gap = gap
         self.checkins = StoredTable(spark, f"{folder}/checkins", CHECKINS, date_column="date")
         self.sessions = StoredTable(spark, f"{folder}/sessions", SESSIONS, key=["sales_rep_id", "first_checkin"])
+        super().__init__(spark, folder, self.checkins, self.sessions)
 
     def process(self, batch: DataFrame, label: str) -> None:
         arrived = dated(of_reps(batch)).groupBy(*REP_DAY, "checkin_time", "customer_id")
