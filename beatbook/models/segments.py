@@ -25,7 +25,8 @@ def cluster_customers(customers: DataFrame, count: int, kmeans: KMeans) -> DataF
         return customers.withColumn("cluster", F.lit(0))
     tasks = min(math.ceil(count / CUSTOMERS_PER_TASK), MAX_TASKS)
     laid_out = customers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    return kmeans.setPredictionCol("cluster").fit(laid_out).transform(customers)
+    # The block solver fails when there are fewer distinct points than clusters.
+    return kmeans.setSolver("row").setPredictionCol("cluster").fit(laid_out).transform(customers)
 
 
 def customer_segments(entries: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:

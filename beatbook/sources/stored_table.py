@@ -69,7 +69,7 @@ class StoredTable:
             rows = rows.unionByName(newest.select(*rows.columns))
         else:
             rows = self._scan(base + changes)
-        if base and on_dates_of is not None:
+        if base and self.date_column and on_dates_of is not None:
             rows = self._on_dates(rows, on_dates_of)
         return rows.where(~F.col("deleted")).select(*self.columns)
 
