@@ -1,16 +1,15 @@
 """What should a rep offer each customer next?"""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.amounts import or_zero
 from beatbook.models.segments import cluster_customers
 from beatbook.operators.entries import having, sales
-from beatbook.operators.skew import join_on, number_rows
+from beatbook.operators.skew import number_rows
 from beatbook.sources.storage import materialize
 
 # SKU names are hashed to this many dimensions, which bounds the size of the cluster centres.
@@ -19,62 +18,81 @@ TASTE_DIMENSIONS = 2**13
 # Each cluster's buying rates are padded with this many average customers.
 PADDING_CUSTOMERS = 20
 
+# SKUs that a customer first bought this shortly before the cutoff are kept back to test the clusters on.
+TRIAL_PERIOD = timedelta(days=14)
 
-def sku_recommendations(entries: DataFrame, cutoff: date, n: int = 5, tastes: int = 8, seed: int = 0) -> DataFrame:
+_EVERYONE = -1
+
+
+def sku_recommendations(
+    entries: DataFrame, cutoff: date, n: int = 5, tastes: int = 8, seed: int = 0
+) -> DataFrame:
     """For each customer with sales before `cutoff`, the n SKUs it is likeliest to take up, best first.
 
     Customers are clustered by what they buy. A SKU's score is the share of the customer's cluster that buys
     it, so each cluster has one ranked list, and a customer is offered the first n on it that it lacks.
-    That is the exact top n without ever scoring every customer against every SKU.
+    That is the exact top n without ever scoring every customer against every SKU. If these lists do no
+    better in the trial period than the plain list of best sellers, that one is used instead.
     """
-    bought = sales(having(entries, "customer_id")).where(F.col("date") < cutoff)
     ranges = materialize(
-        bought.select("customer_id", "sku_name")
-        .distinct()
+        sales(having(entries, "customer_id"))
+        .where(F.col("date") < cutoff)
+        .groupBy("customer_id", "sku_name")
+        .agg((F.min("date") < cutoff - TRIAL_PERIOD).alias("known"))
         .groupBy("customer_id")
-        .agg(F.collect_list("sku_name").alias("skus"))
-    )
-    owned = materialize(
-        _by_taste(ranges, tastes, seed).select("customer_id", "cluster", F.explode("skus").alias("sku_name"))
+        .agg(F.collect_list(F.struct("sku_name", "known")).alias("skus"))
     )
-    lists = materialize(number_rows(_scores(owned), ["cluster"], [F.desc("score"), "sku_name"], "place"))
+    clustered = materialize(_by_taste(ranges, tastes, seed).select("customer_id", "cluster", "skus"))
+    scores = _scores(clustered, tastes)
+    lists = materialize(number_rows(scores, ["cluster"], [F.desc("score"), "sku_name"], "place"))
 
-    taken = F.col("taken")
-    free = F.slice(F.array_except(F.sequence(F.lit(1).cast("bigint"), F.size(taken) + n), taken), 1, n)
-    offers = (
-        owned.join(lists, ["cluster", "sku_name"])
+    # Where each customer's own SKUs stand on its cluster's list, and on everyone's.
+    standings = materialize(
+        clustered.withColumn("cluster", F.explode(F.array("cluster", F.lit(_EVERYONE))))
+        .select("customer_id", "cluster", F.inline("skus"))
+        .join(lists, ["cluster", "sku_name"])
         .groupBy("customer_id", "cluster")
-        .agg(F.collect_list("place").alias("taken"))
-        .select("customer_id", "cluster", F.posexplode(free).alias("position", "place"))
+        .agg(
+            F.collect_list("place").alias("taken"),
+            F.collect_list(F.when(F.col("known"), F.col("place"))).alias("known"),
+        )
+    )
+    is_general, hit = F.col("cluster") == _EVERYONE, F.arrays_overlap(_first_free("known", n), "taken")
+    use_general = standings.agg(F.count_if(hit & is_general) >= F.count_if(hit & ~is_general)).first()[0]
+    return (
+        standings.where(is_general == use_general)
+        .select("customer_id", "cluster", F.posexplode(_first_free("taken", n)).alias("position", "place"))
+        .join(lists, ["cluster", "place"])
+        .select("customer_id", (F.col("position") + 1).alias("rank"), "sku_name", "score")
     )
-    rank = (F.col("position") + 1).alias("rank")
-    return join_on(offers, lists, ["cluster", "place"]).select("customer_id", rank, "sku_name", "score")
+
+
+def _first_free(places: str, n: int) -> Column:
+    """The n lowest places, counting from 1, that aren't in the array."""
+    return F.slice(F.array_except(F.sequence(F.lit(1).cast("bigint"), F.size(places) + n), places), 1, n)
 
 
 def _by_taste(ranges: DataFrame, tastes: int, seed: int) -> DataFrame:
-    """Cluster the ranges as unit vectors, in which a SKU that everybody buys counts for little."""
+    """Cluster the known ranges as unit vectors, in which a SKU that everybody buys counts for little."""
     count = ranges.count()
-    vectors = HashingTF(numFeatures=TASTE_DIMENSIONS, inputCol="skus", outputCol="counts").transform(ranges)
+    named = ranges.withColumn("names", F.filter("skus", lambda sku: sku["known"])["sku_name"])
+    vectors = HashingTF(numFeatures=TASTE_DIMENSIONS, inputCol="names", outputCol="counts").transform(named)
     if count:
         weighted = IDF(inputCol="counts", outputCol="weights").fit(vectors).transform(vectors)
         vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    return cluster_customers(vectors, count, KMeans(k=tastes, seed=seed, initMode="random", maxIter=15, tol=0.005))
+    kmeans = KMeans(k=tastes, seed=seed, initMode="random", maxIter=15, tol=0.005)
+    return cluster_customers(vectors, count, kmeans)
 
 
-def _scores(owned: DataFrame) -> DataFrame:
-    """Every SKU's score in every cluster, also where nobody in the cluster has bought it yet."""
-    sizes = dict(owned.groupBy("cluster").agg(F.count_distinct("customer_id")).collect())
-    clusters = F.map_from_arrays(F.lit(list(sizes)).cast("array<int>"), F.lit(list(sizes.values())).cast("array<bigint>"))
-    padding = F.col("buyers") / max(sum(sizes.values()), 1) * PADDING_CUSTOMERS
-    score = (or_zero(F.col("by_cluster")[F.col("cluster")]) + padding) / (F.col("size") + PADDING_CUSTOMERS)
-    return (
-        owned.groupBy("sku_name", "cluster")
-        .count()
-        .groupBy("sku_name")
-        .agg(
-            F.sum("count").alias("buyers"),
-            F.map_from_entries(F.collect_list(F.struct("cluster", "count"))).alias("by_cluster"),
-        )
-        .select("*", F.explode(clusters).alias("cluster", "size"))
-        .select("cluster", "sku_name", score.alias("score"))
+def _scores(clustered: DataFrame, tastes: int) -> DataFrame:
+    """Every SKU's score among everyone and in every cluster, also one in which nobody has bought it yet."""
+    sizes = dict(clustered.groupBy("cluster").count().collect())
+    overall = F.count("*") / max(sum(sizes.values()), 1)
+    in_clusters = (
+        (F.count_if(F.col("known") & (F.col("cluster") == cluster)) + overall * PADDING_CUSTOMERS)
+        / (sizes.get(cluster, 0) + PADDING_CUSTOMERS)
+        for cluster in range(tastes)
     )
+    scores = F.map_from_arrays(F.lit([_EVERYONE, *range(tastes)]), F.array(overall, *in_clusters))
+    skus = clustered.select("cluster", F.inline("skus")).groupBy("sku_name").agg(scores.alias("scores"))
+    return skus.select("sku_name", F.explode("scores").alias("cluster", "score"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import ratio
 from beatbook.operators.entries import is_sold, sales
-from beatbook.operators.skew import spread
+from beatbook.operators.skew import join_on, spread
 from beatbook.schema import VISIT_KEY
 from beatbook.sources.storage import materialize
 
@@ -103,8 +103,7 @@ def frequent_sku_sets(entries: DataFrame, min_baskets: int = 10, min_support: fl
         if levels[-1].count() <= len(levels):
             break
         growing = materialize(
-            grown.where(F.col("position") + 1 < F.size("skus"))
-            .join(levels[-1], "chosen", "left_semi")
+            join_on(grown.where(F.col("position") + 1 < F.size("skus")), levels[-1], ["chosen"], "left_semi")
             .groupBy("chosen", _after("position", "skus").alias("skus"))
             .agg(F.sum("baskets").alias("baskets"))
         )

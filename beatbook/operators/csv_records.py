@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import or_zero
 from beatbook.functions.csv_fields import read_value, split_fields
+from beatbook.operators.skew import join_on
 from beatbook.schema import ENTRY, TIME_COLUMNS
 from beatbook.sources.storage import materialize
 
@@ -62,7 +63,7 @@ def archived_headers(archive: DataFrame) -> DataFrame:
 def validate_entry_files(archive: DataFrame) -> DataFrame:
     """For each archived export: whether a strict load would accept it, and its faults counted by kind."""
     layouts = materialize(file_layouts(archived_headers(archive)))
-    records = check_records(archive.join(layouts, "file_id").where(F.col("line_no") > F.col("header_no")))
+    records = check_records(join_on(archive, layouts, ["file_id"]).where(F.col("line_no") > F.col("header_no")))
     counts = records.groupBy("file_id").agg(
         F.count("*").alias("records"),
         F.count("fault").alias("rejected"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.times import parse_time
+from beatbook.operators.skew import join_on
 from beatbook.schema import TIME_COLUMNS
 
 
@@ -66,4 +67,4 @@ def purchases(entries: DataFrame) -> DataFrame:
 def of_reps(entries: DataFrame, reps: DataFrame | None = None) -> DataFrame:
     """Entries of the ids in the `sales_rep_id` column of `reps`, each once; by default, of any known rep."""
     known = having(entries, "sales_rep_id")
-    return known if reps is None else known.join(reps.select("sales_rep_id"), "sales_rep_id", "left_semi")
+    return known if reps is None else join_on(known, reps.select("sales_rep_id"), ["sales_rep_id"], "left_semi")

@@ -18,8 +18,9 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, nulls matching nulls, and keep the left side's key columns.
 
-    Use it also to attach an aggregate to the rows it came from. A plain join would run inside the
-    aggregate's partitions, where adaptive execution can't split a hot key; this one has its own shuffle.
+    Use it also wherever a key may be hot. A plain join shares its partitions with an aggregate on the same
+    keys just before or after it, and adaptive execution then can't split the hot key. This join has a
+    shuffle of its own.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))

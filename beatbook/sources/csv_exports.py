@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.csv_records import archived_headers, check_records, file_layouts
+from beatbook.operators.skew import join_on
 from beatbook.schema import ENTRY
 from beatbook.sources.storage import staged
 from beatbook.sources.tables import BATCH_BYTES
@@ -16,7 +17,7 @@ LOADED_ENTRY = {"source_file": "string"} | ENTRY
 QUARANTINE = {"source_file": "string", "line_text": "string", "reason": "string", "detail": "string"}
 
 # An archived export with more lines than this is restored as several files, each with the header.
-LINES_PER_FILE = 250_000
+LINES_PER_FILE = 100_000
 
 # Naming the line separator keeps a carriage return inside a field from ending the line.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -83,7 +84,7 @@ def restore_exports(archive: DataFrame, folder: str, lines_per_file: int = LINES
     """Write an archive table of (file_id, line_no, line_text) back out as CSV files, in a new folder."""
     with staged(archived_headers(archive)) as headers:
         piece = F.expr(f"(line_no - header_no) div {int(lines_per_file)}")
-        lines = archive.join(headers, "file_id").withColumn("piece", piece)
+        lines = join_on(archive, headers, ["file_id"]).withColumn("piece", piece)
         later_pieces = lines.where(F.col("piece") > 0).select("file_id", "piece", "header_no", "header")
         (
             lines.select("file_id", "piece", "line_no", "line_text")
