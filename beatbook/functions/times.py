@@ -49,6 +49,12 @@ def week_of(date: Column | str) -> Column:
     return F.trunc(date, "week")
 
 
+def day_gaps(dates: str) -> Column:
+    """The days from each date in a sorted array to the next."""
+    later = F.slice(dates, 2, F.size(dates))
+    return F.transform(later, lambda date, place: F.datediff(date, F.get(dates, place)))
+
+
 def of_previous_month(column: str, *by: str) -> Column:
     """In rows that are unique by `by` and `month`: the column a calendar month earlier, null without a row."""
     by_month = Window.partitionBy(*by).orderBy("month")

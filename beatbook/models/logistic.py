@@ -15,6 +15,9 @@ MIN_EXAMPLES = 10
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 PENALTY_EXAMPLES = 10
 
+# Examples whose inputs agree to within this step are fitted as one weighted row.
+GRID_STEP = 1 / 32
+
 
 def log_odds(probability: Column) -> Column:
     """The logit of a probability strictly between 0 and 1."""
@@ -26,18 +29,23 @@ def fit_probability(examples: DataFrame, label: Column, guess: Column, features:
 
     The penalty pulls towards the guess rather than towards a constant, so little data does little harm.
     """
-    training = examples.select(
+
+    def on_grid(value: Column) -> Column:
+        return F.rint(value / GRID_STEP) * GRID_STEP
+
+    cells = examples.groupBy(
         label.cast("double").alias("label"),
-        guess.alias("guess"),
-        F.array(*(feature.cast("double") for feature in features)).alias("features"),
+        on_grid(guess).alias("guess"),
+        F.array(*map(on_grid, features)).alias("features"),
     )
     score = guess
-    with staged(training) as rows:
-        if min(rows.agg(*(F.count_if(F.col("label") == outcome) for outcome in (0, 1))).first()) >= MIN_EXAMPLES:
-            regression = GeneralizedLinearRegression(
-                family="binomial", offsetCol="guess", regParam=PENALTY_EXAMPLES / rows.count(), tol=1e-3
-            )
-            model = regression.fit(rows.withColumn("features", array_to_vector("features")))
+    with staged(cells.count()) as rows:
+        outcomes = rows.agg(*(F.sum(F.when(F.col("label") == y, F.col("count"))) for y in (0, 1))).first()
+        if all(seen and seen >= MIN_EXAMPLES for seen in outcomes):
+            penalty = PENALTY_EXAMPLES / sum(outcomes)
+            model = GeneralizedLinearRegression(
+                family="binomial", offsetCol="guess", weightCol="count", regParam=penalty, tol=1e-3
+            ).fit(rows.withColumn("features", array_to_vector("features")))
             # Rounding hides the order in which partial sums arrived, so reruns give the same numbers.
             intercept, *weights = (round(float(w), 8) for w in (model.intercept, *model.coefficients))
             score = sum((feature * weight for feature, weight in zip(features, weights)), guess + intercept)

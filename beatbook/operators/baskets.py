@@ -3,6 +3,7 @@
 import math
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,13 @@ from beatbook.sources.storage import materialize
 
 
 def sku_codes(entries: DataFrame, min_sales: int) -> DataFrame:
-    """A unique number, `sku`, for each name sold at least `min_sales` times. Numbers shuffle far smaller."""
-    counted = entries.where(is_sold()).groupBy("sku_name").count().where(F.col("count") >= min_sales)
-    return materialize(counted.select("sku_name", F.monotonically_increasing_id().alias("sku")))
+    """Each name with at least `min_sales` `sales`, and a number for it, `sku`, that is lower the more it has.
+
+    Numbers shuffle far smaller than names.
+    """
+    counted = entries.where(is_sold()).groupBy("sku_name").agg(F.count("*").alias("sales"))
+    ordered = counted.where(F.col("sales") >= min_sales).orderBy(F.desc("sales"), "sku_name")
+    return materialize(ordered.withColumn("sku", F.monotonically_increasing_id()))
 
 
 def _baskets(entries: DataFrame, codes: DataFrame) -> DataFrame:
@@ -88,29 +93,31 @@ def frequent_sku_sets(entries: DataFrame, min_baskets: int = 10, min_support: fl
     all_baskets = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
 
-    # A row is a frequent set, the later SKUs that came with it, and the number of baskets just like that.
-    growing = spread(baskets, "basket").select(
-        F.array().cast("array<bigint>").alias("chosen"), "skus", F.lit(1).alias("baskets")
+    # A SKU with fewer sales than that is in too few baskets. Dropping those keeps even the widest one short.
+    last_code = codes.where(F.col("sales") >= needed).agg(F.max("sku")).first()[0]
+    common = spread(baskets, "basket").select(F.filter("skus", lambda sku: sku <= last_code).alias("skus"))
+
+    # A row is a set that may be frequent, the later SKUs that came with it, and how many baskets did so.
+    rest = _after("position", "skus").alias("skus")
+    growing = common.select("skus", F.posexplode("skus").alias("position", "sku")).select(
+        F.array("sku").alias("chosen"), rest, F.lit(1).alias("baskets")
     )
     levels = []
-    while True:
-        grown = growing.select("*", F.posexplode("skus").alias("position", "sku")).withColumn(
-            "chosen", F.concat("chosen", F.array("sku"))
-        )
+    for size in count(2):
+        grown = growing.select("*", F.posexplode("skus").alias("position", "sku"))
+        grown = grown.withColumn("chosen", F.concat("chosen", F.array("sku")))
         counted = grown.groupBy("chosen").agg(F.sum("baskets").alias("baskets"))
         levels.append(materialize(counted.where(F.col("baskets") >= needed)))
         # A larger set would have one frequent subset of this size for each of its members.
-        if levels[-1].count() <= len(levels):
+        if levels[-1].count() <= size:
             break
-        growing = materialize(
-            join_on(grown.where(F.col("position") + 1 < F.size("skus")), levels[-1], ["chosen"], "left_semi")
-            .groupBy("chosen", _after("position", "skus").alias("skus"))
-            .agg(F.sum("baskets").alias("baskets"))
-        )
+        extensible = grown.where(F.col("position") + 1 < F.size("skus"))
+        frequent = join_on(extensible, levels[-1], ["chosen"], "left_semi")
+        growing = materialize(frequent.groupBy("chosen", rest).agg(F.sum("baskets").alias("baskets")))
 
-    sets = reduce(lambda smaller, larger: smaller.union(larger), levels).where(F.size("chosen") > 1)
     named = (
-        sets.withColumn("sku", F.explode("chosen"))
+        reduce(lambda smaller, larger: smaller.union(larger), levels)
+        .withColumn("sku", F.explode("chosen"))
         .join(codes, "sku")
         .groupBy("chosen", "baskets")
         .agg(F.sort_array(F.collect_list("sku_name")).alias("skus"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import median_of, ratio
-from beatbook.functions.times import month_of
+from beatbook.functions.times import day_gaps, month_of
 from beatbook.operators.entries import dated, having, is_paid, purchases
 from beatbook.operators.skew import accumulate
 from beatbook.sources.storage import materialize
@@ -111,13 +111,12 @@ def overdue_customers(entries: DataFrame, as_of: date, factor: int = 2, min_days
         )
     )
     days, last_date = F.size("bought"), F.col("last.checkin_time").cast("date")
-    gaps = F.zip_with(F.slice("bought", 2, days), "bought", lambda later, earlier: F.datediff(later, earlier))
     return (
         customers.where(days >= min_days)
         .select(
             "customer_id",
             days.alias("purchase_days"),
-            median_of(F.array_compact(gaps)).alias("median_gap_days"),
+            median_of(day_gaps("bought")).alias("median_gap_days"),
             last_date.alias("last_purchase_date"),
             F.datediff(F.lit(as_of), last_date).alias("days_since"),
             F.col("last.sales_rep_id").alias("last_rep_id"),

@@ -14,13 +14,14 @@ def with_times(entries: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
     Unreadable times become null. Entries that lack one of the `required` times are left out.
     """
     texts = [name for name, kind in entries.dtypes if name in TIME_COLUMNS and kind == "string"]
-    entries = entries.withColumns({name: parse_time(F.col(name)) for name in texts})
-    for name in required:
-        if name in texts:
+    for name in texts:
+        entries = entries.withColumn(name, parse_time(F.col(name)))
+        if name in required:
             # Spark pushes a filter below a projection by copying the expression, and would parse each time
             # twice. A one-row generator holds back filters on this column and lets all others through.
             entries = entries.withColumn(name, F.explode(F.array(name)))
-        entries = having(entries, name)
+    if required:
+        entries = having(entries, *required)
     return entries.withColumn("date", F.col("checkin_time").cast("date"))
 
 

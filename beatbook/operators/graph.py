@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     # An edge points from a node to a lower one, its parent.
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct())
-    while not _all_stars(edges):
+    while True:
         edges = materialize(_merge_parents(_skip_to_grandparents(edges)))
-    return edges.withColumnRenamed("parent", "component")
+        if _all_stars(edges):
+            return edges.withColumnRenamed("parent", "component")
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:

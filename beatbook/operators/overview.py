@@ -31,24 +31,20 @@ def sales_cube(entries: DataFrame) -> DataFrame:
     The `by_*` flags tell a dimension that is summed over from one whose value is null.
     """
     dimensions = {"by_month": "month", "by_rep": "sales_rep_id", "by_sku": "sku_name"}
-    # The cube copies each row eight times, so repeat purchases are summed first.
-    cells = (
+    figures = {
+        "entries": F.count("*"),
+        "quantity": F.sum("unit_sold"),
+        "value": F.sum("total_value_sold"),
+        "customers": F.count_distinct("customer_id"),
+    }
+    flags = {flag: F.grouping(column) == 0 for flag, column in dimensions.items()}
+    return (
         with_times(entries)
         .withColumn("month", month_of("date"))
-        .groupBy(*dimensions.values(), "customer_id")
-        .agg(
-            F.count("*").alias("entries"),
-            F.sum("unit_sold").alias("quantity"),
-            F.sum("total_value_sold").alias("value"),
-        )
-    )
-    sums = ("entries", "quantity", "value")
-    cube = cells.cube(*dimensions.values()).agg(
-        *((F.grouping(column) == 0).alias(flag) for flag, column in dimensions.items()),
-        *(F.sum(name).alias(name) for name in sums),
-        F.count_distinct("customer_id").alias("customers"),
+        .cube(*dimensions.values())
+        .agg(*(column.alias(name) for name, column in (flags | figures).items()))
+        .select(*flags, *dimensions.values(), *figures)
     )
-    return cube.select(*dimensions, *dimensions.values(), *sums, "customers")
 
 
 def daily_sketches(entries: DataFrame) -> DataFrame:

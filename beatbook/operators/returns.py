@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.amounts import unit_price
-from beatbook.operators.entries import dated, having, is_sold, with_times
+from beatbook.functions.amounts import or_zero, ratio, unit_price
+from beatbook.operators.entries import dated, having, is_sold, sales, with_times
 from beatbook.operators.skew import join_on
 from beatbook.sources.storage import materialize
 
@@ -12,19 +12,55 @@ LINE = ["customer_id", "sku_name"]
 
 
 def returns_matched_to_sales(entries: DataFrame) -> DataFrame:
-    """Each return with the customer's last strictly earlier sale of that SKU, or nulls if there is none.
+    """Each return with the customer's last strictly earlier sale of that SKU, or nulls if there is none."""
+    return _matched_returns(entries).select(
+        "entry_id",
+        (-F.col("unit_sold")).alias("returned_quantity"),
+        F.col("sale.entry_id").alias("sale_entry_id"),
+        F.col("sale.sales_rep_id").alias("sale_rep_id"),
+        F.col("sale.unit_price").alias("sale_unit_price"),
+        F.datediff("date", "sale.date").alias("days_since_sale"),
+    )
 
-    This is an as-of join. Sales and returns are put on one timeline per customer and SKU with one row per
-    minute, so no return is ever paired with more than one sale and the calendar bounds each timeline.
+
+def rep_return_chargebacks(entries: DataFrame) -> DataFrame:
+    """Each rep's sales, less the returns that trace back to them, whoever took the goods back.
+
+    The rankings charge a return to the rep who recorded it. For commission it belongs to the one who made
+    the sale. Returns that match no sale, or a sale without a rep, fall to the null id.
     """
-    moment = [*LINE, "checkin_time"]
-    returns = materialize(
-        with_times(entries.where(F.col("unit_sold") < 0)).select(
-            "entry_id", *moment, "date", (-F.col("unit_sold")).alias("returned_quantity")
+    sold = sales(entries).select("sales_rep_id", F.col("total_value_sold").alias("sold"))
+    returned = _matched_returns(entries).select(
+        F.col("sale.sales_rep_id").alias("sales_rep_id"),
+        or_zero(-F.col("total_value_sold")).alias("returned"),
+        (F.col("sale.sales_rep_id") != F.col("sales_rep_id")).alias("by_other"),
+    )
+    sales_value, returned_value = or_zero(F.sum("sold")), or_zero(F.sum("returned"))
+    return (
+        sold.unionByName(returned, allowMissingColumns=True)
+        .groupBy("sales_rep_id")
+        .agg(
+            sales_value.alias("sales_value"),
+            F.count("returned").alias("returns"),
+            F.count_if("by_other").alias("taken_back_by_others"),
+            returned_value.alias("returned_value"),
+            (sales_value - returned_value).alias("net_value"),
+            ratio(returned_value, sales_value).alias("return_rate"),
         )
     )
+
+
+def _matched_returns(entries: DataFrame) -> DataFrame:
+    """Each return with its `sale`, by an as-of join.
+
+    Sales and returns are put on one timeline per customer and SKU with one row per minute, so no return is
+    ever paired with more than one sale, and the calendar bounds each timeline.
+    """
+    moment = [*LINE, "checkin_time"]
+    kept = ["entry_id", "sales_rep_id", *moment, "date", "unit_sold", "total_value_sold"]
+    returns = materialize(with_times(entries.where(F.col("unit_sold") < 0)).select(*kept))
     matchable = having(returns, *moment).select(*moment)
-    sold = dated(entries.where(is_sold()).join(matchable.select(*LINE).distinct(), LINE, "left_semi"))
+    sold = dated(join_on(entries.where(is_sold()), matchable.select(*LINE).distinct(), LINE, "left_semi"))
     sale = F.struct("entry_id", "sales_rep_id", unit_price().alias("unit_price"), "date")
 
     earlier = Window.partitionBy(*LINE).orderBy("checkin_time").rowsBetween(Window.unboundedPreceding, -1)
@@ -36,11 +72,4 @@ def returns_matched_to_sales(entries: DataFrame) -> DataFrame:
         .withColumn("sale", F.last("sale", ignorenulls=True).over(earlier))
         .where("returned")
     )
-    return join_on(returns, matches, moment, "left").select(
-        "entry_id",
-        "returned_quantity",
-        F.col("sale.entry_id").alias("sale_entry_id"),
-        F.col("sale.sales_rep_id").alias("sale_rep_id"),
-        F.col("sale.unit_price").alias("sale_unit_price"),
-        F.datediff("date", "sale.date").alias("days_since_sale"),
-    )
+    return join_on(returns, matches.drop("returned"), moment, "left")

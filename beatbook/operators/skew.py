@@ -37,11 +37,10 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     return numbered.where(F.col("rank") <= k)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are few but costly over all cores; adaptive execution would merge them by size."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a materialized table whose rows are costly, if it has too few files."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if len(table.inputFiles()) >= cores else table.repartition(cores, key)
 
 
 def accumulate(
@@ -68,13 +67,13 @@ def accumulate(
     ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*by, *order, _SLICE)
     # Range bounds are sampled anew by every job; writing the slices fixes them for both passes below.
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    slices = 1 + (sliced.agg(F.max(_SLICE)).first()[0] or 0)
-
-    inside = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    local = sliced.repartitionById(slices, _SLICE).withColumns(_running(measures, inside))
-    if slices == 1:
-        return local.drop(_SLICE)
+    inside = _running(measures, Window.partitionBy(_SLICE, *by).orderBy(*order))
+    if len(sliced.inputFiles()) <= 1:
+        # The rows were so few that adaptive execution left them in one slice.
+        return sliced.coalesce(1).withColumns(inside).drop(_SLICE)
 
+    slices = 1 + sliced.agg(F.max(_SLICE)).first()[0]
+    local = sliced.repartitionById(slices, _SLICE).withColumns(inside)
     # Each cut divides at most one group, so this has at most two rows per slice.
     corrections = F.broadcast(_across_slices(sliced, by, measures))
     corrected = {}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.amounts import with_plain_numbers
 from beatbook.jobs import derived_tables
-from beatbook.operators import overview, reps, territories, visits
+from beatbook.operators import beats, overview, reps, territories, visits
 from beatbook.plans.sql import over_entries
 from beatbook.sources.storage import scratch_path
 from beatbook.sources.tables import read_entries
@@ -148,6 +148,45 @@ def visit_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.visit_audit_sample(read_entries(spark, data_dir))
 
 
+def rep_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the customer base that each rep has built up was visited again in each month."""
+    return beats.rep_monthly_coverage(read_entries(spark, data_dir))
+
+
+REP_MONTHLY_COVERAGE_SQL = over_entries("""
+    WITH calls AS (
+        SELECT DISTINCT sales_rep_id, customer_id, month FROM entries
+        WHERE sales_rep_id IS NOT NULL AND customer_id IS NOT NULL AND date IS NOT NULL),
+    standing AS (
+        SELECT sales_rep_id, m.month, bool_or(c.month = m.month) AS now, bool_or(c.month < m.month) AS earlier
+        FROM (SELECT DISTINCT sales_rep_id, month FROM calls) m JOIN calls c USING (sales_rep_id)
+        GROUP BY sales_rep_id, m.month, customer_id)
+    SELECT sales_rep_id, month, count(*) FILTER (earlier) AS known_customers,
+        count(*) FILTER (earlier AND now) AS revisited_customers,
+        count(*) FILTER (now AND NOT earlier) AS new_customers,
+        revisited_customers / nullif(known_customers, 0) AS coverage
+    FROM standing GROUP BY 1, 2""")
+
+
+def rep_beat_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route that each rep really keeps: every regular customer's usual weekday, interval and due date."""
+    return with_plain_numbers(beats.rep_beat_plan(read_entries(spark, data_dir)))
+
+
+REP_BEAT_PLAN_SQL = over_entries("""
+    WITH days AS (
+        SELECT sales_rep_id, customer_id, date, isodow(date) AS weekday,
+            date - lag(date) OVER (PARTITION BY sales_rep_id, customer_id ORDER BY date) AS gap,
+            count(*) OVER (PARTITION BY sales_rep_id, customer_id, isodow(date)) AS alike
+        FROM (SELECT DISTINCT sales_rep_id, customer_id, date FROM entries)
+        WHERE sales_rep_id IS NOT NULL AND customer_id IS NOT NULL AND date IS NOT NULL)
+    SELECT sales_rep_id, customer_id, count(*) AS visit_days,
+        first(weekday ORDER BY alike DESC, weekday) AS usual_weekday, max(alike) / count(*) AS weekday_share,
+        median(gap) AS median_gap_days, max(date) AS last_visit_date,
+        max(date) + ceil(median(gap))::INT AS next_due_date
+    FROM days GROUP BY 1, 2 HAVING count(*) >= 3""")
+
+
 def rep_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of reps who work the same ground, judged by the customers they share."""
     return territories.rep_territories(read_entries(spark, data_dir))

@@ -64,6 +64,11 @@ def sku_product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_plain_numbers(skus.sku_product_families(read_entries(spark, data_dir)))
 
 
+def sku_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU name taken apart into brand, product, unit size and offer flag, with its totals."""
+    return with_plain_numbers(skus.sku_catalog(read_entries(spark, data_dir)))
+
+
 def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return traced to the customer's last earlier sale of that SKU and the rep who made it."""
     return with_plain_numbers(returns.returns_matched_to_sales(read_entries(spark, data_dir)))
@@ -78,6 +83,23 @@ RETURNS_MATCHED_TO_SALES_SQL = over_entries("""
     WHERE r.unit_sold < 0
     QUALIFY row_number() OVER (PARTITION BY r.entry_id ORDER BY s.checkin_time DESC, s.entry_id DESC) = 1""")
 
+
+def rep_return_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rep's sales net of the returns that trace back to them, as a basis for commission."""
+    return with_plain_numbers(returns.rep_return_chargebacks(read_entries(spark, data_dir)))
+
+
+REP_RETURN_CHARGEBACKS_SQL = over_entries(f"""
+    SELECT rep AS sales_rep_id, sum(sold)::DOUBLE AS sales_value, count(entry_id) AS returns,
+        count(*) FILTER (taker <> rep) AS taken_back_by_others, sum(back)::DOUBLE AS returned_value,
+        (sum(sold) - sum(back))::DOUBLE AS net_value, sum(back) / nullif(sum(sold), 0) AS return_rate
+    FROM (
+        SELECT sale_rep_id AS rep, 0 AS sold, coalesce(-total_value_sold, 0) AS back, entry_id,
+            sales_rep_id AS taker
+        FROM ({RETURNS_MATCHED_TO_SALES_SQL}) JOIN entries USING (entry_id)
+        UNION ALL SELECT sales_rep_id, total_value_sold, 0, NULL, NULL FROM sales)
+    GROUP BY 1""")
+
 _BASKET_ITEMS = """
     items AS (
         SELECT DISTINCT sku_name,

@@ -75,6 +75,12 @@ def rep_daily_time_profile_elapsed(spark: SparkSession, data_dir: str) -> DataFr
     return with_plain_numbers(profiles.rep_daily_time_profile(entries, duration="elapsed"))
 
 
+def rep_daily_time_profile_per_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily time of the top ten reps by value, in minutes on the clock with each visit counted once."""
+    entries = read_entries(spark, data_dir)
+    return with_plain_numbers(profiles.rep_daily_time_profile(entries, duration="elapsed", grain="visit"))
+
+
 def rep_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale of the top three reps, with its unit price, numbered within the day."""
     entries = read_entries(spark, data_dir)
@@ -112,19 +118,19 @@ def _ranked_reps(condition: str, places: int) -> str:
     FROM entries WHERE total_value_sold IS NOT NULL AND {condition} GROUP BY 1, 2 QUALIFY rank <= {places}"""
 
 
-def _leaders_days(measure: str) -> str:
+def _leaders_days(measure: str, rows: str = "entries") -> str:
     return f"""
     SELECT sales_rep_id, sales_rep, date, sum({measure}) AS daily
-    FROM entries SEMI JOIN ({_ranked_reps("true", 10)}) USING (sales_rep_id)
+    FROM {rows} SEMI JOIN ({_ranked_reps("true", 10)}) USING (sales_rep_id)
     WHERE {measure} IS NOT NULL GROUP BY ALL"""
 
 
-def _time_profile(minutes: str) -> str:
+def _time_profile(minutes: str, rows: str = "entries") -> str:
     return f"""
     SELECT sales_rep_id, sales_rep, {rounded("sum(daily)", "count(*)")} AS avg_daily_minutes,
         {rounded("sum(daily)", "60 * count(*)")} AS avg_daily_hours, count(*) AS total_days_worked,
         min(daily)::DOUBLE AS min_daily_minutes, max(daily)::DOUBLE AS max_daily_minutes
-    FROM ({_leaders_days(minutes)}) GROUP BY 1, 2"""
+    FROM ({_leaders_days(minutes, rows)}) GROUP BY 1, 2"""
 
 
 TOP_TEN_LISTS = {
@@ -175,6 +181,9 @@ REP_RANKING_SQL = over_entries(TOP_REPS)
 REP_DAILY_VALUE_PROFILE_SQL = over_entries(TOP_TEN_LISTS["rep_daily_value_profile"])
 REP_DAILY_TIME_PROFILE_SQL = over_entries(TOP_TEN_LISTS["rep_daily_time_profile"])
 REP_DAILY_TIME_PROFILE_ELAPSED_SQL = over_entries(_time_profile("minutes"))
+REP_DAILY_TIME_PROFILE_PER_VISIT_SQL = over_entries(
+    _time_profile("minutes", "(FROM entries SEMI JOIN visits ON visit_id = entry_id)")
+)
 REP_DAILY_LEDGER_SQL = over_entries(f"FROM ({ALL_LEDGERS}) SEMI JOIN ({TOP_REPS}) USING (sales_rep_id)")
 REP_DAILY_SUMMARY_SQL = over_entries(f"FROM ({ALL_SUMMARIES}) SEMI JOIN ({TOP_REPS}) USING (sales_rep_id)")
 

@@ -24,12 +24,6 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, leaving out hidden ones as Spark does; none if the folder is missing."""
     file_system, location = _resolve(spark, folder)

@@ -138,7 +138,9 @@ class StoredTable:
         writer = rows.write
         if self.date_column:
             date = F.col(self.date_column).cast("date")
-            filed = rows.withColumns({"month": month_of(date), "_date": date}).hint("rebalance", "_date")
+            filed = rows.withColumns({"month": month_of(date), "_date": date})
+            # A batch has few dates anyway. A snapshot has all, and is worth a shuffle to keep each together.
+            filed = filed.hint("rebalance", "_date") if kind == _SNAPSHOT else filed
             writer = filed.sortWithinPartitions("month", "_date").drop("_date").write.partitionBy("month")
         writer.parquet(self._folder(commit))
         create_marker(self.spark, f"{self.path}/_commits/{commit}")
@@ -152,9 +154,12 @@ class StoredTable:
         return reader.parquet(*map(self._folder, commits))
 
     def _on_dates(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        date = F.col(self.date_column).cast("date")
+        date = f"cast({self.date_column} as date)"
         # At most one value per calendar day.
-        dates = [row[0] for row in wanted.select(date).distinct().collect()]
-        known = [day for day in dates if day is not None]
-        chosen = F.col("month").isin(list({day.replace(day=1) for day in known})) & date.isin(known)
-        return rows.where(chosen | F.col("month").isNull() if None in dates else chosen)
+        dates = [row[0] for row in wanted.selectExpr(date).distinct().collect()]
+        conditions = ["month is null" if None in dates else "false"]
+        if known := sorted(filter(None, dates)):
+            days = ", ".join(f"date'{day}'" for day in known)
+            months = ", ".join(sorted({f"date'{day.replace(day=1)}'" for day in known}))
+            conditions.append(f"month in ({months}) and {date} in ({days})")
+        return rows.where(" or ".join(conditions))
