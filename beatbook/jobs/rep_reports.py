@@ -1,11 +1,11 @@
 """Rep reports: a day-wise ledger and a daily summary, for the top reps, for chosen reps, or for all.
 
-However many reps are reported on, each sheet is one Spark job that writes one folder per rep. A busy rep's
+However many reps are reported on, each sheet is one write, with one folder per rep. A busy rep's
 folder holds several files, which are in order when taken by name.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.daily import LEDGER, SUMMARY, rep_daily_ledger, rep_daily_summary
+from beatbook.operators.entries import dated, of_reps
 from beatbook.operators.overview import dataset_overview
 from beatbook.operators.rankings import rep_ranking
 from beatbook.schema import REP_DAY
@@ -61,23 +62,23 @@ def export_rep_reports(entries: DataFrame, out: str, n: int = 3, file_format: st
     spark, entries = entries.sparkSession, conform_entries(entries)
     title = F.format_string("SalesRep_%d_%s_Report", "rank", F.translate("sales_rep", " /", "__"))
     folder = F.left(F.replace(title, F.lit("\0"), F.lit("_")), F.lit(_FOLDER_CHARACTERS))
-    with publishing(spark, out) as draft:
+
+    def write_reports(draft: str) -> None:
         ranking = rep_ranking(entries, n).withColumns({"title": title, "report": folder})
         write_files(ranking, f"{draft}/{INDEX}", "parquet")
-        index = _read_index(spark, draft)
-        sheets = _sheet_writers(entries, index, draft, "report", file_format, index)
-        overview, *_ = run_together(spark, dataset_overview(entries).first, *sheets)
+        _write_sheets(entries, _read_index(spark, draft), draft, "report", file_format)
+
+    with publishing(spark, out) as draft:
+        overview, _ = run_together(spark, dataset_overview(entries).first, partial(write_reports, draft))
     log.info("%d valued entries, %d reps, %d customers", *overview)
     return overview
 
 
-def export_requested_rep_reports(
-    entries: DataFrame, requests: DataFrame, out: str, file_format: str = "csv"
-) -> None:
+def export_requested_rep_reports(entries: DataFrame, requests: DataFrame, out: str, file_format: str = "csv") -> None:
     """Publish `<out>/<sheet>/sales_rep_id=<id>` for each rep named in the requests' `sales_rep_id`."""
     spark, entries = entries.sparkSession, conform_entries(entries)
     with staged(requests.select("sales_rep_id").distinct()) as reps, publishing(spark, out) as draft:
-        run_together(spark, *_sheet_writers(entries, reps, draft, "sales_rep_id", file_format))
+        _write_sheets(entries, reps, draft, "sales_rep_id", file_format)
 
 
 def export_full_ledger(entries: DataFrame, out: str) -> None:
@@ -87,20 +88,22 @@ def export_full_ledger(entries: DataFrame, out: str) -> None:
         write_files(ledger.toDF("SALES_REP_ID", *LEDGER_SHEET.header.split(",")), f"{draft}/{FULL_LEDGER}")
 
 
-def _sheet_writers(
-    entries: DataFrame, reps: DataFrame, draft: str, by: str, file_format: str, index: DataFrame | None = None
-) -> list[Callable[[], None]]:
-    """One step per sheet, which writes a folder for each value of `by`, a column of the sheet or the index."""
+def _write_sheets(entries: DataFrame, reps: DataFrame, draft: str, by: str, file_format: str) -> None:
+    """Write both sheets for the reps, with a folder for each value in their column `by`."""
 
-    def write(sheet: Sheet, in_partition_order: Callable[[], DataFrame], *order: str) -> None:
-        rows = in_partition_order() if index is None else in_partition_order().join(index, "sales_rep_id")
+    def write(sheet: Sheet, in_partition_order: DataFrame, *order: str) -> None:
+        rows = in_partition_order if by in sheet.columns else in_partition_order.join(reps, "sales_rep_id")
         headed = (F.col(name.lower()).alias(name) for name in sheet.header.split(","))
-        write_files(rows.sortWithinPartitions(by, *order).select(by, *headed), f"{draft}/{sheet.name}", file_format, by)
-
-    return [
-        partial(write, LEDGER_SHEET, lambda: rep_daily_ledger(entries, reps), "date", "sku_index"),
-        partial(write, SUMMARY_SHEET, lambda: rep_daily_summary(entries, reps).repartitionByRange(*REP_DAY), "date"),
-    ]
+        ordered = rows.sortWithinPartitions(by, *order).select(by, *headed)
+        write_files(ordered, f"{draft}/{sheet.name}", file_format, partition_by=by)
+
+    # One pass over all entries picks out the reps' own, and both sheets are made from those.
+    with staged(dated(of_reps(entries, reps)).drop("sales_rep", "customer_code", "customer_name")) as own:
+        run_together(
+            entries.sparkSession,
+            lambda: write(LEDGER_SHEET, rep_daily_ledger(own), "date", "sku_index"),
+            lambda: write(SUMMARY_SHEET, rep_daily_summary(own).repartitionByRange(*REP_DAY), "date"),
+        )
 
 
 def _read_index(spark: SparkSession, out: str) -> DataFrame:

@@ -102,7 +102,8 @@ def sku_price_elasticity(entries: DataFrame, min_sales: int = 30, min_spread_per
         for part, column in (("value", "total_value_sold"), ("units", "unit_sold"))
     }
     # The two extreme prices are compared as exact fractions, multiplied out.
-    dearest, cheapest = F.col("dearest_value") * F.col("cheapest_units"), F.col("cheapest_value") * F.col("dearest_units")
+    dearest = F.col("dearest_value") * F.col("cheapest_units")
+    cheapest = F.col("cheapest_value") * F.col("dearest_units")
     flat = F.min("unit_sold") == F.max("unit_sold")
     return (
         sales(entries)

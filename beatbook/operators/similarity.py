@@ -42,7 +42,11 @@ def similar_customers(
     few = top_per_group(in_crowds, ["bucket"], [F.xxhash64("customer_id"), "customer_id"], n + 1).drop("rank")
     first_try = materialize(neighbours(in_crowds, few))
     served = first_try.where(F.col("rank") == n).select("customer_id")
-    second_try = neighbours(buckets.join(served, "customer_id", "left_anti"), buckets)
+    # Customers with the very same range are interchangeable as neighbours, so n + 1 of them stand for all.
+    distinct = top_per_group(ranges, ["size", "skus"], ["customer_id"], n + 1).select("customer_id")
+    second_try = neighbours(
+        buckets.join(served, "customer_id", "left_anti"), buckets.join(distinct, "customer_id", "left_semi")
+    )
     return first_try.join(served, "customer_id", "left_semi").unionByName(second_try).drop("rank")
 
 
@@ -70,7 +74,7 @@ def _ranges(entries: DataFrame, threshold: float, min_skus: int) -> DataFrame:
     halves = zip(_FINGERPRINTS, (F.col("hash") < 0, F.col("hash") >= 0))
     ranges = hashed.groupBy("customer_id").agg(
         F.count("*").alias("size"),
-        F.collect_list("sku").alias("skus"),
+        F.sort_array(F.collect_list("sku")).alias("skus"),
         # Codes depend on partitioning; hashes of the names give the same buckets on every run.
         F.collect_list(F.when(F.col("sku").isNotNull(), F.col("hash"))).alias("hashes"),
         *(F.bit_or(F.when(half, bit).otherwise(0)).alias(name) for name, half in halves),
@@ -82,7 +86,7 @@ def _buckets(ranges: DataFrame, bands: int, width: int) -> DataFrame:
     """One row per customer and band, keyed by `width` MinHash values.
 
     The minima are aggregates, several bands' worth per row, because aggregates are compiled and array
-    functions are not. The ranges are partitioned by customer, so this needs no shuffle.
+    functions are not.
     """
     per_row = MINIMA_PER_ROW // width
     customer = ["customer_id", "size", *_FINGERPRINTS]

@@ -23,7 +23,8 @@ def test_exactly_three_times_the_median_is_no_outlier(spark):
 def test_a_score_of_exactly_five_is_not_unusual(spark):
     values = ["0.2", "0.2", "0.2", "0.3", "0.3", "0.3", "0.4", "0.4", "0.8", "-0.2", "0.81"]
     entries = [entry(value=value, checkin=f"3/{day}/2024 9:00") for day, value in enumerate(values, 1)]
-    assert rows(quality.unusual_rep_days(entries_frame(spark, entries))) == [(1, date(2024, 3, 11), 0.81, 0.3, 0.1, 5.1)]
+    unusual = quality.unusual_rep_days(entries_frame(spark, entries))
+    assert rows(unusual) == [(1, date(2024, 3, 11), 0.81, 0.3, 0.1, 5.1)]
 
 
 def test_a_class_ends_at_exactly_its_share(scattered):
@@ -35,8 +36,8 @@ def test_a_class_ends_at_exactly_its_share(scattered):
 def test_elasticity_needs_more_than_one_percent_of_spread(spark):
     sales = {"on the line": [(3, 100), (3, 101)], "flat": [(3, 100), (3, "101.01")], "unit": [(1, 8), (4, 8)]}
     entries = [entry(sku=sku, units=units, value=value) for sku, pairs in sales.items() for units, value in pairs]
-    fitted = {row.sku_name: row.elasticity for row in sku_price_elasticity(entries_frame(spark, entries * 15)).collect()}
-    assert fitted == {"flat": 0.0, "unit": pytest.approx(-1)}
+    fitted = sku_price_elasticity(entries_frame(spark, entries * 15)).select("sku_name", "elasticity")
+    assert dict(rows(fitted)) == {"flat": 0.0, "unit": pytest.approx(-1)}
 
 
 def test_touching_visits_do_not_overlap_but_do_merge(spark):

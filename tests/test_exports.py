@@ -44,7 +44,7 @@ def test_a_failed_pack_leaves_the_earlier_one(spark, tmp_path):
 
     fails_on_customers = F.when(F.col("entry_id") > 0, F.raise_error("disk on fire")).otherwise(1)
     with pytest.raises(Exception, match="disk on fire"):
-        export_report_pack(entries.union(entries).repartition(2).withColumn("customer_id", fails_on_customers), str(tmp_path))
+        export_report_pack(entries.repartition(2).withColumn("customer_id", fails_on_customers), str(tmp_path))
     assert rows(read_report_pack(spark, str(tmp_path))) == earlier
     assert not list(tmp_path.glob("_draft*"))
 

@@ -63,7 +63,8 @@ def test_conversion_beats_the_customers_own_rate(entries, sample_dir):
     held_out = exact(
         sample_dir,
         f"""WITH past AS (FROM visits WHERE date < '{CUTOFF}')
-        SELECT visit_id, productive, (coalesce(s, 0) + 4 * (SELECT avg(productive::INT) FROM past)) / (coalesce(n, 0) + 4)
+        SELECT visit_id, productive,
+            (coalesce(s, 0) + 4 * (SELECT avg(productive::INT) FROM past)) / (coalesce(n, 0) + 4)
         FROM visits LEFT JOIN (SELECT customer_id, count(*) n, count_if(productive) s FROM past GROUP BY 1)
         USING (customer_id) WHERE date >= '{CUTOFF}' ORDER BY 1""",
     )
@@ -84,7 +85,8 @@ def test_lapse_risk_beats_recency(entries, sample_dir):
 
 def test_suggestions_are_new_and_beat_the_best_sellers(entries, sample_dir):
     owned, later = defaultdict(set), defaultdict(set)
-    for customer, sku, day in exact(sample_dir, "SELECT customer_id, sku_name, date FROM sales WHERE customer_id NOTNULL"):
+    sales = exact(sample_dir, "SELECT customer_id, sku_name, date FROM sales WHERE customer_id IS NOT NULL")
+    for customer, sku, day in sales:
         (owned if day < CUTOFF else later)[customer].add(sku)
     buyers = Counter(sku for skus in owned.values() for sku in skus)
     best_sellers = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
@@ -104,7 +106,8 @@ def test_suggestions_are_new_and_beat_the_best_sellers(entries, sample_dir):
 
 
 def test_fewer_suggestions_only_when_fewer_exist(spark):
-    sold = [entry(customer=c, sku=sku, checkin="1/5/2024 9:00") for c, sku in [(1, "a"), (1, ""), (2, "a"), (None, "b")]]
+    bought = [(1, "a"), (1, ""), (2, "a"), (None, "b")]
+    sold = [entry(customer=customer, sku=sku, checkin="1/5/2024 9:00") for customer, sku in bought]
     assert [row[:3] for row in rows(sku_recommendations(entries_frame(spark, sold), CUTOFF))] == [(2, 1, "")]
 
 

@@ -24,7 +24,17 @@ from beatbook.streaming.leaderboards import Leaderboards
 from beatbook.streaming.upload_lag import UploadLag
 from beatbook.streaming.work_sessions import WorkSessions
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, entries_frame, entry, frame, numbered, rows, run_sql, write_lines
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    entries_frame,
+    entry,
+    frame,
+    numbered,
+    rows,
+    run_sql,
+    write_lines,
+)
 
 AWKWARD = awkward_tables()
 
@@ -97,7 +107,8 @@ def test_overlapping_exports_load_once(spark, awkward_dir, tmp_path, power_cuts)
         write_lines(tmp_path / f"in/{file_id}.csv", *(line["line_text"] for line in lines), end="\r\n")
     job = ExportLoader(spark, str(tmp_path / "job"))
     until_done(lambda: job.catch_up(stream_export_lines(spark, str(tmp_path / "in"), batch_bytes=24_000)))
-    assert_same_rows(rows(with_plain_numbers(job.daily_totals())), run_sql(awkward_dir, streams.STREAM_LOAD_ENTRIES_SQL)[1])
+    totals = with_plain_numbers(job.daily_totals())
+    assert_same_rows(rows(totals), run_sql(awkward_dir, streams.STREAM_LOAD_ENTRIES_SQL)[1])
     rejected = [record[1:] for record in run_sql(awkward_dir, loading.REJECTED_RECORDS)[1]]
     assert_same_rows(rows(job.quarantine.read().select("line_text", "reason")), rejected)
 
