@@ -10,8 +10,8 @@ from beatbook.operators import rankings
 from beatbook.operators.entries import with_times
 from beatbook.operators.profiles import Duration, of_leaders, time_profile, value_profile
 from beatbook.session import run_together
-from beatbook.sources.report_files import read_files, write_report
-from beatbook.sources.storage import materialize, publishing
+from beatbook.sources.report_files import publish_reports, read_files
+from beatbook.sources.storage import materialize
 from beatbook.sources.tables import conform_entries
 
 SUBJECTS = {"sku_name": "string", "customer_id": "bigint", "sales_rep_id": "bigint", "sales_rep": "string"}
@@ -49,23 +49,19 @@ REPORTS = {
 
 def export_report_pack(entries: DataFrame, out: str, n: int = 10) -> None:
     """Publish the nine lists, of n places each, as `<out>/<file>.csv`. A failure publishes none of them."""
-    spark = entries.sparkSession
     lists = _lists(conform_entries(entries), n)
-    with publishing(spark, out) as draft:
-        writes = (
-            partial(write_report, lists[name].toDF(*layout.header.split(",")), draft, layout.file)
-            for name, layout in REPORTS.items()
-        )
-        run_together(spark, *writes)
+    headed = {layout.file: lists[name].toDF(*layout.header.split(",")) for name, layout in REPORTS.items()}
+    publish_reports(entries.sparkSession, headed, out)
 
 
 def _lists(entries: DataFrame, n: int) -> dict[str, DataFrame]:
     """The nine lists from three passes over the entries: one each for SKUs, customers and rep-days."""
     quantity, value = (F.sum(name).alias(name) for name in ("unit_sold", "total_value_sold"))
     durations = [F.sum(duration.minutes()).alias(duration.value) for duration in Duration]
-    skus, days = run_together(
+    skus, customers, days = run_together(
         entries.sparkSession,
         partial(materialize, entries.groupBy("sku_name").agg(quantity, value)),
+        partial(materialize, entries.groupBy("customer_id").agg(value)),
         partial(materialize, with_times(entries).groupBy(*rankings.REP, "date").agg(value, *durations)),
     )
     leaders = of_leaders(days, n)
@@ -74,7 +70,7 @@ def _lists(entries: DataFrame, n: int) -> dict[str, DataFrame]:
         "sku_top_by_value": rankings.sku_top_by_value(skus, n),
         "sku_bottom_by_quantity": rankings.sku_bottom_by_quantity(skus, n),
         "sku_bottom_by_value": rankings.sku_bottom_by_value(skus, n),
-        "customer_top_by_value": rankings.customer_top_by_value(entries, n),
+        "customer_top_by_value": rankings.customer_top_by_value(customers, n),
         "rep_top_by_value": rankings.rep_top_by_value(days, n),
         "rep_top_by_time": rankings.rep_top_by_minutes(days, F.col(Duration.ELAPSED.value), n),
         "rep_daily_value_profile": value_profile(leaders),

@@ -86,8 +86,9 @@ def sync(updates: DataFrame, folder: str, label: str) -> None:
     """
     store, summary = EntryStore(updates.sparkSession, folder), summary_table(updates.sparkSession, folder)
     store.apply(updates, label)
+    summarized = set(summary.change_labels())
     for batch in store.table.change_labels():
-        if not summary.has(batch):
+        if batch not in summarized:
             refresh_daily_summary(summary, store.read(before=batch), store.table.written(batch), batch)
     store.table.compact()
     summary.compact()

@@ -12,6 +12,7 @@ from beatbook.functions.amounts import or_zero
 from beatbook.operators.entries import having, of_reps
 from beatbook.operators.graph import connected_components, with_component
 from beatbook.operators.skew import join_on
+from beatbook.session import run_together
 from beatbook.sources.storage import materialize
 
 # A customer with more reps than this is a hub. The choice affects the cost, not the result.
@@ -22,11 +23,14 @@ def rep_territories(entries: DataFrame, min_shared: int = 3, hub_reps: int = HUB
     """Each rep's territory and number of direct links, a link being `min_shared` customers in common."""
     served = materialize(of_reps(entries).select("sales_rep_id", "customer_id").distinct())
     reach = having(served, "customer_id").groupBy("customer_id").agg(F.count("*").alias("reps"))
-    shared = served.join(materialize(reach.where(F.col("reps") > 1)), "customer_id")
+    shared = join_on(served, materialize(reach.where(F.col("reps") > 1)), ["customer_id"])
 
     members = _circle_members(shared.where(F.col("reps") > hub_reps))
-    circle_links = materialize(_circle_links(members, min_shared))
-    pair_links = materialize(_pair_links(shared.where(F.col("reps") <= hub_reps), members, min_shared))
+    circle_links, pair_links = run_together(
+        entries.sparkSession,
+        lambda: materialize(_circle_links(members, min_shared)),
+        lambda: materialize(_pair_links(shared.where(F.col("reps") <= hub_reps), members, min_shared)),
+    )
 
     # A circle is named after its lowest rep, and one with enough hubs to link at all is linked within.
     to_circle = members.where(F.size("hubs") >= min_shared).select("sales_rep_id", "circle")

@@ -1,11 +1,13 @@
 """Report files: headed CSV in which any text survives, or Parquet."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.schema import ddl
-from beatbook.sources.storage import list_names, move
+from beatbook.session import run_together
+from beatbook.sources.storage import list_names, move, publishing
 
 # A quote inside a field is doubled, and outer spaces are data. Spark's defaults differ on both counts.
 _CSV = {
@@ -31,12 +33,17 @@ def write_files(rows: DataFrame, folder: str, file_format: str = "csv", partitio
     rows.write.options(**_options(file_format)).save(folder, file_format, partitionBy=partition_by)
 
 
-def write_report(rows: DataFrame, draft: str, name: str) -> None:
-    """Write a short list, in its order, as the single file `<name>.csv` of a draft that is being published."""
-    parts = f"{draft}/_parts/{name}"
-    write_files(rows.coalesce(1), parts)
-    (part,) = list_names(rows.sparkSession, parts)
-    move(rows.sparkSession, f"{parts}/{part}", f"{draft}/{name}.csv")
+def publish_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out: str) -> None:
+    """Publish each short list, in its order, as the single file `<out>/<name>.csv`; all of them or none."""
+
+    def write(draft: str, name: str) -> None:
+        parts = f"{draft}/_parts/{name}"
+        write_files(reports[name].coalesce(1), parts)
+        (part,) = list_names(spark, parts)
+        move(spark, f"{parts}/{part}", f"{draft}/{name}.csv")
+
+    with publishing(spark, out) as draft:
+        run_together(spark, *(partial(write, draft, name) for name in reports))
 
 
 def read_files(spark: SparkSession, path: str, columns: Mapping[str, str], file_format: str = "csv") -> DataFrame:

@@ -95,13 +95,17 @@ class StoredTable:
             changes = changes.union(self._marked(delete.withColumns(blanks), deleted=True))
         self._commit(changes, _CHANGE, label)
 
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add rows to a table that has no key."""
+        self.upsert(rows, label)
+
     def append_unseen(self, rows: DataFrame, label: str) -> None:
         """Add, once each, the rows that aren't stored yet. Only their dates are searched."""
         names = list(self.columns)
         distinct = rows.select(*names).distinct()
         # The stored side is the large one; a semi join lets it stream past the new rows.
         seen = join_on(self.read(before=label, on_dates_of=rows), distinct, names, "left_semi")
-        self.upsert(join_on(distinct, seen, names, "left_anti"), label)
+        self.append(join_on(distinct, seen, names, "left_anti"), label)
 
     def compact(self, force: bool = False) -> None:
         """Fold the changes into a new snapshot if they have piled up. Earlier folders may then be expired."""

@@ -3,8 +3,10 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from beatbook.functions.csv_fields import read_value
 from beatbook.schema import ENTRY, TABLES, TIME_COLUMNS, ddl, require_columns
 
 # The most input that one micro-batch takes on, so that a backlog is worked off in steps.
@@ -13,7 +15,23 @@ BATCH_BYTES = 256 * 2**30
 
 def _conform(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     require_columns(frame, columns)
-    return frame.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in columns.items()))
+    found = {name.lower(): (name, kind) for name, kind in frame.dtypes}
+    return frame.select(*(_converted(*found[name], kind) for name, kind in columns.items()))
+
+
+def _converted(name: str, has: str, wanted: str) -> Column | str:
+    """A column as the wanted type, under its lower-case name. An unreadable number or a fractional id raises."""
+    if has == wanted and name.islower():
+        return name
+    column = F.col(name)
+    if has == "string" and wanted.startswith(("bigint", "decimal")):
+        value = read_value(column, wanted)
+        spoilt = value.isNull() & (column != "")
+    else:
+        value = column.cast(wanted)
+        spoilt = value != column if wanted == "bigint" else F.lit(False)
+    complaint = F.concat(F.lit(f"{name} is not a {wanted}: "), column.cast("string"))
+    return F.when(spoilt, F.raise_error(complaint)).otherwise(value).alias(name.lower())
 
 
 def conform_entries(frame: DataFrame) -> DataFrame:

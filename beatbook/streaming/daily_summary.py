@@ -24,7 +24,7 @@ class DailySummary(StreamJob):
         super().__init__(spark, folder, self.facts, self.summary)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.facts.upsert(day_facts(dated(of_reps(batch))), label)
+        self.facts.append(day_facts(dated(of_reps(batch))), label)
         new = self.facts.written(label)
         days = new.select(*REP_DAY).distinct()
         earlier = join_on(self.facts.read(before=label, on_dates_of=new), days, REP_DAY, "left_semi")

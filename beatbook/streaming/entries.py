@@ -25,7 +25,7 @@ class ExportLoader(StreamJob):
             run_together(
                 self.spark,
                 lambda: self.entries.append_unseen(records.accepted, label),
-                lambda: self.quarantine.upsert(records.rejected, label),
+                lambda: self.quarantine.append(records.rejected, label),
             )
 
     def read(self) -> DataFrame:
@@ -57,7 +57,7 @@ class UpdateApplier(StreamJob):
         run_together(
             self.spark,
             lambda: self.store.apply(batch, label),
-            lambda: self.journal.upsert(batch.select(*self.journal.columns).distinct(), label),
+            lambda: self.journal.append(batch.select(*self.journal.columns).distinct(), label),
         )
 
     def read(self) -> DataFrame:

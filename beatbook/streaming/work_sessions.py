@@ -47,7 +47,7 @@ class WorkSessions(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         arrived = dated(of_reps(batch)).groupBy(*REP_DAY, "checkin_time", "customer_id")
-        self.checkins.upsert(
+        self.checkins.append(
             arrived.agg(F.count("*").alias("entries"), F.sum("total_value_sold").alias("value")), label
         )
         with staged(self._spans(self.checkins.written(label), self.sessions.read(before=label))) as spans:

@@ -5,13 +5,14 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
 from beatbook.jobs.ingest import FaultyExport, ingest, open_entries, read_loaded_entries, read_quarantine
 from beatbook.plans.loading import INGEST_ENTRY_FILES_SQL, REJECTED_RECORDS
 from beatbook.schema import ENTRY
 from beatbook.sources.csv_exports import restore_exports, restored_file_id
-from beatbook.sources.tables import read_table
+from beatbook.sources.tables import conform_entries, read_table
 from tests.support import HEADER, assert_same_rows, entries_frame, entry, rows, run_sql, settings, write_lines
 
 GOOD = '1,7.0, Ana ,10,0010,"","Gel, 5"" tube",2.0005,2.005,3/10/2024 2:30,'
@@ -85,3 +86,13 @@ def test_a_table_is_bound_by_column_name(spark):
     shuffled.drop("SKU_NAME").createOrReplaceTempView("shuffled_entries")
     with pytest.raises(ValueError, match="sku_name"):
         open_entries(spark, "shuffled_entries", "table")
+
+
+@pytest.mark.parametrize("kind", ["string", "double"])
+def test_ids_stored_as_floats_must_be_whole(spark, kind):
+    def with_rep(number):
+        return conform_entries(entries_frame(spark, [entry()]).withColumn("sales_rep_id", F.lit(number).cast(kind)))
+
+    assert with_rep(7.0).first().sales_rep_id == 7
+    with pytest.raises(SparkRuntimeException, match="sales_rep_id is not a bigint: 7.5"):
+        with_rep(7.5).collect()
