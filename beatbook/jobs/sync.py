@@ -85,6 +85,8 @@ def sync(updates: DataFrame, folder: str, label: str) -> None:
     If an earlier run stopped between the two, the summary first catches up with that batch.
     """
     store, summary = EntryStore(updates.sparkSession, folder), summary_table(updates.sparkSession, folder)
+    if not summary.exists():
+        raise ValueError(f"{folder} has not been initialized")
     store.apply(updates, label)
     summarized = set(summary.change_labels())
     for batch in store.table.change_labels():

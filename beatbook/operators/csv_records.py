@@ -3,6 +3,8 @@
 Every line is joined to its file's header, so a file of any length is checked by many tasks at once.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ RECORD_FAULTS = ("bad_shape", "bad_number", "bad_time")
 
 def file_layouts(headers: DataFrame) -> DataFrame:
     """Add to each `header` line its field count, the place of each entry column, and the columns it lacks."""
-    names = F.transform(split_fields(F.col("header")), lambda name: F.lower(name))
+    # The column names are ASCII, and Spark's first Unicode case mapping takes seconds to set up.
+    names = split_fields(F.translate("header", ascii_uppercase, ascii_lowercase))
     missing = F.array_except(F.lit(sorted(ENTRY)), F.coalesce("names", F.array()))
     return headers.withColumn("names", names).select(
         *headers.columns,

@@ -3,7 +3,7 @@
 Where a function takes `reps`, that is a frame with a `sales_rep_id` column, and None means every rep.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import or_zero, rounded_quotient
@@ -85,29 +85,28 @@ def day_facts(dated_entries: DataFrame, grain: str = Grain.ENTRY) -> DataFrame:
     Counting these rows gives exact distinct counts, and a busy day is spread over its members. At visit
     grain there is also one row for each visit, which carries the visit count and the minutes.
     """
-    per_visit = Grain(grain) is Grain.VISIT
-    kinds = ["sku", "customer", "visit"] if per_visit else ["sku", "customer"]
-    members = {"sku_name": ("sku", F.col("sku_name")), "customer_id": ("customer", F.col("customer_id"))}
-    sums = {"quantity": F.col("unit_sold"), "value": F.col("total_value_sold"), "paid": is_paid().cast("int")}
-    if per_visit:
-        members["visit"] = ("visit", F.struct("customer_id", *TIME_COLUMNS))
-    else:
-        sums |= {"visits": F.lit(1), "minutes": visit_minutes()}
-
-    kind = F.col("kind")
-    facts = (
-        dated_entries.withColumns(sums)
-        .withColumn("kind", F.explode(F.lit(kinds)))
-        .groupBy(*REP_DAY, *(F.when(kind == of, member).alias(name) for name, (of, member) in members.items()))
-        .agg(*(F.sum(F.when(kind == "customer", F.col(name))).alias(name) for name in sums))
-    )
-    if not per_visit:
-        return facts
+    amounts = {"quantity": F.col("unit_sold"), "value": F.col("total_value_sold"), "paid": is_paid().cast("int")}
+    members = {"sku_name": F.col("sku_name"), "customer_id": F.col("customer_id")}
+    if Grain(grain) is Grain.ENTRY:
+        return _facts_by_member(dated_entries, members, amounts | {"visits": F.lit(1), "minutes": visit_minutes()})
+
+    facts = _facts_by_member(dated_entries, members | {"visit": F.struct("customer_id", *TIME_COLUMNS)}, amounts)
     visit = F.col("visit")
     minutes = minutes_between(visit["checkin_time"], visit["checkout_time"])
     return facts.withColumns({"visits": visit.isNotNull().cast("bigint"), "minutes": minutes}).drop("visit")
 
 
+def _facts_by_member(entries: DataFrame, members: dict[str, Column], sums: dict[str, Column]) -> DataFrame:
+    """Group each rep-day by each of the members in turn, the others being null. Customer rows get the sums."""
+    turn = F.col("turn")
+    return (
+        entries.withColumns(sums)
+        .withColumn("turn", F.explode(F.lit(list(members))))
+        .groupBy(*REP_DAY, *(F.when(turn == name, member).alias(name) for name, member in members.items()))
+        .agg(*(F.sum(F.when(turn == "customer_id", F.col(name))).alias(name) for name in sums))
+    )
+
+
 def merge_facts(facts: DataFrame) -> DataFrame:
     """Merge the entry-grain facts of several batches of entries into those of all the entries."""
     merged = facts.groupBy(*REP_DAY, "sku_name", "customer_id")

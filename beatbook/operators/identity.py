@@ -1,6 +1,6 @@
 """Shops that were registered more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import fold
@@ -54,26 +54,24 @@ def near_duplicate_customer_names(entries: DataFrame, chunk: int = CHUNK) -> Dat
     variants = _variants(spread(names, "name_id"), chunk)
     cut, other_cut = F.col("cut"), F.col("other_cut")
     replaced = (cut == other_cut) & (F.col("name_id") < F.col("other_id"))
-    candidates = variants.join(variants.toDF("other_id", "other_cut", "variant"), "variant").where(
-        F.when(other_cut == _UNCUT, cut != _UNCUT).otherwise(replaced)
+    candidates = (
+        variants.join(variants.toDF("other_id", "other_cut", "variant"), "variant")
+        .where(F.when(other_cut == _UNCUT, cut != _UNCUT).otherwise(replaced))
+        .select("name_id", "other_id")
+        .distinct()
     )
 
     records = names.select("name_id", F.struct("name", "customer_id").alias("one"))
     pairs = candidates.join(records, "name_id").join(records.toDF("other_id", "other"), "other_id")
     # The variants were hashes; comparing the texts rules out a collision.
-    pairs = pairs.where(_without(F.col("one.name"), cut) == _without(F.col("other.name"), other_cut))
+    pairs = pairs.where(F.levenshtein("one.name", "other.name", threshold=1) == 1)
     a, b = F.least("one", "other"), F.greatest("one", "other")
     return pairs.select(
         a["name"].alias("name_a"),
         b["name"].alias("name_b"),
         a["customer_id"].alias("customer_id_a"),
         b["customer_id"].alias("customer_id_b"),
-    ).distinct()
-
-
-def _without(text: Column, position: Column) -> Column:
-    """The text less the character at a position counted from 0; all of it for `_UNCUT`."""
-    return F.when(position == _UNCUT, text).otherwise(F.overlay(text, F.lit(""), position + 1, 1))
+    )
 
 
 def _variants(names: DataFrame, chunk: int) -> DataFrame:
@@ -92,8 +90,9 @@ def _variants(names: DataFrame, chunk: int) -> DataFrame:
     )
     offsets = F.when(whole, F.lit([_UNCUT])).when(middle != "", F.sequence(F.lit(0), F.length(middle) - 1))
     offset = F.col("offset")
+    rest = F.when(whole, middle).otherwise(F.overlay(middle, F.lit(""), offset + 1, 1))
     return chunks.withColumn("offset", F.explode(offsets)).select(
         "name_id",
         F.when(whole, _UNCUT).otherwise(start + offset).alias("cut"),
-        F.xxhash64("around", _without(middle, offset)).alias("variant"),
+        F.xxhash64("around", rest).alias("variant"),
     )

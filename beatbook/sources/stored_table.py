@@ -48,6 +48,10 @@ class StoredTable:
     key: Sequence[str] = ()
     date_column: str | None = None
 
+    def exists(self) -> bool:
+        """Whether any write has been committed."""
+        return bool(self._commits())
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
         return any(commit.label == label for commit in self._commits())
@@ -80,7 +84,7 @@ class StoredTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the first rows. A table that has been written to is left as it is."""
-        if not self._commits():
+        if not self.exists():
             self.replace(rows, f"created_{uuid4().hex}")
 
     def replace(self, rows: DataFrame, label: str) -> None:
@@ -142,28 +146,27 @@ class StoredTable:
         writer = rows.write
         if self.date_column:
             date = F.col(self.date_column).cast("date")
-            filed = rows.withColumns({"month": month_of(date), "_date": date})
+            filed = rows.withColumns({"month": month_of(date), "filed_on": date})
             # A batch has few dates anyway. A snapshot has all, and is worth a shuffle to keep each together.
-            filed = filed.hint("rebalance", "_date") if kind == _SNAPSHOT else filed
-            writer = filed.sortWithinPartitions("month", "_date").drop("_date").write.partitionBy("month")
+            filed = filed.hint("rebalance", "filed_on") if kind == _SNAPSHOT else filed
+            writer = filed.sortWithinPartitions("month", "filed_on").write.partitionBy("month")
         writer.parquet(self._folder(commit))
         create_marker(self.spark, f"{self.path}/_commits/{commit}")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         stored = {**self.columns, "deleted": "boolean", "commit": "string"}
-        stored |= {"month": "date"} if self.date_column else {}
+        stored |= {"filed_on": "date", "month": "date"} if self.date_column else {}
         if not commits:
             return self.spark.range(0).selectExpr(*(f"null::{kind} {name}" for name, kind in stored.items())).limit(0)
         reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits))
 
     def _on_dates(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        date = f"cast({self.date_column} as date)"
         # At most one value per calendar day.
-        dates = [row[0] for row in wanted.selectExpr(date).distinct().collect()]
+        dates = [row[0] for row in wanted.select(F.col(self.date_column).cast("date")).distinct().collect()]
         conditions = ["month is null" if None in dates else "false"]
         if known := sorted(filter(None, dates)):
             days = ", ".join(f"date'{day}'" for day in known)
             months = ", ".join(sorted({f"date'{day.replace(day=1)}'" for day in known}))
-            conditions.append(f"month in ({months}) and {date} in ({days})")
+            conditions.append(f"month in ({months}) and filed_on in ({days})")
         return rows.where(" or ".join(conditions))

@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from beatbook.sources.storage import list_names
 from beatbook.sources.stored_table import StoredTable
 
 
@@ -36,9 +37,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With `every`, such as "5 minutes", keep watching; without, stop when caught up."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not list_names(self.spark, checkpoint) and any(table.has("batch_0") for table in self.tables):
+            raise ValueError(f"{checkpoint} is gone, so new batches would be mistaken for ones already stored")
         writer = stream.writeStream.foreachBatch(self._step)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process everything that has arrived since the last run, and wait for that."""

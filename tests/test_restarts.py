@@ -150,3 +150,15 @@ def test_a_refresh_writes_only_the_days_that_changed(spark, tmp_path):
     sync.refresh_daily_summary(summary, entries, frame(spark, [moved, renamed], UPDATE), "fixes")
     assert sorted(row.date.day for row in summary.read().collect()) == [2, 3, 9]
     assert [row.date.day for row in summary.written("fixes").collect()] == [9]
+
+
+def test_updates_need_an_initialized_folder(spark, tmp_path):
+    with pytest.raises(ValueError, match="not been initialized"):
+        sync.sync(frame(spark, [], UPDATE), str(tmp_path), "first")
+
+
+def test_a_stream_does_not_start_over_on_top_of_its_tables(spark, tmp_path):
+    job = UploadLag(spark, str(tmp_path / "job"))
+    job.process(frame(spark, AWKWARD["entry_updates"], UPDATE), "batch_0")
+    with pytest.raises(ValueError, match="checkpoint is gone"):
+        job.start(stream_parquet(spark, str(tmp_path / "*.parquet"), UPDATE))
