@@ -49,25 +49,26 @@ def sku_basket_pairs(entries: DataFrame, min_baskets: int = 5) -> DataFrame:
     codes = sku_codes(entries, min_baskets)
     baskets = _baskets(entries, codes)
     width = F.size("skus")
-    widest = baskets.select(width.alias("width")).orderBy(F.desc("width")).limit(min_baskets).collect()
-    is_wide = width > (widest[-1].width if len(widest) == min_baskets else 0)
+    widest = baskets.orderBy(width.desc(), "basket").limit(min(min_baskets - 1, 63)).select("basket").collect()
+    # Each of those has a bit of its own, so that a SKU's bits tell which of them it is in.
+    bit = F.coalesce(*(F.when(F.col("basket") == row.basket, 1 << i) for i, row in enumerate(widest)), F.lit(0))
 
     skus = (
-        baskets.select(F.explode("skus").alias("sku"), F.when(is_wide, F.col("basket")).alias("wide"))
+        baskets.select(F.explode("skus").alias("sku"), bit.alias("wide"))
         .groupBy("sku")
-        .agg(F.count("*").alias("baskets"), F.collect_list("wide").alias("wide"))
+        .agg(F.count("*").alias("baskets"), F.bit_or("wide").alias("wide"))
         .join(codes, "sku")
         .select("sku", F.struct("sku_name", "baskets", "wide"))
     )
     pairs = (
-        spread(baskets.where(~is_wide & (width > 1)), "basket")
+        spread(baskets.where((bit == 0) & (width > 1)), "basket")
         .select("skus", F.posexplode("skus").alias("position", "first"))
         .select("first", F.explode(_after("position", "skus")).alias("second"))
         .groupBy("first", "second")
         .count()
         .join(skus.toDF("first", "one"), "first")
         .join(skus.toDF("second", "other"), "second")
-        .withColumn("baskets", F.col("count") + F.size(F.array_intersect("one.wide", "other.wide")))
+        .withColumn("baskets", F.col("count") + F.bit_count(F.col("one.wide").bitwiseAND(F.col("other.wide"))))
     )
     a, b, together = F.least("one", "other"), F.greatest("one", "other"), F.col("baskets")
     all_baskets = baskets.agg(F.count("*")).scalar()

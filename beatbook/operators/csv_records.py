@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import or_zero
 from beatbook.functions.csv_fields import read_value, split_fields
-from beatbook.operators.skew import join_on
+from beatbook.operators.skew import join_on, top_per_group
 from beatbook.schema import ENTRY, TIME_COLUMNS
 from beatbook.sources.storage import materialize
 
@@ -59,8 +59,8 @@ def check_records(lines: DataFrame) -> DataFrame:
 
 def archived_headers(archive: DataFrame) -> DataFrame:
     """The first line of each file in a table of (file_id, line_no, line_text), and its number."""
-    firsts = archive.groupBy("file_id").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    return firsts.select("file_id", "first.*").toDF("file_id", "header_no", "header")
+    firsts = top_per_group(archive, ["file_id"], ["line_no"], 1)
+    return firsts.select("file_id", F.col("line_no").alias("header_no"), F.col("line_text").alias("header"))
 
 
 def validate_entry_files(archive: DataFrame) -> DataFrame:

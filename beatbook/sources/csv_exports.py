@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.csv_records import archived_headers, check_records, file_layouts
-from beatbook.operators.skew import join_on
+from beatbook.operators.skew import join_on, top_per_group
 from beatbook.schema import ENTRY
 from beatbook.sources.storage import staged
 from beatbook.sources.tables import BATCH_BYTES
@@ -54,13 +54,9 @@ def stream_export_lines(spark: SparkSession, folder: str, batch_bytes: int = BAT
 def checked_records(lines: DataFrame) -> Iterator[Records]:
     """Bind each of the export lines to its file's header and check it, once, for the length of the block."""
     position = F.monotonically_increasing_id()
-    headers = (
-        lines.where("in_first_split")
-        .withColumn("position", position)
-        .groupBy("source_file")
-        .agg(F.min_by("line_text", "position").alias("header"))
-    )
-    with staged(file_layouts(headers)) as layouts:
+    openings = lines.where("in_first_split").select("source_file", F.col("line_text").alias("header"))
+    headers = top_per_group(openings.withColumn("position", position), ["source_file"], ["position"], 1)
+    with staged(file_layouts(headers.select(*openings.columns))) as layouts:
         verdicts = check_records(lines.join(layouts, "source_file")).select(
             *LOADED_ENTRY,
             F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text"),
