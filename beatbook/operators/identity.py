@@ -51,7 +51,8 @@ def near_duplicate_customer_names(entries: DataFrame, chunk: int = CHUNK) -> Dat
         .withColumn("name_id", F.monotonically_increasing_id())
     ).where(F.col("name") != "")
 
-    variants = _variants(spread(names, "name_id"), chunk)
+    # Spark sizes exploded rows by their source, and would broadcast these when there are far too many.
+    variants = _variants(spread(names, "name_id"), chunk).hint("merge")
     cut, other_cut = F.col("cut"), F.col("other_cut")
     replaced = (cut == other_cut) & (F.col("name_id") < F.col("other_id"))
     candidates = (

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from beatbook.functions.amounts import ratio
 from beatbook.operators.baskets import sku_codes
 from beatbook.operators.entries import having, sales
-from beatbook.operators.skew import spread, top_per_group
+from beatbook.operators.skew import top_per_group
 from beatbook.sources.storage import materialize
 
 # A bucket with more customers than this is crowded. The choice affects the cost, not the recall.
 CROWD = 200
 MIN_BAND_WIDTH, MAX_BAND_WIDTH = 3, 8
 MINIMA_PER_ROW = 32
-_FINGERPRINTS = ("low_bits", "high_bits")
+BUCKETS_PER_TASK = 5_000_000
+_FINGERPRINTS = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
 def similar_customers(
@@ -28,7 +29,7 @@ def similar_customers(
     Whoever is still short of n is then compared with all their bucket mates.
     """
     ranges = _ranges(entries, threshold, min_skus)
-    buckets = _buckets(spread(ranges, "customer_id"), *banding(ranges.count(), threshold))
+    buckets = _buckets(ranges, threshold)
 
     def neighbours(seekers: DataFrame, mates: DataFrame) -> DataFrame:
         found = _verified(_candidates(seekers, mates, threshold), ranges, threshold)
@@ -57,37 +58,40 @@ def banding(customers: int, threshold: float) -> tuple[int, int]:
     buckets that a pair right on the threshold is missed with a chance of 3% at most, and a closer pair far
     more rarely. Among few customers, where each miss shows and buckets are cheap, the chance is lower.
     """
-    width = min(max(round(math.log(customers + 1, 5) - 3), MIN_BAND_WIDTH), MAX_BAND_WIDTH)
+    width = min(max(round(math.log(customers + 1, 5) - 3.7), MIN_BAND_WIDTH), MAX_BAND_WIDTH)
     miss = min(0.03, (customers + 1) * 1e-6)
     meet = threshold**width
     return (math.ceil(math.log(miss) / math.log(1 - meet)) if meet < 1 else 1), width
 
 
 def _ranges(entries: DataFrame, threshold: float, min_skus: int) -> DataFrame:
-    """Each customer's range: its `size`, the codes of its SKUs, and a 128-bit fingerprint of them.
+    """Each customer's range: its `size`, the codes of its SKUs, and a 256-bit fingerprint of them.
 
     A SKU that was sold only once can't be shared, so it counts towards the size but isn't listed.
     """
     bought = sales(having(entries, "customer_id")).select("customer_id", "sku_name").distinct()
     hashed = bought.join(sku_codes(entries, 2), "sku_name", "left").withColumn("hash", F.xxhash64("sku_name"))
     bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
-    halves = zip(_FINGERPRINTS, (F.col("hash") < 0, F.col("hash") >= 0))
+    word = F.shiftrightunsigned("hash", 62)
     ranges = hashed.groupBy("customer_id").agg(
         F.count("*").alias("size"),
         F.sort_array(F.collect_list("sku")).alias("skus"),
         # Codes depend on partitioning; hashes of the names give the same buckets on every run.
         F.collect_list(F.when(F.col("sku").isNotNull(), F.col("hash"))).alias("hashes"),
-        *(F.bit_or(F.when(half, bit).otherwise(0)).alias(name) for name, half in halves),
+        *(F.bit_or(F.when(word == i, bit).otherwise(0)).alias(name) for i, name in enumerate(_FINGERPRINTS)),
     )
     return materialize(ranges.where((F.col("size") >= min_skus) & (F.size("skus") / F.col("size") >= threshold)))
 
 
-def _buckets(ranges: DataFrame, bands: int, width: int) -> DataFrame:
-    """One row per customer and band, keyed by `width` MinHash values.
+def _buckets(ranges: DataFrame, threshold: float) -> DataFrame:
+    """One row per customer and band, keyed by the band's MinHash values.
 
     The minima are aggregates, several bands' worth per row, because aggregates are compiled and array
-    functions are not.
+    functions are not. Partitioning by customer first lets that happen without shuffling the minima.
     """
+    customers = ranges.count()
+    bands, width = banding(customers, threshold)
+    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, customers * bands // BUCKETS_PER_TASK)
     per_row = MINIMA_PER_ROW // width
     customer = ["customer_id", "size", *_FINGERPRINTS]
     keys = (
@@ -95,7 +99,8 @@ def _buckets(ranges: DataFrame, bands: int, width: int) -> DataFrame:
         for band in range(per_row)
     )
     return materialize(
-        ranges.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / per_row)))))
+        ranges.repartition(tasks, "customer_id")
+        .withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / per_row)))))
         .withColumn("sku", F.explode("hashes"))
         .withColumn("draw", F.xxhash64("sku", "block"))
         .groupBy(*customer, "block")

@@ -76,7 +76,7 @@ def _circle_links(members: DataFrame, min_shared: int) -> DataFrame:
     # The least served of the common hubs has min_shared - 1 more behind it in both lists. So that many of
     # each circle's most served hubs, the ones that would pair everybody, need not be joined on.
     leading = F.slice("hubs", 1, F.size("hubs") - (min_shared - 1))
-    probes = circles.select(F.explode(leading), "circle", "hubs", "size")
+    probes = circles.select(F.explode(leading), "circle", "hubs", "size").hint("merge")
     pairs = probes.toDF("hub", "a", "hubs_a", "size_a").join(probes.toDF("hub", "b", "hubs_b", "size_b"), "hub")
     return pairs.where(_common_hubs() >= min_shared).select("a", "b", "size_b").distinct()
 

@@ -19,6 +19,9 @@ QUARANTINE = {"source_file": "string", "line_text": "string", "reason": "string"
 # An archived export with more lines than this is restored as several files, each with the header.
 LINES_PER_FILE = 100_000
 
+# Neighbouring lines are alike, and keeping this many together helps compression and aggregation later on.
+LINES_PER_RUN = 2048
+
 # Naming the line separator keeps a carriage return inside a field from ending the line.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -53,11 +56,15 @@ def stream_export_lines(spark: SparkSession, folder: str, batch_bytes: int = BAT
 @contextmanager
 def checked_records(lines: DataFrame) -> Iterator[Records]:
     """Bind each of the export lines to its file's header and check it, once, for the length of the block."""
-    position = F.monotonically_increasing_id()
-    openings = lines.where("in_first_split").select("source_file", F.col("line_text").alias("header"))
-    headers = top_per_group(openings.withColumn("position", position), ["source_file"], ["position"], 1)
-    with staged(file_layouts(headers.select(*openings.columns))) as layouts:
-        verdicts = check_records(lines.join(layouts, "source_file")).select(
+    position = F.col("position")
+    in_reading_order = {"position": F.monotonically_increasing_id()}
+    openings = lines.where("in_first_split").withColumns(in_reading_order)
+    headers = top_per_group(openings, ["source_file"], [position], 1).selectExpr("source_file", "line_text as header")
+    # Checking costs far more than reading, so runs of lines are dealt out evenly, whatever the files' sizes.
+    dealt = lines.withColumns(in_reading_order).repartition(F.expr(f"position div {LINES_PER_RUN}"))
+
+    with staged(file_layouts(headers)) as layouts:
+        verdicts = check_records(dealt.join(layouts, "source_file")).select(
             *LOADED_ENTRY,
             F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text"),
             "fault",
