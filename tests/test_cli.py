@@ -75,3 +75,9 @@ def test_queries_are_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     assert main(["query", "customer_rfm_scores", awkward_dir, "--as-of", "2023-10-25", "--out", str(tmp_path)]) == 0
     assert {row.recency_days for row in spark.read.parquet(str(tmp_path / "customer_rfm_scores")).collect()} == {1, 2}
     assert main(["query", "rep_ranking", awkward_dir, "--as-of", "2024-01-01"]) == 1
+
+
+def test_requested_reports_as_parquet(spark, awkward_dir, tmp_path):
+    options = ["--requests", f"{awkward_dir}/report_requests.parquet", "--format", "parquet"]
+    assert main(["rep-reports", f"{awkward_dir}/visit_entries.parquet", str(tmp_path), *options]) == 0
+    assert {row.sales_rep_id for row in spark.read.parquet(str(tmp_path / "Summary_Report")).collect()} == {-6, 1, 3}

@@ -148,3 +148,10 @@ def test_later_outcomes_do_not_reach_a_prediction(spark, awkward_dir, predict, c
     predictions = rows(predict(recorded).select(*columns))
     assert predictions and all(math.isfinite(row[-1]) and row[-1] >= 0 for row in predictions)
     assert set(predictions) == set(rows(predict(rewritten).select(*columns)))
+
+
+def test_best_sellers_are_offered_when_the_clusters_show_no_gain(spark):
+    ranges = {1: "abc", 2: "ab", 3: "ad", 4: "e"}
+    sold = [entry(customer=c, sku=sku, checkin="1/5/2024 9:00") for c, skus in ranges.items() for sku in skus]
+    offers = sku_recommendations(entries_frame(spark, sold), CUTOFF, n=3).where("customer_id = 4")
+    assert sorted(rows(offers)) == [(4, 1, "a", 0.75), (4, 2, "b", 0.5), (4, 3, "c", 0.25)]

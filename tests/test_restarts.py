@@ -162,3 +162,20 @@ def test_a_stream_does_not_start_over_on_top_of_its_tables(spark, tmp_path):
     job.process(frame(spark, AWKWARD["entry_updates"], UPDATE), "batch_0")
     with pytest.raises(ValueError, match="checkpoint is gone"):
         job.start(stream_parquet(spark, str(tmp_path / "*.parquet"), UPDATE))
+
+
+def test_a_watching_stream_stays_right_across_compactions(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER_CHANGES", 1)
+    job = UploadLag(spark, str(tmp_path / "job"))
+    query = job.start(stream_parquet(spark, str(tmp_path / "*.parquet"), UPDATE), every="200 milliseconds")
+    try:
+        for number, batch in enumerate(shuffled_batches("entry_updates")):
+            pq.write_table(arrow_table(batch, UPDATE), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(tmp_path / f"{number}.parquet")
+            while not job.windows.has(f"batch_{number}"):
+                query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert any("compacted" in file for file in job.read().inputFiles())
+    assert_same_rows(rows(job.read()), run_sql(awkward_dir, streams.STREAM_UPLOAD_LAG_SQL)[1])

@@ -75,3 +75,11 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(scattered, capsys):
         assert {(team is None, count) for _, team, count in rows(joined)} == {(True, 15_000), (False, 300)}
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_numbering_survives_the_loss_of_all_shuffle_output(scattered, records):
+    numbered = number_rows(frame(scattered, records, COLUMNS).repartition(4), ["team"], ["id"], "n")
+    before = rows(numbered)
+    executor = scattered._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows(numbered) == before
