@@ -16,9 +16,9 @@ from beatbook.sources.storage import materialize
 
 
 def sku_codes(entries: DataFrame, min_sales: int) -> DataFrame:
-    """Each name with at least `min_sales` `sales`, and a number for it, `sku`, that is lower the more it has.
+    """Each name sold at least `min_sales` times, with its count of `sales` and a numeric code, `sku`.
 
-    Numbers shuffle far smaller than names.
+    Codes shuffle far smaller than names. They rise from the best seller to the worst.
     """
     counted = entries.where(is_sold()).groupBy("sku_name").agg(F.count("*").alias("sales"))
     ordered = counted.where(F.col("sales") >= min_sales).orderBy(F.desc("sales"), "sku_name")

@@ -3,19 +3,17 @@
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.amounts import ratio, unit_price
+from beatbook.functions.amounts import ratio
 from beatbook.functions.text import is_filled
-from beatbook.functions.times import month_of
-from beatbook.operators.entries import dated, of_reps, sales, valued, with_times
-from beatbook.operators.skew import accumulate, join_on, number_rows
+from beatbook.operators.entries import dated, of_reps, valued, with_times
+from beatbook.operators.skew import join_on, number_rows
 from beatbook.schema import ENTRY, REP_DAY, TIME_COLUMNS
 from beatbook.sources.storage import materialize
 
 CONTENT = [name for name in ENTRY if name != "entry_id"]
-SKU_MONTH = ["sku_name", "month"]
 
 
 def entry_quality_audit(entries: DataFrame) -> DataFrame:
@@ -77,55 +75,3 @@ def unusual_rep_days(entries: DataFrame, threshold: int = 5, min_days: int = 10)
         .where((F.col("days") >= min_days) & (deviation > 0) & (F.abs(distance) > deviation * threshold))
         .select(*REP_DAY, *amounts, ratio(distance, deviation).alias("score"))
     )
-
-
-def sku_price_outliers(entries: DataFrame, factor: int = 3, min_sales: int = 5) -> DataFrame:
-    """Sales priced over `factor` times above or below the exact median of their SKU and month."""
-    priced = sales(entries).withColumns({"month": month_of("date"), "unit_price": unit_price()})
-    medians = materialize(_middle_sales(priced, min_sales))
-
-    price, median = F.col("unit_price"), F.col("median_price")
-    times_off = F.greatest(price / median, median / price)
-    # Doubles settle all but the sales on the line; those are compared as exact fractions.
-    exact = F.when(F.abs(times_off - factor) < 1e-9, _exactly_beyond(factor))
-    return (
-        priced.join(medians, SKU_MONTH)
-        .where(F.coalesce(exact, times_off > factor))
-        .select("entry_id", "sales_rep_id", *SKU_MONTH, price, median)
-    )
-
-
-def _middle_sales(priced: DataFrame, min_sales: int) -> DataFrame:
-    """Per SKU and month: the amounts of the `low` and `high` middle sale by price, and their mean price."""
-    amounts = ["total_value_sold", "unit_sold"]
-    counted = priced.groupBy(*SKU_MONTH, *amounts).agg(F.count("*").alias("sales"))
-    counted = counted.withColumn("unit_price", unit_price())
-    ranked = accumulate(counted, SKU_MONTH, ["unit_price", *amounts], sums={"sales": F.col("sales")})
-
-    before, overall = F.col("sales_before"), F.col("sales_overall")
-    is_low, is_high = (
-        F.shiftright(doubled, 1).between(before, before + F.col("sales") - 1)
-        for doubled in (overall - 1, overall)
-    )
-    sale = F.struct("unit_price", *amounts)
-    return (
-        ranked.where((overall >= min_sales) & (is_low | is_high))
-        .groupBy(*SKU_MONTH)
-        .agg(F.max(F.when(is_low, sale)).alias("low"), F.max(F.when(is_high, sale)).alias("high"))
-        .withColumn("median_price", (F.col("low.unit_price") + F.col("high.unit_price")) / 2)
-    )
-
-
-def _exactly_beyond(factor: int) -> Column:
-    """The outlier test with both sides multiplied out to whole numbers; null if they pass 38 digits."""
-
-    def product(*terms: Column) -> Column:
-        return reduce(F.try_multiply, terms)
-
-    (value, units), (low_value, low_units), (high_value, high_units) = (
-        [(F.col(sale + name) * 1000).cast("decimal(38,0)") for name in ("total_value_sold", "unit_sold")]
-        for sale in ("", "low.", "high.")
-    )
-    price = product(F.lit(2), value, low_units, high_units)
-    median = product(units, F.try_add(product(low_value, high_units), product(high_value, low_units)))
-    return (price > product(median, F.lit(factor))) | (median > product(price, F.lit(factor)))

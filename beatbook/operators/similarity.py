@@ -13,6 +13,7 @@ from beatbook.sources.storage import materialize
 
 # A bucket with more customers than this is crowded. The choice affects the cost, not the recall.
 CROWD = 200
+
 MIN_BAND_WIDTH, MAX_BAND_WIDTH = 3, 8
 MINIMA_PER_ROW = 32
 BUCKETS_PER_TASK = 5_000_000
@@ -58,6 +59,8 @@ def banding(customers: int, threshold: float) -> tuple[int, int]:
     buckets that a pair right on the threshold is missed with a chance of 3% at most, and a closer pair far
     more rarely. Among few customers, where each miss shows and buckets are cheap, the chance is lower.
     """
+    # Each value added to a key makes chance meetings about five times rarer and doubles the buckets. The
+    # offset is where the two costs were measured to balance.
     width = min(max(round(math.log(customers + 1, 5) - 3.7), MIN_BAND_WIDTH), MAX_BAND_WIDTH)
     miss = min(0.03, (customers + 1) * 1e-6)
     meet = threshold**width

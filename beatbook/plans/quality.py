@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.amounts import with_plain_numbers
 from beatbook.jobs import derived_tables
-from beatbook.operators import daily, directories, identity, quality, visits
+from beatbook.operators import daily, directories, identity, pricing, quality, visits
 from beatbook.plans.sql import folded, over_entries
 from beatbook.sources.storage import scratch_path
 from beatbook.sources.tables import read_entries
@@ -92,23 +92,39 @@ UNUSUAL_REP_DAYS_SQL = over_entries("""
 
 def sku_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales priced far from their SKU's median price that month, as keying errors are."""
-    return quality.sku_price_outliers(read_entries(spark, data_dir))
+    return pricing.sku_price_outliers(read_entries(spark, data_dir))
 
 
-SKU_PRICE_OUTLIERS_SQL = over_entries("""
+_PRICED_SALES = """
     WITH priced AS (
         SELECT *, (total_value_sold::DECIMAL(30, 2) * 1000)::HUGEINT AS v,
             (unit_sold::DECIMAL(30, 3) * 1000)::HUGEINT AS q,
             row_number() OVER (PARTITION BY sku_name, month ORDER BY v / q) AS place,
             count(*) OVER (PARTITION BY sku_name, month) AS n
         FROM sales)
-    SELECT s.entry_id, s.sales_rep_id, sku_name, month, s.v / s.q AS unit_price,
-        (a.v / a.q + b.v / b.q) / 2 AS median_price
+    SELECT s.*, a.v * b.q + b.v * a.q AS top, 2 * a.q * b.q AS bottom,
+        s.v * bottom > 3 * s.q * top OR 3 * s.v * bottom < s.q * top AS is_outlier
     FROM priced s
     JOIN (FROM priced WHERE place = (n + 1) // 2) a USING (sku_name, month)
     JOIN (FROM priced WHERE place = n // 2 + 1) b USING (sku_name, month)
-    WHERE s.n >= 5 AND (2 * s.v * a.q * b.q > 3 * s.q * (a.v * b.q + b.v * a.q)
-        OR 6 * s.v * a.q * b.q < s.q * (a.v * b.q + b.v * a.q))""")
+    WHERE s.n >= 5"""
+
+SKU_PRICE_OUTLIERS_SQL = over_entries(f"""
+    SELECT entry_id, sales_rep_id, sku_name, month, v / q AS unit_price, top / bottom AS median_price
+    FROM ({_PRICED_SALES}) WHERE is_outlier""")
+
+
+def rep_discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far below the usual prices each rep sold in each month, and the value given away."""
+    return with_plain_numbers(pricing.rep_discount_depth(read_entries(spark, data_dir)))
+
+
+REP_DISCOUNT_DEPTH_SQL = over_entries(f"""
+    SELECT sales_rep_id, month, count(*) AS sale_count, count(*) FILTER (cents < usual) AS discounted_sales,
+        sum(cents) / 100 AS value, sum(usual) / 100 AS value_at_usual_price,
+        sum(usual - cents) / 100 AS discount_value, sum(usual - cents) / nullif(sum(usual), 0) AS discount_rate
+    FROM (SELECT *, v // 10 AS cents, (q * top + 5 * bottom) // (10 * bottom) AS usual FROM ({_PRICED_SALES}))
+    WHERE sales_rep_id IS NOT NULL AND NOT is_outlier GROUP BY 1, 2""")
 
 
 def rep_directory(spark: SparkSession, data_dir: str) -> DataFrame:

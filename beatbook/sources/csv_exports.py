@@ -71,16 +71,22 @@ def checked_records(lines: DataFrame) -> Iterator[Records]:
             F.when(F.col("line_text") == F.col("header"), position).alias("header_copy"),
         )
         with staged(verdicts) as checked:
-            # A split doesn't know its line numbers, so the header was checked, and rejected, like any line.
-            # One copy of it per file is no record; any further copies are.
-            rejected = checked.where(F.col("fault").isNotNull())
-            copies = rejected.where(F.col("header_copy").isNotNull())
-            firsts = copies.groupBy("source_file").agg(F.min("header_copy").alias("header_copy"))
-            repeats = copies.join(firsts, ["source_file", "header_copy"], "left_anti")
-            parts = {"reason": F.substring_index("fault", ": ", 1), "detail": F.substring_index("fault", ": ", -1)}
-            quarantine = rejected.where(F.col("header_copy").isNull()).unionByName(repeats).withColumns(parts)
-            accepted = checked.where(F.col("fault").isNull())
-            yield Records(accepted.select(*LOADED_ENTRY), quarantine.select(*QUARANTINE), layouts)
+            accepted = checked.where(F.col("fault").isNull()).select(*LOADED_ENTRY)
+            yield Records(accepted, _quarantine(checked.where(F.col("fault").isNotNull())), layouts)
+
+
+def _quarantine(rejected: DataFrame) -> DataFrame:
+    """The rejected lines that are records.
+
+    A split doesn't know its line numbers, so each header was checked, and rejected, like any other line.
+    One copy of it per file is no record; any further copies are.
+    """
+    copies = rejected.where(F.col("header_copy").isNotNull())
+    firsts = copies.groupBy("source_file").agg(F.min("header_copy").alias("header_copy"))
+    repeats = copies.join(firsts, ["source_file", "header_copy"], "left_anti")
+    records = rejected.where(F.col("header_copy").isNull()).unionByName(repeats)
+    parts = {"reason": F.substring_index("fault", ": ", 1), "detail": F.substring_index("fault", ": ", -1)}
+    return records.withColumns(parts).select(*QUARANTINE)
 
 
 def restore_exports(archive: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:

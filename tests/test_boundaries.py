@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from beatbook.models.demand import sku_price_elasticity
-from beatbook.operators import customers, quality, returns, skus, visits
+from beatbook.operators import customers, pricing, quality, returns, skus, visits
 from tests.support import entries_frame, entry, rows
 
 
@@ -16,7 +16,7 @@ def test_exactly_three_times_the_median_is_no_outlier(spark):
         usual = Decimal(cents) / 100
         prices = [(7, usual)] * 3 + [(7, 3 * usual), (21, usual), (7, 3 * usual + Decimal("0.01")), ("21.001", usual)]
         entries += [entry(sku=f"sku {cents}", units=units, value=value) for units, value in prices]
-    flagged = sorted(row.entry_id for row in quality.sku_price_outliers(entries_frame(spark, entries)).collect())
+    flagged = sorted(row.entry_id for row in pricing.sku_price_outliers(entries_frame(spark, entries)).collect())
     assert flagged == [number for number in range(1, len(entries) + 1) if number % 7 in (6, 0)]
 
 
@@ -66,3 +66,9 @@ def test_families_gather_packs_spellings_and_offers(scattered):
         ("product", 3, None, None, 1, 0, 2, 0, 2 / 16),
         ("product", 4, "acme", "acme tea", 1, 1, 1, 0, 1 / 16),
     ]
+
+
+def test_a_keying_error_is_no_discount(spark):
+    entries = [entry(value=10)] * 5 + [entry(rep=2, units=2, value=15), entry(rep=2, value=1)]
+    depth = pricing.rep_discount_depth(entries_frame(spark, entries)).drop("month")
+    assert sorted(rows(depth)) == [(1, 5, 0, 50, 50, 0, 0), (2, 1, 1, 15, 20, 5, 0.25)]
