@@ -14,6 +14,9 @@ from beatbook.sources.storage import materialize
 BASELINE_WEEKS = 8
 BACKTESTS = 2
 
+# Weeks further back than this would weigh less than a millionth under any of the methods.
+HISTORY_WEEKS = 270
+
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
@@ -66,6 +69,7 @@ def sku_demand_forecast(entries: DataFrame, start: date, horizon: int = 4, min_w
             F.min(offset).alias("first"),
         )
         .where(F.col("weeks_sold") >= max(min_weeks, 1))
+        .withColumn("first", F.greatest("first", F.lit(-HISTORY_WEEKS)))
         .withColumn("history", F.transform(F.sequence(F.lit(-1), "first"), quantity_in))
     )
     errors = skus.agg(*(or_zero(F.sum(_backtest_error(method, horizon))) for method in METHODS)).first()

@@ -1,5 +1,7 @@
 """A rep's beat: the customers they call on, and the rhythm in which they do."""
 
+from datetime import MAXYEAR
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +35,12 @@ def rep_monthly_coverage(entries: DataFrame) -> DataFrame:
 def rep_beat_plan(entries: DataFrame, min_days: int = 3) -> DataFrame:
     """For each customer that a rep has visited on `min_days` days: the usual weekday, gap and next due date.
 
-    Weekday 1 is Monday, and a tie goes to the earlier one.
+    Weekday 1 is Monday, and a tie goes to the earlier one. A due date beyond the year 9999 is null.
     """
     weekday = F.weekday("date")
     by_weekday = F.array(*(F.count_if(weekday == day) for day in range(7)))
     most = F.array_max("by_weekday")
+    due = F.date_add("last_visit_date", F.ceil("median_gap_days").cast("int"))
     return (
         dated(having(entries, *CALL))
         # A set of dates is bounded by the calendar, however many entries the pair has.
@@ -54,5 +57,5 @@ def rep_beat_plan(entries: DataFrame, min_days: int = 3) -> DataFrame:
             median_of(day_gaps("days")).alias("median_gap_days"),
             F.array_max("days").alias("last_visit_date"),
         )
-        .withColumn("next_due_date", F.date_add("last_visit_date", F.ceil("median_gap_days").cast("int")))
+        .withColumn("next_due_date", F.when(F.year(due) <= MAXYEAR, due))
     )

@@ -183,7 +183,7 @@ REP_BEAT_PLAN_SQL = over_entries("""
     SELECT sales_rep_id, customer_id, count(*) AS visit_days,
         first(weekday ORDER BY alike DESC, weekday) AS usual_weekday, max(alike) / count(*) AS weekday_share,
         median(gap) AS median_gap_days, max(date) AS last_visit_date,
-        max(date) + ceil(median(gap))::INT AS next_due_date
+        if(median(gap) > DATE '9999-12-31' - max(date), NULL, max(date) + ceil(median(gap))::INT) AS next_due_date
     FROM days GROUP BY 1, 2 HAVING count(*) >= 3""")
 
 

@@ -54,4 +54,4 @@ SKU_PRICE_ELASTICITY_SQL = over_entries("""
         FROM sales)
     GROUP BY 1
     HAVING count(*) >= 30
-        AND 100 * arg_max(v, v / q) * arg_min(q, v / q) > 101 * arg_min(v, v / q) * arg_max(q, v / q)""")
+        AND 10 * arg_max(v, v / q) * arg_min(q, v / q) > 101 * arg_min(v // 10, v / q) * arg_max(q, v / q)""")

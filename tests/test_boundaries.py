@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from beatbook.models.demand import sku_price_elasticity
-from beatbook.operators import customers, pricing, quality, returns, skus, visits
+from beatbook.models.demand import sku_demand_forecast, sku_price_elasticity
+from beatbook.operators import beats, customers, pricing, quality, returns, skus, visits
 from tests.support import entries_frame, entry, rows
 
 
@@ -72,3 +72,10 @@ def test_a_keying_error_is_no_discount(spark):
     entries = [entry(value=10)] * 5 + [entry(rep=2, units=2, value=15), entry(rep=2, value=1)]
     depth = pricing.rep_discount_depth(entries_frame(spark, entries)).drop("month")
     assert sorted(rows(depth)) == [(1, 5, 0, 50, 50, 0, 0), (2, 1, 1, 15, 20, 5, 0.25)]
+
+
+def test_mistyped_years_break_nothing(spark):
+    entries = entries_frame(spark, [entry(checkin=f"1/1/{year} 9:00") for year in ("0001", "2024", "9999")])
+    assert beats.rep_beat_plan(entries).first().next_due_date is None
+    forecast = sku_demand_forecast(entries, date(2024, 1, 8), min_weeks=2).first()
+    assert forecast.baseline_quantity == 1 / 8 and 0 <= forecast.forecast_quantity <= 1
