@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.skew import join_on
-from beatbook.sources.storage import materialize
+from beatbook.sources.storage import materialize, workspace
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,11 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     # An edge points from a node to a lower one, its parent.
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct())
-    while True:
-        edges = materialize(_merge_parents(_skip_to_grandparents(edges)))
-        if _all_stars(edges):
-            return edges.withColumnRenamed("parent", "component")
+    with workspace(links.sparkSession) as stage:
+        edges = stage(edges.where(F.col("node") != F.col("parent")).distinct())
+        while not _all_stars(edges):
+            edges = stage(_merge_parents(_skip_to_grandparents(edges)))
+        return materialize(edges.withColumnRenamed("parent", "component"))
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from beatbook.functions.amounts import or_zero
 from beatbook.sources.storage import materialize
 
+# The most rows of a narrow table that are sent to every executor: some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -27,6 +30,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def broadcast_if_short(table: DataFrame) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast if a count shows it short; a longer one is shuffled."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first k rows of each group, numbered from 1 in `rank`.
 
@@ -68,11 +76,7 @@ def accumulate(
     # Range bounds are sampled anew by every job; writing the slices fixes them for both passes below.
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     inside = _running(measures, Window.partitionBy(_SLICE, *by).orderBy(*order))
-    if len(sliced.inputFiles()) <= 1:
-        # The rows were so few that adaptive execution left them in one slice.
-        return sliced.coalesce(1).withColumns(inside).drop(_SLICE)
-
-    slices = 1 + sliced.agg(F.max(_SLICE)).first()[0]
+    slices = 1 + (sliced.agg(F.max(_SLICE)).first()[0] or 0)
     local = sliced.repartitionById(slices, _SLICE).withColumns(inside)
     # Each cut divides at most one group, so this has at most two rows per slice.
     corrections = F.broadcast(_across_slices(sliced, by, measures))

@@ -5,8 +5,8 @@ The only folders ever removed are uniquely named ones that this module made in t
 
 import tempfile
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 REPLACED_FOLDER = "_replaced"
 
+# Writes a frame to a scratch table and returns a scan of it.
+Stage = Callable[[DataFrame], DataFrame]
+
 _RUN_FOLDER = f"beatbook-{uuid4().hex}"
 _choosing_folder = threading.Lock()
 
@@ -46,10 +49,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; raise if it is already there."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file; raise if it is already there."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -107,12 +111,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_and_read(frame, scratch_path(frame.sparkSession, "table"))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function like `materialize`, whose tables are all removed when the block ends."""
+    with _own_folder(spark, scratch_path(spark, "staged")) as folder:
+        yield lambda frame: _write_and_read(frame, f"{folder}/{uuid4().hex}")
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the space is given back when the block ends."""
-    spark = frame.sparkSession
-    with _own_folder(spark, scratch_path(spark, "staged")) as folder:
-        yield _write_and_read(frame, f"{folder}/rows")
+    with workspace(frame.sparkSession) as stage:
+        yield stage(frame)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.times import month_of
 from beatbook.operators.skew import join_on, top_per_group
 from beatbook.schema import ddl
-from beatbook.sources.storage import create_marker, list_names, size_in_bytes
+from beatbook.sources.storage import create_file, list_names, size_in_bytes
 
 _SNAPSHOT, _CHANGE = "snapshot", "change"
 
@@ -151,7 +151,7 @@ class StoredTable:
             filed = filed.hint("rebalance", "filed_on") if kind == _SNAPSHOT else filed
             writer = filed.sortWithinPartitions("month", "filed_on").write.partitionBy("month")
         writer.parquet(self._folder(commit))
-        create_marker(self.spark, f"{self.path}/_commits/{commit}")
+        create_file(self.spark, f"{self.path}/_commits/{commit}")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         stored = {**self.columns, "deleted": "boolean", "commit": "string"}

@@ -16,7 +16,7 @@ from beatbook.plans import loading, streams
 from beatbook.schema import TABLES, UPDATE
 from beatbook.sources import stored_table
 from beatbook.sources.csv_exports import stream_export_lines
-from beatbook.sources.storage import create_marker
+from beatbook.sources.storage import create_file
 from beatbook.sources.tables import read_entries, stream_parquet
 from beatbook.streaming.daily_summary import DailySummary
 from beatbook.streaming.entries import ExportLoader, UpdateApplier
@@ -52,9 +52,9 @@ def power_cuts(monkeypatch):
         if path.endswith("batch_1") and Path(path).parent not in stopped:
             stopped.add(Path(path).parent)
             raise PowerCut
-        create_marker(spark, path)
+        create_file(spark, path)
 
-    monkeypatch.setattr(stored_table, "create_marker", unreliable)
+    monkeypatch.setattr(stored_table, "create_file", unreliable)
     yield
     assert stopped
 
