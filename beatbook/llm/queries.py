@@ -9,15 +9,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.llm.embeddings import embedding_duplicate_groups
 from beatbook.llm.license_templates import LICENSE_NAMES
 from beatbook.llm.licenses import scan_licenses
 from beatbook.llm.mixing import plan_mix
+from beatbook.llm.near_duplicates import near_duplicate_groups
+from beatbook.llm.packing import cut_into_pieces, pack_pieces
 from beatbook.llm.quality import assess_quality
 from beatbook.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from beatbook.llm.sketches import Similarity
+from beatbook.llm.substrings import remove_repeats
+from beatbook.llm.token_counts import count_tokens
+from beatbook.llm.toxicity import score_toxicity, train_chain
+from beatbook.llm.words import WORD_PATTERN
 
 # The weights that the sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 1
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder."""
@@ -29,6 +41,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.85 on five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(threshold=0.85))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 or more, with a digest of the others."""
+    kept = F.array_join(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0), " ")
+    cut = remove_repeats(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is repetition, and whether it is fit to keep."""
     return assess_quality(read_documents(spark, data_dir))
@@ -54,6 +78,27 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences, as one row per piece."""
+    return packed_pieces(read_documents(spark, data_dir))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, at a cosine of 0.98."""
+    return embedding_duplicate_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of unigram tokens in each document."""
+    return count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_VOCABULARY))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with at most three epochs of a source."""
     plan = plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS)
@@ -61,6 +106,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a chain that first tells prose from junk."""
+    docs = read_documents(spark, data_dir)
+    chain = train_chain(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), ["quality", "toxic"])
+    return score_toxicity(docs, chain).select("doc_id", "toxic", "toxic_score", "quality_score")
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those found by pattern alone."""
 
