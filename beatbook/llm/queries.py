@@ -5,6 +5,7 @@ state the same result, the statement stands beside the query, over a view named
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
+_WORDS_SQL = f"SELECT doc_id, text, regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}') AS words FROM documents"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder."""
@@ -46,6 +49,25 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, data_dir), Similarity(threshold=0.85))
 
 
+NEAR_DEDUP_SQL = f"""
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT doc_id, translate(shingle, '{ascii_uppercase}', '{ascii_lowercase}') AS shingle
+        FROM (
+            SELECT doc_id, unnest([array_to_string(words[i:i + 4], ' ')
+                FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+            FROM ({_WORDS_SQL}) WHERE len(words) > 0)),
+    sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+    held AS (FROM shingles JOIN sizes USING (doc_id)),
+    links AS (
+        SELECT x.doc_id AS a, y.doc_id AS b FROM held x JOIN held y USING (shingle)
+        GROUP BY a, b, x.n_shingles, y.n_shingles
+        HAVING 100 * count(*) >= 85 * (x.n_shingles + y.n_shingles - count(*))),
+    reached(doc_id, other) AS (
+        SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+    SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+    FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage of 20 or more, with a digest of the others."""
     kept = F.array_join(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0), " ")
@@ -53,6 +75,23 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = f"""
+    WITH texts AS ({_WORDS_SQL}),
+    windows AS (
+        SELECT doc_id, unnest([{{'start': i, 'run': words[i:i + 19]}}
+            FOR i IN generate_series(1, len(words) - 19)], max_depth := 2) FROM texts),
+    removed AS (
+        SELECT DISTINCT doc_id, unnest(range(start, start + 20)) AS place
+        FROM (FROM windows QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, start) > 1)),
+    kept AS (
+        SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+        ANTI JOIN removed USING (doc_id, place) GROUP BY 1)
+    SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+        sha256(coalesce(rest, '')) AS kept_sha256
+    FROM texts LEFT JOIN kept USING (doc_id)"""
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is repetition, and whether it is fit to keep."""
     return assess_quality(read_documents(spark, data_dir))
@@ -94,6 +133,21 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicate_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
+EMBEDDING_DEDUP_SQL = """
+    WITH RECURSIVE usable AS (
+        SELECT vec_id, label, [coalesce(x, 0)::DOUBLE FOR x IN embedding] AS vector FROM embeddings
+        WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+            AND list_bool_or([x <> 0 FOR x IN embedding])),
+    links AS (
+        SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y USING (label)
+        WHERE a <> b AND list_cosine_similarity(x.vector, y.vector) >= 0.98),
+    reached(vec_id, other) AS (
+        SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reached JOIN links ON a = other)
+    SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+        vec_id = min(other) AS kept
+    FROM reached GROUP BY 1"""
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of unigram tokens in each document."""
     return count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_VOCABULARY))

@@ -13,7 +13,6 @@ from beatbook.llm.words import Chunk, offsets_of, ranges
 
 # The bytes that can begin a white space character in UTF-8.
 _SPACE_LEADS = bytes([*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_NEVER_SPACE = ~np.isin(np.arange(256), list(_SPACE_LEADS))
 # How many fragments go to the tokenizer in one call; its result objects are large.
 _CALL_SIZE = 4096
 
@@ -31,12 +30,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_words = _splits_words(json.loads(definition))
+        settings = json.loads(definition)
+        self._splits_words = _splits_words(settings)
+        # Added tokens are taken out first, so the blanks before one don't belong to it.
+        token_leads = [token["content"].encode()[0] for token in settings["added_tokens"]]
+        self._begins_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *token_leads])
         self._encode_fragments = FragmentCache(self._encode)
 
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the offsets at which the texts begin and end."""
-        cuts = _word_cuts(chunk) if self._splits_words else np.zeros(len(chunk.data), bool)
+        cuts = _word_cuts(chunk, self._begins_word) if self._splits_words else np.zeros(len(chunk.data), bool)
         distinct, fragments, first_fragment = chunk.fragments(cuts)
         encoded = self._encode_fragments(distinct)
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
@@ -69,10 +72,10 @@ def _splits_words(settings: dict) -> bool:
     return standard and settings["normalizer"] is None and not any(spanning)
 
 
-def _word_cuts(chunk: Chunk) -> np.ndarray:
+def _word_cuts(chunk: Chunk, begins_word: np.ndarray) -> np.ndarray:
     """Before the last blank ahead of a word, and between a letter and a full stop or comma."""
     data, cuts = chunk.data, np.zeros(len(chunk.data), bool)
-    cuts[:-1] = chunk.blanks()[:-1] & _NEVER_SPACE[data[1:]]
+    cuts[:-1] = chunk.blanks()[:-1] & begins_word[data[1:]]
     # What follows the last byte of a text is another text.
     cuts[chunk.offsets[chunk.offsets > 0] - 1] = False
     cuts[1:] |= ((data[:-1] | 0x20) - ord("a") < 26) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
