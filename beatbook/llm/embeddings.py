@@ -67,8 +67,9 @@ def embedding_duplicate_groups(vectors: DataFrame, threshold: float = 0.98, bloc
         grouped = with_component(counted, "point", components, "component_id")
 
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        linked = join_on(rows.where(linkable), grouped, ["label", "embedding"]).select("vec_id", n_links, "component_id")
-        every = linked.union(rows.where(~linkable).select("vec_id", F.lit(0), "vec_id"))
+        linked = join_on(rows.where(linkable), grouped, ["label", "embedding"])
+        alone = rows.where(~linkable).select("vec_id", F.lit(0), "vec_id")
+        every = linked.select("vec_id", n_links, "component_id").union(alone)
         return materialize(every.withColumn("kept", F.equal_null("vec_id", "component_id")))
 
 

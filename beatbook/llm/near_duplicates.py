@@ -106,7 +106,8 @@ def _list_entries(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _homes(entries: DataFrame) -> DataFrame:
     """For each document that shares a list with another: those `lists`, and the most typical document in them."""
-    leaders = entries.groupBy("value").agg(F.min(F.struct("oddness", "doc_id")).alias("leader"), F.count("*").alias("n"))
+    leader = F.min(F.struct("oddness", "doc_id")).alias("leader")
+    leaders = entries.groupBy("value").agg(leader, F.count("*").alias("n"))
     led = join_on(entries, leaders.where(F.col("n") > 1), ["value"]).groupBy("doc_id", "n_shingles")
     return led.agg(F.min("leader")["doc_id"].alias("home"), F.collect_list("value").alias("lists"))
 
@@ -156,7 +157,8 @@ def _cells_across_blocks(
         .select("value", "doc_id", "block", "root", "shingles", part.alias("part"), F.explode(partners).alias("other"))
         .withColumns({"left": F.least("part", "other"), "right": F.greatest("part", "other")})
     )
-    seats = map_groups(tiles, ["value", "left", "right"], partial(_estimate_tile, similarity), "cell bigint, doc_id bigint")
+    estimate = partial(_estimate_tile, similarity)
+    seats = map_groups(tiles, ["value", "left", "right"], estimate, "cell bigint, doc_id bigint")
     return seats.withColumn("is_host", F.lit(False))
 
 

@@ -30,7 +30,8 @@ from beatbook.sources.storage import materialize
 
 _SEED = "anchor bigint, doc_id bigint, start int, windows int, extension bigint"
 _STEP = "anchor bigint, doc_id bigint, start int, extension bigint"
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, repeats array<struct<start: bigint, end: bigint>>, text string"
+_SPAN = "struct<start: bigint, end: bigint>"
+_RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, repeats array<{_SPAN}>, text string"
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8) -> DataFrame:

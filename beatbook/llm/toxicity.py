@@ -74,8 +74,9 @@ def train_chain(
     drawn = known.withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
     describe = arrow_function(docs.sparkSession, _feature_batch, "columns array<int>, values array<float>")
     with staged(drawn.orderBy("draw", "doc_id").limit(training.max_examples)) as sample:
-        texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text").join(broadcast_if_short(sample), "doc_id")
-        examples = texts.select("draw", "labels", describe("text").alias("features")).toArrow().sort_by("draw").flatten()
+        texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
+        described = texts.join(broadcast_if_short(sample), "doc_id").withColumn("features", describe("text"))
+        examples = described.select("draw", "labels", "features").toArrow().sort_by("draw").flatten()
 
     columns, values = (examples[f"features.{name}"].combine_chunks() for name in ("columns", "values"))
     rows = np.repeat(np.arange(len(examples), dtype=np.int32), columns.value_lengths().to_numpy())

@@ -34,7 +34,8 @@ def tangled_corpus():
     texts += [long, edited(long, 5, 300), edited(long, 6, 900)]
     # Shingle sets of 17 within 20 lie exactly on 0.85; one more shingle falls short.
     texts += [prose(7, 21), prose(7, 24), prose(8, 21), prose(8, 25)]
-    texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + ["ONE", "é 😀 İK", "a b c", "a\tB\n c", "a b c d"]
+    texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2
+    texts += ["ONE", "é 😀 İK", "a b c", "a\tB\n c", "a b c d"]
     Random(0).shuffle(texts)
     return texts
 
