@@ -11,7 +11,7 @@ from beatbook.operators.entries import with_times
 from beatbook.operators.profiles import Duration, of_leaders, time_profile, value_profile
 from beatbook.session import run_together
 from beatbook.sources.report_files import publish_reports, read_files
-from beatbook.sources.storage import materialize
+from beatbook.sources.storage import Stage, workspace
 from beatbook.sources.tables import conform_entries
 
 SUBJECTS = {"sku_name": "string", "customer_id": "bigint", "sales_rep_id": "bigint", "sales_rep": "string"}
@@ -49,20 +49,21 @@ REPORTS = {
 
 def export_report_pack(entries: DataFrame, out: str, n: int = 10) -> None:
     """Publish the nine lists, of n places each, as `<out>/<file>.csv`. A failure publishes none of them."""
-    lists = _lists(conform_entries(entries), n)
-    headed = {layout.file: lists[name].toDF(*layout.header.split(",")) for name, layout in REPORTS.items()}
-    publish_reports(entries.sparkSession, headed, out)
+    with workspace(entries.sparkSession) as stage:
+        lists = _lists(conform_entries(entries), n, stage)
+        headed = {layout.file: lists[name].toDF(*layout.header.split(",")) for name, layout in REPORTS.items()}
+        publish_reports(entries.sparkSession, headed, out)
 
 
-def _lists(entries: DataFrame, n: int) -> dict[str, DataFrame]:
+def _lists(entries: DataFrame, n: int, stage: Stage) -> dict[str, DataFrame]:
     """The nine lists from three passes over the entries: one each for SKUs, customers and rep-days."""
     quantity, value = (F.sum(name).alias(name) for name in ("unit_sold", "total_value_sold"))
     durations = [F.sum(duration.minutes()).alias(duration.value) for duration in Duration]
     skus, customers, days = run_together(
         entries.sparkSession,
-        partial(materialize, entries.groupBy("sku_name").agg(quantity, value)),
-        partial(materialize, entries.groupBy("customer_id").agg(value)),
-        partial(materialize, with_times(entries).groupBy(*rankings.REP, "date").agg(value, *durations)),
+        partial(stage, entries.groupBy("sku_name").agg(quantity, value)),
+        partial(stage, entries.groupBy("customer_id").agg(value)),
+        partial(stage, with_times(entries).groupBy(*rankings.REP, "date").agg(value, *durations)),
     )
     leaders = of_leaders(days, n)
     return {

@@ -12,7 +12,7 @@ from beatbook.functions.amounts import ratio
 from beatbook.operators.entries import is_sold, sales
 from beatbook.operators.skew import join_on, spread
 from beatbook.schema import VISIT_KEY
-from beatbook.sources.storage import materialize
+from beatbook.sources.storage import materialize, workspace
 
 
 def sku_codes(entries: DataFrame, min_sales: int) -> DataFrame:
@@ -104,17 +104,18 @@ def frequent_sku_sets(entries: DataFrame, min_baskets: int = 10, min_support: fl
         F.array("sku").alias("chosen"), rest, F.lit(1).alias("baskets")
     )
     levels = []
-    for size in count(2):
-        grown = growing.select("*", F.posexplode("skus").alias("position", "sku"))
-        grown = grown.withColumn("chosen", F.concat("chosen", F.array("sku")))
-        counted = grown.groupBy("chosen").agg(F.sum("baskets").alias("baskets"))
-        levels.append(materialize(counted.where(F.col("baskets") >= needed)))
-        # A larger set would have one frequent subset of this size for each of its members.
-        if levels[-1].count() <= size:
-            break
-        extensible = grown.where(F.col("position") + 1 < F.size("skus"))
-        frequent = join_on(extensible, levels[-1], ["chosen"], "left_semi")
-        growing = materialize(frequent.groupBy("chosen", rest).agg(F.sum("baskets").alias("baskets")))
+    with workspace(entries.sparkSession) as stage:
+        for size in count(2):
+            grown = growing.select("*", F.posexplode("skus").alias("position", "sku"))
+            grown = grown.withColumn("chosen", F.concat("chosen", F.array("sku")))
+            counted = grown.groupBy("chosen").agg(F.sum("baskets").alias("baskets"))
+            levels.append(materialize(counted.where(F.col("baskets") >= needed)))
+            # A larger set would have one frequent subset of this size for each of its members.
+            if levels[-1].count() <= size:
+                break
+            extensible = grown.where(F.col("position") + 1 < F.size("skus"))
+            frequent = join_on(extensible, levels[-1], ["chosen"], "left_semi")
+            growing = stage(frequent.groupBy("chosen", rest).agg(F.sum("baskets").alias("baskets")))
 
     named = (
         reduce(lambda smaller, larger: smaller.union(larger), levels)

@@ -6,7 +6,7 @@ The only folders ever removed are uniquely named ones that this module made in t
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 REPLACED_FOLDER = "_replaced"
+COMPLETE_MARKER = "_COMPLETE"
 
 # Writes a frame to a scratch table and returns a scan of it.
 Stage = Callable[[DataFrame], DataFrame]
@@ -31,6 +32,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, leaving out hidden ones as Spark does; none if the folder is missing."""
     file_system, location = _resolve(spark, folder)
@@ -97,6 +104,11 @@ def _own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def scratch_folder(spark: SparkSession, beside: str | None = None) -> AbstractContextManager[str]:
+    """A new folder for the length of a block: in scratch space, or hidden in the folder `beside`."""
+    return _own_folder(spark, f"{beside}/_scratch" if beside else scratch_path(spark, "staged"))
+
+
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -114,7 +126,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like `materialize`, whose tables are all removed when the block ends."""
-    with _own_folder(spark, scratch_path(spark, "staged")) as folder:
+    with scratch_folder(spark) as folder:
         yield lambda frame: _write_and_read(frame, f"{folder}/{uuid4().hex}")
 
 
@@ -129,17 +141,25 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
 def publishing(spark: SparkSession, out: str) -> Iterator[str]:
     """Yield a hidden draft folder; if the block succeeds, what it holds takes its place in `out`.
 
-    A failed run leaves the earlier outputs as they were. A successful one sets those of the same names
-    aside under `_replaced`, so neither a bad input nor a mistyped path destroys anything.
+    A failed run leaves the earlier outputs as they were: if any move fails, those before it are undone. A
+    successful one sets outputs of the same names aside under `_replaced`, so neither a bad input nor a
+    mistyped path destroys anything. The marker `_COMPLETE-<first output>` is set aside first and put in place
+    last, so that a reader can tell a whole set from one whose publisher was killed between two moves.
     """
     with _own_folder(spark, f"{out}/_draft") as draft:
         yield draft
+        names = list_names(spark, draft)
+        marker = f"{COMPLETE_MARKER}-{min(names, default='nothing')}"
+        create_file(spark, f"{draft}/{marker}")
         archive = f"{out}/{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        earlier = list_names(spark, out)
-        for name in list_names(spark, draft):
-            if name in earlier:
-                move(spark, f"{out}/{name}", f"{archive}/{name}")
-            move(spark, f"{draft}/{name}", f"{out}/{name}")
+        earlier = (name for name in [marker, *names] if exists(spark, f"{out}/{name}"))
+        moves = [(f"{out}/{name}", f"{archive}/{name}") for name in earlier]
+        moves += [(f"{draft}/{name}", f"{out}/{name}") for name in [*names, marker]]
+        with ExitStack() as undo:
+            for source, target in moves:
+                move(spark, source, target)
+                undo.callback(move, spark, target, source)
+            undo.pop_all()
 
 
 def publish_table(frame: DataFrame, out: str, name: str, partition_by: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -124,3 +125,17 @@ def settings(spark, changes):
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def written_plans(spark):
+    """Yield a list that gets the physical plan of every frame written during the block."""
+    frames, plans = type(spark.range(0)), []
+    write = frames.write
+
+    def recording(self):
+        plans.append(self._jdf.queryExecution().sparkPlan().toString())
+        return write.fget(self)
+
+    with patch.object(frames, "write", property(recording)):
+        yield plans
