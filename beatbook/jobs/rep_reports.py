@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.daily import LEDGER, SUMMARY, rep_daily_ledger, rep_daily_summary
@@ -49,23 +49,27 @@ FULL_LEDGER = "full_ledger"
 INDEX = "report_index"
 _INDEX_COLUMNS = {"sales_rep_id": "bigint", "title": "string", "report": "string"}
 
-# A character takes up to four bytes in a path, and file systems allow 255 per name.
-_FOLDER_CHARACTERS = 60
+# File systems allow 255 bytes per name. Spark writes each of these characters as a three-byte escape.
+_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 def export_rep_reports(entries: DataFrame, out: str, n: int = 3, file_format: str = "csv") -> Row:
     """Publish `<out>/<sheet>/report=SalesRep_<rank>_<name>_Report` for the top n reps by value.
 
-    `<out>/report_index` holds the ranking, and the full title of a report whose name is too long for a
-    folder. Returns, and logs, the counts of valued entries, reps and customers.
+    `<out>/report_index` holds the ranking. A title that no file system could hold as a name is kept whole
+    there, its folder is shortened, and a warning is logged. Returns, and logs, the counts of valued
+    entries, reps and customers.
     """
     spark, entries = entries.sparkSession, conform_entries(entries)
     title = F.format_string("SalesRep_%d_%s_Report", "rank", F.translate("sales_rep", " /", "__"))
-    folder = F.left(F.replace(title, F.lit("\0"), F.lit("_")), F.lit(_FOLDER_CHARACTERS))
 
     def write_reports(draft: str) -> None:
-        ranking = rep_ranking(entries, n).withColumns({"title": title, "report": folder})
-        write_files(ranking, f"{draft}/{INDEX}", "parquet")
+        ranking = rep_ranking(entries, n).withColumns({"title": title, "report": _folder_name(title)})
+        renamed, count = Observation(), F.count_if(F.col("report") != F.col("title")).alias("reports")
+        write_files(ranking.observe(renamed, count), f"{draft}/{INDEX}", "parquet")
+        if renamed.get["reports"]:
+            log.warning("%d titles can't be folder names; %s gives their folders", renamed.get["reports"], INDEX)
         _write_sheets(entries, _read_index(spark, draft), draft, "report", file_format)
 
     with publishing(spark, out) as draft:
@@ -74,6 +78,12 @@ def export_rep_reports(entries: DataFrame, out: str, n: int = 3, file_format: st
     return overview
 
 
+def _folder_name(title: Column) -> Column:
+    room, printable = _NAME_BYTES - len("report="), F.replace(title, F.lit("\0"), F.lit("_"))
+    fits = F.octet_length(title) + 2 * F.regexp_count(title, F.lit(_ESCAPED)) <= room
+    return F.when(fits, printable).otherwise(F.left(printable, F.lit(room // 4)))
+
+
 def export_requested_rep_reports(entries: DataFrame, requests: DataFrame, out: str, file_format: str = "csv") -> None:
     """Publish `<out>/<sheet>/sales_rep_id=<id>` for each rep named in the requests' `sales_rep_id`."""
     spark, entries = entries.sparkSession, conform_entries(entries)
@@ -112,12 +122,15 @@ def _read_index(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_top_rep_sheet(spark: SparkSession, out: str, sheet: Sheet, file_format: str = "csv") -> DataFrame:
-    """One sheet of `export_rep_reports`: each row with its `report`, and the path and size of its file."""
+    """One sheet of `export_rep_reports`: each row with its folder's `report`, and the path and size of its file.
+
+    Only a title that could not be a folder name is looked up in the index.
+    """
     columns = {name: kind for name, kind in sheet.columns.items() if name != "sales_rep_id"}
     rows = read_files(spark, f"{out}/{sheet.name}", columns | {"report": "string"}, file_format)
     located = rows.select("*", "_metadata.file_path", "_metadata.file_size")
-    titled = located.join(_read_index(spark, out), "report")
-    return titled.select(F.col("title").alias("report"), *columns, "file_path", "file_size")
+    titled = located.join(_read_index(spark, out).where(F.col("report") != F.col("title")), "report", "left")
+    return titled.select(F.coalesce("title", "report").alias("report"), *columns, "file_path", "file_size")
 
 
 def read_requested_sheet(spark: SparkSession, out: str, sheet: Sheet, file_format: str = "csv") -> DataFrame:

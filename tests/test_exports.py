@@ -1,6 +1,7 @@
 """The files that the export jobs write, read with Python's own CSV reader."""
 
-from urllib.parse import unquote
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from beatbook.jobs import rep_reports
 from beatbook.jobs.report_pack import REPORTS, export_report_pack, read_report_pack
 from beatbook.plans.exports import EXPORT_FULL_LEDGER_SQL
+from beatbook.sources.storage import scratch_path
 from beatbook.sources.tables import read_entries, read_table
 from tests.support import entries_frame, entry, read_csv, rows, run_sql
 
@@ -102,3 +104,20 @@ def test_requested_reps_get_an_ordered_folder_each(scattered, awkward_dir, tmp_p
     records, _ = records_in(tmp_path / "Day_wise_Transactions/sales_rep_id=1")
     expected = sorted(run_sql(awkward_dir, EXPORT_FULL_LEDGER_SQL)[1])
     assert [record[:2] for record in records] == [[str(day), str(i)] for rep, day, i, *_ in expected if rep == 1]
+
+
+def test_a_folder_has_the_whole_title_unless_no_file_system_could_hold_it(spark, tmp_path, caplog):
+    names = ["Maria de los Angeles Fernandez de Cordoba y Alvarez", "é" * 115, "?" * 77]
+    entries = entries_frame(spark, [entry(n, value=9 - n, sales_rep=name) for n, name in enumerate(names)])
+    rep_reports.export_rep_reports(entries, str(tmp_path))
+    titles = [f"SalesRep_{rank}_{name.replace(' ', '_')}_Report" for rank, name in enumerate(names, 1)]
+    folders = [unquote(name).removeprefix("report=") for name in visible(tmp_path / "Summary_Report")]
+    assert folders == [*titles[:2], titles[2][:62]] and "1 titles" in caplog.text
+    assert sorted({row.report for row in rep_reports.export_manifest(spark, str(tmp_path)).collect()}) == titles
+
+
+def test_the_pack_leaves_no_scratch_tables(spark, tmp_path):
+    scratch = Path(urlparse(scratch_path(spark, "unused")).path).parent
+    earlier = set(scratch.iterdir())
+    export_report_pack(entries_frame(spark, [entry()]), str(tmp_path))
+    assert set(scratch.iterdir()) == earlier
