@@ -14,6 +14,8 @@ from beatbook.sources.storage import materialize
 
 # What is known at check-in, and how many average visits each track record is padded with.
 TRACK_RECORDS = {"customer_id": 4, "sales_rep_id": 20, "hour": 50, "weekday": 50}
+# These records have at most 24 and 7 rows per calendar week.
+_CLOCK_KEYS = ("hour", "weekday")
 
 
 def visit_conversion_model(entries: DataFrame, cutoff: date) -> DataFrame:
@@ -34,7 +36,8 @@ def visit_conversion_model(entries: DataFrame, cutoff: date) -> DataFrame:
 
     featured = rows
     for key in TRACK_RECORDS:
-        featured = join_on(featured, _track_record(rows, key), [key, "week"], "left")
+        record = _track_record(rows, key)
+        featured = join_on(featured, F.broadcast(record) if key in _CLOCK_KEYS else record, [key, "week"], "left")
     rates = {f"{key}_odds": _strike_odds(key, padding, usual) for key, padding in TRACK_RECORDS.items()}
     featured = materialize(featured.withColumns(rates).select(*shown, "week", *rates))
 

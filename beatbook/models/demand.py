@@ -14,33 +14,41 @@ from beatbook.sources.storage import materialize
 BASELINE_WEEKS = 8
 BACKTESTS = 2
 
-# Weeks further back than this would weigh less than a millionth under any of the methods.
-HISTORY_WEEKS = 270
-
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _recent_mean(history: Column) -> Column:
-    return _total(F.slice(history, 1, BASELINE_WEEKS)) / BASELINE_WEEKS
+def _quantity_in(week: Column) -> Column:
+    return or_zero(F.col("weeks")[week])
+
+
+def _last_weeks(origin: int, count: int) -> Column:
+    """The quantities of up to `count` weeks before `origin`, back to the SKU's first at most."""
+    return F.transform(F.sequence(F.lit(origin - 1), F.greatest("first", F.lit(origin - count))), _quantity_in)
+
 
+def _recent_mean(origin: int) -> Column:
+    return _total(_last_weeks(origin, BASELINE_WEEKS)) / BASELINE_WEEKS
 
-def _smoothed(decay: float) -> Callable[[Column], Column]:
-    def level(history: Column) -> Column:
-        weighted = F.transform(history, lambda quantity, age: quantity * F.pow(decay, age))
-        return _total(weighted) * (1 - decay) / (1 - F.pow(decay, F.size(history)))
+
+def _smoothed(decay: float) -> Callable[[int], Column]:
+    def level(origin: int) -> Column:
+        # Weeks without sales add nothing, so only the others are visited, however far back they lie.
+        known = F.map_filter("weeks", lambda week, _: week < origin)
+        weighted = F.transform_values(known, lambda week, quantity: quantity * F.pow(decay, origin - 1 - week))
+        return _total(F.map_values(weighted)) * (1 - decay) / (1 - F.pow(decay, origin - F.col("first")))
 
     return level
 
 
-# Each method turns a SKU's weekly quantities, latest first, into the level expected from here on.
+# Each method gives the level that a SKU's `weeks` before an origin, counted from the start, lead one to expect.
 METHODS = (
     _recent_mean,
     _smoothed(0.95),
     _smoothed(0.85),
     _smoothed(0.7),
-    lambda history: median_of(F.slice(history, 1, 13)),
+    lambda origin: median_of(_last_weeks(origin, 13)),
 )
 
 
@@ -53,10 +61,6 @@ def sku_demand_forecast(entries: DataFrame, start: date, horizon: int = 4, min_w
     if start.weekday() != 0:
         raise ValueError(f"weeks start on Monday, and {start} is not one")
     offset = F.col("offset")
-
-    def quantity_in(week: Column) -> Column:
-        return or_zero(F.col("weeks")[week])
-
     skus = materialize(
         sales(entries)
         .groupBy("sku_name", (F.datediff(week_of("date"), F.lit(start)) / 7).cast("int").alias("offset"))
@@ -64,37 +68,32 @@ def sku_demand_forecast(entries: DataFrame, start: date, horizon: int = 4, min_w
         # A SKU has at most one row per calendar week here.
         .groupBy("sku_name")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct(offset, "quantity"))).alias("weeks"),
+            F.map_from_entries(F.sort_array(F.collect_list(F.struct(offset, "quantity")))).alias("weeks"),
             F.count_if(offset < 0).alias("weeks_sold"),
             F.min(offset).alias("first"),
         )
         .where(F.col("weeks_sold") >= max(min_weeks, 1))
-        .withColumn("first", F.greatest("first", F.lit(-HISTORY_WEEKS)))
-        .withColumn("history", F.transform(F.sequence(F.lit(-1), "first"), quantity_in))
     )
     errors = skus.agg(*(or_zero(F.sum(_backtest_error(method, horizon))) for method in METHODS)).first()
     best = METHODS[errors.index(min(errors))]
     return skus.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))).select(
         "sku_name",
         F.date_add(F.lit(start), offset * 7).alias("week"),
-        quantity_in(offset).alias("actual_quantity"),
-        _recent_mean(F.col("history")).alias("baseline_quantity"),
-        best(F.col("history")).alias("forecast_quantity"),
+        _quantity_in(offset).alias("actual_quantity"),
+        _recent_mean(0).alias("baseline_quantity"),
+        best(0).alias("forecast_quantity"),
     )
 
 
-def _backtest_error(method: Callable[[Column], Column], horizon: int) -> Column:
+def _backtest_error(method: Callable[[int], Column], horizon: int) -> Column:
     """One SKU's absolute error had the method been used a horizon ago, two horizons ago, and so on."""
-    history = F.col("history")
 
-    def error(test: Column) -> Column:
-        known = F.slice(history, test * horizon + 1, F.size(history))
-        held_out = F.slice(history, (test - 1) * horizon + 1, horizon)
-        misses = F.transform(held_out, lambda actual: F.abs(actual - method(known)))
-        return F.when(F.size(known) > 0, _total(misses)).otherwise(0.0)
+    def error(origin: int) -> Column:
+        misses = F.transform(_last_weeks(origin + horizon, horizon), lambda actual: F.abs(actual - method(origin)))
+        return F.when(F.col("first") < origin, _total(misses)).otherwise(0.0)
 
     # Summing decimals keeps the choice of method independent of partition order.
-    return _total(F.transform(F.sequence(F.lit(1), F.lit(BACKTESTS)), error)).cast("decimal(28,3)")
+    return sum(error(-test * horizon) for test in range(1, BACKTESTS + 1)).cast("decimal(28,3)")
 
 
 def sku_price_elasticity(entries: DataFrame, min_sales: int = 30, min_spread_percent: int = 1) -> DataFrame:

@@ -7,17 +7,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.amounts import or_zero
 from beatbook.sources.storage import staged
 
-# With fewer examples of either outcome than this, nothing is fitted.
-MIN_EXAMPLES = 10
-
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 PENALTY_EXAMPLES = 10
 
-# Examples whose inputs agree to within this step are fitted as one weighted row.
-GRID_STEP = 1 / 32
-
 
 def log_odds(probability: Column) -> Column:
     """The logit of a probability strictly between 0 and 1."""
@@ -28,25 +23,19 @@ def fit_probability(examples: DataFrame, label: Column, guess: Column, features:
     """Fit `label` to the features on top of `guess`, a log-odds, and return the probability as an expression.
 
     The penalty pulls towards the guess rather than towards a constant, so little data does little harm.
+    Where only one outcome was ever seen there is nothing to tell apart, and all get its smoothed rate.
     """
-
-    def on_grid(value: Column) -> Column:
-        return F.rint(value / GRID_STEP) * GRID_STEP
-
     cells = examples.groupBy(
-        label.cast("double").alias("label"),
-        on_grid(guess).alias("guess"),
-        F.array(*map(on_grid, features)).alias("features"),
+        label.cast("double").alias("label"), guess.alias("guess"), F.array(*features).alias("features")
     )
-    score = guess
     with staged(cells.count()) as rows:
-        outcomes = rows.agg(*(F.sum(F.when(F.col("label") == y, F.col("count"))) for y in (0, 1))).first()
-        if all(seen and seen >= MIN_EXAMPLES for seen in outcomes):
-            penalty = PENALTY_EXAMPLES / sum(outcomes)
-            model = GeneralizedLinearRegression(
-                family="binomial", offsetCol="guess", weightCol="count", regParam=penalty, tol=1e-3
-            ).fit(rows.withColumn("features", array_to_vector("features")))
-            # Rounding hides the order in which partial sums arrived, so reruns give the same numbers.
-            intercept, *weights = (round(float(w), 8) for w in (model.intercept, *model.coefficients))
-            score = sum((feature * weight for feature, weight in zip(features, weights)), guess + intercept)
+        total, positive = rows.agg(or_zero(F.sum("count")), or_zero(F.sum(F.col("count") * F.col("label")))).first()
+        if positive in (0, total):
+            return F.lit((positive + 0.5) / (total + 1))
+        model = GeneralizedLinearRegression(
+            family="binomial", offsetCol="guess", weightCol="count", regParam=PENALTY_EXAMPLES / total, tol=1e-3
+        ).fit(rows.withColumn("features", array_to_vector("features")))
+    # Rounding hides the order in which partial sums arrived, so reruns give the same numbers.
+    intercept, *weights = (round(float(w), 8) for w in (model.intercept, *model.coefficients))
+    score = sum((feature * weight for feature, weight in zip(features, weights)), guess + intercept)
     return 1 / (1 + F.exp(-score))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from beatbook.models.segments import cluster_customers
 from beatbook.operators.entries import having, sales
 from beatbook.operators.skew import number_rows
-from beatbook.sources.storage import materialize
+from beatbook.sources.storage import Stage, materialize, workspace
 
 # SKU names are hashed to this many dimensions, which bounds the size of the cluster centres.
 TASTE_DIMENSIONS = 2**13
@@ -18,7 +18,7 @@ TASTE_DIMENSIONS = 2**13
 # Each cluster's buying rates are padded with this many average customers.
 PADDING_CUSTOMERS = 20
 
-# SKUs that a customer first bought this shortly before the cutoff are kept back to test the clusters on.
+# SKUs that a customer first bought this shortly before the cutoff are hidden during the trial.
 TRIAL_PERIOD = timedelta(days=14)
 
 _EVERYONE = -1
@@ -31,23 +31,39 @@ def sku_recommendations(
 
     Customers are clustered by what they buy. A SKU's score is the share of the customer's cluster that buys
     it, so each cluster has one ranked list, and a customer is offered the first n on it that it lacks.
-    That is the exact top n without ever scoring every customer against every SKU. If these lists do no
-    better in the trial period than the plain list of best sellers, that one is used instead.
+    That is the exact top n without ever scoring every customer against every SKU.
+
+    A trial first hides the latest purchases, to see whether clusters foretell them better than the plain
+    list of best sellers. Whichever wins is then fitted on all sales before the cutoff.
     """
-    ranges = materialize(
-        sales(having(entries, "customer_id"))
-        .where(F.col("date") < cutoff)
-        .groupBy("customer_id", "sku_name")
-        .agg((F.min("date") < cutoff - TRIAL_PERIOD).alias("known"))
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("sku_name", "known")).alias("skus"))
-    )
-    clustered = materialize(_by_taste(ranges, tastes, seed).select("customer_id", "cluster", "skus"))
-    scores = _scores(clustered, tastes)
-    lists = materialize(number_rows(scores, ["cluster"], [F.desc("score"), "sku_name"], "place"))
+    with workspace(entries.sparkSession) as stage:
+        ranges = stage(
+            sales(having(entries, "customer_id"))
+            .where(F.col("date") < cutoff)
+            .groupBy("customer_id", "sku_name")
+            .agg((F.min("date") < cutoff - TRIAL_PERIOD).alias("known"))
+            .groupBy("customer_id")
+            .agg(F.collect_list(F.struct("sku_name", "known")).alias("skus"))
+        )
+        _, trial = _fit(ranges, tastes, seed, stage)
+        is_general, hit = F.col("cluster") == _EVERYONE, F.arrays_overlap(_first_free("known", n), "taken")
+        use_general = trial.agg(F.count_if(hit & is_general) >= F.count_if(hit & ~is_general)).first()[0]
+
+        all_known = F.transform("skus", lambda sku: sku.withField("known", F.lit(True)))
+        lists, standings = _fit(ranges.withColumn("skus", all_known), tastes, seed, stage)
+        return materialize(
+            standings.where(is_general == use_general)
+            .select("customer_id", "cluster", F.posexplode(_first_free("taken", n)).alias("position", "place"))
+            .join(lists, ["cluster", "place"])
+            .select("customer_id", (F.col("position") + 1).alias("rank"), "sku_name", "score")
+        )
+
 
-    # Where each customer's own SKUs stand on its cluster's list, and on everyone's.
-    standings = materialize(
+def _fit(ranges: DataFrame, tastes: int, seed: int, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The ranked lists, and where each customer's own SKUs stand on its cluster's list and on everyone's."""
+    clustered = stage(_by_taste(ranges, tastes, seed).select("customer_id", "cluster", "skus"))
+    lists = stage(number_rows(_scores(clustered, tastes), ["cluster"], [F.desc("score"), "sku_name"], "place"))
+    return lists, (
         clustered.withColumn("cluster", F.explode(F.array("cluster", F.lit(_EVERYONE))))
         .select("customer_id", "cluster", F.inline("skus"))
         .join(lists, ["cluster", "sku_name"])
@@ -57,14 +73,6 @@ def sku_recommendations(
             F.collect_list(F.when(F.col("known"), F.col("place"))).alias("known"),
         )
     )
-    is_general, hit = F.col("cluster") == _EVERYONE, F.arrays_overlap(_first_free("known", n), "taken")
-    use_general = standings.agg(F.count_if(hit & is_general) >= F.count_if(hit & ~is_general)).first()[0]
-    return (
-        standings.where(is_general == use_general)
-        .select("customer_id", "cluster", F.posexplode(_first_free("taken", n)).alias("position", "place"))
-        .join(lists, ["cluster", "place"])
-        .select("customer_id", (F.col("position") + 1).alias("rank"), "sku_name", "score")
-    )
 
 
 def _first_free(places: str, n: int) -> Column:
@@ -87,7 +95,7 @@ def _by_taste(ranges: DataFrame, tastes: int, seed: int) -> DataFrame:
 def _scores(clustered: DataFrame, tastes: int) -> DataFrame:
     """Every SKU's score among everyone and in every cluster, also one in which nobody has bought it yet."""
     sizes = dict(clustered.groupBy("cluster").count().collect())
-    overall = F.count("*") / max(sum(sizes.values()), 1)
+    overall = F.count_if("known") / max(sum(sizes.values()), 1)
     in_clusters = (
         (F.count_if(F.col("known") & (F.col("cluster") == cluster)) + overall * PADDING_CUSTOMERS)
         / (sizes.get(cluster, 0) + PADDING_CUSTOMERS)

@@ -1,6 +1,7 @@
 """The models against simple baselines on held-out data, and their blindness to that data."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -12,12 +13,13 @@ from beatbook.functions.times import parse_time
 from beatbook.models.conversion import visit_conversion_model
 from beatbook.models.demand import sku_demand_forecast
 from beatbook.models.lapse import customer_lapse_model
+from beatbook.models.logistic import fit_probability
 from beatbook.models.recommendations import sku_recommendations
 from beatbook.models.segments import customer_segments
 from beatbook.plans.predictions import CUTOFF, FORECAST_START
 from beatbook.plans.sql import over_entries
 from beatbook.sources.tables import read_entries
-from tests.support import assert_same_rows, clock, entries_frame, entry, rows, run_sql
+from tests.support import assert_same_rows, clock, entries_frame, entry, rows, run_sql, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +157,33 @@ def test_best_sellers_are_offered_when_the_clusters_show_no_gain(spark):
     sold = [entry(customer=c, sku=sku, checkin="1/5/2024 9:00") for c, skus in ranges.items() for sku in skus]
     offers = sku_recommendations(entries_frame(spark, sold), CUTOFF, n=3).where("customer_id = 4")
     assert sorted(rows(offers)) == [(4, 1, "a", 0.75), (4, 2, "b", 0.5), (4, 3, "c", 0.25)]
+
+
+def test_the_latest_purchases_shape_the_final_suggestions(spark):
+    def bought(customers, skus, day):
+        return [entry(customer=customer, sku=sku, checkin=f"{day}/2024 9:00") for customer in customers for sku in skus]
+
+    sold = bought(range(60), "abc", "1/5") + bought(range(100, 120), "xyz", "1/5")
+    sold += bought(range(120, 130), "xy", "1/5") + bought(range(120, 130), "z", "2/27") + bought([999], "xy", "2/27")
+    offers = sku_recommendations(entries_frame(spark, sold), CUTOFF, n=1, tastes=4)
+    assert [row.sku_name for row in offers.where("customer_id = 999").collect()] == ["z"]
+
+
+def test_customers_who_never_lapsed_get_the_observed_rate(spark):
+    days = ["12/5/2023", "1/5/2024", "2/{}/2024"]
+    sold = [entry(customer=n, checkin=f"{day.format(n)} 9:00") for n in range(1, 26) for day in days]
+    assert {row.risk for row in customer_lapse_model(entries_frame(spark, sold), CUTOFF).collect()} == {0.5 / 51}
+
+
+def test_a_handful_of_examples_is_still_fitted(spark):
+    examples = spark.range(8).selectExpr("id / 1000 as x", "id > 5 as y")
+    chance = fit_probability(examples, F.col("y"), F.lit(0.0), [F.col("x")])
+    chances = [value for (value,) in rows(examples.select(chance))]
+    assert chances == sorted(set(chances)) and sum(chances) == pytest.approx(2, abs=0.01)
+
+
+def test_visits_are_not_shuffled_by_hour_or_weekday(scattered):
+    with written_plans(scattered) as plans:
+        visit_conversion_model(entries_frame(scattered, [entry()]), CUTOFF)
+    joins = [line for plan in plans for line in plan.splitlines() if re.search(r"Join .*\b(hour|weekday)#", line)]
+    assert len(joins) == 2 and all("BroadcastHashJoin" in line for line in joins)
