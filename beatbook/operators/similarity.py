@@ -8,65 +8,78 @@ from pyspark.sql import functions as F
 from beatbook.functions.amounts import ratio
 from beatbook.operators.baskets import sku_codes
 from beatbook.operators.entries import having, sales
-from beatbook.operators.skew import top_per_group
+from beatbook.operators.skew import join_on, tiled_join, top_per_group
 from beatbook.sources.storage import materialize
 
 # A bucket with more customers than this is crowded. The choice affects the cost, not the recall.
 CROWD = 200
 
-MIN_BAND_WIDTH, MAX_BAND_WIDTH = 3, 8
+# The accepted chance of missing a pair that lies right on the threshold.
+MISS = 0.01
+
+MIN_BAND_WIDTH, MAX_BAND_WIDTH = 3, 6
 MINIMA_PER_ROW = 32
 BUCKETS_PER_TASK = 5_000_000
 _FINGERPRINTS = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
 def similar_customers(
-    entries: DataFrame, n: int = 5, threshold: float = 0.5, min_skus: int = 5, crowd: int = CROWD
+    entries: DataFrame, n: int = 5, threshold: float = 0.5, min_skus: int = 5, miss: float = MISS, crowd: int = CROWD
 ) -> DataFrame:
     """Up to n neighbours per customer whose ranges have a Jaccard similarity of at least `threshold`.
 
-    Every row is exact; a neighbour is missed only if the two share no bucket (see `banding`). Customers in
-    crowded buckets try a few of their bucket mates first, which is enough when the crowd really is alike.
-    Whoever is still short of n is then compared with all their bucket mates.
+    Every row is exact. A neighbour is missed only if the two share no bucket, which for a pair right on the
+    threshold has the chance `miss`, and for a closer pair far less. Customers in crowded buckets try a few of
+    their bucket mates first, which is enough when the crowd really is alike. Whoever is still short of n
+    then meets every bucket mate that could be a neighbour.
     """
     ranges = _ranges(entries, threshold, min_skus)
-    buckets = _buckets(ranges, threshold)
+    buckets = _buckets(ranges, threshold, miss)
 
-    def neighbours(seekers: DataFrame, mates: DataFrame) -> DataFrame:
-        found = _verified(_candidates(seekers, mates, threshold), ranges, threshold)
+    def neighbours(pairs: DataFrame) -> DataFrame:
+        found = _verified(_candidates(pairs, threshold), ranges, threshold)
         return top_per_group(found, ["customer_id"], [F.desc("similarity"), "neighbour_id"], n)
 
     crowded = materialize(buckets.groupBy("bucket").count().where(F.col("count") > crowd))
-    if crowded.isEmpty():
-        return neighbours(buckets, buckets).drop("rank")
-
     in_crowds = buckets.join(crowded, "bucket", "left_semi")
     few = top_per_group(in_crowds, ["bucket"], [F.xxhash64("customer_id"), "customer_id"], n + 1).drop("rank")
-    first_try = materialize(neighbours(in_crowds, few))
+    first_try = materialize(neighbours(join_on(in_crowds, _as_mates(few), ["bucket"])))
     served = first_try.where(F.col("rank") == n).select("customer_id")
+
+    meeting = buckets.join(crowded, "bucket", "left_anti").unionByName(_split_crowds(in_crowds, ranges, threshold))
     # Customers with the very same range are interchangeable as neighbours, so n + 1 of them stand for all.
     distinct = top_per_group(ranges, ["size", "skus"], ["customer_id"], n + 1).select("customer_id")
-    second_try = neighbours(
-        buckets.join(served, "customer_id", "left_anti"), buckets.join(distinct, "customer_id", "left_semi")
-    )
+    seekers = meeting.join(served, "customer_id", "left_anti")
+    mates = _as_mates(meeting.join(distinct, "customer_id", "left_semi"))
+    second_try = neighbours(tiled_join(seekers, mates, "bucket", "customer_id", "neighbour_id"))
     return first_try.join(served, "customer_id", "left_semi").unionByName(second_try).drop("rank")
 
 
-def banding(customers: int, threshold: float) -> tuple[int, int]:
+def banding(customers: int, threshold: float, miss: float = MISS) -> tuple[int, int]:
     """How many buckets each customer gets, and how many MinHash values make up a bucket's key.
 
-    Keys get longer as customers get more numerous, which keeps chance meetings few. There are then enough
-    buckets that a pair right on the threshold is missed with a chance of 3% at most, and a closer pair far
-    more rarely. Among few customers, where each miss shows and buckets are cheap, the chance is lower.
+    Keys get longer as customers get more numerous, which keeps chance meetings few. That changes only the
+    cost: there are always enough buckets to hold the chance of a miss at the threshold to `miss`.
     """
     # Each value added to a key makes chance meetings about five times rarer and doubles the buckets. The
     # offset is where the two costs were measured to balance.
     width = min(max(round(math.log(customers + 1, 5) - 3.7), MIN_BAND_WIDTH), MAX_BAND_WIDTH)
-    miss = min(0.03, (customers + 1) * 1e-6)
     meet = threshold**width
     return (math.ceil(math.log(miss) / math.log(1 - meet)) if meet < 1 else 1), width
 
 
+def _split_crowds(in_crowds: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:
+    """Split each crowded bucket by its customers' rarer SKUs, which separates no neighbours.
+
+    A crowd forms around best sellers. Neighbours share at least `threshold` of either's range, so the rarest
+    SKU that they share has that many, less one, of better selling ones ahead of it in both.
+    """
+    shared = F.greatest(F.ceil(F.col("size") * threshold - 1e-9), F.lit(1)).cast("int")
+    rarer = ranges.select("customer_id", F.slice("skus", shared, F.size("skus")).alias("rarer"))
+    listed = in_crowds.join(rarer, "customer_id").withColumn("sku", F.explode("rarer"))
+    return listed.withColumn("bucket", F.xxhash64("bucket", "sku")).drop("rarer", "sku")
+
+
 def _ranges(entries: DataFrame, threshold: float, min_skus: int) -> DataFrame:
     """Each customer's range: its `size`, the codes of its SKUs, and a 256-bit fingerprint of them.
 
@@ -86,14 +99,14 @@ def _ranges(entries: DataFrame, threshold: float, min_skus: int) -> DataFrame:
     return materialize(ranges.where((F.col("size") >= min_skus) & (F.size("skus") / F.col("size") >= threshold)))
 
 
-def _buckets(ranges: DataFrame, threshold: float) -> DataFrame:
+def _buckets(ranges: DataFrame, threshold: float, miss: float) -> DataFrame:
     """One row per customer and band, keyed by the band's MinHash values.
 
     The minima are aggregates, several bands' worth per row, because aggregates are compiled and array
     functions are not. Partitioning by customer first lets that happen without shuffling the minima.
     """
     customers = ranges.count()
-    bands, width = banding(customers, threshold)
+    bands, width = banding(customers, threshold, miss)
     tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, customers * bands // BUCKETS_PER_TASK)
     per_row = MINIMA_PER_ROW // width
     customer = ["customer_id", "size", *_FINGERPRINTS]
@@ -112,19 +125,19 @@ def _buckets(ranges: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(seekers: DataFrame, mates: DataFrame, threshold: float) -> DataFrame:
-    """Bucket mates, less those whose sizes or fingerprints prove them too different."""
-    renamed = {"customer_id": "neighbour_id"} | {name: f"mate_{name}" for name in ("size", *_FINGERPRINTS)}
+def _as_mates(buckets: DataFrame) -> DataFrame:
+    renamed = {name: f"mate_{name}" for name in ("size", *_FINGERPRINTS)}
+    return buckets.withColumnsRenamed({"customer_id": "neighbour_id"} | renamed)
+
+
+def _candidates(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of bucket mates, less those whose sizes or fingerprints prove them too different."""
     # Each bit in which the fingerprints differ stands for at least one SKU that only one of the two buys.
-    differing_bits = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(renamed[name]))) for name in _FINGERPRINTS)
+    differing_bits = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"mate_{name}"))) for name in _FINGERPRINTS)
     unshared = F.greatest(differing_bits, F.abs(F.col("size") - F.col("mate_size")))
     both = F.col("size") + F.col("mate_size")
-    return (
-        seekers.join(mates.withColumnsRenamed(renamed), "bucket")
-        .where((F.col("customer_id") != F.col("neighbour_id")) & ((both - unshared) / (both + unshared) >= threshold))
-        .select("customer_id", "neighbour_id")
-        .distinct()
-    )
+    possible = (F.col("customer_id") != F.col("neighbour_id")) & ((both - unshared) / (both + unshared) >= threshold)
+    return pairs.where(possible).select("customer_id", "neighbour_id").distinct()
 
 
 def _verified(candidates: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:

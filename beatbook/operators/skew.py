@@ -13,6 +13,9 @@ from beatbook.sources.storage import materialize
 # The most rows of a narrow table that are sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# About how many rows of one key meet as many others in one tile of a join.
+TILE_ROWS = 256
+
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -30,6 +33,31 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+    """Every pair of a left and a right row with the same key, where a key may have many rows on both sides.
+
+    Adaptive execution splits a join by its input, not by its output. Here each side of a key is dealt by its
+    id into blocks, and each pair of blocks is a join key of its own.
+    """
+    sides = left.select(key, F.lit(0).alias("side")).union(right.select(key, F.lit(1)))
+    counts = (F.ceil(F.count_if(F.col("side") == side) / TILE_ROWS) for side in (0, 1))
+    blocks = sides.groupBy(key).agg(F.array(*counts).alias("_blocks"))
+    hot = materialize(blocks.where(F.col("_blocks")[0] * F.col("_blocks")[1] > 1))
+
+    def dealt(rows: DataFrame, side: int, row_id: str) -> DataFrame:
+        own, other = (F.coalesce(F.col("_blocks")[which], F.lit(1)) for which in (side, 1 - side))
+        return (
+            join_on(rows, hot, [key], "left")
+            .withColumn(f"_block_{side}", F.pmod(F.xxhash64(row_id), own))
+            .withColumn(f"_block_{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop("_blocks")
+        )
+
+    # Spark sizes exploded rows by their source, and would broadcast these when there are far too many.
+    tile = ["_block_0", "_block_1"]
+    return dealt(left, 0, left_id).join(dealt(right, 1, right_id).hint("merge"), [key, *tile]).drop(*tile)
+
+
 def broadcast_if_short(table: DataFrame) -> DataFrame:
     """Mark a written table of narrow rows for broadcast if a count shows it short; a longer one is shuffled."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

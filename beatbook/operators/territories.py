@@ -3,6 +3,7 @@
 Most customers have one or two reps, and their pairs can simply be counted. A hub, such as the walk-in
 customer, has most reps and must never be expanded into pairs. So reps who serve the same set of hubs form
 a circle, links through hubs alone are found between circles, and their members are linked wholesale.
+Pairs of circles are compared in tiles and reduced at once to a count and a lowest neighbour.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.amounts import or_zero
 from beatbook.operators.entries import having, of_reps
 from beatbook.operators.graph import connected_components, with_component
-from beatbook.operators.skew import join_on
+from beatbook.operators.skew import join_on, tiled_join
 from beatbook.session import run_together
 from beatbook.sources.storage import materialize
 
@@ -26,17 +27,18 @@ def rep_territories(entries: DataFrame, min_shared: int = 3, hub_reps: int = HUB
     shared = join_on(served, materialize(reach.where(F.col("reps") > 1)), ["customer_id"])
 
     members = _circle_members(shared.where(F.col("reps") > hub_reps))
-    circle_links, pair_links = run_together(
+    # A circle is named after its lowest rep, and one with enough hubs to link at all is linked within.
+    linkable = members.where(F.size("hubs") >= min_shared)
+    to_circle = linkable.select("sales_rep_id", "circle")
+    probes = _probes(linkable.where(F.col("sales_rep_id") == F.col("circle")), min_shared)
+    neighbours = _linked_circles(probes.withColumn("group", F.col("circle")), min_shared).groupBy("circle")
+    circle_degrees, pair_links = run_together(
         entries.sparkSession,
-        lambda: materialize(_circle_links(members, min_shared)),
+        lambda: materialize(neighbours.agg((F.sum("other_size") - 1).alias("links"), F.min("other_group").alias("b"))),
         lambda: materialize(_pair_links(shared.where(F.col("reps") <= hub_reps), members, min_shared)),
     )
+    components = _merge_groups(pair_links.union(to_circle).union(circle_degrees.drop("links")), probes, min_shared)
 
-    # A circle is named after its lowest rep, and one with enough hubs to link at all is linked within.
-    to_circle = members.where(F.size("hubs") >= min_shared).select("sales_rep_id", "circle")
-    components = connected_components(pair_links.union(circle_links.select("a", "b")).union(to_circle))
-
-    circle_degrees = circle_links.groupBy(F.col("a").alias("circle")).agg((F.sum("size_b") - 1).alias("links"))
     degrees = (
         served.select("sales_rep_id", F.lit(0).alias("links"))
         .union(pair_links.select(F.explode(F.array("a", "b")), F.lit(1)))
@@ -70,15 +72,41 @@ def _circle_members(hub_service: DataFrame) -> DataFrame:
     return materialize(join_on(reps, circles, ["hubs"]))
 
 
-def _circle_links(members: DataFrame, min_shared: int) -> DataFrame:
-    """Circles `a` and `b` that have enough hubs in common, in both directions and including a = b."""
-    circles = members.where((F.col("sales_rep_id") == F.col("circle")) & (F.size("hubs") >= min_shared))
-    # The least served of the common hubs has min_shared - 1 more behind it in both lists. So that many of
-    # each circle's most served hubs, the ones that would pair everybody, need not be joined on.
+def _probes(circles: DataFrame, min_shared: int) -> DataFrame:
+    """Each circle under every `hub` that could be the least served of those it has in common with another.
+
+    That one has min_shared - 1 more behind it in both lists. So that many of each circle's most served hubs,
+    the ones that would pair everybody, need not be joined on.
+    """
     leading = F.slice("hubs", 1, F.size("hubs") - (min_shared - 1))
-    probes = circles.select(F.explode(leading), "circle", "hubs", "size").hint("merge")
-    pairs = probes.toDF("hub", "a", "hubs_a", "size_a").join(probes.toDF("hub", "b", "hubs_b", "size_b"), "hub")
-    return pairs.where(_common_hubs() >= min_shared).select("a", "b", "size_b").distinct()
+    return circles.select(F.explode(leading).alias("hub"), "circle", "hubs", "size")
+
+
+def _linked_circles(probes: DataFrame, min_shared: int) -> DataFrame:
+    """Each circle beside each other one, and itself, with which it has enough hubs in common.
+
+    A pair is kept only at its first common hub, so it comes up once and can be aggregated without being stored.
+    """
+    others = probes.withColumnsRenamed({name: f"other_{name}" for name in ("circle", "hubs", "size", "group")})
+    common = F.array_intersect("hubs", "other_hubs")
+    pairs = tiled_join(probes, others, "hub", "circle", "other_circle")
+    return pairs.where((F.get(common, 0) == F.col("hub")) & (F.size(common) >= min_shared))
+
+
+def _merge_groups(links: DataFrame, probes: DataFrame, min_shared: int) -> DataFrame:
+    """The components of the links, each then joined to the lowest that its circles link to, until none is left.
+
+    Every pass at least halves the number of unfinished groups, and skips the hubs that lie within one group.
+    """
+    while True:
+        components = connected_components(links)
+        grouped = with_component(probes, "circle", components, "group")
+        divided = grouped.groupBy("hub").agg((F.min("group") < F.max("group")).alias("divided")).where("divided")
+        pairs = _linked_circles(join_on(grouped, divided, ["hub"], "left_semi"), min_shared)
+        bridges = materialize(pairs.where(F.col("group") != F.col("other_group")).groupBy("group").min("other_group"))
+        if bridges.isEmpty():
+            return components
+        links = components.union(bridges).toDF("a", "b")
 
 
 def _pair_links(ordinary_service: DataFrame, members: DataFrame, min_shared: int) -> DataFrame:

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from beatbook.operators import skew
 from beatbook.operators.baskets import frequent_sku_sets, sku_basket_pairs
 from beatbook.operators.similarity import banding, similar_customers
 from beatbook.plans.sql import over_entries
@@ -61,7 +62,14 @@ def test_a_crowd_of_lookalikes_hides_nobody(scattered):
     assert_true_neighbours(rows(similar_customers(sold(scattered, sets), crowd=6)), dict(enumerate(sets)))
 
 
+def test_crowds_around_best_sellers_are_split_without_losing_neighbours(scattered, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_ROWS", 8)
+    random = Random(7)
+    sets = [set("abcd") | {f"sku {n}" for n in random.sample(range(120), 8)} for _ in range(400)]
+    assert_true_neighbours(rows(similar_customers(sold(scattered, sets), crowd=6)), dict(enumerate(sets)))
+
+
 @pytest.mark.parametrize("customers", [0, 10**3, 10**6, 10**10])
 def test_banding_keeps_its_promise_at_any_size(customers):
-    bands, width = banding(customers, 0.5)
-    assert (1 - 0.5**width) ** bands <= 0.03
+    bands, width = banding(customers, 0.5, miss=0.01)
+    assert (1 - 0.5**width) ** bands <= 0.01 < (1 - 0.5**width) ** (bands - 1)

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from beatbook.operators import skew
 from beatbook.operators.graph import connected_components
 from beatbook.operators.identity import customer_identity_groups, near_duplicate_customer_names
 from beatbook.operators.territories import rep_territories
@@ -64,6 +65,18 @@ def test_territories_do_not_depend_on_what_counts_as_a_hub(spark, hub_reps):
         region = random.randrange(5) * 12
         for rep in random.sample(range(region, region + 12), random.choice([1, 2, 2, 3, 3, 8])):
             served[rep].add(customer)
+    assert_territories(spark, served, hub_reps)
+
+
+@pytest.mark.parametrize("share", [0.5, 0.17])
+def test_territories_through_many_partly_served_hubs(scattered, monkeypatch, share):
+    monkeypatch.setattr(skew, "TILE_ROWS", 8)
+    random = Random(2)
+    served = {rep: {hub for hub in range(20) if random.random() < share} for rep in range(150)}
+    assert_territories(scattered, served, hub_reps=4)
+
+
+def assert_territories(spark, served, hub_reps):
     links = [(a, b) for a, b in combinations(served, 2) if len(served[a] & served[b]) >= 3]
     territory = lowest_connected(served, links)
     expected = []

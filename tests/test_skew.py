@@ -6,8 +6,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from beatbook.operators import skew
 from beatbook.operators.daily import rep_daily_ledger
-from beatbook.operators.skew import accumulate, join_on, number_rows, top_per_group
+from beatbook.operators.skew import accumulate, join_on, number_rows, tiled_join, top_per_group
 from tests.support import entries_frame, entry, frame, rows, settings
 
 COLUMNS = {"id": "bigint", "team": "string", "amount": "bigint"}
@@ -77,6 +78,15 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(scattered, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_the_pairs_of_one_key_are_made_once_each_and_in_many_tasks(scattered, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_ROWS", 8)
+    left = scattered.range(70).selectExpr("id as a", "int(id >= 66) as key")
+    right = scattered.range(50).selectExpr("id as b", "int(id >= 49) as key")
+    pairs = tiled_join(left, right, "key", "a", "b")
+    assert sorted(rows(pairs)) == sorted(rows(left.join(right, "key")))
+    assert largest_share(pairs) < 0.4
+
+
 def test_numbering_survives_the_loss_of_all_shuffle_output(scattered, records):
     numbered = number_rows(frame(scattered, records, COLUMNS).repartition(4), ["team"], ["id"], "n")
     before = rows(numbered)
