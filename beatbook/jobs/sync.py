@@ -6,70 +6,76 @@ Each batch of updates has a label. Running a batch again, after a stop or after
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.times import format_time
+from beatbook.functions.times import parse_time
 from beatbook.operators.daily import SUMMARY, rep_daily_summary
-from beatbook.operators.entries import dated, having, of_reps
+from beatbook.operators.entries import as_recorded, dated, having, of_reps
 from beatbook.operators.skew import join_on
-from beatbook.operators.updates import VERSION, apply_updates, latest_updates, new_versions, old_versions
-from beatbook.schema import RECORDED_ENTRY, REP_DAY, TIME_COLUMNS
-from beatbook.sources.storage import staged
+from beatbook.operators.updates import VERSION, apply_updates, latest_updates, new_versions
+from beatbook.schema import ENTRY, RECORDED_ENTRY, REP_DAY, UPDATE
+from beatbook.sources.storage import workspace
 from beatbook.sources.stored_table import StoredTable
 
 
 class EntryStore:
-    """The stored entries. A batch of updates costs a write of its own size, however large the table.
+    """The stored entries, filed by check-in date and sorted by id.
 
-    Each row remembers the update that last set it. A withdrawn entry leaves only that memory behind, so
-    that an older update which arrives later can't bring it back.
+    A batch of updates reads the pages around its own ids and costs a write of its own size, however large the
+    table. Each row remembers the update that last set it. A withdrawn entry leaves only that memory behind,
+    so that an older update which arrives later can't bring it back.
     """
 
-    COLUMNS = RECORDED_ENTRY | {"update_id": "bigint", "edited_at": "timestamp_ntz", "is_void": "boolean"}
+    COLUMNS = RECORDED_ENTRY | {name: UPDATE[name] for name in (*VERSION, "is_void")} | {"date": "date"}
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/entries", self.COLUMNS, key=["entry_id"])
+        self.table = StoredTable(spark, f"{folder}/entries", self.COLUMNS, ["entry_id"], "date", "entry_id")
 
     def load(self, entries: DataFrame) -> None:
         """Store the entries to start from, unless that has been done."""
-        typed = (name for name, kind in entries.dtypes if name in TIME_COLUMNS and kind != "string")
-        recorded = entries.withColumns({name: format_time(F.col(name)) for name in typed})
         never_updated = dict.fromkeys(VERSION, F.lit(None)) | {"is_void": F.lit(False)}
-        self.table.create(recorded.withColumns(never_updated))
+        self.table.create(_with_date(as_recorded(entries).withColumns(never_updated)))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The entries, now or before a batch, each with the `update_id` that last set it, if any."""
-        return self.table.read(before).where(~F.col("is_void")).select(*RECORDED_ENTRY, "update_id")
+    def read(
+        self, before: str | None = None, on_dates_of: DataFrame | None = None, keys_of: DataFrame | None = None
+    ) -> DataFrame:
+        """The entries, each with the `update_id` that last set it, if any. See `StoredTable.read`."""
+        rows = self.table.read(before, on_dates_of, keys_of)
+        return rows.where(~F.col("is_void")).select(*RECORDED_ENTRY, "update_id")
 
     def apply(self, updates: DataFrame, label: str) -> DataFrame:
         """Insert, replace and withdraw entries; return the updates that were newer than what was stored."""
-        # Parquet statistics let this skip the entries that were never updated.
-        stored = having(self.table.read(before=label), "update_id")
+        stored = having(self.table.read(before=label, keys_of=updates), "update_id")
         versions = stored.select("entry_id", F.struct(*VERSION).alias("stored"))
         contested = latest_updates(updates).join(versions, "entry_id", "left")
-        self.table.upsert(contested.where(F.col("stored").isNull() | (F.struct(*VERSION) > F.col("stored"))), label)
+        newer = contested.where(F.col("stored").isNull() | (F.struct(*VERSION) > F.col("stored")))
+        self.table.upsert(_with_date(newer), label)
         return self.table.written(label)
 
 
+def _with_date(recorded: DataFrame) -> DataFrame:
+    return recorded.withColumn("date", parse_time(F.col("checkin_time")).cast("date"))
+
+
 def summary_table(spark: SparkSession, folder: str) -> StoredTable:
     """The stored daily summary of every rep."""
-    return StoredTable(spark, f"{folder}/daily_summary", SUMMARY, key=REP_DAY)
+    return StoredTable(spark, f"{folder}/daily_summary", SUMMARY, key=REP_DAY, date_column="date")
 
 
-def refresh_daily_summary(summary: StoredTable, entries: DataFrame, updates: DataFrame, label: str) -> None:
-    """Bring the stored summary of `entries` up to date with a batch of updates.
+def refresh_daily_summary(summary: StoredTable, store: EntryStore, label: str) -> None:
+    """Bring the stored summary up to date with the batch of updates that the store took under `label`.
 
-    Only the rep-days that an updated entry leaves or joins are recomputed. Of those, the ones whose figures
-    changed are upserted and the ones left without entries are deleted.
+    Only the rep-days that an updated entry leaves or joins are read and recomputed. Of those, the ones whose
+    figures changed are upserted and the ones left without entries are deleted.
     """
     if summary.has(label):
         return
-    with staged(latest_updates(updates)) as latest:
-        moved = old_versions(entries, latest).union(new_versions(latest))
-        with staged(dated(of_reps(moved)).select(*REP_DAY).distinct()) as days:
-            # Narrowing to the touched days comes first, so that only their entries meet the updates.
-            on_those_days = join_on(dated(of_reps(entries)), days, REP_DAY, "left_semi")
-            with staged(rep_daily_summary(apply_updates(on_those_days, latest))) as fresh:
-                changed = join_on(fresh, summary.read(), list(SUMMARY), "left_anti")
-                summary.upsert(changed, label, delete=days.join(fresh, list(REP_DAY), "left_anti"))
+    latest = store.table.written(label)
+    moved = store.read(before=label, keys_of=latest).select(*ENTRY).union(new_versions(latest))
+    with workspace(latest.sparkSession) as stage:
+        days = stage(dated(of_reps(moved)).select(*REP_DAY).distinct())
+        on_those_days = join_on(dated(store.read(before=label, on_dates_of=days)), days, REP_DAY, "left_semi")
+        fresh = stage(rep_daily_summary(apply_updates(on_those_days, latest)))
+        changed = join_on(fresh, summary.read(keys_of=fresh), list(SUMMARY), "left_anti")
+        summary.upsert(changed, label, delete=days.join(fresh, list(REP_DAY), "left_anti"))
 
 
 def initialize(entries: DataFrame, folder: str) -> None:
@@ -91,6 +97,6 @@ def sync(updates: DataFrame, folder: str, label: str) -> None:
     summarized = set(summary.change_labels())
     for batch in store.table.change_labels():
         if batch not in summarized:
-            refresh_daily_summary(summary, store.read(before=batch), store.table.written(batch), batch)
+            refresh_daily_summary(summary, store, batch)
     store.table.compact()
     summary.compact()

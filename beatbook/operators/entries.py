@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.times import parse_time
+from beatbook.functions.times import format_time, parse_time
 from beatbook.operators.skew import join_on
 from beatbook.schema import TIME_COLUMNS
 
@@ -25,6 +25,12 @@ def with_times(entries: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
     return entries.withColumn("date", F.col("checkin_time").cast("date"))
 
 
+def as_recorded(entries: DataFrame) -> DataFrame:
+    """Entries with both times as the text that the devices write, which is to the minute."""
+    typed = (name for name, kind in entries.dtypes if name in TIME_COLUMNS and kind != "string")
+    return entries.withColumns({name: format_time(F.col(name)) for name in typed})
+
+
 def dated(entries: DataFrame) -> DataFrame:
     """Entries with a check-in."""
     return with_times(entries, required=("checkin_time",))

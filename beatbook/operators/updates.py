@@ -22,11 +22,6 @@ def new_versions(latest: DataFrame) -> DataFrame:
     return latest.where(~F.col("is_void")).select(*ENTRY)
 
 
-def old_versions(entries: DataFrame, latest: DataFrame) -> DataFrame:
-    """The entries that `latest_updates` replace or withdraw."""
-    return entries.join(latest.select("entry_id"), "entry_id", "left_semi").select(*ENTRY)
-
-
 def apply_updates(entries: DataFrame, latest: DataFrame) -> DataFrame:
     """All entries as they stand after `latest_updates`, with their times as timestamps."""
     untouched = entries.join(latest.select("entry_id"), "entry_id", "left_anti")

@@ -6,7 +6,6 @@ from beatbook.functions.amounts import with_plain_numbers
 from beatbook.jobs import sync
 from beatbook.jobs.ingest import ingest
 from beatbook.operators import csv_records, updates
-from beatbook.operators.daily import rep_daily_summary
 from beatbook.plans.reports import ALL_SUMMARIES
 from beatbook.plans.sql import ENTRY_COLUMNS, UPDATED_ENTRIES, over_entries, read_time, typed
 from beatbook.schema import ENTRY, TIME_COLUMNS
@@ -43,10 +42,10 @@ def merge_entry_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_rep_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rep's daily summary, refresh the days that the updates touch, and read it back."""
-    entries, summary = read_entries(spark, data_dir), sync.summary_table(spark, scratch_path(spark, "store"))
-    summary.create(rep_daily_summary(entries))
-    sync.refresh_daily_summary(summary, entries, read_table(spark, data_dir, "entry_updates"), "updates")
-    return with_plain_numbers(summary.read())
+    folder = scratch_path(spark, "store")
+    sync.initialize(read_entries(spark, data_dir), folder)
+    sync.sync(read_table(spark, data_dir, "entry_updates"), folder, "updates")
+    return with_plain_numbers(sync.summary_table(spark, folder).read())
 
 
 def restated_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +68,14 @@ def _any_unreadable(names) -> str:
     return " OR ".join(f"{name} IS NULL AND {_read_field(name, 'string')} IS NOT NULL" for name in names)
 
 
-_CHECKED_RECORDS = f"""
+CHECKED_RECORDS = f"""
     WITH pieces AS (
-        SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS quoted,
-            line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header
-        FROM entry_csv_lines),
+        SELECT file_id, line_no, is_header,
+            if(is_header AND starts_with(raw, chr(65279)), raw[2:], raw) AS line_text,
+            regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS quoted
+        FROM (
+            SELECT file_id, line_no, line_text AS raw, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header
+            FROM entry_csv_lines)),
     lines AS (
         SELECT *, CASE WHEN array_to_string(quoted, ',') = line_text THEN
             [nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '') FOR f IN quoted] END AS fields
@@ -92,11 +94,11 @@ _CHECKED_RECORDS = f"""
             SELECT *, {", ".join(f"{_read_field(name, kind)} AS {name}" for name, kind in ENTRY.items())}
             FROM lines JOIN files USING (file_id) WHERE NOT is_header AND line_text <> ''))"""
 
-REJECTED_RECORDS = f"{_CHECKED_RECORDS} SELECT file_id, line_text, reason FROM records WHERE reason IS NOT NULL"
+REJECTED_RECORDS = f"{CHECKED_RECORDS} SELECT file_id, line_text, reason FROM records WHERE reason IS NOT NULL"
 
-INGEST_ENTRY_FILES_SQL = f"{_CHECKED_RECORDS} SELECT file_id, {ENTRY_COLUMNS} FROM records WHERE reason IS NULL"
+INGEST_ENTRY_FILES_SQL = f"{CHECKED_RECORDS} SELECT file_id, {ENTRY_COLUMNS} FROM records WHERE reason IS NULL"
 
-VALIDATE_ENTRY_FILES_SQL = f"""{_CHECKED_RECORDS}
+VALIDATE_ENTRY_FILES_SQL = f"""{CHECKED_RECORDS}
     SELECT file_id, f.missing_columns, count(line_no) AS records,
         if(f.missing_columns = '', count(*) FILTER (reason = 'bad_shape'), NULL) AS bad_shape,
         if(f.missing_columns = '', count(*) FILTER (reason = 'bad_number'), NULL) AS bad_number,

@@ -3,13 +3,16 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
+from operator import or_
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.amounts import or_zero
 from beatbook.functions.times import month_of
 from beatbook.operators.skew import join_on, top_per_group
 from beatbook.schema import ddl
@@ -22,6 +25,9 @@ _SNAPSHOT, _CHANGE = "snapshot", "change"
 COMPACT_AFTER_CHANGES = 16
 COMPACT_AFTER_SHARE = 0.25
 
+# The keys that a read asks for are summed up as at most this many ranges, by which Parquet can skip pages.
+KEY_RANGES = 32
+
 
 class _Commit(NamedTuple):
     number: str
@@ -39,7 +45,8 @@ class StoredTable:
 
     Each write has a label, goes to a new folder, and counts only once its marker is in `_commits`. So a
     write that is cut short is never seen, and one that is repeated under the same label does nothing.
-    With a `date_column`, rows are filed by month and sorted by date. There is one writer at a time.
+    With a `date_column`, rows are filed by month and sorted by date. With a `range_column`, a whole-number
+    part of the key, they are sorted by that too. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -47,6 +54,7 @@ class StoredTable:
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     date_column: str | None = None
+    range_column: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -60,21 +68,29 @@ class StoredTable:
         """The labels of the committed upserts, oldest first."""
         return [commit.label for commit in self._commits() if commit.kind == _CHANGE]
 
-    def read(self, before: str | None = None, on_dates_of: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: str | None = None, on_dates_of: DataFrame | None = None, keys_of: DataFrame | None = None
+    ) -> DataFrame:
         """The rows as they are now, or as they were `before` the write with that label.
 
-        With `on_dates_of`, only the dates that occur in that frame's date column are read.
+        With `on_dates_of`, only the dates that occur in that frame's date column are read; with `keys_of`, only
+        that frame's keys. Rows are narrowed down first, and only those left are checked for later changes.
         """
         base, changes = self._live(before)
-        if self.key and changes:
-            changed = self._scan(changes)
-            newest = top_per_group(changed, self.key, [F.desc("commit")], 1) if len(changes) > 1 else changed
-            rows = join_on(self._scan(base), changed.select(*self.key), self.key, "left_anti")
-            rows = rows.unionByName(newest.select(*rows.columns))
-        else:
-            rows = self._scan(base + changes)
+        rows, later = self._scan(base + changes), self._scan(changes)
         if base and self.date_column and on_dates_of is not None:
-            rows = self._on_dates(rows, on_dates_of)
+            on_dates = self._on_dates(on_dates_of)
+            rows = rows.where(on_dates)
+            if self.key and changes:
+                # Unless the date is part of the key, a change may have moved a row to any other date.
+                later = later.where(on_dates if self.date_column in self.key else self._near(rows))
+        if base and keys_of is not None:
+            near, keys = self._near(keys_of), keys_of.select(*self.key)
+            rows, later = (join_on(scan.where(near), keys, self.key, "left_semi") for scan in (rows, later))
+        if self.key and changes:
+            number = F.substring_index("commit", "-", 1).cast("bigint")
+            latest = later.groupBy(*self.key).agg(F.max(number).alias("latest"))
+            rows = join_on(rows, latest, self.key, "left").where(number >= or_zero("latest"))
         return rows.where(~F.col("deleted")).select(*self.columns)
 
     def written(self, label: str) -> DataFrame:
@@ -143,13 +159,15 @@ class StoredTable:
         if self.has(label):
             return
         commit = _Commit(f"{len(self._commits()):010d}", kind, uuid4().hex[:8], label)
-        writer = rows.write
+        by_key = [self.range_column] if self.range_column else []
         if self.date_column:
             date = F.col(self.date_column).cast("date")
             filed = rows.withColumns({"month": month_of(date), "filed_on": date})
             # A batch has few dates anyway. A snapshot has all, and is worth a shuffle to keep each together.
             filed = filed.hint("rebalance", "filed_on") if kind == _SNAPSHOT else filed
-            writer = filed.sortWithinPartitions("month", "filed_on").write.partitionBy("month")
+            writer = filed.sortWithinPartitions("month", "filed_on", *by_key).write.partitionBy("month")
+        else:
+            writer = (rows.sortWithinPartitions(*by_key) if by_key else rows).write
         writer.parquet(self._folder(commit))
         create_file(self.spark, f"{self.path}/_commits/{commit}")
 
@@ -161,7 +179,20 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits))
 
-    def _on_dates(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    def _near(self, wanted: DataFrame) -> Column:
+        """A short condition that the scan can use, and that all rows with the wanted keys meet."""
+        if self.date_column in self.key:
+            return self._on_dates(wanted)
+        if not self.range_column:
+            return F.lit(True)
+        key = F.col(self.range_column)
+        low, high = wanted.agg(or_zero(F.min(key)), or_zero(F.max(key))).first()
+        part = F.floor((key.cast("double") - float(low)) / ((high - low + 1) / KEY_RANGES))
+        ranges = wanted.groupBy(part).agg(F.min(key), F.max(key)).collect()
+        within = (key.isNull() if first is None else key.between(first, last) for _, first, last in ranges)
+        return reduce(or_, within, F.lit(False))
+
+    def _on_dates(self, wanted: DataFrame) -> Column:
         # At most one value per calendar day.
         dates = [row[0] for row in wanted.select(F.col(self.date_column).cast("date")).distinct().collect()]
         conditions = ["month is null" if None in dates else "false"]
@@ -169,4 +200,4 @@ class StoredTable:
             days = ", ".join(f"date'{day}'" for day in known)
             months = ", ".join(sorted({f"date'{day.replace(day=1)}'" for day in known}))
             conditions.append(f"month in ({months}) and filed_on in ({days})")
-        return rows.where(" or ".join(conditions))
+        return F.expr(" or ".join(conditions))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from beatbook.jobs.sync import EntryStore
 from beatbook.operators.entries import valued
 from beatbook.operators.skew import join_on, top_per_group
-from beatbook.operators.updates import new_versions, old_versions
+from beatbook.operators.updates import new_versions
+from beatbook.sources.storage import staged
 from beatbook.sources.stored_table import StoredTable
 from beatbook.streaming.base import StreamJob
 
@@ -19,27 +20,33 @@ class Leaderboards(StreamJob):
     """Ranks the members of three boards from a stream of entry updates, and publishes them after each batch.
 
     A correction takes back what its entry had added and adds what it says now. Every member's total is
-    kept, because taking back can lift any of them onto a board.
+    kept, because taking back can lift any of them onto a board. A folder is always resumed with the same `n`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n: int = 10):
         self.n = n
         self.store = EntryStore(spark, folder)
-        self.totals = StoredTable(spark, f"{folder}/totals", TOTALS, key=list(MEMBER))
+        self.totals = StoredTable(spark, f"{folder}/totals", TOTALS, key=list(MEMBER), range_column="member_id")
         self.boards = StoredTable(spark, f"{folder}/boards", BOARDS)
         super().__init__(spark, folder, self.store.table, self.totals, self.boards)
 
     def process(self, batch: DataFrame, label: str) -> None:
         applied = self.store.apply(batch, label)
-        taken_back = _contributions(old_versions(self.store.read(before=label), applied), sign=-1)
-        changes = _summed(_contributions(new_versions(applied), sign=1).union(taken_back))
-        earlier = join_on(self.totals.read(before=label), changes, list(MEMBER), "left_semi")
-        self.totals.upsert(_summed(earlier.union(changes)), label)
-
-        members = self.totals.read().where(F.col("entries") > 0)
+        taken_back = _contributions(self.store.read(before=label, keys_of=applied), sign=-1)
+        with staged(_summed(_contributions(new_versions(applied), sign=1).union(taken_back))) as changes:
+            self.totals.upsert(_summed(self.totals.read(before=label, keys_of=changes).union(changes)), label)
+        members = self._contenders(label).where(F.col("entries") > 0)
         order = [F.desc("value"), F.asc_nulls_last("sku_name"), F.asc_nulls_last("member_id")]
         self.boards.replace(top_per_group(members, ["board"], order, self.n), label)
 
+    def _contenders(self, label: str) -> DataFrame:
+        """Those on the boards and those whom the batch changed; all members only if one on a board lost ground."""
+        listed, changed = self.boards.read(before=label).select(*TOTALS), self.totals.written(label)
+        compared = join_on(changed, listed.select(*MEMBER, F.col("value").alias("was")), list(MEMBER))
+        if compared.where((F.col("value") < F.col("was")) | (F.col("entries") == 0)).isEmpty():
+            return join_on(listed, changed, list(MEMBER), "left_anti").union(changed)
+        return self.totals.read()
+
     def read(self) -> DataFrame:
         return self.boards.read()
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.skew import join_on
 from beatbook.schema import UPDATE
 from beatbook.sources.stored_table import StoredTable
 from beatbook.streaming.base import StreamJob
@@ -30,7 +29,7 @@ class UploadLag(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.seen = StoredTable(spark, f"{folder}/seen", DELIVERY, date_column="received_at")
-        self.windows = StoredTable(spark, f"{folder}/windows", WINDOWS, key=WINDOW_KEY)
+        self.windows = StoredTable(spark, f"{folder}/windows", WINDOWS, key=WINDOW_KEY, date_column="window_start")
         super().__init__(spark, folder, self.seen, self.windows)
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -45,8 +44,7 @@ class UploadLag(StreamJob):
                 (seconds.cast("double") / 3600).alias("max_lag_hours"),
             )
         )
-        earlier = join_on(self.windows.read(before=label), added, WINDOW_KEY, "left_semi")
-        self.windows.upsert(_merged(earlier.union(added)), label)
+        self.windows.upsert(_merged(self.windows.read(before=label, keys_of=added).union(added)), label)
 
     def read(self) -> DataFrame:
         return self.windows.read()

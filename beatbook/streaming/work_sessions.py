@@ -1,6 +1,6 @@
 """Each rep's check-ins grouped into unbroken sessions of work."""
 
-from datetime import timedelta
+from datetime import MAXYEAR, MINYEAR, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ CHECKINS = {
     "entries": "bigint",
     "value": "decimal(28,2)",
 }
+SESSION_KEY = ("sales_rep_id", "first_checkin")
 SESSIONS = {
     "sales_rep_id": "bigint",
     "first_checkin": "timestamp_ntz",
@@ -42,17 +43,27 @@ class WorkSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=60)):
         self.gap = gap
         self.checkins = StoredTable(spark, f"{folder}/checkins", CHECKINS, date_column="date")
-        self.sessions = StoredTable(spark, f"{folder}/sessions", SESSIONS, key=["sales_rep_id", "first_checkin"])
-        super().__init__(spark, folder, self.checkins, self.sessions)
+        self.sessions = StoredTable(spark, f"{folder}/sessions", SESSIONS, SESSION_KEY, date_column="first_checkin")
+        self.longest = StoredTable(spark, f"{folder}/longest", {"midnights": "bigint"})
+        super().__init__(spark, folder, self.checkins, self.sessions, self.longest)
 
     def process(self, batch: DataFrame, label: str) -> None:
         arrived = dated(of_reps(batch)).groupBy(*REP_DAY, "checkin_time", "customer_id")
         self.checkins.append(
             arrived.agg(F.count("*").alias("entries"), F.sum("total_value_sold").alias("value")), label
         )
-        with staged(self._spans(self.checkins.written(label), self.sessions.read(before=label))) as spans:
+        new = self.checkins.written(label)
+        # No stored session runs over more midnights than this, which tells on what dates those in reach began.
+        longest = self.longest.read(before=label).agg(or_zero(F.max("midnights"))).first()[0]
+        earliest, latest = ((F.col("checkin_time") + F.lit(reach)).cast("date") for reach in (-self.gap, self.gap))
+        dates = F.sequence(F.date_sub(earliest, longest), latest).alias("dates")
+        starts = new.select(dates).distinct().select(F.explode("dates").alias("first_checkin"))
+        starts = starts.where(F.year("first_checkin").between(MINYEAR, MAXYEAR))
+        with staged(self._spans(new, self.sessions.read(before=label, on_dates_of=starts))) as spans:
             absorbed = F.explode(F.array_remove("stored", F.col("first_checkin"))).alias("first_checkin")
             self.sessions.upsert(self._counted(spans), label, delete=spans.select("sales_rep_id", absorbed))
+            midnights = F.max(F.datediff(F.col("last_checkin").cast("date"), F.col("first_checkin").cast("date")))
+            self.longest.replace(spans.agg(F.greatest(midnights, F.lit(longest)).alias("midnights")), label)
 
     def read(self) -> DataFrame:
         return self.sessions.read()

@@ -1,19 +1,22 @@
 """Incremental jobs fed in shuffled batches and stopped in the middle of every write."""
 
 from contextlib import suppress
+from datetime import datetime, timedelta
 from itertools import groupby
 from pathlib import Path
 from random import Random
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import with_plain_numbers
+from beatbook.functions.times import format_time
 from beatbook.jobs import sync
-from beatbook.operators.daily import rep_daily_summary
 from beatbook.plans import loading, streams
-from beatbook.schema import TABLES, UPDATE
+from beatbook.schema import RECORDED_ENTRY, TABLES, UPDATE
 from beatbook.sources import stored_table
 from beatbook.sources.csv_exports import stream_export_lines
 from beatbook.sources.storage import create_file
@@ -27,6 +30,7 @@ from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    clock,
     entries_frame,
     entry,
     frame,
@@ -142,12 +146,12 @@ def test_synced_batches_equal_a_fresh_start(spark, awkward_dir, tmp_path, power_
 
 def test_a_refresh_writes_only_the_days_that_changed(spark, tmp_path):
     recorded = [entry(checkin=f"3/{day}/2024 9:00") for day in (1, 2, 3)]
-    entries, summary = entries_frame(spark, recorded), sync.summary_table(spark, str(tmp_path))
-    summary.create(rep_daily_summary(entries))
+    sync.initialize(entries_frame(spark, recorded), str(tmp_path))
+    summary = sync.summary_table(spark, str(tmp_path))
     sent = {name: AWKWARD["entry_updates"][0][name] for name in ("edited_at", "received_at")} | {"is_void": False}
     moved = sent | entry(checkin="3/9/2024 9:00", entry_id=1, update_id=1)
     renamed = sent | recorded[1] | {"entry_id": 2, "update_id": 2, "sales_rep": "Other"}
-    sync.refresh_daily_summary(summary, entries, frame(spark, [moved, renamed], UPDATE), "fixes")
+    sync.sync(frame(spark, [moved, renamed], UPDATE), str(tmp_path), "fixes")
     assert sorted(row.date.day for row in summary.read().collect()) == [2, 3, 9]
     assert [row.date.day for row in summary.written("fixes").collect()] == [9]
 
@@ -179,3 +183,39 @@ def test_a_watching_stream_stays_right_across_compactions(spark, awkward_dir, tm
         query.stop()
     assert any("compacted" in file for file in job.read().inputFiles())
     assert_same_rows(rows(job.read()), run_sql(awkward_dir, streams.STREAM_UPLOAD_LAG_SQL)[1])
+
+
+def rows_read(spark, action):
+    """How many rows the scans of an action return."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def test_a_one_row_batch_reads_a_small_share_of_the_stored_rows(spark, tmp_path):
+    count = 120_000
+    time = F.expr("timestamp_ntz '2020-01-01 09:00' + make_dt_interval(int(id div 100))")
+    changing = {"entry_id": F.col("id"), "customer_id": F.col("id"), "checkin_time": format_time(time)}
+    fixed = {name: F.lit(entry().get(name)).cast(kind) for name, kind in RECORDED_ENTRY.items()}
+    sync.initialize(spark.range(count).withColumns(fixed | changing).drop("id"), str(tmp_path))
+    sent = {name: AWKWARD["entry_updates"][0][name] for name in ("edited_at", "received_at")} | {"is_void": False}
+    first, second = (frame(spark, [sent | entry(entry_id=n, update_id=n)], UPDATE) for n in (7, 60_000))
+    sync.sync(first, str(tmp_path), "first")
+
+    assert 0 < rows_read(spark, lambda: sync.sync(second, str(tmp_path), "second")) < count / 4
+    visits = sync.summary_table(spark, str(tmp_path)).read().groupBy("number_of_visits_made").count()
+    assert dict(rows(visits)) == {100: 1198, 99: 2, 2: 1}
+
+
+def test_a_check_in_extends_a_session_that_began_days_before(spark, tmp_path):
+    hours = [clock(datetime(2024, 3, 1) + timedelta(hours=hour)) for hour in range(81)]
+    *shift, last = numbered([entry(checkin=time) for time in hours])
+    job = feed(WorkSessions(spark, str(tmp_path / "job")), tmp_path / "in", "visit_entries", [shift, [last]])
+    assert [row.entries for row in job.read().collect()] == [81]
