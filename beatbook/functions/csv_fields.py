@@ -7,8 +7,6 @@ order and their faults must be reported, so lines are taken apart with these exp
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beatbook.functions.times import parse_time
-
 # A field is either quoted, with inner quotes doubled, or free of quotes and commas.
 # Possessive quantifiers keep matching linear and off the stack for fields of any length.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -18,10 +16,14 @@ WHOLE_NUMERAL = r"\A-?\d++(?:\.0++)?\z"
 DECIMAL_NUMERAL = r"\A-?\d++(?:\.\d++)?\z"
 
 
+def written_fields(line: Column) -> Column:
+    """The fields of a well-formed line as they stand in it, quotes and all."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+
+
 def split_fields(line: Column) -> Column:
     """The texts of a line's fields; null if it has a stray or unclosed quote."""
-    between_commas = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    plain, quoted = F.split(line, ","), F.transform(between_commas, _unquote)
+    plain, quoted = F.split(line, ","), F.transform(written_fields(line), _unquote)
     return F.when(~line.contains('"'), plain).when(line.rlike(WELL_FORMED_LINE), quoted)
 
 
@@ -31,11 +33,9 @@ def _unquote(field: Column) -> Column:
 
 
 def read_value(text: Column, kind: str) -> Column:
-    """A field as a value of the given type; null if it is empty or unreadable. Id 7 may print as `7.0`."""
+    """A field as text or a number of the given type; null if it is empty or unreadable. Id 7 may print as `7.0`."""
     if kind == "string":
         return F.when(text != "", text)
-    if kind == "timestamp_ntz":
-        return parse_time(text)
     if kind == "bigint":
         return F.when(text.rlike(WHOLE_NUMERAL), F.substring_index(text, ".", 1).try_cast(kind))
     return F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast(kind))

@@ -5,21 +5,39 @@ from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 1440
 
-# The devices' format: month/day/year hour:minute on a 24-hour clock, padded or not.
-TIME_PATTERN = r"\A\d\d?+/\d\d?+/(?!0000)\d{4} \d\d?+:\d\d?+\z"
+MONTH_FIRST, DAY_FIRST, ISO = TIME_FORMATS = ("month_first", "day_first", "iso")
 
+# Two numbers, the year, and hour:minute on a 24-hour clock, padded or not; and the fully padded ISO form.
+_SLASHED = r"\A\d\d?+/\d\d?+/(?!0000)\d{4} \d\d?+:\d\d?+\z"
+_ISO = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
-def parse_time(text: Column) -> Column:
-    """Read `3/4/2024 9:05` as a zoneless timestamp; other shapes and impossible dates give null.
+
+def require_time_format(time_format: str) -> str:
+    """The name as it is; raise ValueError unless it is one of TIME_FORMATS."""
+    if time_format not in TIME_FORMATS:
+        raise ValueError(f"the time format is one of {', '.join(TIME_FORMATS)}, not {time_format!r}")
+    return time_format
+
+
+def parse_time(text: Column, time_format: str = MONTH_FIRST) -> Column:
+    """Read text as a zoneless timestamp; other shapes than the format's, and impossible dates, give null.
+
+    The 4th of March is `3/4/2024 9:05` month first, as the devices write it, `4/3/2024 9:05` day first, and
+    `2024-03-04T09:05:00` in ISO form. Formats are never guessed.
 
     The text is put in year-month-day order and cast, since Spark's only pattern parser that tolerates bad
     input goes through the session's zone and shifts times that fall in a daylight-saving gap.
     """
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    year_and_clock = F.substring_index(text, "/", -1)
+    if require_time_format(time_format) == ISO:
+        return F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz"))
+    two_numbers, year_and_clock = F.substring_index(text, "/", 2), F.substring_index(text, "/", -1)
+    if time_format == MONTH_FIRST:
+        month_and_day = F.replace(two_numbers, F.lit("/"), F.lit("-"))
+    else:
+        month_and_day = F.concat_ws("-", F.substring_index(two_numbers, "/", -1), F.substring_index(text, "/", 1))
     year, clock = F.substring(year_and_clock, 1, 4), F.substr(year_and_clock, F.lit(5))
     reordered = F.concat(year, F.lit("-"), month_and_day, clock)
-    return F.when(text.rlike(TIME_PATTERN), reordered.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_SLASHED), reordered.try_cast("timestamp_ntz"))
 
 
 def format_time(time: Column) -> Column:

@@ -1,12 +1,15 @@
 """Load headed CSV exports into one typed table, and set aside what can't be read."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.times import MONTH_FIRST
 from beatbook.schema import ENTRY, ddl
-from beatbook.session import run_together
 from beatbook.sources.csv_exports import LOADED_ENTRY, QUARANTINE, Records, checked_records, read_export_lines
-from beatbook.sources.storage import materialize, publishing
+from beatbook.sources.storage import materialize, move, publishing
 from beatbook.sources.tables import conform_entries
 
 INPUT_FORMATS = ("csv", "parquet", "table")
@@ -16,21 +19,27 @@ class FaultyExport(ValueError):
     """A strict load met a file or a record that it can't accept."""
 
 
-def ingest(spark: SparkSession, exports: str, out: str, strict: bool = False) -> DataFrame:
+def ingest(
+    spark: SparkSession, exports: str, out: str, strict: bool = False, time_format: str = MONTH_FIRST
+) -> DataFrame:
     """Publish the exports' records as `<out>/entries` and `<out>/quarantine`, and return the entries.
 
-    Columns are bound by each file's own header. Repeated records stay. With `strict`, any fault raises
-    FaultyExport, and the earlier outputs are left as they were.
+    Columns are bound by each file's own header. Repeated records stay, and a time that isn't in
+    `time_format` rejects its record. With `strict`, any fault raises FaultyExport, and the earlier outputs
+    are left as they were.
     """
-    with checked_records(read_export_lines(spark, exports)) as records:
+    return ingest_sources(spark, {exports: time_format}, out, strict)
+
+
+def ingest_sources(spark: SparkSession, sources: Mapping[str, str], out: str, strict: bool = False) -> DataFrame:
+    """Like `ingest`, for several paths at once, each mapped to the time format that its files are written in."""
+    parts = (read_export_lines(spark, path, time_format) for path, time_format in sources.items())
+    lines = reduce(lambda some, more: some.union(more), parts)
+    with publishing(spark, out) as draft, checked_records(lines, beside=draft) as records:
         if strict:
             _refuse_faults(records)
-        with publishing(spark, out) as draft:
-            run_together(
-                spark,
-                lambda: records.accepted.write.parquet(f"{draft}/entries"),
-                lambda: records.rejected.write.parquet(f"{draft}/quarantine"),
-            )
+        records.rejected.write.parquet(f"{draft}/quarantine")
+        move(spark, records.accepted_folder, f"{draft}/entries")
     return read_loaded_entries(spark, out)
 
 
@@ -44,7 +53,9 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(ddl(QUARANTINE)).parquet(f"{out}/quarantine")
 
 
-def open_entries(spark: SparkSession, source: str, input_format: str = "parquet") -> DataFrame:
+def open_entries(
+    spark: SparkSession, source: str, input_format: str = "parquet", time_format: str = MONTH_FIRST
+) -> DataFrame:
     """The entries in headed CSV files, Parquet files or a catalog table.
 
     Raises if the source or a required column is missing. CSV is read strictly, since there is no quarantine.
@@ -52,8 +63,9 @@ def open_entries(spark: SparkSession, source: str, input_format: str = "parquet"
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"the input format is one of {', '.join(INPUT_FORMATS)}, not {input_format!r}")
     if input_format != "csv":
-        return conform_entries(spark.table(source) if input_format == "table" else spark.read.parquet(source))
-    with checked_records(read_export_lines(spark, source)) as records:
+        table = spark.table(source) if input_format == "table" else spark.read.parquet(source)
+        return conform_entries(table, time_format)
+    with checked_records(read_export_lines(spark, source, time_format)) as records:
         _refuse_faults(records)
         return materialize(records.accepted.select(*ENTRY))
 

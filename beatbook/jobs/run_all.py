@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.times import MONTH_FIRST
 from beatbook.jobs.ingest import ingest, read_loaded_entries, read_quarantine
 from beatbook.jobs.rep_reports import LEDGER_SHEET, SUMMARY_SHEET, export_rep_reports, read_top_rep_sheet
 from beatbook.jobs.report_pack import REPORTS, export_report_pack, read_report_pack
@@ -20,13 +21,14 @@ def run_all_reports(
     top_reps: int = 3,
     strict: bool = False,
     file_format: str = "csv",
+    time_format: str = MONTH_FIRST,
 ) -> None:
     """Load the exports and write every report to `out`.
 
     Nothing is published until everything is written, so a run that was stopped is simply started again.
     """
     with publishing(spark, out) as draft:
-        entries = ingest(spark, exports, draft, strict)
+        entries = ingest(spark, exports, draft, strict, time_format)
         run_together(
             spark,
             lambda: export_report_pack(entries, draft, top),

@@ -5,11 +5,12 @@ Every line is joined to its file's header, so a file of any length is checked by
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import or_zero
 from beatbook.functions.csv_fields import read_value, split_fields
+from beatbook.functions.times import MONTH_FIRST, TIME_FORMATS, parse_time, require_time_format
 from beatbook.operators.skew import join_on, top_per_group
 from beatbook.schema import ENTRY, TIME_COLUMNS
 from beatbook.sources.storage import materialize
@@ -20,8 +21,10 @@ RECORD_FAULTS = ("bad_shape", "bad_number", "bad_time")
 
 def file_layouts(headers: DataFrame) -> DataFrame:
     """Add to each `header` line its field count, the place of each entry column, and the columns it lacks."""
+    # Spreadsheets begin their exports with a byte order mark.
+    header = F.regexp_replace("header", r"\A\uFEFF", "")
     # The column names are ASCII, and Spark's first Unicode case mapping takes seconds to set up.
-    names = split_fields(F.translate("header", ascii_uppercase, ascii_lowercase))
+    names = split_fields(F.translate(header, ascii_uppercase, ascii_lowercase))
     missing = F.array_except(F.lit(sorted(ENTRY)), F.coalesce("names", F.array()))
     return headers.withColumn("names", names).select(
         *headers.columns,
@@ -34,8 +37,9 @@ def file_layouts(headers: DataFrame) -> DataFrame:
 def check_records(lines: DataFrame) -> DataFrame:
     """Read each non-empty `line_text`, joined to its row of `file_layouts`, into the eleven entry columns.
 
-    Adds `fault`, which is null for an accepted record. Otherwise it is the first reason that applies of
-    `missing_columns`, `bad_shape`, `bad_number` and `bad_time`, then a colon and what exactly was wrong.
+    Times are read in the line's `time_format`. Adds `fault`, which is null for an accepted record. Otherwise
+    it is the first reason that applies of `missing_columns`, `bad_shape`, `bad_number` and `bad_time`, then a
+    colon and what exactly was wrong.
     """
     fields, missing = F.col("fields"), F.col("missing_columns")
     texts = {f"{name}_text": F.expr(f"get(fields, int(places[{i}]))") for i, name in enumerate(ENTRY)}
@@ -52,21 +56,28 @@ def check_records(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_text") != "")
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(texts)
-        .withColumns({name: read_value(F.col(f"{name}_text"), kind) for name, kind in ENTRY.items()})
+        .withColumns({name: _typed(F.col(f"{name}_text"), kind) for name, kind in ENTRY.items()})
         .select(*lines.columns, *ENTRY, fault.alias("fault"))
     )
 
 
+def _typed(text: Column, kind: str) -> Column:
+    if kind != "timestamp_ntz":
+        return read_value(text, kind)
+    return F.coalesce(*(F.when(F.col("time_format") == name, parse_time(text, name)) for name in TIME_FORMATS))
+
+
 def archived_headers(archive: DataFrame) -> DataFrame:
     """The first line of each file in a table of (file_id, line_no, line_text), and its number."""
     firsts = top_per_group(archive, ["file_id"], ["line_no"], 1)
     return firsts.select("file_id", F.col("line_no").alias("header_no"), F.col("line_text").alias("header"))
 
 
-def validate_entry_files(archive: DataFrame) -> DataFrame:
+def validate_entry_files(archive: DataFrame, time_format: str = MONTH_FIRST) -> DataFrame:
     """For each archived export: whether a strict load would accept it, and its faults counted by kind."""
     layouts = materialize(file_layouts(archived_headers(archive)))
-    records = check_records(join_on(archive, layouts, ["file_id"]).where(F.col("line_no") > F.col("header_no")))
+    lines = join_on(archive, layouts, ["file_id"]).where(F.col("line_no") > F.col("header_no"))
+    records = check_records(lines.withColumn("time_format", F.lit(require_time_format(time_format))))
     counts = records.groupBy("file_id").agg(
         F.count("*").alias("records"),
         F.count("fault").alias("rejected"),

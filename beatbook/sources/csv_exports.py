@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.times import MONTH_FIRST, require_time_format
 from beatbook.operators.csv_records import archived_headers, check_records, file_layouts
 from beatbook.operators.skew import join_on, top_per_group
 from beatbook.schema import ENTRY
-from beatbook.sources.storage import staged
+from beatbook.sources.storage import exists, scratch_folder, staged
 from beatbook.sources.tables import BATCH_BYTES
 
 LOADED_ENTRY = {"source_file": "string"} | ENTRY
@@ -19,60 +20,90 @@ QUARANTINE = {"source_file": "string", "line_text": "string", "reason": "string"
 # An archived export with more lines than this is restored as several files, each with the header.
 LINES_PER_FILE = 100_000
 
-# Neighbouring lines are alike, and keeping this many together helps compression and aggregation later on.
-LINES_PER_RUN = 2048
+# Each stretch of a file this long meets its layout under a key of its own, so that no long file is a hot key.
+STRETCH_BYTES = 64 * 2**20
 
 # Naming the line separator keeps a carriage return inside a field from ending the line.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 class Records(NamedTuple):
-    """The records of some exports: every one is either an `accepted` entry or `rejected` with a reason."""
+    """The records of some exports: every one is either an `accepted` entry or `rejected` with a reason.
+
+    The accepted ones are a Parquet table of their own in `accepted_folder`, ready to be moved into place.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
     layouts: DataFrame
+    accepted_folder: str
 
 
-def _lines(text: DataFrame) -> DataFrame:
+def _lines(text: DataFrame, time_format: str) -> DataFrame:
     line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("source_file"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+        F.lit(require_time_format(time_format)).alias("time_format"),
     )
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_export_lines(spark: SparkSession, path: str, time_format: str = MONTH_FIRST) -> DataFrame:
     """The lines of a file, or of all files below a folder; raise if the path is missing."""
-    return _lines(spark.read.options(**_TEXT_OPTIONS).text(path))
+    return _lines(spark.read.options(**_TEXT_OPTIONS).text(path), time_format)
 
 
-def stream_export_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_export_lines(
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES, time_format: str = MONTH_FIRST
+) -> DataFrame:
     """The lines of the files below a folder, a whole file at a time, as they appear."""
-    return _lines(spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes).text(folder))
+    return _lines(spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes).text(folder), time_format)
 
 
 @contextmanager
-def checked_records(lines: DataFrame) -> Iterator[Records]:
-    """Bind each of the export lines to its file's header and check it, once, for the length of the block."""
-    position = F.col("position")
-    in_reading_order = {"position": F.monotonically_increasing_id()}
-    openings = lines.where("in_first_split").withColumns(in_reading_order)
-    headers = top_per_group(openings, ["source_file"], [position], 1).selectExpr("source_file", "line_text as header")
-    # Checking costs far more than reading, so runs of lines are dealt out evenly, whatever the files' sizes.
-    dealt = lines.withColumns(in_reading_order).repartition(F.expr(f"position div {LINES_PER_RUN}"))
-
-    with staged(file_layouts(headers)) as layouts:
-        verdicts = check_records(dealt.join(layouts, "source_file")).select(
+def checked_records(lines: DataFrame, beside: str | None = None) -> Iterator[Records]:
+    """Bind each of the export lines to its file's header and check it, once, for the length of the block.
+
+    Lines are checked in the task that reads them and written once, accepted and rejected apart, in scratch
+    space or in a hidden folder in `beside`. Spark broadcasts the layouts if it finds their table small.
+    """
+    spark = lines.sparkSession
+    marked = lines.withColumns({"position": F.monotonically_increasing_id(), "line_hash": F.xxhash64("line_text")})
+    with staged(_layouts(marked)) as layouts, scratch_folder(spark, beside) as folder:
+        stretches = F.explode(F.sequence(F.lit(0), F.expr(f"file_size div {STRETCH_BYTES}")))
+        bound = marked.withColumn("stretch", F.expr(f"split_start div {STRETCH_BYTES}")).join(
+            layouts.withColumn("stretch", stretches).drop("file_size"), ["source_file", "stretch"]
+        )
+        header_copy = F.when(F.col("line_hash") == F.col("header_hash"), F.col("position")).alias("header_copy")
+        is_accepted = F.col("fault").isNull()
+        verdicts = check_records(bound).select(
             *LOADED_ENTRY,
-            F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text"),
-            "fault",
-            F.when(F.col("line_text") == F.col("header"), position).alias("header_copy"),
+            F.when(~is_accepted, F.struct("line_text", "fault", header_copy)).alias("rejection"),
+            is_accepted.alias("accepted"),
         )
-        with staged(verdicts) as checked:
-            accepted = checked.where(F.col("fault").isNull()).select(*LOADED_ENTRY)
-            yield Records(accepted, _quarantine(checked.where(F.col("fault").isNotNull())), layouts)
+        verdicts.write.partitionBy("accepted").parquet(f"{folder}/records")
+
+        checked = spark.read.schema(verdicts.schema).parquet(f"{folder}/records")
+        accepted, accepted_folder = checked.where("accepted").select(*LOADED_ENTRY), f"{folder}/records/accepted=true"
+        if not exists(spark, accepted_folder):
+            accepted.write.parquet(accepted_folder)
+        rejected = checked.where("not accepted").select("source_file", "rejection.*")
+        yield Records(accepted, _quarantine(rejected), layouts, accepted_folder)
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """The layout of each file, and the hash of its first line, without sorting or shuffling its lines.
+
+    Only the few lines that name an entry column are kept as text; any other first line lacks them all. Each
+    of the names has an underscore, which is quicker to look for.
+    """
+    line = F.col("line_text")
+    possible_header = F.when(line.contains("_") & line.rlike(f"(?i){'|'.join(ENTRY)}"), line).alias("header")
+    openings = lines.where(F.col("split_start") == 0).groupBy("source_file", "file_size", possible_header)
+    firsts = openings.agg(F.min("position").alias("first"), F.min_by("line_hash", "position").alias("header_hash"))
+    return file_layouts(top_per_group(firsts, ["source_file"], ["first"], 1)).drop("header", "first", "rank")
 
 
 def _quarantine(rejected: DataFrame) -> DataFrame:

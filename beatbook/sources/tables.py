@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.csv_fields import read_value
+from beatbook.functions.times import MONTH_FIRST, parse_time, require_time_format
 from beatbook.schema import ENTRY, TABLES, TIME_COLUMNS, ddl, require_columns
 
 # The most input that one micro-batch takes on, so that a backlog is worked off in steps.
@@ -34,10 +35,17 @@ def _converted(name: str, has: str, wanted: str) -> Column | str:
     return F.when(spoilt, F.raise_error(complaint)).otherwise(value).alias(name.lower())
 
 
-def conform_entries(frame: DataFrame) -> DataFrame:
-    """The eleven entry columns of any frame, bound by name and typed. Times that are text stay text."""
-    text = {name.lower() for name, kind in frame.dtypes if kind == "string"}
-    return _conform(frame, ENTRY | {name: "string" for name in TIME_COLUMNS if name in text})
+def conform_entries(frame: DataFrame, time_format: str = MONTH_FIRST) -> DataFrame:
+    """The eleven entry columns of any frame, bound by name and typed.
+
+    Times in month-first text stay text, which the operators read where they need it. Text in another
+    `time_format` is read into timestamps here.
+    """
+    texts = {name.lower() for name, kind in frame.dtypes if kind == "string"} & set(TIME_COLUMNS)
+    entries = _conform(frame, ENTRY | dict.fromkeys(texts, "string"))
+    if require_time_format(time_format) == MONTH_FIRST:
+        return entries
+    return entries.withColumns({name: parse_time(F.col(name), time_format) for name in texts})
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -57,9 +65,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
-def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit entries of a data folder. Their times may be text, or timestamps as `ingest` writes them."""
-    return conform_entries(spark.read.parquet(f"{data_dir}/visit_entries.parquet"))
+def read_entries(spark: SparkSession, data_dir: str, name: str = "visit_entries") -> DataFrame:
+    """An entry table of a data folder. Its times may be text, or timestamps as `ingest` writes them."""
+    return conform_entries(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

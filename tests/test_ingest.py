@@ -9,11 +9,24 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from beatbook.jobs.ingest import FaultyExport, ingest, open_entries, read_loaded_entries, read_quarantine
+from beatbook.operators.csv_records import validate_entry_files
+from beatbook.operators.entries import with_times
 from beatbook.plans.loading import INGEST_ENTRY_FILES_SQL, REJECTED_RECORDS
-from beatbook.schema import ENTRY
+from beatbook.schema import ENTRY, TABLES
 from beatbook.sources.csv_exports import restore_exports, restored_file_id
 from beatbook.sources.tables import conform_entries, read_table
-from tests.support import HEADER, assert_same_rows, entries_frame, entry, rows, run_sql, settings, write_lines
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    entries_frame,
+    entry,
+    frame,
+    rows,
+    run_sql,
+    settings,
+    write_lines,
+    written_plans,
+)
 
 GOOD = '1,7.0, Ana ,10,0010,"","Gel, 5"" tube",2.0005,2.005,3/10/2024 2:30,'
 TYPED = (1, 7, " Ana ", 10, "0010", None, 'Gel, 5" tube', Decimal("2.001"), Decimal("2.01"))
@@ -96,3 +109,41 @@ def test_ids_stored_as_floats_must_be_whole(spark, kind):
     assert with_rep(7.0).first().sales_rep_id == 7
     with pytest.raises(SparkRuntimeException, match="sales_rep_id is not a bigint: 7.5"):
         with_rep(7.5).collect()
+
+
+def test_validation_and_a_strict_load_agree_on_a_byte_order_mark(spark, tmp_path):
+    archive = frame(spark, [(1, 0, "\ufeff" + HEADER), (1, 1, GOOD)], TABLES["entry_csv_lines"])
+    restore_exports(archive, str(tmp_path / "in"))
+    assert rows(validate_entry_files(archive)) == [(1, "", 1, 0, 0, 0, True)]
+    assert ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"), strict=True).count() == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_entries_are_written_once_and_never_gathered_by_file(spark, tmp_path, broadcast_limit):
+    write_lines(tmp_path / "in/a.csv", HEADER, GOOD)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), written_plans(spark) as plans:
+        assert ingest(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 1
+    (plan,) = (plan for plan in plans if "customer_name#" in plan)
+    (join,) = (line for line in plan.splitlines() if "Join " in line)
+    assert "stretch#" in join and ("BroadcastHashJoin" in join) == (broadcast_limit != "-1")
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    ("time_format", "expected"),
+    [
+        ("month_first", {"5/4/2024 9:05": datetime(2024, 5, 4, 9, 5), "4/15/2024 9:05": datetime(2024, 4, 15, 9, 5)}),
+        ("day_first", {"5/4/2024 9:05": datetime(2024, 4, 5, 9, 5), "15/04/2024 09:05": datetime(2024, 4, 15, 9, 5)}),
+        ("iso", {"2024-03-10T02:30:59": datetime(2024, 3, 10, 2, 30, 59)}),
+    ],
+)
+def test_times_are_read_in_the_declared_format_only(spark, tmp_path, time_format, expected):
+    texts = ["5/4/2024 9:05", "4/15/2024 9:05", "15/04/2024 09:05", "30/2/2024 9:05", "2024-03-10T02:30:59"]
+    texts += ["2024-3-10T02:30:00", "2024-03-10T02:30", "2024-03-10T02:30:00Z", "2024-03-10T24:00:00"]
+    write_lines(tmp_path / "in/a.csv", HEADER, *(f"{n},,,,,,,,,{text}," for n, text in enumerate(texts)))
+    loaded = ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"), time_format=time_format)
+    assert {texts[row.entry_id]: row.checkin_time for row in loaded.collect()} == expected
+    assert read_quarantine(spark, str(tmp_path / "out")).count() == len(texts) - len(expected)
+
+    table = with_times(conform_entries(entries_frame(spark, [entry(checkin=text) for text in texts]), time_format))
+    assert [row.checkin_time for row in table.collect()] == [expected.get(text) for text in texts]
