@@ -1,11 +1,13 @@
-"""The parts of a free-text SKU name: brand, description, pack, and sometimes an offer or a note.
+"""The parts of a free-text SKU name: the product, its pack, and sometimes an offer or a note.
 
-All functions take a folded name, such as `acme mango jam 12x1.5kg (deal 7)`.
+All functions take the name as it was typed, such as `Acme Mango Jam 12x1.5kg (deal 7)`.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from beatbook.functions.text import fold
+
 # Spellings of units of weight and volume, with the base unit and how many of those they hold.
 UNITS = {
     "g": ("g", 1),
@@ -22,24 +24,30 @@ UNITS = {
 
 _NUMBER = r"(?<![\d.])\d++(?:\.\d++)?"
 _SIZE = rf"({_NUMBER}) ?({'|'.join(UNITS)})(?=x ?\d|\P{{L}}|\z)"
-_PACK = rf"{_SIZE}|{_NUMBER} ?x ?\d|\b(?:tray|pack|box|case) of \d"
-_OFFER = r"[(\[][^()\[\]]*?\b(?:deal|offer|promo|free)\b"
+_AMOUNT = rf"{_NUMBER}(?: ?(?:{'|'.join(UNITS)})(?=x ?\d|\P{{L}}|\z))?+"
+_CONTAINER = r"(?:tray|pack|box|case|carton)"
+_PACK = rf'{_AMOUNT}(?: ?[x*×] ?{_AMOUNT})++|{_SIZE}|\b{_CONTAINER} of \d++|{_NUMBER}" {_CONTAINER}\b'
+_BRACKET = r"[(\[][^()\[\]]*+[)\]]?"
+# Without a bracket "free" and "deal" may describe the goods. BOGOF and BOGH are "buy one, get one free" and "half".
+_OFFER = (
+    r"[(\[][^()\[\]]*?\b(?:deal|offer|promo|free)\b"
+    r"|\b(?:(?:special |on )?offer|promo|bogof?|bogh|deal \d++|buy \d++ get \d++(?: free)?)\b"
+)
+_LAUNCH = r"\A\W*+(?:(?:new|improved)\b\W*+)++"
+# What is typed after a line break, or after the number of a deal or lot, is a note.
+_NOTE = r"(?is)(?<=\S)(?:[ \t]*+[\r\n]|\s*+\((?:deal|lot)\s++\d++\)).*"
 
 
 def product_of(name: Column) -> Column:
-    """The words before the pack or the first bracket, such as `acme mango jam`; null if there are none."""
-    words = F.split(name, rf"{_PACK}|[(\[]", 2)[0]
-    return F.nullif(F.btrim(words, F.lit(" ,;:-/")), F.lit(""))
-
-
-def brand_of(product: Column) -> Column:
-    """The product's first word."""
-    return F.substring_index(product, " ", 1)
+    """The folded words that are left without packs, offers, brackets and notes, wherever those stand; else null."""
+    words = F.regexp_replace(fold(F.regexp_replace(name, _NOTE, "")), f"{_BRACKET}|{_PACK}|{_OFFER}", " ")
+    words = F.regexp_replace(words, rf"(?U){_LAUNCH}|[,;:/-]++(?= |\z)", " ")
+    return F.nullif(fold(words), F.lit(""))
 
 
 def unit_size(name: Column) -> Column:
     """The size of one unit in grams or millilitres, such as `1500 g`; null if the name gives none."""
-    number, unit = (F.regexp_extract(name, _SIZE, part) for part in (1, 2))
+    number, unit = (F.regexp_extract(fold(name), _SIZE, part) for part in (1, 2))
     spellings = F.lit(list(UNITS))
     base, multiple = (F.map_from_arrays(spellings, F.lit(list(part)))[unit] for part in zip(*UNITS.values()))
     amount = (number.try_cast("decimal(12,3)") * multiple).cast("string")
@@ -47,5 +55,5 @@ def unit_size(name: Column) -> Column:
 
 
 def is_offer(name: Column) -> Column:
-    """Whether the name has a bracketed note of a deal, offer, promotion or free goods."""
-    return name.rlike(_OFFER)
+    """Whether the name marks a deal, offer, promotion or free goods."""
+    return fold(name).rlike(_OFFER)

@@ -1,14 +1,14 @@
 """How each product sells over time, and the families that product names fall into."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import or_zero, ratio
-from beatbook.functions.sku_names import brand_of, is_offer, product_of, unit_size
+from beatbook.functions.sku_names import is_offer, product_of, unit_size
 from beatbook.functions.text import fold
 from beatbook.functions.times import month_of, of_previous_month, week_of
 from beatbook.operators.entries import dated, having, is_sold, sales
-from beatbook.operators.skew import accumulate
+from beatbook.operators.skew import accumulate, join_on
 from beatbook.sources.storage import materialize
 
 
@@ -85,34 +85,40 @@ def sku_price_volume_bridge(entries: DataFrame) -> DataFrame:
 
 def sku_catalog(entries: DataFrame) -> DataFrame:
     """Each SKU name taken apart into brand, product, unit size and offer flag, with its totals."""
-    name = F.col("folded_name")
-    return (
-        having(entries, "sku_name")
-        .groupBy("sku_name")
-        .agg(
-            F.count("*").alias("entries"),
-            F.sum("unit_sold").alias("quantity"),
-            F.sum("total_value_sold").alias("value"),
-        )
-        .withColumn("folded_name", fold("sku_name"))
-        .withColumn("product", product_of(name))
-        .select(
-            "sku_name",
-            brand_of(F.col("product")).alias("brand"),
-            "product",
-            unit_size(name).alias("unit_size"),
-            is_offer(name).alias("on_offer"),
-            "entries",
-            "quantity",
-            "value",
-        )
+    name = F.col("sku_name")
+    totals = {"entries": F.count("*"), "quantity": F.sum("unit_sold"), "value": F.sum("total_value_sold")}
+    parts = {"product": product_of(name), "unit_size": unit_size(name), "on_offer": is_offer(name)}
+    summed = having(entries, "sku_name").groupBy(name).agg(*(total.alias(label) for label, total in totals.items()))
+    skus = materialize(summed.withColumns(parts).withColumn("first_word", _leading_words(1)))
+    brand = F.when(F.col("takes_two_words"), _leading_words(2)).otherwise(F.col("first_word"))
+    return join_on(skus, _brand_lengths(skus), ["first_word"]).select(name, brand.alias("brand"), *parts, *totals)
+
+
+def _leading_words(count: int) -> Column:
+    return F.substring_index("product", " ", count)
+
+
+def _brand_lengths(skus: DataFrame) -> DataFrame:
+    """For each first word of a product, whether the brands that begin with it take a second word.
+
+    A second word looks like part of a name if it leads several products and is used nowhere else, whereas
+    words such as "gold" or "jam" turn up under many brands. Most products of a first word have to agree.
+    """
+    products = skus.select("first_word", "product").distinct().withColumn("words", F.split("product", " "))
+    uses = products.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    leads = products.groupBy("first_word", F.get("words", 1).alias("word")).agg(
+        F.count("*").alias("products"), F.count_if(F.size("words") > 2).alias("led")
     )
+    is_name = (F.col("led") > 1) & (F.col("led") == F.col("count"))
+    named = or_zero(F.sum(F.when(is_name, F.col("products"))))
+    first_words = join_on(leads, uses, ["word"], "left").groupBy("first_word")
+    return first_words.agg((3 * named > 2 * F.sum("products")).alias("takes_two_words"))
 
 
 def sku_product_families(entries: DataFrame) -> DataFrame:
     """All brands, and all products, ranked by value across their pack sizes, spellings and offers.
 
-    A product that sells in ten packs may never reach a list of single SKUs. Names with no words before
+    A product that sells in ten packs may never reach a list of single SKUs. Names with no words besides
     their pack size form one family with a null name, so that each level adds up to all named entries.
     """
     families = (

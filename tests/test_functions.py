@@ -104,20 +104,25 @@ def test_folding_keeps_accents_and_other_spaces(spark):
 
 
 def test_sku_names_come_apart(spark):
-    def parts(text):
-        name = fold(text)
-        product = sku_names.product_of(name)
-        return F.struct(sku_names.brand_of(product), product, sku_names.unit_size(name), sku_names.is_offer(name))
+    def parts(name):
+        return F.struct(sku_names.product_of(name), sku_names.unit_size(name), sku_names.is_offer(name))
 
     expected = {
-        "Acme Mango Jam 12x1.5kg": ("acme", "acme mango jam", "1500 g", False),
-        "ACME  MANGO JAM 250G X 6 (deal 7)\ncall first": ("acme", "acme mango jam", "250 g", True),
-        "Ñov Crème 20 X 0.5ml ": ("ñov", "ñov crème", "0.5 ml", False),
-        "Brio Oil 2LTx6(N)": ("brio", "brio oil", "2000 ml", False),
-        '7th Sea Salt 40g 7" box': ("7th", "7th sea salt", "40 g", False),
-        "Hen 3 Grain Eggs, tray of 30": ("hen", "hen 3 grain eggs", None, False),
-        "Sugar Free Gum": ("sugar", "sugar free gum", None, False),
-        "12x1kg": (None, None, "1000 g", False),
-        "": (None, None, None, False),
+        "Acme Mango Jam 12x1.5kg": ("acme mango jam", "1500 g", False),
+        "ACME  MANGO JAM 250G X 6 (deal 7)\ncall first": ("acme mango jam", "250 g", True),
+        "Ñov Crème 20 X 0.5ml ": ("ñov crème", "0.5 ml", False),
+        "Brio Oil 2LTx6(N)": ("brio oil", "2000 ml", False),
+        '7th Sea Salt 40g 7" box': ("7th sea salt", "40 g", False),
+        "Hen 3 Grain Eggs, tray of 30": ("hen 3 grain eggs", None, False),
+        "Sugar Free Gum": ("sugar free gum", None, False),
+        "12x1kg": (None, "1000 g", False),
+        "": (None, None, False),
+        "Acme Hand gel 48 * 30 ml": ("acme hand gel", "30 ml", False),
+        "Acme Dish Liquid 6 x 750 ml BOGH OFFER": ("acme dish liquid", "750 ml", True),
+        "New Acme Soap 100GMx9x4": ("acme soap", "100 g", False),
+        "Newton Soap 50ml x 12 x 12": ("newton soap", "50 ml", False),
+        "Acme (New) Jam 1kg": ("acme jam", "1000 g", False),
+        "500g Acme Jam": ("acme jam", "500 g", False),
+        "Acme 500g Jam (lot 31) ask the owner": ("acme jam", "500 g", False),
     }
     assert_maps(spark, parts, expected)
