@@ -8,10 +8,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.jobs import rep_reports, sync
-from beatbook.jobs.ingest import INPUT_FORMATS, ingest, open_entries, read_quarantine
+from beatbook.functions.times import MONTH_FIRST, TIME_FORMATS
+from beatbook.jobs import cleaning, rep_reports, sync
+from beatbook.jobs.ingest import INPUT_FORMATS, ingest_sources, open_entries, read_quarantine
 from beatbook.jobs.report_pack import export_report_pack
 from beatbook.jobs.run_all import list_files, run_all_reports
 from beatbook.plans.catalog import QUERIES
@@ -54,6 +55,14 @@ ARGUMENTS = {
     "--requests": {"help": "Parquet files whose sales_rep_id column names the reps, instead of the top ones"},
     "--strict": {"action": "store_true", "help": "fail on any fault instead of quarantining it"},
     "--input-format": {"choices": INPUT_FORMATS, "default": "parquet"},
+    "--time-format": {"choices": TIME_FORMATS, "default": MONTH_FIRST, "help": "how the input writes its times"},
+    "--also": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("EXPORTS", "TIME_FORMAT"),
+        "help": "further exports for the same table, with a time format of their own",
+    },
     "--format": {"choices": FORMATS, "default": "csv", "help": "format of the rep reports (default csv)"},
     "--batch": {"required": True, "help": "a name for these updates; a name is applied only once"},
     "--every": {"help": "keep watching, at an interval such as '5 minutes'; by default stop when caught up"},
@@ -62,27 +71,31 @@ ARGUMENTS = {
 }
 
 
+def _entries(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_entries(spark, args.source, args.input_format, args.time_format)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Go from CSV exports to the typed table, the report pack and the top reps' reports."""
-    run_all_reports(spark, args.exports, args.out, args.top, args.top_reps, args.strict, args.format)
+    run_all_reports(spark, args.exports, args.out, args.top, args.top_reps, args.strict, args.format, args.time_format)
     _print_files(spark, args.out)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports into a typed table and a quarantine."""
-    entries = ingest(spark, args.exports, args.out, args.strict)
+    entries = ingest_sources(spark, {args.exports: args.time_format} | dict(args.also), args.out, args.strict)
     print(f"{entries.count()} entries loaded, {read_quarantine(spark, args.out).count()} records quarantined")
 
 
 def _report_pack(spark: SparkSession, args: Namespace) -> None:
     """Write the nine top lists as CSV files."""
-    export_report_pack(open_entries(spark, args.source, args.input_format), args.out, args.top)
+    export_report_pack(_entries(spark, args), args.out, args.top)
     _print_files(spark, args.out)
 
 
 def _rep_reports(spark: SparkSession, args: Namespace) -> None:
     """Write a ledger and a daily summary for each of the top or the requested reps."""
-    entries = open_entries(spark, args.source, args.input_format)
+    entries = _entries(spark, args)
     if args.requests:
         requests = read_parquet(spark, args.requests, {"sales_rep_id": "bigint"})
         rep_reports.export_requested_rep_reports(entries, requests, args.out, args.format)
@@ -94,13 +107,19 @@ def _rep_reports(spark: SparkSession, args: Namespace) -> None:
 
 def _ledger(spark: SparkSession, args: Namespace) -> None:
     """Write every rep's ledger as sorted CSV files."""
-    rep_reports.export_full_ledger(open_entries(spark, args.source, args.input_format), args.out)
+    rep_reports.export_full_ledger(_entries(spark, args), args.out)
     _print_files(spark, args.out)
 
 
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Apply updates, set copies and keying errors aside, and unify names and shops."""
+    cleaning.build_clean_entries(_entries(spark, args), read_parquet(spark, args.updates, UPDATE), args.out)
+    cleaning.read_verdicts(spark, args.out).groupBy("status").count().orderBy("status").show()
+
+
 def _init_store(spark: SparkSession, args: Namespace) -> None:
     """Store entries and their daily summary, for updates to be applied to."""
-    sync.initialize(open_entries(spark, args.source, args.input_format), args.folder)
+    sync.initialize(_entries(spark, args), args.folder)
 
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
@@ -146,13 +165,15 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
 
+    reading = ("--input-format", "--time-format")
     add("query", _query, "name", "data_dir", "--as-of", "--out")
-    add("run", _run, "exports", "out", "--top", "--top-reps", "--strict", "--format")
-    add("ingest", _ingest, "exports", "out", "--strict")
-    add("report-pack", _report_pack, "source", "out", "--input-format", "--top")
-    add("rep-reports", _rep_reports, "source", "out", "--input-format", "--top-reps", "--requests", "--format")
-    add("ledger", _ledger, "source", "out", "--input-format")
-    add("init-store", _init_store, "source", "folder", "--input-format")
+    add("run", _run, "exports", "out", "--top", "--top-reps", "--strict", "--format", "--time-format")
+    add("ingest", _ingest, "exports", "out", "--strict", "--time-format", "--also")
+    add("report-pack", _report_pack, "source", "out", *reading, "--top")
+    add("rep-reports", _rep_reports, "source", "out", *reading, "--top-reps", "--requests", "--format")
+    add("ledger", _ledger, "source", "out", *reading)
+    add("clean", _clean, "source", "updates", "out", *reading)
+    add("init-store", _init_store, "source", "folder", *reading)
     add("sync", _sync, "updates", "folder", "--batch")
     add("stream", _stream, "job", "watch", "folder", "--every")
     return parser

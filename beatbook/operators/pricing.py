@@ -17,22 +17,23 @@ SKU_MONTH = ["sku_name", "month"]
 def sku_price_outliers(entries: DataFrame, factor: int = 3, min_sales: int = 5) -> DataFrame:
     """Sales priced over `factor` times above or below the usual price, where `min_sales` sales back it."""
     price, median = F.col("unit_price"), F.col("median_price")
-    outliers = _with_usual_price(entries, min_sales).where(_is_outlier(factor))
+    outliers = _with_usual_price(entries).where(_is_outlier(factor, min_sales))
     return outliers.select("entry_id", "sales_rep_id", *SKU_MONTH, price, median)
 
 
 def rep_discount_depth(entries: DataFrame, factor: int = 3, min_sales: int = 5) -> DataFrame:
     """What each rep's sales in a month would have fetched at the usual prices, and how much less they did.
 
-    The `sku_price_outliers` are left out, since a keying error is no discount. Each sale's worth at the
-    usual price is rounded to the cent. A negative discount is a premium.
+    The `sku_price_outliers` are left out, since a keying error is no discount. Every other sale counts,
+    however few its SKU had that month. Each sale's worth at the usual price is rounded to the cent. A
+    negative discount is a premium.
     """
     value, usual = F.sum("total_value_sold"), F.sum("usual_value")
     # Nine places take the noise out of the double, so that an exact half cent goes up.
     worth = F.round((F.col("unit_sold") * F.col("median_price")).cast("decimal(28,9)"), 2)
     return (
-        of_reps(_with_usual_price(entries, min_sales))
-        .where(~_is_outlier(factor))
+        of_reps(_with_usual_price(entries))
+        .where(~_is_outlier(factor, min_sales))
         .withColumn("usual_value", worth)
         .groupBy("sales_rep_id", "month")
         .agg(
@@ -46,19 +47,20 @@ def rep_discount_depth(entries: DataFrame, factor: int = 3, min_sales: int = 5)
     )
 
 
-def _with_usual_price(entries: DataFrame, min_sales: int) -> DataFrame:
+def _with_usual_price(entries: DataFrame) -> DataFrame:
     priced = sales(entries).withColumns({"month": month_of("date"), "unit_price": unit_price()})
-    return priced.join(materialize(_middle_sales(priced, min_sales)), SKU_MONTH)
+    return priced.join(materialize(_middle_sales(priced)), SKU_MONTH)
 
 
-def _is_outlier(factor: int) -> Column:
+def _is_outlier(factor: int, min_sales: int) -> Column:
     price, median = F.col("unit_price"), F.col("median_price")
     times_off = F.greatest(price / median, median / price)
     # Doubles settle all but the sales on the line; those are compared as exact fractions.
-    return F.coalesce(F.when(F.abs(times_off - factor) < 1e-9, _exactly_beyond(factor)), times_off > factor)
+    beyond = F.coalesce(F.when(F.abs(times_off - factor) < 1e-9, _exactly_beyond(factor)), times_off > factor)
+    return (F.col("month_sales") >= min_sales) & beyond
 
 
-def _middle_sales(priced: DataFrame, min_sales: int) -> DataFrame:
+def _middle_sales(priced: DataFrame) -> DataFrame:
     """Per SKU and month: the amounts of the `low` and `high` middle sale by price, and their mean price."""
     amounts = ["total_value_sold", "unit_sold"]
     counted = priced.groupBy(*SKU_MONTH, *amounts).agg(F.count("*").alias("sales"))
@@ -72,8 +74,8 @@ def _middle_sales(priced: DataFrame, min_sales: int) -> DataFrame:
     )
     sale = F.struct("unit_price", *amounts)
     return (
-        ranked.where((overall >= min_sales) & (is_low | is_high))
-        .groupBy(*SKU_MONTH)
+        ranked.where(is_low | is_high)
+        .groupBy(*SKU_MONTH, overall.alias("month_sales"))
         .agg(F.max(F.when(is_low, sale)).alias("low"), F.max(F.when(is_high, sale)).alias("high"))
         .withColumn("median_price", (F.col("low.unit_price") + F.col("high.unit_price")) / 2)
     )

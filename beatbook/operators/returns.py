@@ -28,11 +28,15 @@ def rep_return_chargebacks(entries: DataFrame) -> DataFrame:
 
     The rankings charge a return to the rep who recorded it. For commission it belongs to the one who made
     the sale. Returns that match no sale, or a sale without a rep, fall to the null id.
+
+    A return costs the size of its value, whichever sign it was keyed with. A negative value without a
+    negative quantity takes no goods back, so it is neither a sale nor a return here; `entry_quality_audit`
+    counts such entries for someone to put right.
     """
     sold = sales(entries).select("sales_rep_id", F.col("total_value_sold").alias("sold"))
     returned = _matched_returns(entries).select(
         F.col("sale.sales_rep_id").alias("sales_rep_id"),
-        or_zero(-F.col("total_value_sold")).alias("returned"),
+        or_zero(F.abs("total_value_sold")).alias("returned"),
         (F.col("sale.sales_rep_id") != F.col("sales_rep_id")).alias("by_other"),
     )
     sales_value, returned_value = or_zero(F.sum("sold")), or_zero(F.sum("returned"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.amounts import with_plain_numbers
-from beatbook.operators import baskets, returns, skus
-from beatbook.plans.sql import over_entries
+from beatbook.operators import baskets, returns, skus, trade
+from beatbook.plans.sql import folded, over_entries, typed
 from beatbook.sources.tables import read_entries
 
 
@@ -69,6 +69,53 @@ def sku_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_plain_numbers(skus.sku_catalog(read_entries(spark, data_dir)))
 
 
+def sku_stockout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days on which a normally steady SKU of the region sold nothing, as a sign that its depot ran out."""
+    return with_plain_numbers(trade.sku_stockout_runs(read_entries(spark, data_dir, "region_entries")))
+
+
+SKU_STOCKOUT_RUNS_SQL = over_entries(
+    """
+    WITH days AS (SELECT sku_name, date, sum(total_value_sold) AS worth FROM sales GROUP BY 1, 2),
+    grid AS (
+        SELECT *, count(worth) OVER by_date AS run, lead(date) OVER by_date AS next_date,
+            count(*) OVER lead_in AS known, count(worth) OVER lead_in AS sold, sum(worth) OVER lead_in AS usual
+        FROM (SELECT DISTINCT sku_name FROM days) CROSS JOIN (SELECT DISTINCT date FROM days)
+        LEFT JOIN days USING (sku_name, date)
+        WINDOW by_date AS (PARTITION BY sku_name ORDER BY date),
+            lead_in AS (PARTITION BY sku_name ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+    SELECT sku_name, min(date) AS start_date, max(date) AS end_date, count(*) AS trading_days,
+        first(sold ORDER BY date) AS lead_in_days_sold, last(next_date ORDER BY date) AS back_on,
+        first(usual ORDER BY date) * count(*) / 20 AS lost_value
+    FROM grid WHERE worth IS NULL GROUP BY sku_name, run
+    HAVING trading_days >= 4 AND lead_in_days_sold >= 15 AND min(known) = 20""",
+    typed("region_entries"),
+)
+
+
+def offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the region's products sell more in the weeks of an offer, net of what their plain packs lose."""
+    return trade.offer_uplift(read_entries(spark, data_dir, "region_entries"))
+
+
+OFFER_UPLIFT_SQL = over_entries(
+    f"""
+    WITH named AS (
+        SELECT *, regexp_matches(name, '{trade.DEAL_MARKER}') AS is_deal,
+            trim(regexp_replace(name, '(?s)({trade.DEAL_MARKER}| [0-9]).*', ''), ' ') AS product
+        FROM (SELECT week, total_value_sold AS worth, {folded("sku_name")} AS name FROM sales))
+    SELECT product, count(DISTINCT week) FILTER (running) AS offer_weeks,
+        count(DISTINCT week) FILTER (NOT running) AS base_weeks,
+        sum(worth) FILTER (NOT running) / base_weeks AS base_value,
+        sum(worth) FILTER (is_deal) / offer_weeks AS offer_value,
+        sum(if(running AND NOT is_deal, worth, 0)) / offer_weeks AS plain_value,
+        base_value - plain_value AS plain_loss, offer_value - plain_loss AS net_uplift
+    FROM (SELECT *, bool_or(is_deal) OVER (PARTITION BY product, week) AS running FROM named)
+    WHERE product <> '' GROUP BY 1 HAVING offer_weeks > 0""",
+    typed("region_entries"),
+)
+
+
 def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return traced to the customer's last earlier sale of that SKU and the rep who made it."""
     return with_plain_numbers(returns.returns_matched_to_sales(read_entries(spark, data_dir)))
@@ -94,7 +141,7 @@ REP_RETURN_CHARGEBACKS_SQL = over_entries(f"""
         count(*) FILTER (taker <> rep) AS taken_back_by_others, sum(back)::DOUBLE AS returned_value,
         (sum(sold) - sum(back))::DOUBLE AS net_value, sum(back) / nullif(sum(sold), 0) AS return_rate
     FROM (
-        SELECT sale_rep_id AS rep, 0 AS sold, coalesce(-total_value_sold, 0) AS back, entry_id,
+        SELECT sale_rep_id AS rep, 0 AS sold, coalesce(abs(total_value_sold), 0) AS back, entry_id,
             sales_rep_id AS taker
         FROM ({RETURNS_MATCHED_TO_SALES_SQL}) JOIN entries USING (entry_id)
         UNION ALL SELECT sales_rep_id, total_value_sold, 0, NULL, NULL FROM sales)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.amounts import with_plain_numbers
-from beatbook.jobs import derived_tables
+from beatbook.jobs import cleaning, derived_tables
 from beatbook.operators import daily, directories, identity, pricing, quality, visits
-from beatbook.plans.sql import folded, over_entries
+from beatbook.plans.sql import ENTRY_COLUMNS, UPDATED_ENTRIES, folded, over_entries, typed
 from beatbook.sources.storage import scratch_path
-from beatbook.sources.tables import read_entries
+from beatbook.sources.tables import read_entries, read_table
 
 
 def entry_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +103,10 @@ _PRICED_SALES = """
             count(*) OVER (PARTITION BY sku_name, month) AS n
         FROM sales)
     SELECT s.*, a.v * b.q + b.v * a.q AS top, 2 * a.q * b.q AS bottom,
-        s.v * bottom > 3 * s.q * top OR 3 * s.v * bottom < s.q * top AS is_outlier
+        s.n >= 5 AND (s.v * bottom > 3 * s.q * top OR 3 * s.v * bottom < s.q * top) AS is_outlier
     FROM priced s
     JOIN (FROM priced WHERE place = (n + 1) // 2) a USING (sku_name, month)
-    JOIN (FROM priced WHERE place = n // 2 + 1) b USING (sku_name, month)
-    WHERE s.n >= 5"""
+    JOIN (FROM priced WHERE place = n // 2 + 1) b USING (sku_name, month)"""
 
 SKU_PRICE_OUTLIERS_SQL = over_entries(f"""
     SELECT entry_id, sales_rep_id, sku_name, month, v / q AS unit_price, top / bottom AS median_price
@@ -215,3 +214,35 @@ CUSTOMER_IDENTITY_GROUPS_SQL = f"""
         (sum(sum(total_value_sold)) OVER (PARTITION BY group_id))::DOUBLE AS group_value
     FROM known JOIN (SELECT customer_id, min(other) AS group_id FROM reached GROUP BY 1) USING (customer_id)
     GROUP BY 1, 2"""
+
+
+def build_clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the updated entries with names and shops unified, and copies and keying errors apart; read both back."""
+    out = scratch_path(spark, "tables")
+    cleaning.build_clean_entries(read_entries(spark, data_dir), read_table(spark, data_dir, "entry_updates"), out)
+    return cleaning.read_verdicts(spark, out)
+
+
+def _over(table: str, statement: str) -> str:
+    return f"({statement.replace('visit_entries', table)})"
+
+
+_VERDICTS = f"""(
+    SELECT entry_id, 'copy' AS status, * EXCLUDE (entry_id) FROM merged ANTI JOIN originals USING (entry_id)
+    UNION ALL
+    SELECT entry_id,
+        if(entry_id IN (SELECT entry_id FROM {_over("unified", SKU_PRICE_OUTLIERS_SQL)}), 'price_outlier', 'clean'),
+        * EXCLUDE (entry_id)
+    FROM unified)"""
+
+BUILD_CLEAN_ENTRIES_SQL = f"""
+    WITH merged AS (SELECT {ENTRY_COLUMNS} FROM ({UPDATED_ENTRIES})),
+    originals AS (FROM merged ANTI JOIN {_over("merged", RESUBMITTED_ENTRIES_SQL)} USING (entry_id)),
+    unified AS (
+        SELECT e.* REPLACE (coalesce(preferred_name, e.sku_name) AS sku_name,
+            coalesce(r.sales_rep, e.sales_rep) AS sales_rep, group_id AS customer_id)
+        FROM originals e
+        LEFT JOIN {_over("originals", SKU_SPELLING_GROUPS_SQL)} s ON s.sku_name = e.sku_name
+        LEFT JOIN {_over("originals", REP_DIRECTORY_SQL)} r ON r.sales_rep_id = e.sales_rep_id AND is_current
+        LEFT JOIN {_over("originals", CUSTOMER_IDENTITY_GROUPS_SQL)} c ON c.customer_id = e.customer_id)
+    {typed(_VERDICTS)}"""

@@ -34,6 +34,7 @@ UPDATE = {
 
 TABLES = {
     "visit_entries": RECORDED_ENTRY,
+    "region_entries": RECORDED_ENTRY,
     "entry_updates": UPDATE,
     "entry_csv_lines": {"file_id": "bigint", "line_no": "bigint", "line_text": "string"},
     "report_requests": {"request_id": "bigint", "sales_rep_id": "bigint", "requested_at": "timestamp_ntz"},

@@ -125,6 +125,25 @@ def _exports(random):
     ]
 
 
+def _steady_trade(random):
+    """SKUs that sell on most days, with gaps of every length, also at both ends of the period."""
+    for_sale = [*SKUS, "acme jam(DEAL  12) 1kg", "(deal 1) Tea", "#1 Tea 5g (deal 2)\nnote", "#1 Tea (lot 3)"]
+    sold = []
+    for sku in for_sale:
+        gaps = {day for start in random.sample(range(70), 2) for day in range(start, start + random.randint(3, 12))}
+        sold += [(sku, day) for day in range(70) if day % 7 != 6 and day not in gaps and random.random() < 0.9]
+    return [
+        {
+            "entry_id": 10_000 + number,
+            "sku_name": sku,
+            "unit_sold": Decimal(1),
+            "total_value_sold": Decimal(random.choice(VALUES[:10])),
+            "checkin_time": clock(datetime(2024, 1, 1, 9) + timedelta(days=day)),
+        }
+        for number, (sku, day) in enumerate(sold)
+    ]
+
+
 def awkward_tables(seed=1):
     random = Random(seed)
     requested = [1, 1, 3, -6, 77, None]
@@ -133,4 +152,5 @@ def awkward_tables(seed=1):
         "entry_updates": _updates(random),
         "entry_csv_lines": _exports(random),
         "report_requests": [{"request_id": n, "sales_rep_id": rep} for n, rep in enumerate(requested)],
+        "region_entries": _entries(random, 100) + _steady_trade(random),
     }

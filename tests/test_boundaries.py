@@ -74,6 +74,12 @@ def test_a_keying_error_is_no_discount(spark):
     assert sorted(rows(depth)) == [(1, 5, 0, 50, 50, 0, 0), (2, 1, 1, 15, 20, 5, 0.25)]
 
 
+def test_sales_of_a_rare_sku_count_towards_the_discount(spark):
+    entries = [entry(sku="once", value=7), entry(value=10), entry(value=10), entry(value=1)]
+    depth = pricing.rep_discount_depth(entries_frame(spark, entries)).drop("month")
+    assert rows(depth) == [(1, 4, 1, 28, 37, 9, 9 / 37)]
+
+
 def test_mistyped_years_break_nothing(spark):
     entries = entries_frame(spark, [entry(checkin=f"1/1/{year} 9:00") for year in ("0001", "2024", "9999")])
     assert beats.rep_beat_plan(entries).first().next_due_date is None

@@ -81,3 +81,11 @@ def test_requested_reports_as_parquet(spark, awkward_dir, tmp_path):
     options = ["--requests", f"{awkward_dir}/report_requests.parquet", "--format", "parquet"]
     assert main(["rep-reports", f"{awkward_dir}/visit_entries.parquet", str(tmp_path), *options]) == 0
     assert {row.sales_rep_id for row in spark.read.parquet(str(tmp_path / "Summary_Report")).collect()} == {-6, 1, 3}
+
+
+def test_sources_with_their_own_time_formats_load_into_one_table(spark, exports, tmp_path):
+    write_lines(tmp_path / "abroad/day.csv", HEADER, "9,,,,,,,,,2024-10-03T02:30:00,")
+    options = ["--time-format", "day_first", "--also", str(tmp_path / "abroad"), "iso", "--strict"]
+    assert main(["ingest", exports, str(tmp_path / "out"), *options]) == 0
+    loaded = spark.read.parquet(str(tmp_path / "out/entries"))
+    assert [str(row.checkin_time) for row in loaded.collect()] == ["2024-10-03 02:30:00"] * 4

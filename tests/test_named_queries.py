@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from beatbook.plans.catalog import QUERIES, statement_of
-from tests.support import SCATTERED, assert_same_rows, rows, run_sql, settings, write_tables
+from tests.support import SCATTERED, assert_same_rows, rows, run_sql, settings, write_tables, written_plans
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -17,20 +17,21 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def results(request, spark):
-    """A data folder and the outcome of every query on it. Small queries mostly wait, so they run together."""
+    """A data folder, every query's outcome, and their written steps. Small queries mostly wait, so run together."""
     data_dir = request.getfixturevalue(request.param)
 
     def run(query):
         result = query(spark, data_dir)
         return result, rows(result)
 
-    with settings(spark, SCATTERED if request.param == "awkward_dir" else {}), ThreadPoolExecutor(6) as pool:
-        return data_dir, {name: pool.submit(run, query) for name, query in QUERIES.items()}
+    changes = SCATTERED if request.param == "awkward_dir" else {}
+    with settings(spark, changes), written_plans(spark) as steps, ThreadPoolExecutor(6) as pool:
+        return data_dir, {name: pool.submit(run, query) for name, query in QUERIES.items()}, steps
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_query_agrees_with_its_statement(results, name):
-    data_dir, outcomes = results
+    data_dir, outcomes, _ = results
     result, actual = outcomes[name].result()
     columns, expected = run_sql(data_dir, statement_of(name))
     assert result.columns == columns
@@ -43,3 +44,9 @@ def test_query_runs_without_cross_joins_or_python(results, name, capsys):
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def test_no_written_step_has_a_cross_join_or_python(results):
+    *_, plans = results
+    assert len(plans) > len(QUERIES)
+    assert not [plan for plan in plans if any(step in plan for step in UNSCALABLE_STEPS)]
