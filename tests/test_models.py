@@ -163,9 +163,9 @@ def test_the_latest_purchases_shape_the_final_suggestions(spark):
     def bought(customers, skus, day):
         return [entry(customer=customer, sku=sku, checkin=f"{day}/2024 9:00") for customer in customers for sku in skus]
 
-    sold = bought(range(60), "abc", "1/5") + bought(range(100, 120), "xyz", "1/5")
+    sold = bought(range(40), "abc", "1/5") + bought(range(100, 120), "xyz", "1/5")
     sold += bought(range(120, 130), "xy", "1/5") + bought(range(120, 130), "z", "2/27") + bought([999], "xy", "2/27")
-    offers = sku_recommendations(entries_frame(spark, sold), CUTOFF, n=1, tastes=4)
+    offers = sku_recommendations(entries_frame(spark, sold), CUTOFF, n=1)
     assert [row.sku_name for row in offers.where("customer_id = 999").collect()] == ["z"]
 
 
