@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.daily import LEDGER, SUMMARY, rep_daily_ledger, rep_daily_summary
@@ -66,11 +66,12 @@ def export_rep_reports(entries: DataFrame, out: str, n: int = 3, file_format: st
 
     def write_reports(draft: str) -> None:
         ranking = rep_ranking(entries, n).withColumns({"title": title, "report": _folder_name(title)})
-        renamed, count = Observation(), F.count_if(F.col("report") != F.col("title")).alias("reports")
-        write_files(ranking.observe(renamed, count), f"{draft}/{INDEX}", "parquet")
-        if renamed.get["reports"]:
-            log.warning("%d titles can't be folder names; %s gives their folders", renamed.get["reports"], INDEX)
-        _write_sheets(entries, _read_index(spark, draft), draft, "report", file_format)
+        write_files(ranking, f"{draft}/{INDEX}", "parquet")
+        index = _read_index(spark, draft)
+        write_sheets = partial(_write_sheets, entries, index, draft, "report", file_format)
+        renamed, _ = run_together(spark, index.where(F.col("report") != F.col("title")).count, write_sheets)
+        if renamed:
+            log.warning("%d titles can't be folder names; %s gives their folders", renamed, INDEX)
 
     with publishing(spark, out) as draft:
         overview, _ = run_together(spark, dataset_overview(entries).first, partial(write_reports, draft))

@@ -150,11 +150,12 @@ def publishing(spark: SparkSession, out: str) -> Iterator[str]:
         yield draft
         names = list_names(spark, draft)
         marker = f"{COMPLETE_MARKER}-{min(names, default='nothing')}"
-        create_file(spark, f"{draft}/{marker}")
+        create_file(spark, f"{draft}/{COMPLETE_MARKER}")
         archive = f"{out}/{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
         earlier = (name for name in [marker, *names] if exists(spark, f"{out}/{name}"))
         moves = [(f"{out}/{name}", f"{archive}/{name}") for name in earlier]
-        moves += [(f"{draft}/{name}", f"{out}/{name}") for name in [*names, marker]]
+        moves += [(f"{draft}/{name}", f"{out}/{name}") for name in names]
+        moves.append((f"{draft}/{COMPLETE_MARKER}", f"{out}/{marker}"))
         with ExitStack() as undo:
             for source, target in moves:
                 move(spark, source, target)
