@@ -60,6 +60,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Data
             raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
         ranked = number_rows(table, ["length"], [F.xxhash64("piece")], "rank")
 
+    # Every pattern uses up a length or a combination, so the window bounds the plan.
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram, depth)))
     turn = F.col("rank") - 1 - F.col("first_rank")
     placed = ranked.join(F.broadcast(slots), "length").where((turn >= 0) & (F.col("rank") <= F.col("end_rank")))

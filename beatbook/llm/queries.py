@@ -149,8 +149,8 @@ EMBEDDING_DEDUP_SQL = """
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of unigram tokens in each document."""
-    return count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_VOCABULARY))
+    """The number of unigram tokens in each document, beside the number that the vocabulary's own encoder makes."""
+    return count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_VOCABULARY), cross_check=True)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

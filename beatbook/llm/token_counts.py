@@ -25,13 +25,17 @@ from beatbook.llm.words import Chunk, chunks, offsets_of
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# Appended to a model file, this message turns off its character map, its leading space and its trimming.
+_NO_NORMALIZATION = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
 
-def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
+
+def count_tokens(docs: DataFrame, model_path: str, cross_check: bool = False) -> DataFrame:
     """`doc_id` and `n_tokens`: the length of each text's best segmentation, without begin or end marks.
 
     The pieces, their scores and the normalization come from a SentencePiece model file, which is read here
-    and travels with the job. A model of another type is read as a unigram vocabulary; its own encoder may
-    split differently. Scores add up in double precision.
+    and travels with the job. Scores add up in double precision. A model of another type, such as BPE, is read
+    as a unigram vocabulary too, and its own encoder will split differently: `cross_check` adds that encoder's
+    exact count as `n_encoder_tokens`.
 
     As in the tokenizer, of two equally good paths to a position the one with the longer last piece wins.
     A character outside the vocabulary counts as its UTF-8 bytes if the model has byte pieces; otherwise a run
@@ -40,8 +44,10 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     A null or empty text has 0 tokens. Each row is counted whole and alone, also when it is repeated or has
     no id, and other columns are ignored.
     """
-    count = arrow_function(docs.sparkSession, partial(_count_batch, Path(model_path).read_bytes()), "bigint")
-    return docs.select("doc_id", count(F.col("text")).alias("n_tokens"))
+    names = ["n_tokens", "n_encoder_tokens"] if cross_check else ["n_tokens"]
+    returns = ", ".join(f"{name} bigint" for name in names)
+    count = arrow_function(docs.sparkSession, partial(_count_batch, Path(model_path).read_bytes(), names), returns)
+    return docs.select("doc_id", count(F.col("text")).alias("counts")).select("doc_id", "counts.*")
 
 
 class UnigramCounter:
@@ -79,13 +85,13 @@ class UnigramCounter:
                 after_unknown = False
         return counts[-1]
 
-    def count_all(self, chunk: Chunk) -> np.ndarray:
-        """The count of each text in a chunk."""
+    def count_all(self, chunk: Chunk, *checks: FragmentCache[int]) -> list[np.ndarray]:
+        """The count of each text in a chunk, and then what each of the `checks` makes of the same fragments."""
         cuts = np.zeros(len(chunk.data), bool)
         cuts[1:] = self._can_cut[chunk.data[:-1].astype(np.uint16) << 8 | chunk.data[1:]]
         distinct, fragments, first_fragment = chunk.fragments(cuts)
-        counts = np.array(self._count_fragments(distinct), np.int64)
-        return np.diff(offsets_of(counts[fragments])[first_fragment])
+        counted = (np.array(count(distinct), np.int64) for count in (self._count_fragments, *checks))
+        return [np.diff(offsets_of(counts[fragments])[first_fragment]) for counts in counted]
 
     def _unspanned_byte_pairs(self) -> np.ndarray:
         """For each two bytes, whether every segmentation has a boundary between them."""
@@ -100,20 +106,22 @@ class UnigramCounter:
 
 
 @lru_cache(maxsize=1)
-def _load(model: bytes) -> tuple[SentencePieceProcessor, UnigramCounter]:
+def _load(model: bytes) -> tuple[SentencePieceProcessor, UnigramCounter, FragmentCache[int]]:
     """One vocabulary for all the tasks of a worker. Spaces are written plainly, so that each is one byte."""
     vocabulary = SentencePieceProcessor(model_proto=model)
     ids = range(vocabulary.get_piece_size())
     special = (vocabulary.is_control, vocabulary.is_unknown, vocabulary.is_unused, vocabulary.is_byte)
     ordinary = (piece for piece in ids if not any(test(piece) for test in special))
     scores = {vocabulary.id_to_piece(piece).replace(SPACE_MARK, " "): vocabulary.get_score(piece) for piece in ordinary}
-    return vocabulary, UnigramCounter(scores, byte_fallback=any(map(vocabulary.is_byte, ids)))
+    encoder = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
+    check = FragmentCache(lambda fragments: list(map(len, encoder.encode(fragments, num_threads=1))))
+    return vocabulary, UnigramCounter(scores, byte_fallback=any(map(vocabulary.is_byte, ids))), check
 
 
-def _count_batch(model: bytes, texts: pa.Array) -> pa.Array:
-    vocabulary, counter = _load(model)
-    counts = []
+def _count_batch(model: bytes, names: list[str], texts: pa.Array) -> pa.Array:
+    vocabulary, counter, check = _load(model)
+    checks, counts = [check] if "n_encoder_tokens" in names else [], []
     for raw in chunks(texts):
         normalized = [vocabulary.normalize(text or "").replace(SPACE_MARK, " ") for text in texts[raw.rows].to_pylist()]
-        counts += map(counter.count_all, chunks(pa.array(normalized, pa.string()), 2 * len(raw.data)))
-    return pa.array(np.concatenate(counts))
+        counts += (counter.count_all(chunk, *checks) for chunk in chunks(pa.array(normalized), 2 * len(raw.data)))
+    return pa.StructArray.from_arrays(list(np.concatenate(counts, axis=1)), names)

@@ -26,7 +26,7 @@ def test_ties_and_unknown_characters_fall_as_in_the_tokenizer(seed, byte_fallbac
     tokenizer = Tokenizer(Unigram([*reserved, *scores.items()], 0, byte_fallback))
     texts = ["".join(random.choices("aaabbéé  x😀", k=random.randrange(30))) for _ in range(1500)]
     (chunk,) = chunks(pa.array(texts))
-    counts = UnigramCounter(scores, byte_fallback).count_all(chunk)
+    (counts,) = UnigramCounter(scores, byte_fallback).count_all(chunk)
     assert counts.tolist() == [len(encoding.ids) for encoding in tokenizer.encode_batch(texts)]
 
 
@@ -43,4 +43,6 @@ def test_documents_are_counted_with_the_vocabulary_of_a_model_file(spark):
     expected = [(id_, len(tokenizer.encode(model.normalize(text or "")).ids)) for id_, text in records]
     assert expected[:2] == [(0, 0), (1, 0)]
     assert_same_rows(rows(count_tokens(documents(spark, records), path)), expected)
+    checked = [(*row, len(model.encode(text or ""))) for row, (_, text) in zip(expected, records)]
+    assert_same_rows(rows(count_tokens(documents(spark, records), path, cross_check=True)), checked)
     assert rows(count_tokens(documents(spark, []), path)) == []
