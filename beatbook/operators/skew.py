@@ -104,7 +104,7 @@ def accumulate(
     # Range bounds are sampled anew by every job; writing the slices fixes them for both passes below.
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     inside = _running(measures, Window.partitionBy(_SLICE, *by).orderBy(*order))
-    slices = 1 + (sliced.agg(F.max(_SLICE)).first()[0] or 0)
+    slices = 1 + max(map(_writing_task, sliced.inputFiles()), default=0)
     local = sliced.repartitionById(slices, _SLICE).withColumns(inside)
     # Each cut divides at most one group, so this has at most two rows per slice.
     corrections = F.broadcast(_across_slices(sliced, by, measures))
@@ -117,6 +117,10 @@ def accumulate(
     return joined.withColumns(corrected).select(*local.columns).drop(_SLICE)
 
 
+def _writing_task(file: str) -> int:
+    return int(file.rpartition("/part-")[2].partition("-")[0])
+
+
 def _running(measures: dict, window) -> dict[str, Column]:
     columns = {}
     for name, (aggregate, value) in measures.items():
