@@ -5,7 +5,8 @@ last return documents again, with the columns they were given. Every result is w
 shared folder and read back, so a lost executor costs the work of one stage at most.
 
 Null, empty and short texts go in the first stage, and repeated rows in the second. Null ids and sources pass
-through like any other, as do extra columns of any name. An empty table gives an empty result.
+through like any other, as do extra columns of any name. Texts of any length are read whole, and an empty
+table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,15 @@ from beatbook.sources.storage import materialize, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or too repetitive, and those without text."""
+    """Drop the documents that are too short or too repetitive, and those without text. A value on a limit passes."""
     return keep_quality(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies: five-word shingles, a similarity of 0.8 or more."""
+    """Keep the smallest id of each group of near copies: five-word shingles, a similarity of 0.8 or more.
+
+    Of rows that share an id, one stays. Rows without an id or without words are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -36,12 +40,18 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, so that the sources reach their weights."""
+    """Take each document up to three times, under its own id, so that the sources reach their weights.
+
+    Null is a source like any other. Repeated rows count as one document, and a text without words is not taken.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and give each piece its place in a sequence of 2048 tokens."""
+    """Tokenize every row, repeats included, and give each piece its place in a sequence of 2048 tokens.
+
+    A null or empty text is one piece that holds the end id, and a long one is cut into many.
+    """
     return packed_pieces(docs)
 
 
