@@ -130,6 +130,10 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
     job_class, open_stream = STREAMS[args.job]
+    if job_class is ExportLoader:
+        open_stream = partial(open_stream, time_format=args.time_format)
+    elif args.time_format != MONTH_FIRST:
+        raise ValueError(f"{args.job} reads the devices' own times and takes no --time-format")
     job = job_class(spark, args.folder)
     job.start(open_stream(spark, args.watch), args.every).awaitTermination()
     job.read().show()
@@ -175,7 +179,7 @@ def _parser() -> ArgumentParser:
     add("clean", _clean, "source", "updates", "out", *reading)
     add("init-store", _init_store, "source", "folder", *reading)
     add("sync", _sync, "updates", "folder", "--batch")
-    add("stream", _stream, "job", "watch", "folder", "--every")
+    add("stream", _stream, "job", "watch", "folder", "--every", "--time-format")
     return parser
 
 

@@ -89,3 +89,16 @@ def test_sources_with_their_own_time_formats_load_into_one_table(spark, exports,
     assert main(["ingest", exports, str(tmp_path / "out"), *options]) == 0
     loaded = spark.read.parquet(str(tmp_path / "out/entries"))
     assert [str(row.checkin_time) for row in loaded.collect()] == ["2024-10-03 02:30:00"] * 4
+
+
+def test_watched_exports_take_a_time_format(spark, exports, tmp_path, capsys):
+    assert main(["stream", "load-entries", exports, str(tmp_path / "job"), "--time-format", "day_first"]) == 0
+    assert "2024-10-03 02:30" in capsys.readouterr().out
+    assert main(["stream", "upload-lag", exports, str(tmp_path / "other"), "--time-format", "iso"]) == 1
+
+
+def test_clean_entries_feed_the_reports(spark, awkward_dir, tmp_path, capsys):
+    tables = (f"{awkward_dir}/{name}.parquet" for name in ("visit_entries", "entry_updates"))
+    assert main(["clean", *tables, str(tmp_path)]) == 0
+    assert "price_outlier" in capsys.readouterr().out
+    assert main(["report-pack", str(tmp_path / "clean_entries"), str(tmp_path / "reports")]) == 0
