@@ -23,13 +23,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.amounts import or_zero
 from beatbook.llm.linking import merge_roots
 from beatbook.llm.runtime import map_batches, map_groups, one_row_per_id, stepwise
 from beatbook.llm.sketches import Similarity
 from beatbook.llm.words import chunks, offsets_of
 from beatbook.operators.graph import connected_components, with_component
 from beatbook.operators.skew import broadcast_if_short, join_on
-from beatbook.sources.storage import Stage, materialize
+from beatbook.sources.storage import Stage, materialize, staged
 
 # A block has about this many documents, or fewer if together they would have more than this many shingles.
 BLOCK_DOCUMENTS = 256
@@ -37,6 +38,8 @@ BLOCK_SHINGLES = 1 << 18
 # About how many sketches stand on each side of a tile.
 TILE_SKETCHES = 1024
 
+_SEATING = ("doc_id", "block", "hosted_parts")
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each document's group of near copies: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -63,21 +66,22 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with stepwise(docs.sparkSession) as stage:
         schema = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>"
-        sketches = stage(map_batches(texts, partial(_sketch_batch, similarity), schema))
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        classes = stage(sketches.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("representative")))
-        representatives = sketches.join(classes, F.col("doc_id") == F.col("representative"), "left_semi")
-
-        suspects = stage(_blocks(stage(_homes(stage(_list_entries(representatives, similarity))))))
-        wanted = texts.join(broadcast_if_short(suspects.select("doc_id")), "doc_id", "left_semi")
-        sets = stage(map_batches(wanted, partial(_set_batch, similarity), "doc_id bigint, shingles binary"))
-        within = stage(_verified_links(_block_cells(suspects), sets, similarity))
-        across = _verified_links(_cells_across_blocks(suspects, within, sets, similarity, stage), sets, similarity)
+        with staged(map_batches(texts, partial(_sketch_batch, similarity), schema)) as sketches:
+            equal = sketches.where(linkable).groupBy("digest", "n_shingles", "sketch")
+            classes, digests = stage(equal.agg(F.min("doc_id").alias("doc_id"))), stage(sketches.drop("sketch"))
+
+        suspects = stage(_blocks(stage(_homes(stage(_list_entries(classes, similarity))))))
+        wanted = texts.join(broadcast_if_short(suspects.select(*_SEATING)), "doc_id")
+        schema = ", ".join([*(f"{name} bigint" for name in _SEATING), "shingles binary"])
+        sets = stage(map_batches(wanted, partial(_set_batch, similarity), schema))
+        within = stage(_verified_links(_block_cells(sets), similarity))
+        across = _verified_links(_cells_across_blocks(suspects, within, sets, similarity, stage), similarity)
         components = connected_components(within.union(across).toDF("a", "b"))
 
-        members = join_on(sketches.where(linkable).drop("sketch"), classes, ["digest"])
-        grouped = with_component(members, "representative", components, "component_id")
-        alone = sketches.where(~linkable).withColumn("component_id", F.col("doc_id"))
+        members = join_on(digests.where(linkable), classes.selectExpr("digest", "doc_id as leader"), ["digest"])
+        grouped = with_component(members, "leader", components, "component_id")
+        alone = digests.where(~linkable).withColumn("component_id", F.col("doc_id"))
         columns = ["doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept")]
         return materialize(grouped.select(*columns).union(alone.select(*columns)))
 
@@ -86,7 +90,8 @@ def _list_entries(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The inverted lists, as one row for each `value` and document in its list.
 
     If two sketches share m values, the rarest of those is not among the m - 1 commonest of either sketch,
-    so these are left out. The commoner a document's values, the lower its `oddness`.
+    so these are left out. `remaining` counts the document's values from this one on. The commoner they all
+    are, the lower its `oddness`.
     """
     retained = sketches.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     shared = retained.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
@@ -101,7 +106,9 @@ def _list_entries(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     overlaps = np.minimum(similarity.least_overlap[: similarity.k + 1], similarity.least_overlap[similarity.k])
     needed = F.get(F.lit(overlaps.tolist()), F.least("n_shingles", F.lit(similarity.k)).cast("int"))
     indexed = F.slice("rarest_first", 1, F.greatest(F.size("rarest_first") - needed + 1, F.lit(0)))
-    return documents.select("doc_id", "n_shingles", "oddness", F.explode(indexed).alias("value"))
+    entries = documents.select("*", F.posexplode(indexed).alias("place", "value"))
+    remaining = (F.size("rarest_first") - F.col("place")).alias("remaining")
+    return entries.select("doc_id", "n_shingles", "oddness", "value", remaining)
 
 
 def _homes(entries: DataFrame) -> DataFrame:
@@ -109,25 +116,29 @@ def _homes(entries: DataFrame) -> DataFrame:
     leader = F.min(F.struct("oddness", "doc_id")).alias("leader")
     leaders = entries.groupBy("value").agg(leader, F.count("*").alias("n"))
     led = join_on(entries, leaders.where(F.col("n") > 1), ["value"]).groupBy("doc_id", "n_shingles")
-    return led.agg(F.min("leader")["doc_id"].alias("home"), F.collect_list("value").alias("lists"))
+    lists = F.collect_list(F.struct("value", "remaining")).alias("lists")
+    return led.agg(F.min("leader")["doc_id"].alias("home"), lists)
 
 
 def _blocks(homes: DataFrame) -> DataFrame:
-    """Deal the documents of each home out to as many blocks as they fill."""
+    """Deal the documents of each home out to as many blocks as they fill, and tell the home how many it hosts."""
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
     sizes = homes.groupBy("home").agg(F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("parts"))
     block = F.xxhash64("home", _dealt(F.col("parts"))).alias("block")
-    return join_on(homes, sizes, ["home"]).select("doc_id", "home", block, "lists")
+    placed = join_on(homes, sizes, ["home"]).select("doc_id", block, "lists")
+    return placed.join(sizes.toDF("doc_id", "hosted_parts"), "doc_id", "left")
 
 
 def _dealt(parts: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), parts)
 
 
-def _block_cells(suspects: DataFrame) -> DataFrame:
+def _block_cells(sets: DataFrame) -> DataFrame:
     """Each block as a cell, with its home as the host, through which the blocks of one home are connected."""
-    seats = suspects.select("block", "home", F.explode(F.array("doc_id", "home")).alias("doc_id"))
-    return seats.select(F.col("block").alias("cell"), "doc_id", (F.col("doc_id") == F.col("home")).alias("is_host"))
+    parts = F.sequence(F.lit(0), F.col("hosted_parts") - 1)
+    hosting = sets.withColumn("hosted", F.coalesce(F.transform(parts, lambda n: F.xxhash64("doc_id", n)), F.array()))
+    seats = hosting.select("*", F.posexplode(F.array_union("hosted", F.array("block"))).alias("place", "cell"))
+    return seats.withColumn("is_host", F.col("place") < or_zero("hosted_parts"))
 
 
 def _cells_across_blocks(
@@ -135,7 +146,7 @@ def _cells_across_blocks(
 ) -> DataFrame:
     """The documents with a candidate in another block that `links` don't connect them to, by pair of blocks."""
     rooted = suspects.join(links, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    entries = rooted.select("doc_id", "block", "root", F.explode("lists").alias("value"))
+    entries = rooted.select("doc_id", "block", "root", F.inline("lists"))
     groups = entries.groupBy("value", "root").agg(
         F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high")
     )
@@ -154,17 +165,17 @@ def _cells_across_blocks(
     sketches = sets.select("doc_id", F.substring("shingles", 1, 8 * similarity.k).alias("shingles"))
     tiles = (
         join_on(unsettled, sketches, ["doc_id"])
-        .select("value", "doc_id", "block", "root", "shingles", part.alias("part"), F.explode(partners).alias("other"))
+        .select("*", part.alias("part"), F.explode(partners).alias("other"))
         .withColumns({"left": F.least("part", "other"), "right": F.greatest("part", "other")})
     )
     estimate = partial(_estimate_tile, similarity)
-    seats = map_groups(tiles, ["value", "left", "right"], estimate, "cell bigint, doc_id bigint")
-    return seats.withColumn("is_host", F.lit(False))
+    seats = stage(map_groups(tiles, ["value", "left", "right"], estimate, "cell bigint, doc_id bigint").distinct())
+    return join_on(sets, broadcast_if_short(seats), ["doc_id"]).withColumn("is_host", F.lit(False))
 
 
-def _verified_links(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified_links(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Link each document to the `root` of its verified group in each cell: the host, or else the smallest id."""
-    cells = join_on(seats.distinct(), sets, ["doc_id"])
+    cells = seats.select("cell", "doc_id", "is_host", "shingles")
     return map_groups(cells, ["cell"], partial(_verify_cell, similarity), "doc_id bigint, root bigint")
 
 
@@ -186,7 +197,7 @@ def _sketch_batch(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[pa.
 def _set_batch(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batch["text"]):
         shingles = [values.tobytes() for values in similarity.shingle_sets(chunk)]
-        yield pa.record_batch({"doc_id": batch["doc_id"][chunk.rows], "shingles": shingles})
+        yield batch.select(_SEATING)[chunk.rows].append_column("shingles", pa.array(shingles))
 
 
 def _sets_of(rows: pa.Table) -> list[np.ndarray]:
@@ -199,8 +210,10 @@ def _estimate_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     blocks, block_number = np.unique(block, return_inverse=True)
     visits = np.zeros((len(ids), len(blocks)), bool)
     if len(left) and len(right):
-        sketches = _sets_of(tile)
-        alike = similarity.estimated_alike([sketches[i] for i in left], [sketches[i] for i in right])
+        sketches, remaining = _sets_of(tile), tile["remaining"].to_numpy()
+        # A pair that shares more than remains from this value on has met in the list of a rarer one.
+        most = np.minimum.outer(remaining[left], remaining[right])
+        alike = similarity.estimated_alike([sketches[i] for i in left], [sketches[i] for i in right], most)
         a, b = np.nonzero(alike & (root[left, None] != root[right]) & (block[left, None] != block[right]))
         visits[left[a], block_number[right[b]]] = visits[right[b], block_number[left[a]]] = True
     visitor, visited = np.nonzero(visits)

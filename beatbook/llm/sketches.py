@@ -63,8 +63,10 @@ class Similarity:
             fresh[1:] = values[1:] != values[:-1]
             yield values[fresh]
 
-    def estimated_alike(self, left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
-        """Which pairs of sets pass on their sketches alone, as a matrix.
+    def estimated_alike(
+        self, left: Sequence[np.ndarray], right: Sequence[np.ndarray], most_shared: np.ndarray | float = np.inf
+    ) -> np.ndarray:
+        """Which pairs of sets pass on their sketches alone, sharing `most_shared` values at most, as a matrix.
 
         Up to the lower of two sketches' largest values, both sets are known in full. Those values are a
         sketch of the union, and the share of them that is in both sets estimates the similarity.
@@ -72,7 +74,7 @@ class Similarity:
         left, right = ([values[: self.k] for values in side] for side in (left, right))
         shared = _overlaps(left, right)
         union = self._counts_within(left, right) + self._counts_within(right, left).T - shared
-        return shared >= self.least_overlap[union]
+        return (shared >= self.least_overlap[union]) & (shared <= most_shared)
 
     def truly_alike(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """Which pairs of whole sets reach the threshold, in exact integer arithmetic, as a matrix."""
