@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -160,13 +161,14 @@ def test_best_sellers_are_offered_when_the_clusters_show_no_gain(spark):
 
 
 def test_the_latest_purchases_shape_the_final_suggestions(spark):
-    def bought(customers, skus, day):
-        return [entry(customer=customer, sku=sku, checkin=f"{day}/2024 9:00") for customer in customers for sku in skus]
-
-    sold = bought(range(40), "abc", "1/5") + bought(range(100, 120), "xyz", "1/5")
-    sold += bought(range(120, 130), "xy", "1/5") + bought(range(120, 130), "z", "2/27") + bought([999], "xy", "2/27")
-    offers = sku_recommendations(entries_frame(spark, sold), CUTOFF, n=1)
-    assert [row.sku_name for row in offers.where("customer_id = 999").collect()] == ["z"]
+    random, tastes, sold = Random(1), ["abcdef", "abcdef", "uvwxyz"], []
+    for customer in range(450):
+        days = zip(random.sample(tastes[customer % 3], 4), ["1/5", "1/5", "1/5", "2/27"])
+        sold += [entry(customer=customer, sku=sku, checkin=f"{day}/2024 9:00") for sku, day in days]
+    newcomers = {998: "abc", 999: "xyz"}
+    sold += [entry(customer=new, sku=sku, checkin="2/27/2024 9:00") for new, skus in newcomers.items() for sku in skus]
+    offers = dict(rows(sku_recommendations(entries_frame(spark, sold), CUTOFF, n=1).select("customer_id", "sku_name")))
+    assert offers[998] in "def" and offers[999] in "uvw"
 
 
 def test_customers_who_never_lapsed_get_the_observed_rate(spark):
