@@ -1,6 +1,7 @@
 """Customers who buy much the same range of SKUs, found by MinHash and then checked exactly."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from beatbook.operators.skew import join_on, tiled_join, top_per_group
 from beatbook.sources.storage import materialize
 
 # A bucket with more customers than this is crowded. The choice affects the cost, not the recall.
-CROWD = 200
+CROWD = 32
+# A part of a crowd is split again if a customer has this many mates there for each row that it would become.
+MATES_PER_CHOICE = 4
 
 # The accepted chance of missing a pair that lies right on the threshold.
 MISS = 0.01
@@ -46,7 +49,8 @@ def similar_customers(
     first_try = materialize(neighbours(join_on(in_crowds, _as_mates(few), ["bucket"])))
     served = first_try.where(F.col("rank") == n).select("customer_id")
 
-    meeting = buckets.join(crowded, "bucket", "left_anti").unionByName(_split_crowds(in_crowds, ranges, threshold))
+    split = _split_crowds(in_crowds, ranges, threshold, min_skus)
+    meeting = buckets.join(crowded, "bucket", "left_anti").unionByName(split)
     # Customers with the very same range are interchangeable as neighbours, so n + 1 of them stand for all.
     distinct = top_per_group(ranges, ["size", "skus"], ["customer_id"], n + 1).select("customer_id")
     seekers = meeting.join(served, "customer_id", "left_anti")
@@ -68,16 +72,29 @@ def banding(customers: int, threshold: float, miss: float = MISS) -> tuple[int,
     return (math.ceil(math.log(miss) / math.log(1 - meet)) if meet < 1 else 1), width
 
 
-def _split_crowds(in_crowds: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:
-    """Split each crowded bucket by its customers' rarer SKUs, which separates no neighbours.
+def _split_crowds(in_crowds: DataFrame, ranges: DataFrame, threshold: float, min_skus: int) -> DataFrame:
+    """Split each crowded bucket by the rarest SKU that two customers could share, then by the next, and so on.
 
-    A crowd forms around best sellers. Neighbours share at least `threshold` of either's range, so the rarest
-    SKU that they share has that many, less one, of better selling ones ahead of it in both.
+    That separates no neighbours. They share at least `threshold` of either's range, so the rarest SKU that they
+    share has that many, less one, of better selling ones ahead of it in both. Splitting multiplies the rows, so
+    it goes on only where a part still has far more pairs than it would get rows.
     """
-    shared = F.greatest(F.ceil(F.col("size") * threshold - 1e-9), F.lit(1)).cast("int")
-    rarer = ranges.select("customer_id", F.slice("skus", shared, F.size("skus")).alias("rarer"))
-    listed = in_crowds.join(rarer, "customer_id").withColumn("sku", F.explode("rarer"))
-    return listed.withColumn("bucket", F.xxhash64("bucket", "sku")).drop("rarer", "sku")
+    listed = in_crowds.join(ranges.select("customer_id", "skus"), "customer_id")
+    rows, parts = _by_next_sku(listed.withColumn("to_share", F.ceil(F.col("size") * threshold - 1e-9))), []
+    for _ in range(math.ceil(min_skus * threshold - 1e-9) - 1):
+        rows, choices = materialize(rows), F.size("skus") - F.col("to_share") + 1
+        sizes = rows.groupBy("bucket").agg((F.count("*") > MATES_PER_CHOICE * F.avg(choices)).alias("crowded"))
+        crowded = materialize(sizes.where("crowded"))
+        parts.append(rows.join(crowded, "bucket", "left_anti"))
+        rows = _by_next_sku(rows.join(crowded, "bucket", "left_semi"))
+    return reduce(lambda some, more: some.unionByName(more), parts, rows).select(*in_crowds.columns)
+
+
+def _by_next_sku(rows: DataFrame) -> DataFrame:
+    """Add to the bucket's key each of the `skus` that leaves enough better sellers `to_share`, and keep only those."""
+    chosen = rows.select("*", F.posexplode("skus").alias("ahead", "sku")).withColumn("to_share", F.col("to_share") - 1)
+    narrowed = {"bucket": F.xxhash64("bucket", "sku"), "skus": F.slice("skus", 1, F.col("ahead"))}
+    return chosen.where(F.col("ahead") >= F.col("to_share")).withColumns(narrowed).drop("ahead", "sku")
 
 
 def _ranges(entries: DataFrame, threshold: float, min_skus: int) -> DataFrame:
