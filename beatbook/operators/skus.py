@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import or_zero, ratio
 from beatbook.functions.sku_names import is_offer, product_of, unit_size
-from beatbook.functions.text import fold
 from beatbook.functions.times import month_of, of_previous_month, week_of
 from beatbook.operators.entries import dated, having, is_sold, sales
 from beatbook.operators.skew import accumulate, join_on
