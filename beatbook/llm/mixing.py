@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.llm.runtime import has_repeats
 from beatbook.llm.words import WORD_PATTERN
 from beatbook.operators.skew import accumulate, broadcast_if_short, join_on, number_rows
 from beatbook.sources.storage import workspace
@@ -45,8 +46,9 @@ def mix_sources(
     """The mix itself: each document, with all its columns, as many times as `plan_mix` takes it."""
     taken = _plan(docs, weights, budget, max_epochs, seed).where(F.col("copies") > 0).select(*_DOCUMENT, "copies")
     rows = docs.select("doc_id", "source", _text_hash(), F.struct("*").alias("row"))
-    # One struct key lets the join use the shuffle that dropped repeated rows, and it matches nulls.
-    chosen = _keyed(rows).dropDuplicates(["key"]).join(_keyed(taken), "key")
+    if has_repeats(docs, "doc_id"):
+        rows = rows.dropDuplicates(_DOCUMENT)
+    chosen = join_on(rows, taken, _DOCUMENT)
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -54,10 +56,6 @@ def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("key", F.struct(*_DOCUMENT)).drop(*_DOCUMENT)
-
-
 def _plan(docs: DataFrame, weights: Weights, budget: float, max_epochs: float, seed: int) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_epochs) < 0:

@@ -72,13 +72,18 @@ def stepwise(spark: SparkSession) -> Iterator[Stage]:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def has_repeats(rows: DataFrame, key: str) -> bool:
+    """Whether any value of the key, null included, comes twice. Only that column is read."""
+    return not rows.select(key).groupBy(key).count().where(F.col("count") > 1).isEmpty()
+
+
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Of rows that share an id, keep the one with the greatest `content`. Rows without an id all stay.
 
-    Only the id column is read to learn whether any repeats, so a sound table is not shuffled.
+    A table without such rows is returned as it is, unshuffled.
     """
     named = rows.where(F.col(key).isNotNull())
-    if named.select(key).groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    if not has_repeats(named, key):
         return rows
     wrapped = named.select(key, F.struct("*").alias("row"))
     chosen = top_per_group(wrapped, [key], [F.col("row")[content].desc_nulls_last()], 1)
