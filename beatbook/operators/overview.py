@@ -1,5 +1,8 @@
 """Totals over the whole data set: exact, or estimated from small summaries that can be merged."""
 
+from functools import cache, reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,23 +31,32 @@ def dataset_overview(entries: DataFrame) -> DataFrame:
 def sales_cube(entries: DataFrame) -> DataFrame:
     """Totals and exact customer counts for every subset of month, rep and SKU.
 
-    The `by_*` flags tell a dimension that is summed over from one whose value is null.
+    The `by_*` flags tell a dimension that is summed over from one whose value is null. The entries are read
+    and shuffled once; each coarser subset is summed, still by customer, from one with a dimension more.
     """
     dimensions = {"by_month": "month", "by_rep": "sales_rep_id", "by_sku": "sku_name"}
-    figures = {
-        "entries": F.count("*"),
-        "quantity": F.sum("unit_sold"),
-        "value": F.sum("total_value_sold"),
-        "customers": F.count_distinct("customer_id"),
-    }
-    flags = {flag: F.grouping(column) == 0 for flag, column in dimensions.items()}
-    return (
-        with_times(entries)
-        .withColumn("month", month_of("date"))
-        .cube(*dimensions.values())
-        .agg(*(column.alias(name) for name, column in (flags | figures).items()))
-        .select(*flags, *dimensions.values(), *figures)
-    )
+    amounts = {"entries": F.lit(1), "quantity": F.col("unit_sold"), "value": F.col("total_value_sold")}
+    sums = [F.sum(name).alias(name) for name in amounts]
+    facts = with_times(entries).withColumns(amounts | {"month": month_of("date")})
+
+    @cache
+    def by_customer(subset: frozenset[str]) -> DataFrame:
+        # A customer has few reps, more months and many SKUs, so this order finds the smallest finer table.
+        missing = [name for name in ("sales_rep_id", "month", "sku_name") if name not in subset]
+        finer = by_customer(subset | {missing[0]}) if missing else facts
+        return finer.groupBy(*sorted(subset), "customer_id").agg(*sums)
+
+    def totals(subset: tuple[str, ...]) -> DataFrame:
+        groups = by_customer(frozenset(subset)).groupBy(*subset).agg(*sums, F.count("customer_id").alias("customers"))
+        return groups.where(F.col("entries") > 0).select(
+            *(F.lit(name in subset).alias(flag) for flag, name in dimensions.items()),
+            *(name if name in subset else F.lit(None).alias(name) for name in dimensions.values()),
+            *amounts,
+            "customers",
+        )
+
+    subsets = (subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions.values(), size))
+    return reduce(lambda some, more: some.union(more), map(totals, subsets))
 
 
 def daily_sketches(entries: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The skew-safe building blocks against brute force, with one group holding half of the rows."""
 
+import re
 from itertools import groupby
 from random import Random
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from beatbook.operators import skew
 from beatbook.operators.daily import rep_daily_ledger
+from beatbook.operators.overview import sales_cube
 from beatbook.operators.skew import accumulate, join_on, number_rows, tiled_join, top_per_group
+from beatbook.sources.tables import read_entries
 from tests.support import entries_frame, entry, frame, rows, settings
 
 COLUMNS = {"id": "bigint", "team": "string", "amount": "bigint"}
@@ -57,6 +60,16 @@ def test_one_busy_minute_is_spread_over_tasks(scattered):
     assert largest_share(ledger) < 0.3
 
 
+def test_the_cube_reads_the_entries_once_and_never_multiplies_them(spark, awkward_dir):
+    cube = sales_cube(read_entries(spark, awkward_dir))
+    assert len({row[:3] for row in rows(cube)}) == 8
+    plan = cube._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    # A reused shuffle is printed again, under the same id.
+    shuffles_of_entries = re.findall(r"hashpartitioning\(month#\d+, sales_rep_id#\w+, sku_name#\d+, customer_id.*", plan)
+    assert "Expand" not in plan
+    assert len({shuffle.rpartition("plan_id=")[2] for shuffle in shuffles_of_entries}) == 1
+
+
 def test_top_rows_are_cut_before_the_shuffle(scattered, records, capsys):
     top = top_per_group(frame(scattered, records, COLUMNS), ["team"], [F.desc("id")], 2)
     assert [i for i, team, *_ in rows(top) if team == "hot"] == [i for i, t, _ in records if t == "hot"][:-3:-1]
