@@ -75,9 +75,13 @@ class WorkSessions(StreamJob):
         nearby = stored.join(reach, "sales_rep_id").where(
             (F.col("last_checkin") >= F.col("from")) & (F.col("first_checkin") <= F.col("to"))
         )
+        # Minutes are chained within their day first, so that only a few stretches per day meet in a rep's task.
+        minutes = new.select(*REP_DAY, time.alias("start"), time.alias("end")).distinct()
         intervals = (
-            new.select("sales_rep_id", time.alias("start"), time.alias("end"), F.lit(True).alias("is_new"))
-            .distinct()
+            chain_intervals(minutes, REP_DAY, self.gap)
+            .groupBy(*REP_DAY, "chain")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .select("sales_rep_id", "start", "end", F.lit(True).alias("is_new"))
             .union(nearby.select("sales_rep_id", "first_checkin", "last_checkin", F.lit(False)))
         )
         return (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.amounts import with_plain_numbers
 from beatbook.functions.times import format_time
 from beatbook.jobs import sync
+from beatbook.operators.visits import chain_intervals
 from beatbook.plans import loading, streams
 from beatbook.schema import RECORDED_ENTRY, TABLES, UPDATE
 from beatbook.sources import stored_table
@@ -219,3 +220,18 @@ def test_a_check_in_extends_a_session_that_began_days_before(spark, tmp_path):
     *shift, last = numbered([entry(checkin=time) for time in hours])
     job = feed(WorkSessions(spark, str(tmp_path / "job")), tmp_path / "in", "visit_entries", [shift, [last]])
     assert [row.entries for row in job.read().collect()] == [81]
+
+
+def test_a_busy_login_is_chained_by_day_before_its_days_meet(spark, tmp_path, monkeypatch):
+    largest_groups = []
+
+    def measuring(intervals, by, slack):
+        largest_groups.append(max(count for *_, count in rows(intervals.groupBy(*by).count())))
+        return chain_intervals(intervals, by, slack)
+
+    monkeypatch.setattr("beatbook.streaming.work_sessions.chain_intervals", measuring)
+    times = [clock(datetime(2024, 3, 1) + timedelta(minutes=30 * step)) for step in range(5 * 48)]
+    batch = numbered([entry(checkin=time) for time in times])
+    job = feed(WorkSessions(spark, str(tmp_path / "job")), tmp_path / "in", "visit_entries", [batch])
+    assert [row.entries for row in job.read().collect()] == [240]
+    assert max(largest_groups) == 48
