@@ -156,9 +156,10 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
             raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
-        if self.has(label):
+        earlier = self._commits()
+        if any(commit.label == label for commit in earlier):
             return
-        commit = _Commit(f"{len(self._commits()):010d}", kind, uuid4().hex[:8], label)
+        commit = _Commit(f"{len(earlier):010d}", kind, uuid4().hex[:8], label)
         by_key = [self.range_column] if self.range_column else []
         if self.date_column:
             date = F.col(self.date_column).cast("date")
