@@ -1,29 +1,34 @@
-"""Customers who buy much the same range of SKUs, found by MinHash and then checked exactly."""
+"""Customers who buy much the same range of SKUs, met by a rare SKU or by MinHash and then checked exactly."""
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import ratio
 from beatbook.operators.baskets import sku_codes
 from beatbook.operators.entries import having, sales
-from beatbook.operators.skew import join_on, tiled_join, top_per_group
-from beatbook.sources.storage import materialize
+from beatbook.operators.skew import broadcast_if_short, join_on, tiled_join, top_per_group
+from beatbook.sources.storage import Stage, materialize, workspace
 
-# A bucket with more customers than this is crowded. The choice affects the cost, not the recall.
+# A block with more customers than this is crowded. The choice affects the cost, not the recall.
 CROWD = 32
-# A part of a crowd is split again if a customer has this many mates there for each row that it would become.
-MATES_PER_CHOICE = 4
 
-# The accepted chance of missing a pair that lies right on the threshold.
+# Two ranges that both have more SKUs than this meet by MinHash, as fingerprints tell them apart ever less well.
+WIDE = 96
+# The accepted chance of missing a pair of wide ranges that lies right on the threshold.
 MISS = 0.01
 
 MIN_BAND_WIDTH, MAX_BAND_WIDTH = 3, 6
 MINIMA_PER_ROW = 32
 BUCKETS_PER_TASK = 5_000_000
+BLOCK_MEMBERS = 256
+# Most blocks are far from full and most pairs of them are ruled out whole, so their tiles can be larger than usual.
+TILE_SCALE = 4
 _FINGERPRINTS = ("bits_0", "bits_1", "bits_2", "bits_3")
+_PLACE = ("bucket", "size", "rarer")
 
 
 def similar_customers(
@@ -31,32 +36,30 @@ def similar_customers(
 ) -> DataFrame:
     """Up to n neighbours per customer whose ranges have a Jaccard similarity of at least `threshold`.
 
-    Every row is exact. A neighbour is missed only if the two share no bucket, which for a pair right on the
-    threshold has the chance `miss`, and for a closer pair far less. Customers in crowded buckets try a few of
-    their bucket mates first, which is enough when the crowd really is alike. Whoever is still short of n
-    then meets every bucket mate that could be a neighbour.
+    Every row is exact. A neighbour is missed only if both ranges are wide and share no MinHash bucket, which for
+    a pair right on the threshold has the chance `miss`, and for a closer pair far less. Customers in crowds try
+    a few of their bucket mates first, which is enough when the crowd really is alike. Whoever is still short of
+    n then meets every bucket mate that could be a neighbour.
+
+    Bucket mates are compared in blocks, inside the tasks. Only pairs that pass are ever shuffled.
     """
-    ranges = _ranges(entries, threshold, min_skus)
-    buckets = _buckets(ranges, threshold, miss)
+    with workspace(entries.sparkSession) as stage:
+        ranges = stage(_ranges(entries, threshold, min_skus))
+        buckets = stage(_sku_buckets(ranges, threshold).unionByName(_minhash_buckets(ranges, threshold, miss)))
 
-    def neighbours(pairs: DataFrame) -> DataFrame:
-        found = _verified(_candidates(pairs, threshold), ranges, threshold)
-        return top_per_group(found, ["customer_id"], [F.desc("similarity"), "neighbour_id"], n)
+        def closest(found: DataFrame) -> DataFrame:
+            return top_per_group(found, ["customer_id"], [F.desc("similarity"), "neighbour_id"], n)
 
-    crowded = materialize(buckets.groupBy("bucket").count().where(F.col("count") > crowd))
-    in_crowds = buckets.join(crowded, "bucket", "left_semi")
-    few = top_per_group(in_crowds, ["bucket"], [F.xxhash64("customer_id"), "customer_id"], n + 1).drop("rank")
-    first_try = materialize(neighbours(join_on(in_crowds, _as_mates(few), ["bucket"])))
-    served = first_try.where(F.col("rank") == n).select("customer_id")
+        in_crowds = _within_crowds(_blocks(buckets, _PLACE, stage), threshold, crowd)
+        first_try = stage(closest(_verified(in_crowds, ranges, threshold)))
+        served = first_try.where(F.col("rank") == n).select("customer_id")
 
-    split = _split_crowds(in_crowds, ranges, threshold, min_skus)
-    meeting = buckets.join(crowded, "bucket", "left_anti").unionByName(split)
-    # Customers with the very same range are interchangeable as neighbours, so n + 1 of them stand for all.
-    distinct = top_per_group(ranges, ["size", "skus"], ["customer_id"], n + 1).select("customer_id")
-    seekers = meeting.join(served, "customer_id", "left_anti")
-    mates = _as_mates(meeting.join(distinct, "customer_id", "left_semi"))
-    second_try = neighbours(tiled_join(seekers, mates, "bucket", "customer_id", "neighbour_id"))
-    return first_try.join(served, "customer_id", "left_semi").unionByName(second_try).drop("rank")
+        roles = broadcast_if_short(stage(_lesser_roles(ranges, served, n)))
+        meeting = buckets.join(roles, "customer_id", "left").fillna(True, ["seeks", "offers"]).where("seeks or offers")
+        blocks = stage(_blocks(meeting, [*_PLACE, "seeks", "offers"], stage))
+        found = _both_ways(_verified(_across_blocks(blocks, threshold), ranges, threshold))
+        second_try = closest(found.join(served, "customer_id", "left_anti"))
+        return materialize(first_try.join(served, "customer_id", "left_semi").unionByName(second_try).drop("rank"))
 
 
 def banding(customers: int, threshold: float, miss: float = MISS) -> tuple[int, int]:
@@ -72,89 +75,150 @@ def banding(customers: int, threshold: float, miss: float = MISS) -> tuple[int,
     return (math.ceil(math.log(miss) / math.log(1 - meet)) if meet < 1 else 1), width
 
 
-def _split_crowds(in_crowds: DataFrame, ranges: DataFrame, threshold: float, min_skus: int) -> DataFrame:
-    """Split each crowded bucket by the rarest SKU that two customers could share, then by the next, and so on.
+def _ranges(entries: DataFrame, threshold: float, min_skus: int) -> DataFrame:
+    """Each customer's range: its `size`, and the codes and hashes of its SKUs from the best seller to the rarest.
 
-    That separates no neighbours. They share at least `threshold` of either's range, so the rarest SKU that they
-    share has that many, less one, of better selling ones ahead of it in both. Splitting multiplies the rows, so
-    it goes on only where a part still has far more pairs than it would get rows.
+    A SKU that was sold only once can't be shared, so it counts towards the size but isn't listed.
     """
-    listed = in_crowds.join(ranges.select("customer_id", "skus"), "customer_id")
-    rows, parts = _by_next_sku(listed.withColumn("to_share", F.ceil(F.col("size") * threshold - 1e-9))), []
-    for _ in range(math.ceil(min_skus * threshold - 1e-9) - 1):
-        rows, choices = materialize(rows), F.size("skus") - F.col("to_share") + 1
-        sizes = rows.groupBy("bucket").agg((F.count("*") > MATES_PER_CHOICE * F.avg(choices)).alias("crowded"))
-        crowded = materialize(sizes.where("crowded"))
-        parts.append(rows.join(crowded, "bucket", "left_anti"))
-        rows = _by_next_sku(rows.join(crowded, "bucket", "left_semi"))
-    return reduce(lambda some, more: some.unionByName(more), parts, rows).select(*in_crowds.columns)
+    bought = sales(having(entries, "customer_id")).select("customer_id", "sku_name").distinct()
+    coded = bought.join(sku_codes(entries, 2), "sku_name", "left")
+    # Codes depend on partitioning; hashes of the names give the same buckets on every run.
+    listed = F.when(F.col("sku").isNotNull(), F.struct("sku", F.xxhash64("sku_name").alias("hash")))
+    return (
+        coded.groupBy("customer_id")
+        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list(listed)).alias("listed"))
+        .select("customer_id", "size", F.col("listed.sku").alias("skus"), F.col("listed.hash").alias("hashes"))
+        .where((F.col("size") >= min_skus) & (F.size("skus") / F.col("size") >= threshold))
+    )
 
 
-def _by_next_sku(rows: DataFrame) -> DataFrame:
-    """Add to the bucket's key each of the `skus` that leaves enough better sellers `to_share`, and keep only those."""
-    chosen = rows.select("*", F.posexplode("skus").alias("ahead", "sku")).withColumn("to_share", F.col("to_share") - 1)
-    narrowed = {"bucket": F.xxhash64("bucket", "sku"), "skus": F.slice("skus", 1, F.col("ahead"))}
-    return chosen.where(F.col("ahead") >= F.col("to_share")).withColumns(narrowed).drop("ahead", "sku")
+def _fingerprints() -> dict[str, Column]:
+    """Aggregates that set one of 256 bits for each `hash`."""
+    bit, word = F.expr("shiftleft(1L, cast(hash & 63 as int))"), F.shiftrightunsigned("hash", 62)
+    return {name: F.bit_or(F.when(word == i, bit).otherwise(0)) for i, name in enumerate(_FINGERPRINTS)}
 
 
-def _ranges(entries: DataFrame, threshold: float, min_skus: int) -> DataFrame:
-    """Each customer's range: its `size`, the codes of its SKUs, and a 256-bit fingerprint of them.
+def _sku_buckets(ranges: DataFrame, threshold: float) -> DataFrame:
+    """One row per customer and SKU that could be the rarest it shares with a neighbour, keyed by that SKU.
 
-    A SKU that was sold only once can't be shared, so it counts towards the size but isn't listed.
+    Neighbours share at least `threshold` of either's range, so the rarest SKU that they share has that many,
+    less one, of better selling ones ahead of it in both. The `rarer` SKUs are then unshared, and the fingerprint
+    covers only the others.
     """
-    bought = sales(having(entries, "customer_id")).select("customer_id", "sku_name").distinct()
-    hashed = bought.join(sku_codes(entries, 2), "sku_name", "left").withColumn("hash", F.xxhash64("sku_name"))
-    bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
-    word = F.shiftrightunsigned("hash", 62)
-    ranges = hashed.groupBy("customer_id").agg(
-        F.count("*").alias("size"),
-        F.sort_array(F.collect_list("sku")).alias("skus"),
-        # Codes depend on partitioning; hashes of the names give the same buckets on every run.
-        F.collect_list(F.when(F.col("sku").isNotNull(), F.col("hash"))).alias("hashes"),
-        *(F.bit_or(F.when(word == i, bit).otherwise(0)).alias(name) for i, name in enumerate(_FINGERPRINTS)),
+    so_far = Window.partitionBy("customer_id").orderBy("ahead").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranges.where(F.col("size") * threshold <= WIDE + 1e-9)
+        .select("customer_id", "size", "hashes", F.posexplode("skus").alias("ahead", "bucket"))
+        .select("customer_id", "size", "ahead", "bucket", F.get("hashes", "ahead").alias("hash"))
+        .withColumns({name: bits.over(so_far) for name, bits in _fingerprints().items()})
+        .where(F.col("ahead") + 1 >= F.col("size") * threshold - 1e-9)
+        .withColumn("rarer", F.col("size") - F.col("ahead") - 1)
+        .select(*_PLACE, "customer_id", *_FINGERPRINTS)
     )
-    return materialize(ranges.where((F.col("size") >= min_skus) & (F.size("skus") / F.col("size") >= threshold)))
 
 
-def _buckets(ranges: DataFrame, threshold: float, miss: float) -> DataFrame:
-    """One row per customer and band, keyed by the band's MinHash values.
+def _minhash_buckets(ranges: DataFrame, threshold: float, miss: float) -> DataFrame:
+    """One row per wide range and band, keyed by the band's MinHash values. Unlike SKU codes, the keys are negative.
 
     The minima are aggregates, several bands' worth per row, because aggregates are compiled and array
     functions are not. Partitioning by customer first lets that happen without shuffling the minima.
     """
-    customers = ranges.count()
+    wide = ranges.where(F.col("size") > WIDE)
+    customers = wide.count()
     bands, width = banding(customers, threshold, miss)
     tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, customers * bands // BUCKETS_PER_TASK)
     per_row = MINIMA_PER_ROW // width
-    customer = ["customer_id", "size", *_FINGERPRINTS]
     keys = (
-        f"xxhash64({', '.join(f'min(xxhash64(draw, {band * width + i}))' for i in range(width))})"
+        f"xxhash64({', '.join(f'min(xxhash64(draw, {band * width + i}))' for i in range(width))}) | shiftleft(1L, 63)"
         for band in range(per_row)
     )
-    return materialize(
-        ranges.repartition(tasks, "customer_id")
-        .withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / per_row)))))
-        .withColumn("sku", F.explode("hashes"))
-        .withColumn("draw", F.xxhash64("sku", "block"))
-        .groupBy(*customer, "block")
-        .agg(F.array(*map(F.expr, keys)).alias("buckets"))
-        .select(F.explode("buckets").alias("bucket"), *customer)
+    fingerprints = (bits.alias(name) for name, bits in _fingerprints().items())
+    return (
+        wide.repartition(tasks, "customer_id")
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / per_row)))))
+        .withColumn("hash", F.explode("hashes"))
+        .withColumn("draw", F.xxhash64("hash", "turn"))
+        .groupBy("customer_id", "size", "turn")
+        .agg(F.array(*map(F.expr, keys)).alias("buckets"), *fingerprints)
+        .withColumns({"bucket": F.explode("buckets"), "rarer": F.lit(0)})
+        .select(*_PLACE, "customer_id", *_FINGERPRINTS)
+    )
+
+
+def _lesser_roles(ranges: DataFrame, served: DataFrame, n: int) -> DataFrame:
+    """Each customer that no longer `seeks` neighbours, or that never `offers` itself as one."""
+    # Customers with the very same range are interchangeable as neighbours, so n + 1 of them stand for all.
+    distinct = top_per_group(ranges.drop("hashes"), ["size", "skus"], ["customer_id"], n + 1)
+    return (
+        ranges.select("customer_id")
+        .join(served.withColumn("seeks", F.lit(False)), "customer_id", "left")
+        .join(distinct.select("customer_id", F.lit(True).alias("offers")), "customer_id", "left")
+        .fillna({"seeks": True, "offers": False})
+        .where("not (seeks and offers)")
+    )
+
+
+def _blocks(buckets: DataFrame, by: Sequence[str], stage: Stage) -> DataFrame:
+    """The customers that agree on `by`, gathered as the `members` of blocks of about BLOCK_MEMBERS at most."""
+    parts = buckets.groupBy(*by).agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("parts"))
+    divided = broadcast_if_short(stage(parts.where(F.col("parts") > 1)))
+    return (
+        join_on(buckets, divided, by, "left")
+        .groupBy(*by, F.pmod(F.xxhash64("customer_id"), F.coalesce("parts", F.lit(1))))
+        .agg(F.sort_array(F.collect_list(F.struct("customer_id", *_FINGERPRINTS))).alias("members"))
+        .select(*by, "members")
+    )
+
+
+def _within_crowds(blocks: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The candidates that each member of a crowded block finds among the block's first members."""
+    few = {"mate_size": F.col("size"), "mate_rarer": F.col("rarer"), "mate_members": F.slice("members", 1, crowd)}
+    crowded = blocks.where(F.size("members") > crowd).withColumns(few)
+    return _candidates(_with_folds(crowded), threshold).distinct()
+
+
+def _across_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of candidates of which one seeks and the other offers, once, with the lower id first."""
+    named = blocks.withColumn("block", F.col("members")[0]["customer_id"])
+    mates = named.withColumnsRenamed({name: f"mate_{name}" for name in named.columns if name != "bucket"})
+    pairs = tiled_join(named, _with_folds(mates), "bucket", "block", "mate_block", TILE_SCALE).where(
+        F.expr("block <= mate_block and (seeks and mate_offers or offers and mate_seeks)")
+        & ((F.col("bucket") < 0) | (F.least("size", "mate_size") <= WIDE))
+        & (F.expr("abs((size - rarer) - (mate_size - mate_rarer))") <= _leeway(threshold))
     )
+    ids = ("customer_id", "neighbour_id")
+    return _candidates(pairs, threshold).select(F.least(*ids), F.greatest(*ids)).toDF(*ids).distinct()
 
 
-def _as_mates(buckets: DataFrame) -> DataFrame:
-    renamed = {name: f"mate_{name}" for name in ("size", *_FINGERPRINTS)}
-    return buckets.withColumnsRenamed({"customer_id": "neighbour_id"} | renamed)
+def _leeway(threshold: float) -> Column:
+    """In how many SKUs two neighbours can differ, besides the rarer ones."""
+    unshared = F.floor((F.col("size") + F.col("mate_size")) * ((1 - threshold) / (1 + threshold)) + 1e-9)
+    return unshared - F.col("rarer") - F.col("mate_rarer")
 
 
-def _candidates(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of bucket mates, less those whose sizes or fingerprints prove them too different."""
+def _fold(member: Column) -> Column:
+    """A fingerprint folded into one word. Two folds differ in no more bits than their fingerprints."""
+    return reduce(lambda some, more: some.bitwiseXOR(more), (member[name] for name in _FINGERPRINTS))
+
+
+def _with_folds(mates: DataFrame) -> DataFrame:
+    return mates.withColumn("mate_folds", F.transform("mate_members", _fold))
+
+
+def _candidates(block_pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of two blocks' members, less those whose fingerprints prove them too different."""
+    member, mate, leeway = F.col("member"), F.get("mate_members", "position"), F.col("leeway")
     # Each bit in which the fingerprints differ stands for at least one SKU that only one of the two buys.
-    differing_bits = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"mate_{name}"))) for name in _FINGERPRINTS)
-    unshared = F.greatest(differing_bits, F.abs(F.col("size") - F.col("mate_size")))
-    both = F.col("size") + F.col("mate_size")
-    possible = (F.col("customer_id") != F.col("neighbour_id")) & ((both - unshared) / (both + unshared) >= threshold)
-    return pairs.where(possible).select("customer_id", "neighbour_id").distinct()
+    differing_bits = sum(F.bit_count(member[name].bitwiseXOR(mate[name])) for name in _FINGERPRINTS)
+    close = (differing_bits <= leeway) & (member["customer_id"] != mate["customer_id"])
+    return (
+        block_pairs.withColumn("leeway", _leeway(threshold))
+        .withColumn("member", F.explode("members"))
+        .withColumn("fold", _fold(member))
+        .select("*", F.posexplode("mate_folds").alias("position", "mate_fold"))
+        .where(F.when(F.bit_count(F.col("fold").bitwiseXOR(F.col("mate_fold"))) <= leeway, close))
+        .select(member["customer_id"].alias("customer_id"), mate["customer_id"].alias("neighbour_id"))
+    )
 
 
 def _verified(candidates: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:
@@ -168,3 +232,8 @@ def _verified(candidates: DataFrame, ranges: DataFrame, threshold: float) -> Dat
         .where(F.col("similarity") >= threshold)
         .select("customer_id", "neighbour_id", shared, "similarity")
     )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    back = F.struct(F.col("neighbour_id").alias("customer_id"), F.col("customer_id").alias("neighbour_id"))
+    return pairs.select(F.inline(F.array(F.struct("customer_id", "neighbour_id"), back)), "shared_skus", "similarity")

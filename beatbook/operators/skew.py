@@ -33,14 +33,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, scale: int = 1) -> DataFrame:
     """Every pair of a left and a right row with the same key, where a key may have many rows on both sides.
 
     Adaptive execution splits a join by its input, not by its output. Here each side of a key is dealt by its
-    id into blocks, and each pair of blocks is a join key of its own.
+    id into blocks, and each pair of blocks is a join key of its own. Blocks `scale` times as large copy each row
+    that many times less often.
     """
     sides = left.select(key, F.lit(0).alias("side")).union(right.select(key, F.lit(1)))
-    counts = (F.ceil(F.count_if(F.col("side") == side) / TILE_ROWS) for side in (0, 1))
+    counts = (F.ceil(F.count_if(F.col("side") == side) / (scale * TILE_ROWS)) for side in (0, 1))
     blocks = sides.groupBy(key).agg(F.array(*counts).alias("_blocks"))
     hot = materialize(blocks.where(F.col("_blocks")[0] * F.col("_blocks")[1] > 1))
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from beatbook.schema import ENTRY, RECORDED_ENTRY, TABLES, ddl
+from beatbook.sources import storage
 
 # No small partitions are merged and nothing is broadcast for being small.
 SCATTERED = {
@@ -139,3 +140,17 @@ def written_plans(spark):
 
     with patch.object(frames, "write", property(recording)):
         yield plans
+
+
+@contextmanager
+def scratch_rows():
+    """Yield a list that gets the number of rows of every scratch table written during the block."""
+    counts, write_and_read = [], storage._write_and_read
+
+    def counting(frame, path):
+        table = write_and_read(frame, path)
+        counts.append(table.count())
+        return table
+
+    with patch.object(storage, "_write_and_read", counting):
+        yield counts

@@ -6,12 +6,12 @@ from random import Random
 
 import pytest
 
-from beatbook.operators import skew
+from beatbook.operators import similarity, skew
 from beatbook.operators.baskets import frequent_sku_sets, sku_basket_pairs
 from beatbook.operators.similarity import banding, similar_customers
 from beatbook.plans.sql import over_entries
 from beatbook.sources.tables import read_entries
-from tests.support import entries_frame, entry, rows, run_sql
+from tests.support import entries_frame, entry, rows, run_sql, scratch_rows
 
 
 def sold(spark, sets):
@@ -69,6 +69,36 @@ def test_crowds_around_best_sellers_are_split_without_losing_neighbours(scattere
     assert_true_neighbours(rows(similar_customers(sold(scattered, sets), crowd=6)), dict(enumerate(sets)))
 
 
+def closest_five(sets, threshold=0.5):
+    expected = []
+    for customer, own in enumerate(sets):
+        pairs = [(customer, n, len(own & skus), len(own & skus) / len(own | skus)) for n, skus in enumerate(sets)]
+        close = [pair for pair in pairs if pair[1] != customer and pair[3] >= threshold]
+        expected += sorted(close, key=lambda pair: -pair[3])[:5]
+    return sorted(expected)
+
+
+def test_the_neighbour_search_stores_fewer_rows_than_it_reads(scattered):
+    random = Random(8)
+    sets = [set("abcd") | {f"sku {n}" for n in random.sample(range(120), 8)} for _ in range(400)]
+    with scratch_rows() as counts:
+        found = rows(similar_customers(sold(scattered, sets)))
+    assert sum(counts) < sum(map(len, sets))
+    assert sorted(found) == closest_five(sets)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7])
+def test_narrow_and_wide_ranges_meet_across_blocks_and_tiles(scattered, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "WIDE", 10)
+    monkeypatch.setattr(similarity, "BLOCK_MEMBERS", 3)
+    monkeypatch.setattr(skew, "TILE_ROWS", 4)
+    random = Random(9)
+    sets = [{f"sku {n}" for n in random.sample(range(26), random.randint(5, 24))} for _ in range(200)]
+    sets = [skus | {f"sold once {n}"} if n % 5 == 0 else skus for n, skus in enumerate(sets)] + [sets[1]] * 9
+    found = similar_customers(sold(scattered, sets), threshold=threshold, miss=1e-9)
+    assert sorted(rows(found)) == closest_five(sets, threshold)
+
+
 @pytest.mark.parametrize("customers", [0, 10**3, 10**6, 10**10])
 def test_banding_keeps_its_promise_at_any_size(customers):
     bands, width = banding(customers, 0.5, miss=0.01)
