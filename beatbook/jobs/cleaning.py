@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.directories import rep_directory, sku_spelling_groups
-from beatbook.operators.entries import as_recorded, with_times
+from beatbook.operators.entries import as_recorded, having, with_times
 from beatbook.operators.identity import customer_identity_groups
 from beatbook.operators.pricing import sku_price_outliers
 from beatbook.operators.quality import resubmitted_entries
-from beatbook.operators.skew import join_on
+from beatbook.operators.skew import sparse_join
 from beatbook.operators.updates import latest_updates, new_versions
 from beatbook.schema import ENTRY, ddl
 from beatbook.session import run_together
@@ -33,19 +33,23 @@ def build_clean_entries(entries: DataFrame, updates: DataFrame, out: str) -> Non
     spark = entries.sparkSession
     with workspace(spark) as stage, publishing(spark, out) as draft:
         latest = stage(latest_updates(updates))
-        untouched = as_recorded(conform_entries(entries)).join(latest, "entry_id", "left_anti")
+        untouched = _by_id(as_recorded(conform_entries(entries)), latest, "left_anti")
         current = stage(untouched.union(new_versions(latest)))
 
+        # The later steps store only ids and lookups, and lay those over this one copy of the entries.
         copies = stage(resubmitted_entries(current).select("entry_id"))
-        unified = stage(_typed(_unified(stage(current.join(copies, "entry_id", "left_anti")), stage)))
-        outliers = stage(sku_price_outliers(unified).select("entry_id"))
-
-        copied = _typed(current.join(copies, "entry_id", "left_semi")).withColumn("status", F.lit("copy"))
-        mispriced = unified.join(outliers, "entry_id", "left_semi").withColumn("status", F.lit("price_outlier"))
+        originals = _by_id(current, copies, "left_anti")
+        lookups = _lookups(originals, stage)
+        outliers = stage(sku_price_outliers(_unified(originals, *lookups)).select("entry_id"))
+
+        clean = _unified(_by_id(current, copies.union(outliers), "left_anti"), *lookups)
+        copied = _by_id(current, copies, "left_semi").withColumn("status", F.lit("copy"))
+        mispriced = _by_id(current, outliers, "left_semi").withColumn("status", F.lit("price_outlier"))
+        set_aside = copied.union(_unified(mispriced, *lookups))
         run_together(
             spark,
-            lambda: unified.join(outliers, "entry_id", "left_anti").write.parquet(f"{draft}/{CLEAN}"),
-            lambda: copied.union(mispriced).write.parquet(f"{draft}/{SET_ASIDE}"),
+            lambda: _typed(clean).write.parquet(f"{draft}/{CLEAN}"),
+            lambda: _typed(set_aside).write.parquet(f"{draft}/{SET_ASIDE}"),
         )
 
 
@@ -57,23 +61,32 @@ def read_verdicts(spark: SparkSession, out: str) -> DataFrame:
     return clean.union(set_aside).select(entry_id, "status", *others)
 
 
+def _by_id(entries: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to the listed ids. An entry without an id is never listed."""
+    return sparse_join(entries, having(listed, "entry_id").select("entry_id"), ["entry_id"], how)
+
+
 def _typed(entries: DataFrame) -> DataFrame:
-    return with_times(entries).select(*ENTRY)
+    return with_times(entries).select(*entries.columns)
 
 
-def _unified(entries: DataFrame, stage: Stage) -> DataFrame:
-    """Replace names and ids by lookups that list, where they can, only what changes, and so stay small."""
-    spellings, names, shops = run_together(
+def _lookups(entries: DataFrame, stage: Stage) -> list[DataFrame]:
+    """The spellings, names and shops for `_unified`. They list, where they can, only what changes."""
+    return run_together(
         entries.sparkSession,
         lambda: stage(sku_spelling_groups(entries).where("sku_name != preferred_name")),
         lambda: stage(rep_directory(entries).where("is_current")),
         lambda: stage(customer_identity_groups(entries).where("customer_id != group_id")),
     )
+
+
+def _unified(entries: DataFrame, spellings: DataFrame, names: DataFrame, shops: DataFrame) -> DataFrame:
+    """Replace SKU names, rep names and customer ids where the lookups have another."""
     for column, key, lookup, replacement in (
         ("sku_name", "sku_name", spellings, "preferred_name"),
         ("sales_rep", "sales_rep_id", names, "sales_rep"),
         ("customer_id", "customer_id", shops, "group_id"),
     ):
-        joined = join_on(entries, lookup.select(key, F.col(replacement).alias("replacement")), [key], "left")
+        joined = sparse_join(entries, lookup.select(key, F.col(replacement).alias("replacement")), [key], "left")
         entries = joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
     return entries

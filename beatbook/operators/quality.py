@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.amounts import ratio
 from beatbook.functions.text import is_filled
 from beatbook.operators.entries import dated, of_reps, valued, with_times
-from beatbook.operators.skew import join_on, number_rows
+from beatbook.operators.skew import join_on, number_rows, sparse_join
 from beatbook.schema import ENTRY, REP_DAY, TIME_COLUMNS
 from beatbook.sources.storage import materialize
 
@@ -44,7 +44,7 @@ def resubmitted_entries(entries: DataFrame) -> DataFrame:
     """
     hashed = entries.withColumn("hash", F.xxhash64(*CONTENT))
     repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = materialize(hashed.join(repeated, "hash", "left_semi"))
+    suspects = materialize(sparse_join(hashed, repeated, ["hash"], "left_semi"))
     originals = suspects.groupBy(*CONTENT).agg(F.min("entry_id").alias("original_entry_id"))
     copies = (
         join_on(suspects, originals, CONTENT)

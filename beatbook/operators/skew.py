@@ -1,5 +1,6 @@
 """Joins, top-k and running totals that hold up when one group has a large share of all rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -12,6 +13,12 @@ from beatbook.sources.storage import materialize
 
 # The most rows of a narrow table that are sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# This many bytes of text weigh as much as a narrow row.
+TEXT_PER_ROW = 64
+
+# A row of a Bloom filter has 512 bits. With this many keys in it, under 1% of all other keys pass for them.
+KEYS_PER_FILTER_ROW = 40
+_FILTER_WORDS = [f"_word_{i}" for i in range(8)]
 
 # About how many rows of one key meet as many others in one tile of a join.
 TILE_ROWS = 256
@@ -33,6 +40,33 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti `join_on` for a narrow table that matches few of the rows. The rest never move.
+
+    A short table is broadcast. Of a longer one only a Bloom filter of bounded size is, and just the rows that
+    pass it are shuffled to be joined exactly. Both frames are read more than once.
+    """
+    text = sum((or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"), F.lit(0))
+    count, text_bytes = table.agg(F.count("*"), or_zero(F.sum(text))).first()
+    if count + text_bytes // TEXT_PER_ROW <= BROADCAST_ROWS:
+        return join_on(rows, F.broadcast(table), keys, how)
+    suspects, others = _sift(rows, table, keys, min(math.ceil(count / KEYS_PER_FILTER_ROW), BROADCAST_ROWS))
+    joined = join_on(suspects, table.hint("merge"), keys, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)
+
+
+def _sift(rows: DataFrame, table: DataFrame, keys: Sequence[str], slots: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in the table, and those whose keys surely aren't."""
+    types = dict(rows.dtypes)
+    hashed = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    place = {"_slot": F.pmod(hashed, F.lit(slots)), "_draw": F.xxhash64(hashed)}
+    bits = {word: F.expr(f"shiftleft(1L, int((_draw >> {6 * i}) & 63))") for i, word in enumerate(_FILTER_WORDS)}
+    words = table.withColumns(place).groupBy("_slot").agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    probed = rows.withColumns(place).join(F.broadcast(words), "_slot", "left")
+    passes = reduce(and_, (or_zero(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, scale: int = 1) -> DataFrame:
     """Every pair of a left and a right row with the same key, where a key may have many rows on both sides.
 

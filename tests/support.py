@@ -154,3 +154,39 @@ def scratch_rows():
 
     with patch.object(storage, "_write_and_read", counting):
         yield counts
+
+
+@contextmanager
+def written_shuffles(spark, column):
+    """Yield a list that gets the `shuffled_rows` of every frame written during the block."""
+    frames, counts = type(spark.range(0)), []
+    write = frames.write
+
+    def recording(self):
+        counts.append(shuffled_rows(self, column))
+        return write.fget(self)
+
+    with patch.object(frames, "write", property(recording)):
+        yield counts
+
+
+def shuffles(result):
+    """Run a frame and yield the column names, rows written and partitions of each of its shuffles."""
+    result.collect()
+    steps = [result._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        name, children = step.nodeName(), step.children()
+        steps += [children.apply(i) for i in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        elif name == "Exchange":
+            written = step.metrics().apply("shuffleRecordsWritten").value()
+            yield list(step.schema().fieldNames()), written, step.numPartitions()
+
+
+def shuffled_rows(result, column):
+    """How many rows with this column a frame shuffles."""
+    return sum(written for columns, written, _ in shuffles(result) if column in columns)
