@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import or_zero
 from beatbook.functions.times import month_of
-from beatbook.operators.skew import join_on
+from beatbook.operators.skew import join_on, sparse_join
 from beatbook.schema import ddl
 from beatbook.sources.storage import create_file, list_names, size_in_bytes
 
@@ -90,7 +90,9 @@ class StoredTable:
         if self.key and changes:
             number = F.substring_index("commit", "-", 1).cast("bigint")
             latest = later.groupBy(*self.key).agg(F.max(number).alias("latest"))
-            rows = join_on(rows, latest, self.key, "left").where(number >= or_zero("latest"))
+            # Rows picked by key are few already. Of all others, only those that may have changed are shuffled.
+            join = sparse_join if keys_of is None else join_on
+            rows = join(rows, latest, self.key, "left").where(number >= or_zero("latest"))
         return rows.where(~F.col("deleted")).select(*self.columns)
 
     def written(self, label: str) -> DataFrame:

@@ -5,10 +5,10 @@ from datetime import datetime
 
 import pytest
 
-from beatbook.jobs import cleaning
+from beatbook.jobs import cleaning, sync
 from beatbook.operators import skew
 from beatbook.schema import UPDATE
-from tests.support import entries_frame, entry, frame, rows, written_shuffles
+from tests.support import entries_frame, entry, frame, rows, shuffled_rows, written_shuffles
 
 
 @pytest.fixture
@@ -38,3 +38,14 @@ def test_cleaning_shuffles_only_the_entries_that_it_may_change(scattered, short_
     assert Counter(row.status for row in verdicts) == {"clean": 591, "copy": 6, "price_outlier": 5}
     assert sorted(row.customer_id for row in verdicts if 595 < row.entry_id <= 600) == [0, 1, 2, 3, 4]
     assert 0 < sum(counts) < len(entries) / 4
+
+
+def test_reading_the_store_shuffles_only_the_entries_that_may_have_changed(scattered, short_broadcasts, tmp_path):
+    store = sync.EntryStore(scattered, str(tmp_path))
+    store.load(entries_frame(scattered, [entry()] * 600))
+    store.apply(frame(scattered, [update(n, n, n == 598) for n in range(596, 604)], UPDATE), "one")
+    store.apply(frame(scattered, [update(700, 597)], UPDATE), "two")
+    applied = {596: 596, 597: 700} | {n: n for n in range(599, 604)}
+    entries = store.read()
+    assert sorted(rows(entries.select("entry_id", "update_id"))) == [*(dict.fromkeys(range(1, 596)) | applied).items()]
+    assert 0 < shuffled_rows(entries, "sku_name") < 30
