@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.amounts import or_zero, rounded_quotient
 from beatbook.functions.times import minutes_between, visit_minutes
 from beatbook.operators.entries import dated, is_paid, is_sold, of_reps, sales, valued
-from beatbook.operators.skew import number_rows
+from beatbook.operators.skew import in_whole_groups, number_rows
 from beatbook.operators.visits import Grain
 from beatbook.schema import REP_DAY, TIME_COLUMNS
 
@@ -76,7 +76,7 @@ def rep_daily_summary(
     something. By default every entry counts as a visit and adds its minutes; with `grain="visit"` each
     visit does so once.
     """
-    return summarize_facts(day_facts(dated(of_reps(entries, reps)), grain))
+    return in_whole_groups(dated(of_reps(entries, reps)), REP_DAY, lambda days: summarize_facts(day_facts(days, grain)))
 
 
 def day_facts(dated_entries: DataFrame, grain: str = Grain.ENTRY) -> DataFrame:

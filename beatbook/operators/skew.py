@@ -1,7 +1,7 @@
 """Joins, top-k and running totals that hold up when one group has a large share of all rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -23,6 +23,9 @@ _FILTER_WORDS = [f"_word_{i}" for i in range(8)]
 # About how many rows of one key meet as many others in one tile of a join.
 TILE_ROWS = 256
 
+# About how many rows a task takes on when it has to hold nearly all of them in memory.
+ROWS_PER_TASK = 250_000
+
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -114,6 +117,25 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     return table if len(table.inputFiles()) >= cores else table.repartition(cores, key)
 
 
+def in_whole_groups(rows: DataFrame, by: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run aggregates whose keys all include `by` in tasks of bounded size. The rows are read twice to size them.
+
+    An aggregate with almost as many keys as rows otherwise holds a whole input split in memory. Here the groups
+    are dealt over as many tasks as their rows need, and the step shuffles them no further. A group too large
+    for one task is left to the step's own shuffles, which spread it by the finer keys.
+    """
+    sizes = rows.groupBy(*by).count()
+    total, largest = sizes.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
+    if total <= ROWS_PER_TASK:
+        return step(rows)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_TASK))
+    if largest <= ROWS_PER_TASK:
+        return step(rows.repartition(tasks, *by))
+    large = F.broadcast(materialize(sizes.where(F.col("count") > ROWS_PER_TASK).select(*by)))
+    dealt = join_on(rows, large, by, "left_anti").repartition(tasks, *by)
+    return step(dealt).unionByName(step(join_on(rows, large, by, "left_semi")))
+
+
 def accumulate(
     rows: DataFrame,
     by: Sequence[str],

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.jobs.sync import summary_table
 from beatbook.operators.daily import DAY_FACTS, day_facts, merge_facts, summarize_facts
 from beatbook.operators.entries import dated, of_reps
-from beatbook.operators.skew import join_on
+from beatbook.operators.skew import in_whole_groups, join_on
 from beatbook.schema import REP_DAY
 from beatbook.sources.stored_table import StoredTable
 from beatbook.streaming.base import StreamJob
@@ -24,7 +24,7 @@ class DailySummary(StreamJob):
         super().__init__(spark, folder, self.facts, self.summary)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.facts.append(day_facts(dated(of_reps(batch))), label)
+        self.facts.append(in_whole_groups(dated(of_reps(batch)), REP_DAY, day_facts), label)
         new = self.facts.written(label)
         days = new.select(*REP_DAY).distinct()
         earlier = join_on(self.facts.read(before=label, on_dates_of=new), days, REP_DAY, "left_semi")

@@ -7,8 +7,9 @@ import pytest
 
 from beatbook.jobs import cleaning, sync
 from beatbook.operators import skew
+from beatbook.operators.daily import rep_daily_summary
 from beatbook.schema import UPDATE
-from tests.support import entries_frame, entry, frame, rows, shuffled_rows, written_shuffles
+from tests.support import entries_frame, entry, frame, rows, shuffled_rows, shuffles, written_shuffles
 
 
 @pytest.fixture
@@ -49,3 +50,16 @@ def test_reading_the_store_shuffles_only_the_entries_that_may_have_changed(scatt
     entries = store.read()
     assert sorted(rows(entries.select("entry_id", "update_id"))) == [*(dict.fromkeys(range(1, 596)) | applied).items()]
     assert 0 < shuffled_rows(entries, "sku_name") < 30
+
+
+@pytest.mark.parametrize(("grain", "visits", "busy"), [("visit", 2, 0), ("visit", 2, 90), ("entry", 4, 90)])
+def test_summary_tasks_stay_small_and_a_busy_day_stays_spread(scattered, monkeypatch, grain, visits, busy):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20, raising=False)
+    entries = [entry(rep=n // 4, customer=n % 2, sku=f"sku {n % 4}", checkout="3/4/2024 9:10") for n in range(400)]
+    entries += [entry(rep=100, customer=n) for n in range(busy)]
+    summary = rep_daily_summary(entries_frame(scattered, entries), grain=grain)
+    expected = [(rep, 4, 20, 4, 2, visits, 100, 10 * visits) for rep in range(100)]
+    expected += [(100, busy, 5 * busy, 1, busy, busy, 100, 0)] if busy else []
+    assert sorted((rep, *figures) for rep, _, *figures in rows(summary)) == expected
+    dealt = [(count, count / tasks <= 20) for columns, count, tasks in shuffles(summary) if "unit_sold" in columns]
+    assert dealt == [(400, True)]
