@@ -3,10 +3,19 @@
 from collections.abc import Callable
 from typing import Generic, TypeVar
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from beatbook.llm.words import one_chunk
+
 # Together these bound a worker's cache to some tens of megabytes.
 MAX_FRAGMENTS = 500_000
 MAX_FRAGMENT_BYTES = 48
 
+# Earlier uses count for this much after each eviction, so that words that are no longer met can leave.
+_AGEING = 0.9
+
 Result = TypeVar("Result")
 
 
@@ -27,3 +36,56 @@ class FragmentCache(Generic[Result]):
             if len(fragments[place]) <= MAX_FRAGMENT_BYTES:
                 self._known[fragments[place]] = result
         return results
+
+
+class ArrowFragmentCache:
+    """Wraps a function from fragments to bytes, both in Arrow arrays, and makes no Python object for a word.
+
+    A hash finds a fragment's candidate, and the bytes decide. A full cache keeps its most used half.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
+        self._compute = compute
+        self._fragments = self._results = pa.array([], pa.large_binary())
+        # These three are in the order of the hashes; a row is a place in the two arrays above.
+        self._hashes, self._rows, self._uses = (np.zeros(0, kind) for kind in (np.uint64, np.int32, np.float32))
+
+    def __len__(self) -> int:
+        return len(self._fragments)
+
+    def __call__(self, fragments: pa.Array) -> pa.Array:
+        chunk = one_chunk(fragments)
+        hashes = chunk.hash_bytes(chunk.offsets[:-1], chunk.offsets[1:])
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        known = places < len(self)
+        candidates = self._fragments.take(self._rows[places[known]])
+        known[known] = pc.equal(fragments.take(order[known]), candidates).to_numpy(zero_copy_only=False)
+        self._uses[places[known]] += 1
+
+        unknown = order[~known]
+        computed = self._compute(fragments.take(unknown))
+        results = pa.concat_arrays([self._results.take(self._rows[places[known]]), computed])
+        source = np.empty_like(order)
+        source[np.concatenate([order[known], unknown])] = np.arange(len(order))
+
+        short = np.diff(chunk.offsets)[unknown] <= MAX_FRAGMENT_BYTES
+        if short.any():
+            self._add(hashes[unknown[short]], fragments.take(unknown[short]), computed.filter(short))
+        if len(self) > MAX_FRAGMENTS:
+            self._keep_most_used(MAX_FRAGMENTS // 2)
+        return results.take(source)
+
+    def _add(self, sorted_hashes: np.ndarray, fragments: pa.Array, results: pa.Array) -> None:
+        places = np.searchsorted(self._hashes, sorted_hashes)
+        self._hashes = np.insert(self._hashes, places, sorted_hashes)
+        self._rows = np.insert(self._rows, places, len(self) + np.arange(len(places)))
+        self._uses = np.insert(self._uses, places, 1)
+        self._fragments = pa.concat_arrays([self._fragments, fragments])
+        self._results = pa.concat_arrays([self._results, results])
+
+    def _keep_most_used(self, count: int) -> None:
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[:count])
+        self._fragments, self._results = self._fragments.take(self._rows[kept]), self._results.take(self._rows[kept])
+        self._hashes, self._uses = self._hashes[kept], self._uses[kept] * _AGEING
+        self._rows = np.arange(count, dtype=np.int32)

@@ -6,15 +6,19 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from beatbook.llm.fragment_cache import FragmentCache
-from beatbook.llm.words import Chunk, offsets_of, ranges
+from beatbook.llm.fragment_cache import ArrowFragmentCache
+from beatbook.llm.words import Chunk, binary_array, chunks, offsets_of, one_chunk
 
 # The bytes that can begin a white space character in UTF-8.
 _SPACE_LEADS = bytes([*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# How many fragments go to the tokenizer in one call; its result objects are large.
-_CALL_SIZE = 4096
+# About how much text goes to the tokenizer in one call; its result objects are large.
+_CALL_BYTES = 8192
+# Fragments are strung together to about this size, as each input costs the tokenizer nearly as much as a word.
+_STRING_BYTES = 256
 
 
 class Encoder:
@@ -35,24 +39,33 @@ class Encoder:
         # Added tokens are taken out first, so the blanks before one don't belong to it.
         token_leads = [token["content"].encode()[0] for token in settings["added_tokens"]]
         self._begins_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *token_leads])
-        self._encode_fragments = FragmentCache(self._encode)
+        self._token_bytes = _token_bytes(settings, self._tokenizer) if self._splits_words else None
+        self._encode_fragments = ArrowFragmentCache(self._encode if self._token_bytes is None else self._encode_joined)
 
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the offsets at which the texts begin and end."""
         cuts = _word_cuts(chunk, self._begins_word) if self._splits_words else np.zeros(len(chunk.data), bool)
-        distinct, fragments, first_fragment = chunk.fragments(cuts)
-        encoded = self._encode_fragments(distinct)
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(offsets_of(counts)[fragments], counts[fragments])]
-        return ids, offsets_of(counts[fragments])[first_fragment]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[first : first + _CALL_SIZE] for first in range(0, len(texts), _CALL_SIZE))
-        return [
-            array("I", encoding.ids).tobytes()
-            for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
-        ]
+        distinct, fragments, first_fragment = chunk.arrow_fragments(cuts)
+        encoded = one_chunk(self._encode_fragments(distinct).take(fragments))
+        return encoded.data.view(np.uint32), encoded.offsets[first_fragment] // 4
+
+    def _encode_joined(self, fragments: pa.Array) -> pa.Array:
+        """Join fragments only where a text would be cut, and share out the ids by the bytes they stand for."""
+        chunk = one_chunk(fragments)
+        starts = chunk.offsets[:-1]
+        joined = _word_cuts(chunk, self._begins_word)[starts] & (np.diff(starts // _STRING_BYTES, prepend=-1) == 0)
+        strings = binary_array(chunk.data, np.append(starts[~joined], len(chunk.data)))
+        ids = one_chunk(self._encode(strings)).data.view(np.uint32)
+        return binary_array(ids, 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), chunk.offsets))
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        ids, bounds = array("I"), [0]
+        for call in chunks(texts, _CALL_BYTES):
+            inputs = texts[call.rows].cast(pa.large_string()).to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return binary_array(np.frombuffer(ids, np.uint32), 4 * np.array(bounds))
 
 
 @lru_cache(maxsize=1)
@@ -72,6 +85,21 @@ def _splits_words(settings: dict) -> bool:
     return standard and settings["normalizer"] is None and not any(spanning)
 
 
+def _token_bytes(settings: dict, tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id of a byte-level tokenizer stands for; None unless its tokens spell every text."""
+    model = settings["model"]
+    marks_tokens = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    if model.get("type") != "BPE" or marks_tokens or not all(byte in model["vocab"] for byte in ByteLevel.alphabet()):
+        return None
+    added = tokenizer.get_added_tokens_decoder()
+    ids = np.array([*model["vocab"].values(), *added])
+    lengths = np.array([*map(len, model["vocab"]), *(len(token.content.encode()) for token in added.values())])
+    by_id = np.zeros(ids.max() + 1, np.int64)
+    by_id[ids] = lengths
+    # An added token may share its id with a piece of another length.
+    return by_id if (by_id[ids] == lengths).all() else None
+
+
 def _word_cuts(chunk: Chunk, begins_word: np.ndarray) -> np.ndarray:
     """Before the last blank ahead of a word, and between a letter and a full stop or comma."""
     data, cuts = chunk.data, np.zeros(len(chunk.data), bool)

@@ -96,12 +96,16 @@ class Chunk:
 
         Returns the distinct fragments, every fragment's index among them, and each text's first fragment.
         """
+        distinct, indices, first_fragment = self.arrow_fragments(cuts)
+        return distinct.to_numpy(zero_copy_only=False).tolist(), indices, first_fragment
+
+    def arrow_fragments(self, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Like `fragments`, with the distinct ones as an Arrow array."""
         cuts = np.append(cuts, True)
         cuts[self.offsets] = True
         bounds = np.flatnonzero(cuts)
         encoded = binary_array(self.data, bounds).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return distinct, encoded.indices.to_numpy(), np.searchsorted(bounds, self.offsets)
+        return encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(bounds, self.offsets)
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
@@ -118,6 +122,11 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
         first = last
 
 
+def one_chunk(texts: pa.Array) -> Chunk:
+    """All the texts as one chunk, also when there are none."""
+    return next(chunks(texts, texts.nbytes), Chunk(slice(0, 0), np.zeros(0, np.uint8), np.zeros(1, np.int64)))
+
+
 class Words:
     """The words of a chunk, numbered through all its texts.
 

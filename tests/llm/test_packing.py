@@ -3,18 +3,21 @@
 from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from beatbook.llm import fragment_cache
 from beatbook.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from beatbook.llm.packing_plan import nonnegative_least_squares, plan_sequences
 from beatbook.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from beatbook.llm.token_ids import Encoder
-from beatbook.llm.words import chunks
+from beatbook.llm.words import Chunk, chunks
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, rows
 
@@ -33,6 +36,64 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name, monkeypatch):
     assert found == [e.ids for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
 
 
+def encoded(encoder, texts, chunk_bytes=1 << 20):
+    results = map(encoder.encode, chunks(pa.array(texts, pa.string()), chunk_bytes))
+    return [part.tolist() for ids, bounds in results for part in np.split(ids, bounds[1:-1])]
+
+
+def watched_encoder():
+    """An encoder, and a function that lists all inputs that its tokenizer has been given."""
+    encoder = Encoder(Path(tokenizer_file(PACKING_TOKENIZER)).read_text(encoding="utf-8"))
+    watched = encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    return encoder, lambda: [text for call in watched.encode_batch_fast.call_args_list for text in call.args[0]]
+
+
+def test_new_words_reach_the_tokenizer_together_and_only_once():
+    (encoder, inputs), text = watched_encoder(), "".join(f" word{number}" for number in range(5000))
+    expected = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).encode(text, add_special_tokens=False).ids
+    assert encoded(encoder, ["", text, None, text], 1) == [[], expected, [], expected]
+    assert sum(map(len, inputs())) == len(text) and len(inputs()) < 500
+
+
+def test_common_words_outlast_a_flood_of_rare_ones(monkeypatch):
+    monkeypatch.setattr(fragment_cache, "MAX_FRAGMENTS", 256)
+    encoder, inputs = watched_encoder()
+    for first in range(0, 3000, 100):
+        encoded(encoder, [" common" + "".join(f" rare{number}" for number in range(first, first + 100))])
+    assert "".join(inputs()).count(" common") == 1
+    assert len(encoder._encode_fragments) <= 256
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(Chunk, "hash_bytes", lambda _, starts, ends: (ends - starts).astype(np.uint64) % 3)
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    texts = [" ".join(prose(seed, 40)) for seed in range(30)]
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoded(Encoder(tokenizer.to_str()), texts, 500) == expected
+
+
+@pytest.mark.parametrize(
+    ("missing", "options", "added"),
+    [
+        ("", {}, ["語語"]),
+        ("", {}, ["é"]),
+        ("a", {}, []),
+        ("ab", {"unk_token": "?", "fuse_unk": True}, []),
+        ("", {"continuing_subword_prefix": "##"}, []),
+        ("", {"end_of_word_suffix": "</w>"}, []),
+    ],
+)
+def test_ids_are_exact_where_a_token_is_not_as_long_as_its_text(missing, options, added):
+    pieces = [*sorted(set(ByteLevel.alphabet()) - set(missing)), "##a", "a</w>"]
+    tokenizer = Tokenizer(BPE({piece: id_ for id_, piece in enumerate(pieces)}, [], **options))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.add_tokens(added)
+    random = Random(4)
+    texts = ["".join(random.choices(TRICKY + added, k=random.randrange(25))) for _ in range(300)]
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoded(Encoder(tokenizer.to_str()), texts, 3000) == expected
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_least_squares_meets_the_conditions_of_an_optimum(seed):
     random = np.random.default_rng(seed)
