@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.amounts import or_zero
 from beatbook.llm.linking import merge_roots
-from beatbook.llm.runtime import map_batches, map_groups, one_row_per_id, stepwise
+from beatbook.llm.runtime import map_batches, map_groups, one_row_per_id, small_batches, stepwise
 from beatbook.llm.sketches import Similarity
 from beatbook.llm.words import chunks, offsets_of
 from beatbook.operators.graph import connected_components, with_component
@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    with stepwise(docs.sparkSession) as stage:
+    with small_batches(docs.sparkSession), stepwise(docs.sparkSession) as stage:
         schema = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>"
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         with staged(map_batches(texts, partial(_sketch_batch, similarity), schema)) as sketches:

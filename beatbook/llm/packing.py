@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.packing_plan import Pattern, plan_sequences
-from beatbook.llm.runtime import map_batches
+from beatbook.llm.runtime import map_batches, small_batches
 from beatbook.llm.token_ids import shared_encoder
 from beatbook.llm.words import binary_array, chunks, offsets_of, ranges
 from beatbook.operators.skew import number_rows
@@ -40,7 +40,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: i
     """
     cut = partial(_cut_batch, Path(tokenizer_path).read_text(encoding="utf-8"), end_id, window)
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema, remembers=True)
 
 
 def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> DataFrame:
@@ -51,7 +51,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Data
     row, so reruns agree and a sequence mixes documents from all over the corpus.
     """
     carried = pieces.drop("sequence_id", "offset")
-    with staged(carried.select(F.col("length").cast("long"), F.struct("*").alias("piece"))) as table:
+    wrapped = carried.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
+    with small_batches(pieces.sparkSession), staged(wrapped) as table:
         histogram = np.zeros(window + 1, np.int64)
         fitting = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
         for length, count in table.groupBy(fitting).count().collect():

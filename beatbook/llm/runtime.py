@@ -4,7 +4,6 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import chain
 from pathlib import Path
 from weakref import WeakSet
 
@@ -12,9 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.llm.worker_memory import forget, release_unused
 from beatbook.operators.skew import top_per_group
 from beatbook.sources.storage import Stage, create_file, scratch_path, workspace
 
+# A batch is held several times over on its way to Python, and all of that is outside the JVM's heap.
+BATCH_BYTES = 4_000_000
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied_contexts = WeakSet()
@@ -40,15 +44,38 @@ def _ship_library(spark: SparkSession) -> None:
 def arrow_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that runs `function` on Arrow batches of its arguments."""
     _ship_library(spark)
-    return F.arrow_udf(lambda *columns: function(*columns), returns)
+    return F.arrow_udf(lambda *columns: _run_on_columns(function, columns), returns)
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: str,
+    remembers: bool = False,
 ) -> DataFrame:
-    """Turn each Arrow batch of a frame into any number of batches."""
+    """Turn each Arrow batch of a frame into any number of batches.
+
+    Unless the function `remembers` something from task to task, workers first drop what an earlier step left there.
+    """
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: chain.from_iterable(map(function, batches)), schema)
+    return rows.mapInArrow(lambda batches: _run_on_batches(function, batches, remembers), schema)
+
+
+def _run_on_columns(function: Callable[..., pa.Array], columns: tuple[pa.Array, ...]) -> pa.Array:
+    forget()
+    result = function(*columns)
+    release_unused()
+    return result
+
+
+def _run_on_batches(
+    function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], batches: Iterable[pa.RecordBatch], remembers: bool
+) -> Iterator[pa.RecordBatch]:
+    if not remembers:
+        forget()
+    for batch in batches:
+        yield from function(batch)
+        release_unused()
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -57,6 +84,28 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def limit_batches(spark: SparkSession) -> bool:
+    """From now on, send whole rows to Python about `BATCH_BYTES` at a time. False if the session has a limit already.
+
+    Spark reads the limit when a job runs, so it must stay set for a frame that is computed later.
+    """
+    unset = spark.conf.get(_BATCH_LIMIT, None) is None
+    if unset:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    return unset
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Like `limit_batches`, but only for the jobs that run within the block."""
+    limited_here = limit_batches(spark)
+    try:
+        yield
+    finally:
+        if limited_here:
+            spark.conf.unset(_BATCH_LIMIT)
+
+
 @contextmanager
 def stepwise(spark: SparkSession) -> Iterator[Stage]:
     """A `workspace` in which each step's shuffle files go as soon as its table is written.

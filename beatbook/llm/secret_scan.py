@@ -70,7 +70,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
 
     Every row stays. Texts without secrets, null ones and all other columns are unchanged.
     """
-    return docs.withColumn("text", arrow_function(docs.sparkSession, partial(_redact_batch, mark), "string")("text"))
+    redact = arrow_function(docs.sparkSession, partial(_redact_batch, mark), "string")
+    return docs.withColumn("text", F.coalesce(redact("text"), "text"))
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -89,9 +90,10 @@ def _scan_batch(texts: pa.Array) -> pa.Array:
 
 
 def _redact_batch(mark: str, texts: pa.Array) -> pa.Array:
+    """Null stands for a text without any sign of a secret, so that most texts are neither copied nor sent back."""
     flags = _suspicious(texts)
     redacted = [_redact(text.as_py(), mark) for text in texts.filter(flags)]
-    return pc.replace_with_mask(texts, flags, pa.array(redacted, texts.type))
+    return pc.replace_with_mask(pa.nulls(len(texts), texts.type), flags, pa.array(redacted, texts.type))
 
 
 def _redact(text: str, mark: str) -> str:

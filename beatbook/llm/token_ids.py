@@ -3,7 +3,6 @@
 import json
 import os
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from beatbook.llm.fragment_cache import ArrowFragmentCache
 from beatbook.llm.words import Chunk, binary_array, chunks, offsets_of, one_chunk
+from beatbook.llm.worker_memory import remembered
 
 # The bytes that can begin a white space character in UTF-8.
 _SPACE_LEADS = bytes([*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -68,10 +68,9 @@ class Encoder:
         return binary_array(np.frombuffer(ids, np.uint32), 4 * np.array(bounds))
 
 
-@lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
-    """One encoder for all the tasks of a worker."""
-    return Encoder(definition)
+    """One encoder for all the tasks of a worker, until it turns to other work."""
+    return remembered(Encoder, definition)
 
 
 def _splits_words(settings: dict) -> bool:

@@ -7,6 +7,9 @@ shared folder and read back, so a lost executor costs the work of one stage at m
 Null, empty and short texts go in the first stage, and repeated rows in the second. Null ids and sources pass
 through like any other, as do extra columns of any name. Texts of any length are read whole, and an empty
 table gives an empty result.
+
+All stages share the same executors, so texts go to Python in small batches throughout. The quality and secret
+stages are computed after they return; called on their own, they leave that limit set. `run` takes it back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +19,14 @@ from beatbook.llm.mixing import mix_sources
 from beatbook.llm.near_duplicates import drop_near_duplicates
 from beatbook.llm.quality import keep_quality
 from beatbook.llm.queries import SOURCE_WEIGHTS, packed_pieces, read_documents
+from beatbook.llm.runtime import limit_batches, small_batches
 from beatbook.llm.secret_scan import redact_secrets
 from beatbook.sources.storage import materialize, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or too repetitive, and those without text. A value on a limit passes."""
+    limit_batches(spark)
     return keep_quality(docs)
 
 
@@ -35,6 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark, and count `n_chars` anew. No document is dropped, and null stays null."""
+    limit_batches(spark)
     redacted = redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
@@ -68,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. Only the last stage's table outlives the call."""
     *earlier, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
-    with workspace(spark) as write:
+    with small_batches(spark), workspace(spark) as write:
         for _, stage in earlier:
             docs = write(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
