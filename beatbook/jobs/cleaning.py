@@ -1,9 +1,12 @@
 """From raw entries and their updates to one clean table for the reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.directories import rep_directory, sku_spelling_groups
+from beatbook.functions.times import parse_time
+from beatbook.operators.directories import rep_directory, sku_spelling_groups, tally_names
 from beatbook.operators.entries import as_recorded, having, with_times
 from beatbook.operators.identity import customer_identity_groups
 from beatbook.operators.pricing import sku_price_outliers
@@ -34,22 +37,24 @@ def build_clean_entries(entries: DataFrame, updates: DataFrame, out: str) -> Non
     with workspace(spark) as stage, publishing(spark, out) as draft:
         latest = stage(latest_updates(updates))
         untouched = _by_id(as_recorded(conform_entries(entries)), latest, "left_anti")
-        current = stage(untouched.union(new_versions(latest)))
+        # Copies are told by the times as written. All other steps need the check-in as read, so both are stored.
+        recorded = stage(untouched.union(new_versions(latest)).withColumn("checkin", parse_time(F.col("checkin_time"))))
+        current = recorded.withColumn("checkin_time", F.col("checkin")).select(*ENTRY)
 
         # The later steps store only ids and lookups, and lay those over this one copy of the entries.
-        copies = stage(resubmitted_entries(current).select("entry_id"))
+        copies = stage(resubmitted_entries(recorded.select(*ENTRY)).select("entry_id"))
         originals = _by_id(current, copies, "left_anti")
-        lookups = _lookups(originals, stage)
-        outliers = stage(sku_price_outliers(_unified(originals, *lookups)).select("entry_id"))
+        spellings, names, shops = _lookups(originals, stage)
+        # Of the three replacements, only the SKU's bears on the usual price.
+        outliers = sku_price_outliers(_unified(originals, {"sku_name": spellings}))
 
-        clean = _unified(_by_id(current, copies.union(outliers), "left_anti"), *lookups)
-        copied = _by_id(current, copies, "left_semi").withColumn("status", F.lit("copy"))
-        mispriced = _by_id(current, outliers, "left_semi").withColumn("status", F.lit("price_outlier"))
-        set_aside = copied.union(_unified(mispriced, *lookups))
+        judged = sparse_join(current, stage(_statuses(copies, outliers)), ["entry_id"], "left")
+        status, lookups = F.col("status"), {"sku_name": spellings, "sales_rep": names, "customer_id": shops}
+        final = _typed(_unified(judged, lookups, unless=status == "copy"))
         run_together(
             spark,
-            lambda: _typed(clean).write.parquet(f"{draft}/{CLEAN}"),
-            lambda: _typed(set_aside).write.parquet(f"{draft}/{SET_ASIDE}"),
+            lambda: final.where(status.isNull()).drop("status").write.parquet(f"{draft}/{CLEAN}"),
+            lambda: final.where(status.isNotNull()).write.parquet(f"{draft}/{SET_ASIDE}"),
         )
 
 
@@ -70,23 +75,33 @@ def _typed(entries: DataFrame) -> DataFrame:
     return with_times(entries).select(*entries.columns)
 
 
+def _statuses(copies: DataFrame, outliers: DataFrame) -> DataFrame:
+    """Each id that is set aside, once, with its `status`. Outliers are sought among the rest, so no id has two."""
+    copied = copies.select("entry_id", F.lit("copy").alias("status"))
+    return having(copied.union(outliers.select("entry_id", F.lit("price_outlier"))), "entry_id").distinct()
+
+
 def _lookups(entries: DataFrame, stage: Stage) -> list[DataFrame]:
-    """The spellings, names and shops for `_unified`. They list, where they can, only what changes."""
-    return run_together(
+    """The spellings, names and shops, each as a key and its replacement. Where they can, they list only changes."""
+    tally = stage(tally_names(entries))
+    spellings, names, shops = run_together(
         entries.sparkSession,
-        lambda: stage(sku_spelling_groups(entries).where("sku_name != preferred_name")),
-        lambda: stage(rep_directory(entries).where("is_current")),
-        lambda: stage(customer_identity_groups(entries).where("customer_id != group_id")),
+        lambda: stage(sku_spelling_groups(tally, tallied=True).where("sku_name != preferred_name")),
+        lambda: stage(rep_directory(tally, tallied=True).where("is_current")),
+        lambda: stage(customer_identity_groups(tally).where("customer_id != group_id")),
     )
-
-
-def _unified(entries: DataFrame, spellings: DataFrame, names: DataFrame, shops: DataFrame) -> DataFrame:
-    """Replace SKU names, rep names and customer ids where the lookups have another."""
-    for column, key, lookup, replacement in (
-        ("sku_name", "sku_name", spellings, "preferred_name"),
-        ("sales_rep", "sales_rep_id", names, "sales_rep"),
-        ("customer_id", "customer_id", shops, "group_id"),
-    ):
-        joined = sparse_join(entries, lookup.select(key, F.col(replacement).alias("replacement")), [key], "left")
-        entries = joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
+    return [
+        spellings.select("sku_name", "preferred_name"),
+        names.select("sales_rep_id", "sales_rep"),
+        shops.select("customer_id", "group_id"),
+    ]
+
+
+def _unified(entries: DataFrame, lookups: Mapping[str, DataFrame], unless: Column | bool = False) -> DataFrame:
+    """Replace each named column's value where its lookup has another, `unless` the row meets that condition."""
+    for column, lookup in lookups.items():
+        key = lookup.columns[0]
+        joined = sparse_join(entries, lookup.toDF(key, "replacement"), [key], "left")
+        value = F.when(F.lit(unless), F.col(column)).otherwise(F.coalesce("replacement", column))
+        entries = joined.withColumn(column, value).drop("replacement")
     return entries

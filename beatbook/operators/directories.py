@@ -1,5 +1,7 @@
 """Master data derived from the entries, which repeat every name and have no tables behind them."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,41 @@ from beatbook.sources.storage import materialize
 CUSTOMER_LABELS = ("customer_code", "customer_name")
 
 
-def rep_directory(entries: DataFrame) -> DataFrame:
-    """Every name that each rep id has used, marking the latest as current. Two names split a rep's total."""
-    pairs = materialize(
-        with_times(of_reps(entries).where(is_filled("sales_rep")))
-        .groupBy("sales_rep_id", "sales_rep")
+def tally_names(entries: DataFrame) -> DataFrame:
+    """The entries summed in one pass by SKU name, by rep id and name, and by customer id, code and name.
+
+    A row has the columns of one of the three and nulls in the others. The tally can stand in for the entries in
+    `customer_identity_groups` and, with `tallied`, in `rep_directory` and `sku_spelling_groups`.
+    """
+    groupings = [["sku_name"], ["sales_rep_id", "sales_rep"], ["customer_id", *CUSTOMER_LABELS]]
+    return (
+        with_times(entries)
+        .groupingSets(groupings, *chain(*groupings))
         .agg(
             F.count("*").alias("entries"),
+            F.sum("total_value_sold").alias("total_value_sold"),
             F.min("checkin_time").alias("first_checkin"),
             F.max("checkin_time").alias("last_checkin"),
         )
     )
+
+
+def rep_directory(entries: DataFrame, tallied: bool = False) -> DataFrame:
+    """Every name that each rep id has used, marking the latest as current. Two names split a rep's total.
+
+    With `tallied`, the entries are given as their `tally_names`.
+    """
+    named = of_reps(entries).where(is_filled("sales_rep"))
+    if not tallied:
+        checkin = F.col("checkin_time")
+        named = with_times(named).withColumns({"entries": F.lit(1), "first_checkin": checkin, "last_checkin": checkin})
+    pairs = materialize(
+        named.groupBy("sales_rep_id", "sales_rep").agg(
+            F.sum("entries").alias("entries"),
+            F.min("first_checkin").alias("first_checkin"),
+            F.max("last_checkin").alias("last_checkin"),
+        )
+    )
     names = pairs.groupBy("sales_rep_id").agg(F.count("*").alias("names_for_id"))
     ids = pairs.groupBy("sales_rep").agg(F.count("*").alias("ids_for_name"))
     latest_first = [F.desc_nulls_last("last_checkin"), F.desc("entries"), "sales_rep"]
@@ -68,12 +94,16 @@ def customer_directory(entries: DataFrame) -> DataFrame:
     )
 
 
-def sku_spelling_groups(entries: DataFrame) -> DataFrame:
-    """Each SKU name mapped to the most used of the names that differ from it only in case or spacing."""
+def sku_spelling_groups(entries: DataFrame, tallied: bool = False) -> DataFrame:
+    """Each SKU name mapped to the most used of the names that differ from it only in case or spacing.
+
+    With `tallied`, the entries are given as their `tally_names`.
+    """
+    uses = F.sum("entries") if tallied else F.count("*")
     spellings = materialize(
         having(entries, "sku_name")
         .groupBy("sku_name")
-        .agg(F.count("*").alias("entries"), F.sum("total_value_sold").alias("value"))
+        .agg(uses.alias("entries"), F.sum("total_value_sold").alias("value"))
         .withColumn("folded_name", fold("sku_name"))
     ).where(F.col("folded_name") != "")
     groups = spellings.groupBy("folded_name").agg(

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -170,6 +171,21 @@ def written_shuffles(spark, column):
         yield counts
 
 
+@contextmanager
+def finished_stages(spark):
+    """Yield a list that gets, when the block ends, Spark's counters for every stage that ran during it."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages += map(scheduler.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+
+
 def shuffles(result):
     """Run a frame and yield the column names, rows written and partitions of each of its shuffles."""
     result.collect()
