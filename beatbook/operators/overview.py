sales_cube: count each customer for all subsets in one task

Symptom: sales_cube wrote about ten times its input to shuffles and read about twenty times.
Evidence: For 3.7 million entries, exact customer counts took a shuffle by customer for each of the eight subsets; these barely shrank the rows, and the largest, 139 MB, was read four times.
Fix: Ordinary customers are dealt once over as many tasks as their entries need, and their first entry in each group is marked, so customers add up like amounts; busy and unknown customers keep the earlier, spread aggregation.
Effect: at 1 GB of input CPU 1467 -> 1002 s, shuffle 7.68 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.66 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 6967 -> 4753 s, shuffle 48.63 -> 25.86 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 3.96 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1459 -> 1210 s, shuffle 7.46 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.69 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -1,14 +1,28 @@
 """Totals over the whole data set: exact, or estimated from small summaries that can be merged."""
 
+import math
+from collections.abc import Sequence
 from functools import cache, reduce
-from itertools import combinations
+from itertools import chain, combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.functions.amounts import or_zero
 from beatbook.functions.times import month_of, week_of
+from beatbook.operators import skew
 from beatbook.operators.entries import dated, of_reps, timed, valued, with_times
 from beatbook.operators.visits import visits
+from beatbook.sources.storage import materialize
+
+_CUBE_DIMENSIONS = ("month", "sales_rep_id", "sku_name")
+_CUBE_KEY = ("by_month", "by_rep", "by_sku", *_CUBE_DIMENSIONS)
+_CUBE_AMOUNTS = ("entries", "quantity", "value")
+_CUBE_SUBSETS = [subset for size in range(len(_CUBE_DIMENSIONS) + 1) for subset in combinations(_CUBE_DIMENSIONS, size)]
+# Every subset of the dimensions is the start of one of these sort orders.
+_CUBE_ORDERS = (("month", "sales_rep_id"), ("sales_rep_id", "sku_name"), ("sku_name", "month", "sales_rep_id"))
+# A customer that would fill more than this share of a task is busy, and is never gathered in one.
+BUSY_SHARE = 0.1
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
@@ -31,32 +45,73 @@ def dataset_overview(entries: DataFrame) -> DataFrame:
 def sales_cube(entries: DataFrame) -> DataFrame:
     """Totals and exact customer counts for every subset of month, rep and SKU.
 
-    The `by_*` flags tell a dimension that is summed over from one whose value is null. The entries are read
-    and shuffled once; each coarser subset is summed, still by customer, from one with a dimension more.
+    The `by_*` flags tell a dimension that is summed over from one whose value is null. An ordinary customer's
+    entries meet in one task, which counts that customer for all subsets at once. Busy customers, such as a
+    walk-in one, are found first and read apart, so that they stay spread over the tasks.
     """
-    dimensions = {"by_month": "month", "by_rep": "sales_rep_id", "by_sku": "sku_name"}
-    amounts = {"entries": F.lit(1), "quantity": F.col("unit_sold"), "value": F.col("total_value_sold")}
-    sums = [F.sum(name).alias(name) for name in amounts]
-    facts = with_times(entries).withColumns(amounts | {"month": month_of("date")})
+    ordinary, busy = _split_by_customer(entries)
+    parts = reduce(lambda some, more: some.union(more), [_ordinary_part(ordinary), *_busy_parts(busy)])
+    return parts.groupBy(*_CUBE_KEY).agg(*_sums(*_CUBE_AMOUNTS, "customers"))
+
+
+def _split_by_customer(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts of ordinary customers, dealt whole over tasks of bounded size; and those of busy or unknown ones."""
+    # A task holds its rows once for each sort, and once more to sum them.
+    rows_per_task = skew.ROWS_PER_TASK // (len(_CUBE_ORDERS) + 1)
+    sizes = materialize(entries.groupBy("customer_id").count())
+    total = sizes.agg(or_zero(F.sum("count"))).first()[0]
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
+    busy = sizes.where(F.col("count") > BUSY_SHARE * rows_per_task).select("customer_id", F.lit(True).alias("_busy"))
+
+    amounts = dict(zip(_CUBE_AMOUNTS, (F.lit(1), F.col("unit_sold"), F.col("total_value_sold"))))
+    flagged = skew.sparse_join(entries, busy, ["customer_id"], "left")
+    facts = with_times(flagged).withColumns(amounts | {"month": month_of("date")})
+    is_ordinary = F.col("_busy").isNull() & F.col("customer_id").isNotNull()
+    return facts.where(is_ordinary).repartition(tasks, "customer_id"), facts.where(~is_ordinary)
+
+
+def _ordinary_part(facts: DataFrame) -> DataFrame:
+    """Each finest total, once for every subset. Customers add up, since only their first entry in a group counts."""
+    for order in _CUBE_ORDERS:
+        customer = Window.partitionBy("customer_id").orderBy(*order)
+        is_first = F.row_number().over(customer) == 1
+        marks = {_first_in([]): is_first}
+        for length, name in enumerate(order, 1):
+            is_first |= ~F.lag(name).over(customer).eqNullSafe(F.col(name))
+            marks[_first_in(order[:length])] = is_first
+        facts = facts.withColumns(marks)
+    counts = (F.count_if(mark).alias(mark) for mark in map(_first_in, _CUBE_SUBSETS))
+    finest = facts.groupBy(*_CUBE_DIMENSIONS).agg(*_sums(*_CUBE_AMOUNTS), *counts)
+    places = ([*_place(subset), F.col(_first_in(subset))] for subset in _CUBE_SUBSETS)
+    stacked = F.stack(F.lit(len(_CUBE_SUBSETS)), *chain(*places))
+    return finest.select(stacked.alias(*_CUBE_KEY, "customers"), *_CUBE_AMOUNTS)
+
+
+def _busy_parts(facts: DataFrame) -> list[DataFrame]:
+    """For every subset, a total per group and customer, summed from the subset with a dimension more."""
 
     @cache
     def by_customer(subset: frozenset[str]) -> DataFrame:
-        # A customer has few reps, more months and many SKUs, so this order finds the smallest finer table.
         missing = [name for name in ("sales_rep_id", "month", "sku_name") if name not in subset]
         finer = by_customer(subset | {missing[0]}) if missing else facts
-        return finer.groupBy(*sorted(subset), "customer_id").agg(*sums)
-
-    def totals(subset: tuple[str, ...]) -> DataFrame:
-        groups = by_customer(frozenset(subset)).groupBy(*subset).agg(*sums, F.count("customer_id").alias("customers"))
-        return groups.where(F.col("entries") > 0).select(
-            *(F.lit(name in subset).alias(flag) for flag, name in dimensions.items()),
-            *(name if name in subset else F.lit(None).alias(name) for name in dimensions.values()),
-            *amounts,
-            "customers",
-        )
+        return finer.groupBy(*sorted(subset), "customer_id").agg(*_sums(*_CUBE_AMOUNTS))
+
+    known = F.col("customer_id").isNotNull().cast("bigint")
+    return [by_customer(frozenset(subset)).select(*_place(subset), known, *_CUBE_AMOUNTS) for subset in _CUBE_SUBSETS]
+
+
+def _place(subset: Sequence[str]) -> list[Column]:
+    """The cube's key for a row that is grouped by this subset."""
+    flags = [F.lit(name in subset) for name in _CUBE_DIMENSIONS]
+    return flags + [F.col(name) if name in subset else F.lit(None) for name in _CUBE_DIMENSIONS]
+
+
+def _first_in(subset: Sequence[str]) -> str:
+    return "_".join(["_first", *sorted(subset)])
+
 
-    subsets = (subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions.values(), size))
-    return reduce(lambda some, more: some.union(more), map(totals, subsets))
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def daily_sketches(entries: DataFrame) -> DataFrame:

@@ -2,14 +2,27 @@
 
 from collections import Counter
 from datetime import datetime
+from random import Random
 
 import pytest
 
 from beatbook.jobs import cleaning, sync
-from beatbook.operators import skew
+from beatbook.operators import overview, skew
 from beatbook.operators.daily import rep_daily_summary
+from beatbook.plans import field_force
 from beatbook.schema import UPDATE
-from tests.support import entries_frame, entry, frame, rows, shuffled_rows, shuffles, written_shuffles
+from tests.support import (
+    assert_same_rows,
+    entries_frame,
+    entry,
+    frame,
+    rows,
+    run_sql,
+    shuffled_rows,
+    shuffles,
+    write_tables,
+    written_shuffles,
+)
 
 
 @pytest.fixture
@@ -63,3 +76,38 @@ def test_summary_tasks_stay_small_and_a_busy_day_stays_spread(scattered, monkeyp
     assert sorted((rep, *figures) for rep, _, *figures in rows(summary)) == expected
     dealt = [(count, count / tasks <= 20) for columns, count, tasks in shuffles(summary) if "unit_sold" in columns]
     assert dealt == [(400, True)]
+
+
+def test_the_cube_shuffles_a_row_per_customer_only_once(scattered):
+    entries = [entry(customer=n // 2, sku=f"sku {n % 2}") for n in range(2000)]
+    cube = overview.sales_cube(entries_frame(scattered, entries))
+    assert sum(written >= len(entries) / 2 for _, written, _ in shuffles(cube)) == 1
+
+
+def test_cube_tasks_stay_small_beside_a_busy_customer(scattered, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 400)
+    entries = [entry(customer=n) for n in range(1000)] + [entry(customer=7), entry(customer=None)] * 500
+    cube = overview.sales_cube(entries_frame(scattered, entries))
+    assert {(row.entries, row.customers) for row in cube.collect()} == {(2000, 1000)}
+    dealt = [(count, count / tasks <= 100) for columns, count, tasks in shuffles(cube) if "quantity" in columns]
+    assert dealt == [(999, True)]
+
+
+@pytest.mark.parametrize("rows_per_task", [20, 100, 500, 10_000])
+def test_the_cube_is_exact_whichever_customers_are_busy(
+    scattered, short_broadcasts, monkeypatch, tmp_path, rows_per_task
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    choices = {
+        "entry_id": [None, *range(40)],
+        "rep": [None, 1, 2],
+        "customer": [None] * 5 + [0] * 12 + [*range(1, 20)],
+        "sku": [None, "", "Soap", "soap"],
+        "units": [None, -1, 2.5],
+        "value": [None, None, 0, 7],
+        "checkin": [None, "soon", "3/4/2024 9:00", "4/4/2024 9:00"],
+    }
+    random = Random(5)
+    entries = [entry(**{name: random.choice(values) for name, values in choices.items()}) for _ in range(90)]
+    folder = write_tables(tmp_path, visit_entries=[*entries, *entries[:10], {}])
+    assert_same_rows(rows(field_force.sales_cube(scattered, folder)), run_sql(folder, field_force.SALES_CUBE_SQL)[1])
