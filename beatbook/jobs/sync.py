@@ -43,7 +43,8 @@ class EntryStore:
 
     def apply(self, updates: DataFrame, label: str) -> DataFrame:
         """Insert, replace and withdraw entries; return the updates that were newer than what was stored."""
-        stored = having(self.table.read(before=label, keys_of=updates), "update_id")
+        # No loaded entry has a version, so only what earlier batches wrote can beat an update.
+        stored = having(self.table.read(before=label, keys_of=updates, skip_created=True), "update_id")
         versions = stored.select("entry_id", F.struct(*VERSION).alias("stored"))
         contested = latest_updates(updates).join(versions, "entry_id", "left")
         newer = contested.where(F.col("stored").isNull() | (F.struct(*VERSION) > F.col("stored")))

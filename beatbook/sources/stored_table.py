@@ -19,6 +19,7 @@ from beatbook.schema import ddl
 from beatbook.sources.storage import create_file, list_names, size_in_bytes
 
 _SNAPSHOT, _CHANGE = "snapshot", "change"
+_CREATED = "created_"
 
 # Compaction waits until the changes are this many and this large beside the snapshot, so that over time
 # it rewrites each byte only a few times.
@@ -69,14 +70,19 @@ class StoredTable:
         return [commit.label for commit in self._commits() if commit.kind == _CHANGE]
 
     def read(
-        self, before: str | None = None, on_dates_of: DataFrame | None = None, keys_of: DataFrame | None = None
+        self,
+        before: str | None = None,
+        on_dates_of: DataFrame | None = None,
+        keys_of: DataFrame | None = None,
+        skip_created: bool = False,
     ) -> DataFrame:
         """The rows as they are now, or as they were `before` the write with that label.
 
         With `on_dates_of`, only the dates that occur in that frame's date column are read; with `keys_of`, only
         that frame's keys. Rows are narrowed down first, and only those left are checked for later changes.
+        With `skip_created`, the rows that `create` stored are left unread, unless compaction has carried them over.
         """
-        base, changes = self._live(before)
+        base, changes = self._live(before, skip_created)
         rows, later = self._scan(base + changes), self._scan(changes)
         if base and self.date_column and on_dates_of is not None:
             on_dates = self._on_dates(on_dates_of)
@@ -103,7 +109,7 @@ class StoredTable:
     def create(self, rows: DataFrame) -> None:
         """Store the first rows. A table that has been written to is left as it is."""
         if not self.exists():
-            self.replace(rows, f"created_{uuid4().hex}")
+            self.replace(rows, f"{_CREATED}{uuid4().hex}")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make these rows the whole table."""
@@ -136,9 +142,11 @@ class StoredTable:
         if force or (piled_up and self._bytes(changes) >= COMPACT_AFTER_SHARE * self._bytes(base)):
             self.replace(self.read(), f"compacted_{uuid4().hex}")
 
-    def _live(self, before: str | None = None) -> tuple[list[_Commit], list[_Commit]]:
+    def _live(self, before: str | None = None, skip_created: bool = False) -> tuple[list[_Commit], list[_Commit]]:
         """The last snapshot, or else the first commit, if there is any; and the changes after it."""
         commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
+        if skip_created and commits and commits[0].kind == _SNAPSHOT and commits[0].label.startswith(_CREATED):
+            commits = commits[1:]
         start = max((i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
         return commits[start : start + 1], commits[start + 1 :]
 

@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import datetime
 
-from beatbook.jobs import cleaning
+from beatbook.jobs import cleaning, sync
 from beatbook.operators.directories import rep_directory, sku_spelling_groups, tally_names
 from beatbook.operators.identity import customer_identity_groups
 from beatbook.schema import UPDATE
@@ -16,6 +16,12 @@ def rows_read(stages):
     return sum(stage.inputRecords() for stage in stages)
 
 
+def updates_frame(spark, *changes):
+    """Updates given as entry id, update id and whether they withdraw the entry."""
+    edit = entry() | dict.fromkeys(("edited_at", "received_at"), datetime(2024, 4, 1))
+    return frame(spark, [edit | dict(zip(("entry_id", "update_id", "is_void"), row)) for row in changes], UPDATE)
+
+
 def test_cleaning_reads_the_entries_eight_times(spark, tmp_path):
     sold = [entry(checkout=f"3/4/{2024 + n} 9:00") for n in range(998)]
     # With no copy or no outlier to fetch, Spark would skip some of the scans.
@@ -53,3 +59,24 @@ def test_cleaning_sets_aside_all_rows_of_an_id_and_none_without_one(spark, tmp_p
     verdicts = cleaning.read_verdicts(spark, str(tmp_path))
     found = rows(verdicts.select("entry_id", "status", "sales_rep", "sku_name", "checkin_time"))
     assert Counter(found) == Counter((entry_id, *expected) for entry_id, _, expected in cases)
+
+
+def test_the_first_batch_of_updates_is_read_once(spark, tmp_path):
+    store = sync.EntryStore(spark, str(tmp_path))
+    store.load(entries_frame(spark, [entry()] * 100))
+    updates = materialize(updates_frame(spark, *((n, n, False) for n in range(90, 110))))
+    with finished_stages(spark) as stages:
+        store.apply(updates, "one")
+    assert rows_read(stages) == 20
+
+
+def test_older_updates_lose_before_and_after_compaction_beside_odd_ids(spark, tmp_path):
+    store = sync.EntryStore(spark, str(tmp_path))
+    store.load(entries_frame(spark, [entry(entry_id=entry_id) for entry_id in (1, 1, 2, 3, 3, 4, None)]))
+    store.apply(updates_frame(spark, (1, 20, False), (1, 20, False), (2, 21, True), (None, 22, False)), "created_1")
+    store.apply(updates_frame(spark, (1, 10, True), (2, 11, False), (4, 12, False), (None, 13, False)), "late")
+    store.table.compact(force=True)
+    store.apply(updates_frame(spark), "empty")
+    store.apply(updates_frame(spark, (2, 1, False), (4, 2, True), (5, 3, False)), "later")
+    found = rows(store.read().select("entry_id", "update_id"))
+    assert Counter(found) == Counter([(1, 20), (3, None), (3, None), (4, 12), (5, 3), (None, 13)])
